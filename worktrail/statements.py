@@ -1,0 +1,18 @@
+"""Access to the plain SQL statement of each exact query.
+
+A package keeps them in its ``sql`` folder, in DuckDB's dialect, over views named like the input
+tables. They say what a query returns without any concern for scale, and the tests hold the Spark
+code to them.
+"""
+
+from importlib.resources import files
+
+
+def sql_statements(package: str) -> dict[str, str]:
+    """The SQL statements of a package such as ``worktrail.pay``, by query name."""
+    entries = sorted((files(package) / "sql").iterdir(), key=lambda entry: entry.name)
+    return {
+        entry.name.removesuffix(".sql"): entry.read_text(encoding="utf-8")
+        for entry in entries
+        if entry.name.endswith(".sql")
+    }
