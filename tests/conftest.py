@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 from tests import awkward_tables
 from tests.support import data_folder
-from worktrail.operators.skew import HEAVY_ROWS_SETTING
+from worktrail.operators.skew import MIN_HEAVY_ROWS_SETTING
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +17,9 @@ def spark(tmp_path_factory):
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         # Far from UTC and with summer time, to show any result that depends on the time zone.
         .config("spark.sql.session.timeZone", "Australia/Adelaide")
+        # On tiny tables, optimised compilation and tracing of call sites cost more than the work.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -Xmaxjitcodesize512m")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -28,9 +31,9 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def heavy_groups(spark):
     """Treat even small groups as too large for one task."""
-    spark.conf.set(HEAVY_ROWS_SETTING, "12")
+    spark.conf.set(MIN_HEAVY_ROWS_SETTING, "12")
     yield
-    spark.conf.unset(HEAVY_ROWS_SETTING)
+    spark.conf.unset(MIN_HEAVY_ROWS_SETTING)
 
 
 @pytest.fixture(params=["whole_groups", "split_groups"])
@@ -50,11 +53,10 @@ def empty_folder(tmp_path_factory):
     return awkward_tables.write(tmp_path_factory.mktemp("empty"), empty=True)
 
 
-@pytest.fixture(params=["sample", "awkward", "awkward_split", "empty"])
+@pytest.fixture(params=["sample", "awkward", "empty"])
 def any_folder(request):
-    """Each kind of input in turn: realistic, hostile, hostile with heavy keys, and none."""
+    """Each kind of input in turn: realistic, hostile with heavy keys, and none."""
     if request.param == "sample":
         return data_folder("sf0.001")
-    if request.param == "awkward_split":
-        request.getfixturevalue("heavy_groups")
-    return request.getfixturevalue(request.param.removesuffix("_split") + "_folder")
+    request.getfixturevalue("heavy_groups")
+    return request.getfixturevalue(f"{request.param}_folder")

@@ -1,18 +1,26 @@
 """Builders for small inputs, and comparisons of Spark results with expected rows or with SQL."""
 
+import io
+import json
 import math
 import os
 from collections.abc import Iterable
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from worktrail.schemas import FLAT_JOB, RECORD, UPDATE
+from worktrail.sources.files import StoragePath
 
 FEED_START = datetime(2024, 1, 1, tzinfo=UTC)
 
@@ -77,6 +85,52 @@ def updates_frame(spark: SparkSession, *rows: dict) -> DataFrame:
     return frame(spark, rows, UPDATE)
 
 
+def json_line(content: dict) -> str:
+    return json.dumps(content, default=date.isoformat)
+
+
+def write_lines(path: Path, *lines: dict | str) -> str:
+    """Write a JSON Lines file from records and raw text."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    texts = (line if isinstance(line, str) else json_line(line) for line in lines)
+    path.write_text("".join(f"{text}\n" for text in texts), encoding="utf-8", newline="")
+    return str(path)
+
+
+def write_parquet(path: Path, rows: Iterable, schema: StructType) -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(rows, schema), path)
+    return str(path)
+
+
+def files_below(folder: Path | str, pattern: str = "*") -> dict[Path, int]:
+    """The files that a job has left, each with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob(pattern) if path.is_file()}
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
+@contextmanager
+def stopped_at_publication(number: int, *, after: bool = False):
+    """Expect a job to die just before, or just after, it publishes its ``number``-th change."""
+    publish, calls = StoragePath.publish_text, count(1)
+
+    def publish_or_stop(file: StoragePath, text: str) -> None:
+        stops = next(calls) == number
+        if after or not stops:
+            publish(file, text)
+        if stops:
+            raise RuntimeError("stopped by the test")
+
+    with patch.object(StoragePath, "publish_text", publish_or_stop):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
@@ -116,6 +170,16 @@ def sql_table(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def table_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
+    """Some columns of all rows of an input table, read without Spark."""
+    return sql_rows(f"SELECT {', '.join(columns)} FROM {table}", data_dir)
+
+
+def complete_jobs(data_dir: str, *columns: str) -> list[tuple]:
+    """These columns of the ``job_entries`` in which none of them is null."""
+    return [row for row in table_rows(data_dir, "job_entries", *columns) if None not in row]
+
+
 def sql_rows(statement: str, data_dir: str) -> list[tuple]:
     return _tuples(sql_table(statement, data_dir))
 

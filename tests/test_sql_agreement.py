@@ -1,20 +1,13 @@
 """Every query that plain SQL can state returns what that SQL returns, on every kind of input."""
 
-from importlib import import_module
-
 import pytest
 
 from tests.support import assert_matches_sql
-from worktrail.statements import sql_statements
+from worktrail import catalog
 
-PACKAGES = ("profiles", "employment", "pay", "titles", "careers", "quality", "plans")
-CASES = [
-    pytest.param(getattr(import_module(f"worktrail.{package}.queries"), name), statement, id=name)
-    for package in PACKAGES
-    for name, statement in sql_statements(f"worktrail.{package}").items()
-]
+QUERIES, STATEMENTS = catalog.queries(), catalog.sql_statements()
 
 
-@pytest.mark.parametrize(("query", "statement"), CASES)
-def test_query_agrees_with_its_sql(spark, any_folder, query, statement):
-    assert_matches_sql(query(spark, any_folder), statement, any_folder)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_agrees_with_its_sql(spark, any_folder, name):
+    assert_matches_sql(QUERIES[name](spark, any_folder), STATEMENTS[name], any_folder)

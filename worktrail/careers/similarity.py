@@ -10,7 +10,8 @@ def similar_careers(jobs: DataFrame, min_titles: int = 3) -> DataFrame:
     """For each person with ``min_titles`` distinct titles, the person with the most similar ones.
 
     ``similarity`` is the number of shared titles over the number in either career. It and
-    ``similar_id`` are null if nobody reaches one half.
+    ``similar_id`` are null if nobody was found who reaches one half. Among careers of up to ten
+    titles no partner is missed; longer ones are matched by their MinHash signatures.
     """
     titles_held = jobs.where(known("id", "title")).select("id", "title").toDF("owner", "item")
     return nearest_sets(titles_held, min_titles).withColumnsRenamed(

@@ -8,20 +8,20 @@ from pyspark.sql import functions as F
 from worktrail.functions.columns import known
 from worktrail.functions.periods import covers_a_day, last_covered_day
 from worktrail.operators.intervals import merge_intervals, stack_intervals
+from worktrail.operators.skew import condense
 from worktrail.schemas import JOB_FIELDS
 
 
-def _covered_day_numbers(jobs: DataFrame, as_of: date) -> DataFrame:
-    return jobs.where(known("id") & covers_a_day(as_of)).select(
-        "id",
-        F.unix_date("fromDate").alias("first"),
-        F.unix_date(last_covered_day(as_of)).alias("last"),
+def _with_day_numbers(jobs: DataFrame, as_of: date) -> DataFrame:
+    return jobs.where(known("id") & covers_a_day(as_of)).withColumns(
+        {"first": F.unix_date("fromDate"), "last": F.unix_date(last_covered_day(as_of))}
     )
 
 
 def employment_spells(jobs: DataFrame, as_of: date) -> DataFrame:
     """Each person's runs of consecutive working days up to ``as_of``, and the gap before each."""
-    return merge_intervals(_covered_day_numbers(jobs, as_of), ["id"]).select(
+    periods = _with_day_numbers(jobs, as_of)
+    return condense(periods, "id", lambda rows: merge_intervals(rows, ["id"])).select(
         "id",
         F.col("run_no").alias("spell_no"),
         F.date_from_unix_date("first").alias("spell_start"),
@@ -31,13 +31,8 @@ def employment_spells(jobs: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def concurrent_jobs(jobs: DataFrame, as_of: date) -> DataFrame:
-    """The people who held several jobs at once: for how many days, how many, and first when.
-
-    A job that is listed twice is one job.
-    """
-    periods = _covered_day_numbers(jobs.select("id", *JOB_FIELDS).distinct(), as_of)
-    stretches = stack_intervals(periods.withColumn("n_jobs", F.lit(1)), ["id"], "n_jobs")
+def _overlaps(periods: DataFrame) -> DataFrame:
+    stretches = stack_intervals(periods.distinct().withColumn("n_jobs", F.lit(1)), ["id"], "n_jobs")
     busiest_first = F.struct(-F.col("n_jobs"), "first")
     return (
         stretches.where(F.col("n_jobs") > 1)
@@ -48,3 +43,11 @@ def concurrent_jobs(jobs: DataFrame, as_of: date) -> DataFrame:
             F.date_from_unix_date(F.min_by("first", busiest_first)).alias("peak_date"),
         )
     )
+
+
+def concurrent_jobs(jobs: DataFrame, as_of: date) -> DataFrame:
+    """The people who held several jobs at once: for how many days, how many, and first when.
+
+    A job that is listed twice is one job.
+    """
+    return condense(_with_day_numbers(jobs.select("id", *JOB_FIELDS), as_of), "id", _overlaps)

@@ -20,6 +20,7 @@ from worktrail.functions.periods import (
     month_start,
 )
 from worktrail.operators.intervals import merge_intervals, stack_intervals
+from worktrail.operators.skew import condense
 
 
 def monthly_headcount(jobs: DataFrame, as_of: date) -> DataFrame:
@@ -38,7 +39,7 @@ def monthly_headcount(jobs: DataFrame, as_of: date) -> DataFrame:
         known("salary").cast("int").alias("n_salaries"),
         F.col("salary").cast("decimal(38,0)").alias("total_salary"),
     )
-    stays = merge_intervals(periods, ["location", "id"]).select(
+    stays = condense(periods, "id", lambda rows: merge_intervals(rows, ["id", "location"])).select(
         "location", "first", "last", F.lit(1).alias("n_people")
     )
     stretches = stack_intervals(
@@ -112,14 +113,18 @@ def tenure_survival(
     )
 
 
+def _runs_with_cohort(years_worked: DataFrame) -> DataFrame:
+    cohort_year = F.min("first").over(Window.partitionBy("id"))
+    return merge_intervals(years_worked, ["id"]).withColumn("cohort_year", cohort_year)
+
+
 def cohort_employment(jobs: DataFrame, as_of: date) -> DataFrame:
     """For the people who first worked in each year, the share at work in every year since."""
     years_worked = jobs.where(known("id") & covers_a_day(as_of)).select(
         "id", F.year("fromDate").alias("first"), F.year(last_covered_day(as_of)).alias("last")
     )
     runs = (
-        merge_intervals(years_worked, ["id"])
-        .withColumn("cohort_year", F.min("first").over(Window.partitionBy("id")))
+        condense(years_worked, "id", _runs_with_cohort)
         .groupBy("cohort_year", "first", "last")
         .count()
     )

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from worktrail.functions.columns import known
 from worktrail.models.evaluation import held_out, report_quality
 from worktrail.models.features import hashed_tokens, job_tokens, plausible_start_year
-from worktrail.operators.skew import lookup
+from worktrail.operators.skew import across_cores, lookup
 from worktrail.sources.scratch import materialize
 
 EARLY_DAYS = 730
 
 # The penalty weighs as much as this many jobs that say a token has no effect.
 _PRIOR_JOBS = 10
+# Rounding the scores leaves the ROC curve at most 10,001 points, however many jobs are tested.
 _SCORE_DIGITS = 4
 
 
@@ -91,9 +92,10 @@ def exit_quality(scored: DataFrame) -> DataFrame:
     outranked = F.sum(stays).over(Window.orderBy(score)) - stays / 2
     n_tested = F.sum(exits + stays)
     n_pairs = F.sum(exits).cast("double") * F.sum(stays)
+    left_early = F.col("left_early")
     return (
         scored.groupBy(F.round("exit_probability", _SCORE_DIGITS).alias("score"))
-        .agg(F.count_if("left_early").alias("exits"), F.count_if(~F.col("left_early")).alias("stays"))
+        .agg(F.count_if(left_early).alias("exits"), F.count_if(~left_early).alias("stays"))
         .withColumn("outranked", outranked)
         .select(
             F.zeroifnull(n_tested).alias("n_tested"),
@@ -106,11 +108,8 @@ def exit_quality(scored: DataFrame) -> DataFrame:
 
 def score_early_exits(jobs: DataFrame, as_of: date, output_path: str) -> DataFrame:
     """Train without the held-out people, store the ``model`` and its quality, and score all."""
-    examples = materialize(
-        decided_jobs(with_history(jobs.drop("firstName", "lastName")), as_of)
-        .drop("toDate")
-        .withColumn("held_out", held_out())
-    )
+    decided = decided_jobs(with_history(jobs.drop("firstName", "lastName")), as_of).drop("toDate")
+    examples = across_cores(materialize(decided.withColumn("held_out", held_out())))
     model = train_exit_model(examples.where(~F.col("held_out")))
     model.save(f"{output_path}/model")
     scored = predict_exits(model, examples)

@@ -36,6 +36,7 @@ def title_embeddings(jobs: DataFrame, dimensions: int = 32, n_passes: int = 3) -
     axes, vector = range(dimensions), F.col("vector")
     # A title that is everybody's neighbour says little about any of them.
     pull = F.col("weight") / F.sqrt("n_jobs")
+    sums = {f"sum_{axis}": F.sum(pull * vector[axis]) for axis in axes}
 
     relay = Relay()
     vectors = titles.withColumn(
@@ -45,9 +46,9 @@ def title_embeddings(jobs: DataFrame, dimensions: int = 32, n_passes: int = 3) -
         summed = (
             by_neighbour.lookup(links, vectors.withColumnRenamed("title", "neighbour"))
             .groupBy("title")
-            .agg(F.array(*(F.sum(pull * vector[axis]) for axis in axes)).alias("vector"))
-            .withColumn("length", F.sqrt(_dot(vector, vector)))
-            .select("title", F.transform(vector, lambda x: x / F.col("length")).alias("vector"))
+            .agg(*(total.alias(name) for name, total in sums.items()))
+            .withColumn("length", F.sqrt(sum(F.col(name) ** 2 for name in sums)))
+            .select("title", F.array(*(F.col(n) / F.col("length") for n in sums)).alias("vector"))
         )
         vectors = relay.advance(titles.join(summed, "title"))
     return vectors

@@ -1,4 +1,4 @@
-"""Jobs as bags of tokens. Hashing them needs no vocabulary, so unseen values are no special case."""
+"""Jobs as bags of tokens. Hashing needs no vocabulary, so unseen values are no special case."""
 
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column
@@ -10,12 +10,13 @@ from worktrail.functions.text import tidy, words
 _FIRST_PLAUSIBLE_YEAR = 1940
 
 
-def hashed_tokens(output: str = "features", n_features: int = 2**15) -> HashingTF:
-    """The stage that turns the column ``tokens`` into a sparse vector of zeros and ones."""
-    return HashingTF(inputCol="tokens", outputCol=output, numFeatures=n_features, binary=True)
+def hashed_tokens(n_features: int = 2**15) -> HashingTF:
+    """The stage that turns ``tokens`` into ``features``, a sparse vector of zeros and ones."""
+    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=n_features, binary=True)
 
 
 def plausible_start_year() -> Column:
+    """The year in which the job began; null if the date is missing or a placeholder."""
     year = F.year("fromDate")
     return F.when(year >= _FIRST_PLAUSIBLE_YEAR, year)
 

@@ -23,14 +23,19 @@ _PRIOR_MOVES = 10
 _BLANK_CUE = 0
 
 
-def _cues(recent: Column) -> Column:
-    def word_pairs(position: str) -> Column:
-        found = words(recent[position])
-        shifted = F.slice(found, 2, F.size(found))
-        return F.zip_with(found, shifted, lambda a, b: F.xxhash64(F.lit(position), a, b))
+def _with_cues(careers: DataFrame) -> DataFrame:
+    """One row for each ``cue`` in the ``recent`` titles of a row."""
 
-    whole = F.array(F.lit(_BLANK_CUE), F.xxhash64(recent["last"]))
-    return F.explode(F.array_distinct(F.concat(whole, word_pairs("last"), word_pairs("earlier"))))
+    def word_pairs(position: str) -> Column:
+        shifted = F.slice(position, 2, F.size(position))
+        return F.zip_with(position, shifted, lambda a, b: F.xxhash64(F.lit(position), a, b))
+
+    positions = ("last", "earlier")
+    whole = F.array(F.lit(_BLANK_CUE), F.xxhash64("recent.last"))
+    cues = F.array_distinct(F.concat(whole, *map(word_pairs, positions)))
+    return careers.withColumns({name: words(f"recent.{name}") for name in positions}).select(
+        *careers.columns, F.explode(cues).alias("cue")
+    )
 
 
 def career_steps(jobs: DataFrame) -> DataFrame:
@@ -52,7 +57,7 @@ def learn_successors(steps: DataFrame, k: int) -> DataFrame:
     counts = materialize(
         steps.groupBy("recent", "title")
         .count()
-        .withColumn("cue", _cues(F.col("recent")))
+        .transform(_with_cues)
         .groupBy("cue", "title")
         .agg(F.sum("count").alias("n"))
     )
@@ -66,7 +71,7 @@ def learn_successors(steps: DataFrame, k: int) -> DataFrame:
 
 def recommend(successors: DataFrame, people: DataFrame, k: int) -> DataFrame:
     """``k`` rows of ``rank`` and ``recommended_title`` for each of ``people``, from ``recent``."""
-    cues = people.select("recent").distinct().withColumn("cue", _cues(F.col("recent")))
+    cues = _with_cues(people.select("recent").distinct())
     scores = (
         lookup(materialize(cues), successors, "cue")
         .groupBy("recent", F.col("title").alias("recommended_title"))

@@ -13,6 +13,8 @@ from worktrail.functions.columns import known
 from worktrail.functions.text import words
 from worktrail.models.evaluation import report_quality
 from worktrail.models.features import hashed_tokens
+from worktrail.operators.skew import across_cores
+from worktrail.sources.scratch import materialize
 
 
 def _with_tokens(titles: DataFrame) -> DataFrame:
@@ -58,7 +60,8 @@ def classify_titles(jobs: DataFrame, labels: DataFrame, output_path: str) -> Dat
     if training.isEmpty():
         mapping = titles.withColumn("occupation_id", F.lit(None).cast("bigint"))
     else:
-        mapping = predict_occupations(train_occupation_model(training), titles)
+        model = train_occupation_model(training)
+        mapping = predict_occupations(model, across_cores(materialize(titles)))
     mapping.write.parquet(f"{output_path}/mapping")
     mapping = jobs.sparkSession.read.schema(mapping.schema).parquet(f"{output_path}/mapping")
 

@@ -3,13 +3,14 @@
 import math
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worktrail.models.evaluation import held_out, report_quality
 from worktrail.models.features import hashed_tokens, job_tokens, plausible_start_year
+from worktrail.operators.skew import across_cores
 from worktrail.pay.spread import paid_jobs
 from worktrail.sources.scratch import materialize
 
@@ -17,12 +18,15 @@ from worktrail.sources.scratch import materialize
 _PLAUSIBLE_FACTOR = 6
 # The penalty weighs as much as this many jobs that say a token has no effect.
 _PRIOR_JOBS = 3
+# Years are counted from this one, which also stands in for an unknown start.
+_BASE_YEAR = 2010
 
 
 def _with_inputs(jobs: DataFrame) -> DataFrame:
     year = plausible_start_year()
-    trend = F.zeroifnull((year - 2010) / 10)
-    return jobs.withColumns({"tokens": job_tokens(year=year), "trend": trend})
+    return jobs.withColumns(
+        {"tokens": job_tokens(year=year), "years": F.zeroifnull(year - _BASE_YEAR)}
+    )
 
 
 def typical_salary(jobs: DataFrame) -> int | None:
@@ -34,7 +38,8 @@ def train_salary_model(jobs: DataFrame, median: float) -> PipelineModel:
     """Fit the positive salaries of ``jobs``, given their ``typical_salary``.
 
     Jobs with the same inputs are first combined into one weighted row, which gives the same fit
-    and leaves the optimizer's passes a far smaller table.
+    and leaves the optimizer's passes a far smaller table. The regression explains what is left
+    after steady yearly growth, so the model also carries over to years that it has not seen.
     """
     low, high = F.lit(median / _PLAUSIBLE_FACTOR), F.lit(median * float(_PLAUSIBLE_FACTOR))
     log_pay = F.log(F.least(F.greatest("salary", low), high))
@@ -42,8 +47,10 @@ def train_salary_model(jobs: DataFrame, median: float) -> PipelineModel:
         paid_jobs(jobs)
         .groupBy("title", "location", F.trunc("fromDate", "year").alias("fromDate"))
         .agg(F.avg(log_pay).alias("label"), F.count("*").alias("weight"))
+        .transform(_with_inputs)
+        .select("tokens", "years", "label", "weight")
     )
-    (n_jobs,) = cells.select(F.sum("weight")).first()
+    n_jobs, growth = cells.agg(F.sum("weight"), F.zeroifnull(F.regr_slope("label", "years"))).first()
     regression = LinearRegression(
         weightCol="weight",
         regParam=_PRIOR_JOBS / n_jobs,
@@ -51,14 +58,17 @@ def train_salary_model(jobs: DataFrame, median: float) -> PipelineModel:
         solver="l-bfgs",
         maxIter=30,
     )
-    assembler = VectorAssembler(inputCols=["hashed", "trend"], outputCol="features")
-    return Pipeline(stages=[hashed_tokens("hashed"), assembler, regression]).fit(_with_inputs(cells))
+    add_growth = SQLTransformer(
+        statement=f"SELECT *, prediction + {growth:.17e} * years AS log_pay FROM __THIS__"
+    )
+    without_growth = cells.withColumn("label", F.col("label") - growth * F.col("years"))
+    return Pipeline(stages=[hashed_tokens(), regression, add_growth]).fit(without_growth)
 
 
 def predict_salaries(model: PipelineModel, jobs: DataFrame) -> DataFrame:
     """Add ``predicted_salary``, finite and positive even for null or unseen inputs."""
     limit = math.log(2**63)
-    log_pay = F.least(F.greatest("prediction", F.lit(-limit)), F.lit(limit))
+    log_pay = F.least(F.greatest("log_pay", F.lit(-limit)), F.lit(limit))
     scored = model.transform(_with_inputs(jobs))
     return scored.select(*jobs.columns, F.exp(log_pay).alias("predicted_salary"))
 
@@ -80,7 +90,7 @@ def benchmark_salaries(jobs: DataFrame, output_path: str) -> DataFrame:
     def error(prediction):
         return F.avg(F.abs(F.log(prediction / F.col("salary"))))
 
-    scored = predict_salaries(model, jobs)
+    scored = predict_salaries(model, across_cores(jobs))
     quality = paid_jobs(scored.where("held_out")).select(
         F.count("*").alias("n_tested"),
         error(F.col("predicted_salary")).alias("error"),

@@ -13,12 +13,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from worktrail.operators.skew import Groups, shuffle_partitions
+from worktrail.operators.skew import PIECES_PER_TASK, Groups, shuffle_partitions
 from worktrail.sources.scratch import materialize
 
-# Slices are hashed to tasks, and several per task even out the load.
-_SLICES_PER_TASK = 4
-
 
 @dataclass(frozen=True)
 class Fold:
@@ -94,7 +91,7 @@ class Sequences:
         if not groups.heavy:
             return cls(keys, order, light)
         heavy = rows.where(groups.is_heavy)
-        n_slices = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
+        n_slices = PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
         sliced = (
             (heavy.distinct() if distinct else heavy)
             .repartitionByRange(n_slices, *keys, *order)

@@ -1,167 +1,122 @@
-"""The exact nearest neighbour of each set, among those with Jaccard similarity of at least 1/2.
-
-The input has one row per ``owner`` and ``item``. Three devices keep the search from comparing
-the owners of a common item with each other:
-
-* Twins, which differ only in items that nobody else has, are searched for once.
-* A small set lists all its subsets of at least half its size. Of the sets that contain a subset,
-  the smallest is the best partner that this subset can give, so one aggregate per subset finds
-  all neighbours among small sets, in time linear in their number.
-* A large set is compared only with sets that share several of its rarest items, which any
-  partner must do (prefix filtering; Xiao, Wang, Lin and Yu, 2008).
+"""The nearest neighbour of each set, among those with a Jaccard similarity of at least 1/2.
+
+The input has one row per ``owner`` and ``item``. The owners of an item are never compared with
+each other, so the work grows in step with the input however alike the sets are.
+
+* Among small sets the search is exact. Each lists its subsets of at least half its size. Of the
+  sets that contain a subset, the smallest is the best partner that this subset can give, so one
+  aggregate per subset finds all neighbours.
+* A large set has too many subsets. The sets are sorted by many different MinHash signatures,
+  which tends to put similar ones side by side, and those neighbours are compared item by item
+  (Bawa, Condie and Ganesan, "LSH Forest", 2005). This can miss a partner, but every similarity
+  that it reports is exact.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worktrail.operators.ranking import first_per_group
-from worktrail.operators.sequences import Sequences, group_sum, rows_before
-from worktrail.operators.skew import Groups, lookup, with_group_totals
+from worktrail.operators.sequences import Sequences, previous
+from worktrail.operators.skew import Groups, with_group_totals
 from worktrail.sources.scratch import materialize
 
-_MAX_SMALL_SIZE = 10
+MAX_SMALL_SIZE = 10
 
-# For pairs whose larger set has a size in this range, how many shared items make a join key.
-_LARGE_SIZE_CLASSES = ((_MAX_SMALL_SIZE + 1, 24, 4), (25, 2**62, 1))
+_N_SIGNATURES = 32
+# Signature i consists of these MinHashes, counted from the i-th. No two of the offsets are the
+# same distance apart, so two signatures share at most one MinHash.
+_SIGNATURE_OFFSETS = (0, 1, 4, 9, 11)
 
 
 def _jaccard(overlap: Column, size: Column, other_size: Column) -> Column:
     return (overlap / (size + other_size - overlap)).alias("similarity")
 
 
-def _shared_items(members: DataFrame) -> DataFrame:
-    """The members whose item has several owners, each with the item's unique ``code``.
-
-    ``remaining`` counts the owner's items from this one on, when they are sorted rarest first.
-    """
-    items = materialize(
-        members.groupBy("item")
-        .agg(F.count("*").alias("n_owners"))
-        .where(F.col("n_owners") > 1)
-        .withColumn("code", F.monotonically_increasing_id())
-    )
-    coded = lookup(members, items, "item").drop("item")
-    return (
-        Sequences.of(coded, Groups.probe(members, "owner"), ["n_owners", "code"])
-        .annotate(n_rarer=rows_before(), n_shared=group_sum(F.lit(1)))
-        .rows()
-        .select("owner", "size", "code", (F.col("n_shared") - F.col("n_rarer")).alias("remaining"))
+def _describe(members: DataFrame) -> DataFrame:
+    """One row per set: its ``size``, its ``minhashes``, and its ``items`` if it is small."""
+    small_item = F.when(F.col("size") <= MAX_SMALL_SIZE, F.col("item"))
+    minhashes = (F.min(F.hash(F.lit(seed), "item")) for seed in range(_N_SIGNATURES))
+    return members.groupBy("owner", "size").agg(
+        F.sort_array(F.collect_list(small_item)).alias("items"),
+        F.array(*minhashes).alias("minhashes"),
     )
 
 
-def _twins(shared: DataFrame) -> DataFrame:
-    """Each owner with the least owner (``leader``) of the same size and shared items."""
-    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "code")) for seed in (1, 2)))
-    owners = materialize(
-        shared.groupBy("owner", "size").agg(F.count("*").alias("overlap"), digest.alias("digest"))
-    )
-    return with_group_totals(owners, "size", "digest", leader=F.min("owner")).drop("digest")
-
-
-def _small_pairs(shared: DataFrame) -> DataFrame:
+def _small_pairs(sets: DataFrame) -> DataFrame:
     """Pairs of small sets, among them every small set's best one."""
-    mask = F.col("mask")
+    mask, size = F.col("mask"), F.col("size")
     chosen = [
-        F.when(F.bit_get(mask, F.lit(i)) == 1, F.get("codes", i)) for i in range(_MAX_SMALL_SIZE)
+        F.when(F.bit_get(mask, F.lit(i)) == 1, F.get("items", i)) for i in range(MAX_SMALL_SIZE)
     ]
-    sets = materialize(
-        shared.where(F.col("size") <= _MAX_SMALL_SIZE)
-        .groupBy("owner", "size")
-        .agg(F.sort_array(F.collect_list("code")).alias("codes"))
-    )
-    n_masks = F.pow(2, F.size("codes")).cast("int")
+    digests = {f"digest_{seed}": F.xxhash64(F.lit(seed), *chosen) for seed in (1, 2)}
     subsets = (
-        sets.withColumn("mask", F.explode(F.sequence(F.lit(1), n_masks - 1)))
-        .where(2 * F.bit_count(mask) >= F.col("size"))
-        .select(
-            "owner",
-            "size",
-            F.bit_count(mask).alias("overlap"),
-            *(F.xxhash64(F.lit(seed), *chosen).alias(f"digest_{seed}") for seed in (1, 2)),
-        )
+        sets.where(size <= MAX_SMALL_SIZE)
+        .withColumn("mask", F.explode(F.sequence(F.lit(1), F.pow(2, size).cast("int") - 1)))
+        .where(2 * F.bit_count(mask) >= size)
+        .withColumns({"overlap": F.bit_count(mask), **digests})
+        .select("owner", "size", "overlap", *digests)
     )
-    smallest = F.min(F.struct("size", "owner"))
-    return with_group_totals(subsets, "digest_1", "digest_2", smallest=smallest).select(
+    return with_group_totals(subsets, *digests, smallest=F.min(F.struct("size", "owner"))).select(
         "owner",
         F.col("smallest.owner").alias("partner"),
-        _jaccard(F.col("overlap"), F.col("size"), F.col("smallest.size")),
+        _jaccard(F.col("overlap"), size, F.col("smallest.size")),
     )
 
 
-def _large_candidates(shared: DataFrame, min_size: int, max_size: int, key_size: int) -> DataFrame:
-    """Every pair that may be similar and whose larger set, ``owner``, is in the size range."""
-    size = F.col("size")
-    min_overlap = F.ceil(F.greatest(size / 2, F.lit(min_size / 2), (size + min_size) / 3))
-    keys = shared.where(
-        (size <= max_size) & (size >= min_overlap) & (F.col("remaining") > min_overlap - key_size)
+def _signature_neighbours(sets: DataFrame) -> DataFrame:
+    """Sets of comparable size, at least one of them large, that some signature sorts together."""
+    number, size, partner_size = F.col("number"), F.col("size"), F.col("before.size")
+    signature = {
+        f"hash_{offset}": F.get("minhashes", (number + offset) % _N_SIGNATURES)
+        for offset in _SIGNATURE_OFFSETS
+    }
+    first, second, *rest = signature
+    listings = (
+        sets.where(2 * size > MAX_SMALL_SIZE)
+        .withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(_N_SIGNATURES - 1))))
+        .withColumns(signature)
+        .select("owner", "size", F.xxhash64(number, first, second).alias("bucket"), *rest)
     )
-    if key_size > 1:
-        keys = keys.groupBy("owner", "size").agg(F.sort_array(F.collect_list("code")).alias("rest"))
-        keys = keys.withColumn("code", F.lit(0))
-        for _ in range(key_size):
-            keys = keys.select("*", F.posexplode("rest")).select(
-                "owner",
-                "size",
-                F.slice("rest", F.col("pos") + 2, F.size("rest")).alias("rest"),
-                F.xxhash64("code", "col").alias("code"),
-            )
-    keys = materialize(keys.select("owner", "size", "code"))
-    partners = keys.toDF("partner", "partner_size", "code")
+    larger = F.greatest(size, partner_size)
     return (
-        lookup(partners, keys.where(size >= min_size), "code")
-        .where(F.col("partner_size").between(size / 2, size))
-        .where((F.col("partner_size") < size) | (F.col("partner") < F.col("owner")))
-        .drop("code")
+        Sequences.of(listings, Groups.probe(listings, "bucket"), [*rest, "size", "owner"])
+        .annotate(before=previous("owner", "size"))
+        .rows()
+        .where((larger > MAX_SMALL_SIZE) & partner_size.between(size / 2, 2 * size))
+        .select("owner", size, "before.owner", partner_size)
+        .toDF("owner", "size", "partner", "partner_size")
         .distinct()
     )
 
 
-def _large_pairs(shared: DataFrame) -> DataFrame:
-    """Pairs with a large set, among them all the similar ones. No large set is gathered."""
-    candidates = materialize(
-        reduce(DataFrame.union, (_large_candidates(shared, *c) for c in _LARGE_SIZE_CLASSES))
-    )
-    items = shared.select("owner", "code")
+def _compare(candidates: DataFrame, members: DataFrame, by_owner: Groups) -> DataFrame:
+    """The similarity of each candidate pair, counted by a join so that no set is gathered."""
+    items = members.where(2 * F.col("size") > MAX_SMALL_SIZE).select("owner", "item")
     return (
-        lookup(items.withColumnRenamed("owner", "partner"), candidates, "partner")
-        .join(items, ["owner", "code"])
+        by_owner.lookup(items, candidates)
+        .join(items.withColumnRenamed("owner", "partner"), ["partner", "item"])
         .groupBy("owner", "partner", "size", "partner_size")
         .agg(_jaccard(F.count("*"), F.col("size"), F.col("partner_size")))
         .select("owner", "partner", "similarity")
     )
 
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    ends = F.stack(F.lit(2), "owner", "partner", "partner", "owner").alias("owner", "partner")
-    similar = (F.col("similarity") >= 0.5) & (F.col("owner") != F.col("partner"))
-    return pairs.where(similar).select(ends, "similarity")
-
-
-def _best(pairs: DataFrame) -> DataFrame:
-    return first_per_group(pairs, ["owner"], [F.desc("similarity"), "partner"])
-
-
 def nearest_sets(members: DataFrame, min_size: int = 1) -> DataFrame:
     """Each ``owner`` of ``min_size`` items or more, with ``size``, ``partner`` and ``similarity``.
 
-    The last two are null if no other such set is similar enough.
+    The last two are null if no other such set was found to be similar enough.
     """
-    distinct = members.select("owner", "item").distinct()
-    sized = Groups.probe(members, "owner").with_totals(distinct, size=F.count("*"))
+    by_owner = Groups.probe(members, "owner")
+    sized = by_owner.with_totals(members.select("owner", "item").distinct(), size=F.count("*"))
     members = materialize(sized.where(F.col("size") >= min_size))
-    shared = materialize(_shared_items(members))
-    twins = materialize(_twins(shared))
-
-    leaders = twins.where(F.col("owner") == F.col("leader"))
-    searched = materialize(Groups.probe(shared, "owner").lookup(shared, leaders, "left_semi"))
-    found = _best(_both_ways(_small_pairs(searched).union(_large_pairs(searched))))
-    inherited = lookup(twins, found.withColumnRenamed("owner", "leader"), "leader")
-    among_twins = twins.select(
-        "owner",
-        F.col("leader").alias("partner"),
-        _jaccard(F.col("overlap"), F.col("size"), F.col("size")),
+    sets = materialize(_describe(members))
+
+    both_ways = F.stack(F.lit(2), "owner", "partner", "partner", "owner")
+    pairs = (
+        _small_pairs(sets)
+        .union(_compare(_signature_neighbours(sets), members, by_owner))
+        .where((F.col("similarity") >= 0.5) & (F.col("owner") != F.col("partner")))
+        .select(both_ways.alias("owner", "partner"), "similarity")
     )
-    best = _best(inherited.select(*among_twins.columns).union(_both_ways(among_twins)))
-    return members.select("owner", "size").distinct().join(best, "owner", "left")
+    best = first_per_group(pairs, ["owner"], [F.desc("similarity"), "partner"])
+    return sets.select("owner", "size").join(best, "owner", "left")

@@ -1,4 +1,4 @@
-"""Joins and group totals that spread a heavy key over many tasks.
+"""Joins and work within groups that spread a heavy key over many tasks.
 
 A placeholder id or a common title can hold a third of a table. Aggregations cope, since Spark
 combines rows before it shuffles them, but a window or a join sends all rows of a key to one
@@ -10,31 +10,42 @@ plain one.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-HEAVY_ROWS_SETTING = "spark.worktrail.heavyGroupRows"
-DEFAULT_HEAVY_ROWS = 500_000
+MIN_HEAVY_ROWS_SETTING = "spark.worktrail.minHeavyKeyRows"
+DEFAULT_MIN_HEAVY_ROWS = 50_000
 
-# A key outside the heaviest 10,000 holds less than a ten-thousandth of the rows.
-_MAX_HEAVY_KEYS = 10_000
-_SAMPLED_ROWS_PER_HEAVY_KEY = 100
+# The pieces of a heavy key are hashed to tasks, and several per task even out the load.
+PIECES_PER_TASK = 4
 
-
-def heavy_group_rows(spark: SparkSession) -> int:
-    """The number of rows beyond which a group is too much for one task."""
-    return int(spark.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
+_SAMPLED_ROWS_PER_HEAVY_KEY = 50
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that receive a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def across_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a ``scan`` that would leave most cores idle, ahead of costly work on each row.
+
+    Spark sizes its tasks by bytes, whatever a row costs. A large scan is returned as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+
+
 @dataclass(frozen=True)
 class Groups:
-    """Key columns, the hashes of their heavy values, and how many ways to split those."""
+    """Key columns, the hashes of their heavy values, and how many ways to split those.
+
+    A key is heavy if it has more rows than an average task receives, and more than
+    ``MIN_HEAVY_ROWS_SETTING``. So there are fewer heavy keys than shuffle partitions.
+    """
 
     keys: tuple[str, ...]
     heavy: tuple[int, ...] = ()
@@ -44,27 +55,33 @@ class Groups:
     def probe(cls, rows: DataFrame, *keys: str, n_rows: int | None = None) -> Groups:
         """Find the heavy keys of ``rows`` with one job, which a small ``n_rows`` saves.
 
-        The job evaluates ``rows``, so materialize them first if they are costly.
+        The job evaluates the key columns, so materialize ``rows`` first if they are costly.
         """
-        limit = heavy_group_rows(rows.sparkSession)
-        if n_rows is not None and n_rows <= limit:
+        spark = rows.sparkSession
+        min_rows = int(spark.conf.get(MIN_HEAVY_ROWS_SETTING, str(DEFAULT_MIN_HEAVY_ROWS)))
+        if n_rows is not None and n_rows <= min_rows:
             return cls(keys)
-        fraction = min(1.0, _SAMPLED_ROWS_PER_HEAVY_KEY / limit)
-        heaviest = (
+        n_tasks = shuffle_partitions(spark)
+        fraction = min(1.0, _SAMPLED_ROWS_PER_HEAVY_KEY / min_rows)
+        sizes = dict(
             rows.sample(fraction, seed=0)
-            .groupBy(F.xxhash64(*keys).alias("key_hash"))
+            .select(F.xxhash64(*keys).alias("key_hash"))
+            .rollup("key_hash")
             .agg((F.count("*") / fraction).alias("size"))
-            .where(F.col("size") > limit)
+            .where(F.col("size") > min_rows)
             .orderBy(F.desc("size"))
-            .take(_MAX_HEAVY_KEYS)
+            .take(n_tasks + 1)
         )
-        if not heaviest:
+        rows_per_task = sizes.pop(None, 0) / n_tasks
+        heavy = {key: size for key, size in sizes.items() if size > rows_per_task}
+        if not heavy:
             return cls(keys)
-        ways = min(math.ceil(heaviest[0].size / limit), shuffle_partitions(rows.sparkSession))
-        return cls(keys, tuple(row.key_hash for row in heaviest), ways)
+        ways = math.ceil(PIECES_PER_TASK * max(heavy.values()) / rows_per_task)
+        return cls(keys, tuple(heavy), ways)
 
     @property
     def is_heavy(self) -> Column:
+        """True for the rows of the heavy keys."""
         return F.xxhash64(*self.keys).isin(*self.heavy)
 
     def lookup(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
@@ -98,6 +115,17 @@ class Groups:
             .unionByName(heavy.join(F.broadcast(totals), "_group").drop("_group"))
         )
 
+    def condense(self, rows: DataFrame, steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply ``steps`` that aggregate each group in stages, with one shuffle for light groups.
+
+        Light groups are brought together first, and every stage reuses that partitioning. Heavy
+        groups take the same steps without it, so their rows are combined before each shuffle.
+        """
+        if not self.heavy:
+            return steps(rows.repartition(*self.keys))
+        light = rows.where(~self.is_heavy).repartition(*self.keys)
+        return steps(light).unionByName(steps(rows.where(self.is_heavy)))
+
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Probe ``rows`` and join them to ``table``; see ``Groups.lookup``."""
@@ -107,3 +135,8 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") ->
 def with_group_totals(rows: DataFrame, *keys: str, **aggregates: Column) -> DataFrame:
     """Probe ``rows`` and add aggregates of their groups; see ``Groups.with_totals``."""
     return Groups.probe(rows, *keys).with_totals(rows, **aggregates)
+
+
+def condense(rows: DataFrame, key: str, steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Probe ``rows`` and aggregate their groups in ``steps``; see ``Groups.condense``."""
+    return Groups.probe(rows, key).condense(rows, steps)

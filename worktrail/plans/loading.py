@@ -1,21 +1,23 @@
 """The recurring load of newly delivered JSON files into a flat jobs table."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worktrail.functions.columns import known
 from worktrail.functions.json_text import is_blank
 from worktrail.profiles.records import flatten_jobs
-from worktrail.sources.files import StoragePath
 from worktrail.sources.json_lines import parse_lines, stream_lines
 from worktrail.sources.stored import AppendTable
+from worktrail.streaming.running import run
+from worktrail.streaming.sinks import per_batch
 
 
-def _delivery_name(inbox: StoragePath) -> Column:
-    """The entry of ``inbox`` that a row was read from: a file, or a folder of parts."""
-    path = F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?/", "")
-    entry = F.split_part(path, F.lit("/"), F.lit(inbox.depth() + 1))
-    return F.url_decode(F.replace(entry, F.lit("+"), F.lit("%2B")))
+def _jobs(lines: DataFrame) -> DataFrame:
+    return flatten_jobs(parse_lines(lines).drop("line"))
+
+
+def _files(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("file_name").agg(F.count_if(~is_blank(F.col("line"))).alias("n_records"))
 
 
 class JobsWarehouse:
@@ -23,7 +25,7 @@ class JobsWarehouse:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._checkpoint = f"{path}/_checkpoint"
+        self._path = path
         self.jobs = AppendTable(spark, f"{path}/jobs")
         self.files = AppendTable(spark, f"{path}/files")
 
@@ -33,22 +35,14 @@ class JobsWarehouse:
         Spark's file source fixes a run's list of files before any is read. After a failure the
         next run gets the same list, and each table takes the batch only if it lacks it.
         """
-        lines = stream_lines(self._spark, inbox).select(
-            _delivery_name(StoragePath(self._spark, inbox)).alias("file_name"),
-            F.col("value").alias("line"),
-        )
-        (
-            lines.writeStream.foreachBatch(self._store)
-            .option("checkpointLocation", self._checkpoint)
-            .trigger(availableNow=True)
-            .start()
-            .awaitTermination()
-        )
+        lines = stream_lines(self._spark, inbox)
+        self.jobs.create_if_missing(_jobs(lines).schema)
+        self.files.create_if_missing(_files(lines).schema)
+        run(per_batch(lines, self._path, self._store))
 
     def _store(self, lines: DataFrame, batch_id: int) -> None:
-        self.jobs.append(flatten_jobs(parse_lines(lines).drop("line")), batch_id)
-        n_records = F.count_if(~is_blank(F.col("line"))).alias("n_records")
-        self.files.append(lines.groupBy("file_name").agg(n_records), batch_id)
+        self.jobs.append(_jobs(lines), batch_id)
+        self.files.append(_files(lines), batch_id)
 
     def summary(self) -> DataFrame:
         """For each loaded file: its records, its stored jobs and the sum of their salaries."""

@@ -5,6 +5,7 @@ Output goes to ``output_path``, or else to a new path in the shared folder.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from worktrail.operators.skew import across_cores
 from worktrail.plans import export, maintenance, report, validation
 from worktrail.profiles.feed import arrival_batches
 from worktrail.profiles.records import flatten_jobs, numbered_jobs
@@ -40,7 +41,8 @@ def validate_profile_lines(
 ) -> DataFrame:
     """Accept or quarantine every delivered line, and list the status of each."""
     output_path = output_path or fresh_path(spark, "validated-lines")
-    return validation.validate_lines(profile_lines(spark, data_dir), output_path).statuses
+    lines = across_cores(profile_lines(spark, data_dir))
+    return validation.validate_lines(lines, output_path).statuses
 
 
 def export_profiles_json(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from worktrail.functions.columns import known
 from worktrail.operators.distributions import distribution, medians
-from worktrail.operators.skew import lookup
+from worktrail.operators.skew import condense, lookup
 from worktrail.schemas import FLAT_JOB
 from worktrail.sources.scratch import materialize
 
@@ -26,40 +26,44 @@ def _row_faults(as_of: date) -> dict[str, Column]:
     }
 
 
-def _older_open_jobs(jobs: DataFrame) -> Column:
-    """The number of open jobs whose holder has since begun another."""
-    per_person = (
-        jobs.where(known("id", "fromDate"))
+def _faults_per_person(jobs: DataFrame) -> DataFrame:
+    """Each id's open jobs that a later start has overtaken, and its surplus copies of rows."""
+    n_copies = F.col("count")
+    is_open = known("id", "fromDate") & ~known("toDate")
+    return (
+        jobs.groupBy(*FLAT_JOB.names)
+        .count()
         .groupBy("id", "fromDate")
-        .agg(F.count_if(~known("toDate")).alias("n_open"))
+        .agg(
+            F.sum(F.when(is_open, n_copies).otherwise(0)).alias("n_open"),
+            F.sum(n_copies - 1).alias("n_surplus"),
+        )
         .groupBy("id")
-        .agg((F.sum("n_open") - F.max_by("n_open", "fromDate")).alias("n_older"))
+        .agg(
+            (F.sum("n_open") - F.max_by("n_open", "fromDate")).alias("older_job_open"),
+            F.sum("n_surplus").alias("repeated_row"),
+        )
     )
-    return per_person.select(F.coalesce(F.sum("n_older"), F.lit(0))).scalar()
 
 
 def job_quality_audit(jobs: DataFrame, as_of: date) -> DataFrame:
     """For each kind of fault (``rule``), the number and share of rows that have it."""
-    n_distinct = jobs.select(*FLAT_JOB.names).distinct().select(F.count("*")).scalar()
-    counts = jobs.agg(
-        F.count("*").alias("total"),
-        *(F.count_if(fault).alias(rule) for rule, fault in _row_faults(as_of).items()),
-    ).withColumns(
-        {"older_job_open": _older_open_jobs(jobs), "repeated_row": F.col("total") - n_distinct}
+    per_row = jobs.select(
+        F.lit(1).alias("total"),
+        *(fault.cast("int").alias(rule) for rule, fault in _row_faults(as_of).items()),
     )
-    return counts.unpivot("total", None, "rule", "n_rows").select(
-        "rule", "n_rows", F.try_divide("n_rows", "total").alias("share")
+    per_person = condense(jobs, "id", _faults_per_person).drop("id")
+    faults = per_row.unionByName(per_person, allowMissingColumns=True)
+    return (
+        faults.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in faults.columns))
+        .unpivot("total", None, "rule", "n_rows")
+        .select("rule", "n_rows", F.try_divide("n_rows", "total").alias("share"))
     )
 
 
-def repeated_profile_ids(records: DataFrame) -> DataFrame:
-    """The ids with several records, and how many different profiles and names those hold.
-
-    ``n_versions`` is 1 for plain repeats and greater where the records conflict.
-    """
+def _records_per_id(records: DataFrame) -> DataFrame:
     return (
-        records.where(known("id"))
-        .groupBy("id", "profile")
+        records.groupBy("id", "profile")
         .count()
         .groupBy("id")
         .agg(
@@ -67,10 +71,17 @@ def repeated_profile_ids(records: DataFrame) -> DataFrame:
             F.count("*").alias("n_versions"),
             F.count_distinct(F.struct("profile.firstName", "profile.lastName")).alias("n_names"),
         )
-        .where(F.col("n_records") > 1)
     )
 
 
+def repeated_profile_ids(records: DataFrame) -> DataFrame:
+    """The ids with several records, and how many different profiles and names those hold.
+
+    ``n_versions`` is 1 for plain repeats and greater where the records conflict.
+    """
+    return condense(records.where(known("id")), "id", _records_per_id).where(F.col("n_records") > 1)
+
+
 def salary_outliers(jobs: DataFrame, min_jobs: int = 10, max_deviations: float = 5) -> DataFrame:
     """The jobs whose salary lies too many median absolute deviations from their title's median.
 

@@ -61,6 +61,16 @@ def _trait(field: str) -> Column:
     )
 
 
+def _entries_of_several_ids(jobs: DataFrame) -> DataFrame:
+    """The few entries whose job, in all its fields, is also listed under another id."""
+    entries = jobs.where(known("title", "fromDate")).select("id", *_NAMES, *JOB_FIELDS)
+    return (
+        with_group_totals(entries, *JOB_FIELDS, least=F.min("id"), greatest=F.max("id"))
+        .where(F.col("least") != F.col("greatest"))
+        .select(*entries.columns)
+    )
+
+
 def _shared_jobs(jobs: DataFrame) -> DataFrame:
     """One row per linked pair of ids and job, with the names on which the two entries agree.
 
@@ -68,11 +78,7 @@ def _shared_jobs(jobs: DataFrame) -> DataFrame:
     with one last name. So a stranger with the same job does not keep two namesakes apart.
     """
     blocks = F.array(F.lit(None), *map(_trait, _NAMES))
-    entries = (
-        jobs.where(known("title", "fromDate"))
-        .select("id", *_NAMES, *JOB_FIELDS)
-        .withColumn("block", F.explode(blocks))
-    )
+    entries = materialize(_entries_of_several_ids(jobs)).withColumn("block", F.explode(blocks))
     anchor = F.col("anchor")
     return (
         with_group_totals(entries, *JOB_FIELDS, "block", anchor=F.min(F.struct("id", *_NAMES)))

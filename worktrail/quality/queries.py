@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from worktrail.operators.skew import across_cores
 from worktrail.quality import audit, identity, lines
 from worktrail.sources.tables import SNAPSHOT_DATE, job_entries, person_profiles, profile_lines
 
@@ -23,7 +24,7 @@ def salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and value types that the delivered files really hold."""
-    return lines.schema_drift(profile_lines(spark, data_dir))
+    return lines.schema_drift(across_cores(profile_lines(spark, data_dir)))
 
 
 def same_person_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from worktrail.functions.json_text import DATE_FORMAT, is_blank, parse_document
 from worktrail.schemas import RECORD
 from worktrail.sources.arrivals import watch
+from worktrail.sources.files import StoragePath
+
+_SCHEME_AND_HOST = "^[^/]*(//[^/]*)?/"
 
 
 def parse_lines(lines: DataFrame, mode: str = "PERMISSIVE") -> DataFrame:
@@ -22,8 +25,24 @@ def parse_lines(lines: DataFrame, mode: str = "PERMISSIVE") -> DataFrame:
     )
 
 
-def _records(text: DataFrame, mode: str) -> DataFrame:
-    return parse_lines(text.toDF("line").where(~is_blank(F.col("line"))), mode).drop("line")
+def _records(lines: DataFrame, mode: str = "PERMISSIVE") -> DataFrame:
+    return parse_lines(lines.select("line").where(~is_blank(F.col("line"))), mode).drop("line")
+
+
+def _with_file_name(text: DataFrame, root: str) -> DataFrame:
+    """Name each line's delivery: the file, or the folder of parts, that lies directly in ``root``."""
+    names = F.split(F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, ""), "/")
+    depth = StoragePath(text.sparkSession, root).depth()
+    entry = F.coalesce(F.get(names, depth), F.element_at(names, -1))
+    # The path is a URI, in which a plus sign stands for itself.
+    file_name = F.url_decode(F.replace(entry, F.lit("+"), F.lit("%2B")))
+    return text.select(file_name.alias("file_name"), F.col("value").alias("line"))
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A unique ``line_id``, the ``file_name`` and the raw ``line``, from a file or a folder."""
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    return _with_file_name(text, path).select(F.monotonically_increasing_id().alias("line_id"), "*")
 
 
 def read_profiles(spark: SparkSession, path: str, mode: str = "PERMISSIVE") -> DataFrame:
@@ -31,19 +50,19 @@ def read_profiles(spark: SparkSession, path: str, mode: str = "PERMISSIVE") -> D
 
     With ``mode="FAILFAST"`` the first broken line or mistyped value fails the job.
     """
-    return _records(spark.read.text(path, lineSep="\n", recursiveFileLookup=True), mode)
+    return _records(read_lines(spark, path), mode)
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines, in the column ``value``, of the files that arrive below ``folder``."""
-    return watch(spark, files_per_batch).text(folder, lineSep="\n")
+    """The ``file_name`` and raw ``line`` of everything that arrives below ``folder``."""
+    return _with_file_name(watch(spark, files_per_batch).text(folder, lineSep="\n"), folder)
 
 
 def stream_profiles(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The nested records of the files that arrive below ``folder``."""
-    return _records(stream_lines(spark, folder, files_per_batch), "PERMISSIVE")
+    return _records(stream_lines(spark, folder, files_per_batch))
 
 
 def write_profiles(records: DataFrame, path: str) -> None:

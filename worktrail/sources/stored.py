@@ -33,11 +33,14 @@ class Manifest:
     folders: list[str]
     schema: dict
     batch_id: int | None
+    key: str | None
 
 
 class StoredTable:
     """The manifests and folders of a table. Subclasses define how it changes."""
 
+    _key: str | None = None
+
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._data = StoragePath(spark, f"{path}/data")
@@ -98,9 +101,9 @@ class StoredTable:
         """Make ``folders`` the version after ``base``; fails if another writer got there first."""
         if base is not None and (folders, batch_id) == (base.folders, base.batch_id):
             return
-        manifest = Manifest(base.version + 1 if base else 1, folders, schema.jsonValue(), batch_id)
-        file = self._manifests / f"{manifest.version:012d}.json"
-        file.publish_text(json.dumps(asdict(manifest)))
+        version = base.version + 1 if base else 1
+        manifest = Manifest(version, folders, schema.jsonValue(), batch_id, self._key)
+        (self._manifests / f"{version:012d}.json").publish_text(json.dumps(asdict(manifest)))
 
 
 class TotalsTable(StoredTable):
@@ -119,6 +122,11 @@ class TotalsTable(StoredTable):
 class AppendTable(StoredTable):
     """A table that only grows."""
 
+    def create_if_missing(self, schema: StructType) -> None:
+        """Make the table readable before its first rows arrive."""
+        if not self.exists():
+            self._publish(None, [], schema, None)
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of a batch, unless that batch is already in."""
         if not self.has_batch(batch_id):
@@ -192,3 +200,10 @@ class KeyedTable(StoredTable):
         if 4 * sum(change_sizes) < oldest_size:
             return folders[:1] + self._write(self._newest(folders[1:], schema))
         return self._write(self._newest(folders, schema).where(~F.col("_removed")))
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The rows now in force in the table at ``path``, whatever its kind."""
+    table = StoredTable(spark, path)
+    current = table.manifest()
+    return (KeyedTable(spark, path, current.key) if current and current.key else table).read()
