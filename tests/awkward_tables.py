@@ -11,10 +11,10 @@ from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
-from pyspark.sql.types import StructType
 
 from tests.support import arrow_table, day, update
-from worktrail.schemas import FLAT_JOB, PLACEHOLDER_ID, RECORD, UPDATE
+from worktrail.schemas import PLACEHOLDER_ID
+from worktrail.sources.tables import SCHEMAS
 
 IDS = [None, "", "P1", " p1", *(f"p{number}" for number in range(70))]
 NAMES = [None, "", "Kim", "Kim", "kim", "Vale ", "Zoë", "Zoë", "～", "\U00020bb7"]
@@ -142,49 +142,31 @@ class _Maker(Random):
         )
 
 
-def _schema(**types: str) -> StructType:
-    schema = StructType()
-    for name, type_name in types.items():
-        schema.add(name, type_name)
-    return schema
-
-
-def tables() -> dict[str, tuple[list, StructType]]:
-    """The rows and schema of each table; the same on every call."""
+def tables() -> dict[str, list]:
+    """The rows of each table; the same on every call."""
     maker = _Maker(7)
     # Occupations 5, 6 and 7 form a cycle, 8 is its own parent, and the parent of 9 is unknown.
     parents = {1: None, 2: 1, 3: 2, 4: 2, 5: 7, 6: 5, 7: 6, 8: 8, 9: 99, 10: None}
     levels = [50.0, None, 60.0, math.nan, 0.0, 80.0, -1.0, 120.0, math.inf]
+    labels = [("clerk", 3), ("clerk", 4), ("clerk", 3), ("CLERK", 9), ("cook", 5), ("nurse", 8)]
+    labels += [("pilot", 99), ("head cook", None), (None, 1), ("x", 9), ("night nurse", 9)]
     return {
-        "job_entries": (maker.job_entries(), FLAT_JOB),
-        "person_profiles": (maker.with_copies([maker.record() for _ in range(130)]), RECORD),
-        "profile_lines": (
-            maker.profile_lines(),
-            _schema(line_id="long", file_name="string", line="string"),
-        ),
-        "profile_updates": (maker.profile_updates(), UPDATE),
-        "occupations": (
-            [(own, parent, f"work {own % 4}") for own, parent in parents.items()],
-            _schema(occupation_id="long", parent_id="long", occupation_name="string"),
-        ),
-        "title_labels": (
-            [("clerk", 3), ("clerk", 4), ("clerk", 3), ("CLERK", 9), ("cook", 5), ("nurse", 8)]
-            + [("pilot", 99), ("head cook", None), (None, 1), ("x", 9), ("night nurse", 9)],
-            _schema(title="string", occupation_id="long"),
-        ),
-        "price_index": (
-            [(date(2011 + n, 1 + 3 * (n % 4), 1), level) for n, level in enumerate(levels)],
-            _schema(period_start="date", index_value="double"),
-        ),
+        "job_entries": maker.job_entries(),
+        "person_profiles": maker.with_copies([maker.record() for _ in range(130)]),
+        "profile_lines": maker.profile_lines(),
+        "profile_updates": maker.profile_updates(),
+        "occupations": [(own, parent, f"work {own % 4}") for own, parent in parents.items()],
+        "title_labels": labels,
+        "price_index": [(date(2011 + n, 1 + 3 * (n % 4), 1), v) for n, v in enumerate(levels)],
     }
 
 
 def write(folder: Path, *, empty: bool = False) -> str:
     """Write each table as three Parquet files, so that its groups span several tasks."""
-    for name, (rows, schema) in tables().items():
+    for name, rows in tables().items():
         table_folder = folder / f"{name}.parquet"
         table_folder.mkdir()
         for part in range(3):
-            content = arrow_table([] if empty else rows[part::3], schema)
+            content = arrow_table([] if empty else rows[part::3], SCHEMAS[name])
             pq.write_table(content, table_folder / f"part-{part}.parquet")
     return str(folder)

@@ -1,28 +1,31 @@
 """One local session for all tests, and the folders of tables that whole queries run on."""
 
 import pytest
-from pyspark.sql import SparkSession
 
 from tests import awkward_tables
 from tests.support import data_folder
 from worktrail.operators.skew import MIN_HEAVY_ROWS_SETTING
+from worktrail.session import start_session
+
+# On tiny tables, optimised compilation and concurrent collection cost more than the work.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
-        # Far from UTC and with summer time, to show any result that depends on the time zone.
-        .config("spark.sql.session.timeZone", "Australia/Adelaide")
-        # On tiny tables, optimised compilation and tracing of call sites cost more than the work.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -Xmaxjitcodesize512m")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
+    session = start_session(
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "6g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            # Far from UTC and with summer time, to show any result that depends on the time zone.
+            "spark.sql.session.timeZone": "Australia/Adelaide",
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
+            "spark.sql.ui.explainMode": "simple",
+            "spark.ui.enabled": "false",
+            "spark.ui.showConsoleProgress": "false",
+        }
     )
     session.sparkContext.setLogLevel("OFF")
     return session
@@ -53,10 +56,20 @@ def empty_folder(tmp_path_factory):
     return awkward_tables.write(tmp_path_factory.mktemp("empty"), empty=True)
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def any_folder(request):
-    """Each kind of input in turn: realistic, hostile with heavy keys, and none."""
+def _folder(request) -> str:
     if request.param == "sample":
         return data_folder("sf0.001")
     request.getfixturevalue("heavy_groups")
     return request.getfixturevalue(f"{request.param}_folder")
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def any_folder(request):
+    """Each kind of input in turn: realistic, hostile with heavy keys, and none."""
+    return _folder(request)
+
+
+@pytest.fixture(params=["awkward", "empty"])
+def odd_folder(request):
+    """The kinds of ``any_folder`` that are not realistic."""
+    return _folder(request)

@@ -4,6 +4,7 @@ import io
 import json
 import math
 import os
+from collections import defaultdict
 from collections.abc import Iterable
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime, timedelta
@@ -180,6 +181,14 @@ def complete_jobs(data_dir: str, *columns: str) -> list[tuple]:
     return [row for row in table_rows(data_dir, "job_entries", *columns) if None not in row]
 
 
+def careers(data_dir: str, field: str) -> dict[str, list]:
+    """Each id's titles or locations in order of start, once for each day on which one began."""
+    paths = defaultdict(list)
+    for person, _, value in sorted(set(complete_jobs(data_dir, "id", "fromDate", field))):
+        paths[person].append(value)
+    return paths
+
+
 def sql_rows(statement: str, data_dir: str) -> list[tuple]:
     return _tuples(sql_table(statement, data_dir))
 

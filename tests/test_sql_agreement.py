@@ -1,13 +1,18 @@
 """Every query that plain SQL can state returns what that SQL returns, on every kind of input."""
 
+import re
+
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 from worktrail import catalog
 
 QUERIES, STATEMENTS = catalog.queries(), catalog.sql_statements()
+SLOW_OPERATORS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython")
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_agrees_with_its_sql(spark, any_folder, name):
-    assert_matches_sql(QUERIES[name](spark, any_folder), STATEMENTS[name], any_folder)
+    result = QUERIES[name](spark, any_folder)
+    assert not SLOW_OPERATORS.search(plan_of(result))
+    assert_matches_sql(result, STATEMENTS[name], any_folder)

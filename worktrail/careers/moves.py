@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from worktrail.functions.columns import known
 from worktrail.functions.periods import start_year
+from worktrail.operators.distributions import distribution, percentile
 from worktrail.operators.ranking import ranked_top
 from worktrail.operators.sequences import Sequences, following, previous, rows_before
 from worktrail.operators.skew import Groups, with_group_totals
@@ -42,11 +43,8 @@ def changes_between(jobs: DataFrame, field: str) -> DataFrame:
     return moves_between(jobs, field).where(F.col("source") != F.col("target"))
 
 
-def job_moves(jobs: DataFrame) -> DataFrame:
-    """Every step between a person's distinct dated jobs, with the change in pay and the gap.
-
-    ``gap_days`` is 0 for a seamless change, negative for an overlap and null after an open job.
-    """
+def _successive_jobs(jobs: DataFrame, *carried: str) -> DataFrame:
+    """Each distinct dated job but a person's first, with ``carried`` fields of the one ``before``."""
     dated = jobs.where(known("id", "fromDate")).select(
         "id", *JOB_FIELDS, F.col("toDate").isNull().alias("open")
     )
@@ -54,17 +52,50 @@ def job_moves(jobs: DataFrame) -> DataFrame:
     salary, old_salary = F.col("salary"), F.col("before.salary")
     return (
         Sequences.of(dated, Groups.probe(dated, "id"), order, distinct=True)
-        .annotate(move_no=rows_before(), before=previous("title", "salary", "toDate"))
+        .annotate(move_no=rows_before(), before=previous("salary", *carried))
         .rows()
         .where(known("before"))
-        .select(
-            "id",
-            F.col("move_no").cast("int"),
-            F.col("before.title").alias("from_title"),
-            F.col("title").alias("to_title"),
-            F.col("fromDate").alias("move_date"),
-            F.when((salary > 0) & (old_salary > 0), salary / old_salary).alias("salary_ratio"),
-            (F.datediff("fromDate", "before.toDate") - 1).alias("gap_days"),
+        .withColumn("salary_ratio", F.when((salary > 0) & (old_salary > 0), salary / old_salary))
+    )
+
+
+def job_moves(jobs: DataFrame) -> DataFrame:
+    """Every step between a person's distinct dated jobs, with the change in pay and the gap.
+
+    ``gap_days`` is 0 for a seamless change, negative for an overlap and null after an open job.
+    """
+    return _successive_jobs(jobs, "title", "toDate").select(
+        "id",
+        F.col("move_no").cast("int"),
+        F.col("before.title").alias("from_title"),
+        F.col("title").alias("to_title"),
+        F.col("fromDate").alias("move_date"),
+        "salary_ratio",
+        (F.datediff("fromDate", "before.toDate") - 1).alias("gap_days"),
+    )
+
+
+def pay_change_by_move(jobs: DataFrame) -> DataFrame:
+    """What a change of job did to pay, by year and by whether title and location changed with it.
+
+    Gives the median of new over old salary and the share of moves that brought a raise. Only moves
+    between jobs with a title, a location and a positive salary count.
+    """
+    fields = ("title", "location")
+    moves = _successive_jobs(jobs, *fields).select(
+        start_year(),
+        *((F.col(name) != F.col("before")[name]).alias(f"new_{name}") for name in fields),
+        "salary_ratio",
+    )
+    keys = ["year", "new_title", "new_location"]
+    n_raises = F.sum(F.when(F.col("salary_ratio") > 1, F.col("n_equal")).otherwise(0))
+    return (
+        distribution(moves.dropna(), keys, "salary_ratio")
+        .groupBy(*keys)
+        .agg(
+            F.max("n_total").alias("n_moves"),
+            percentile("salary_ratio", 50).alias("median_ratio"),
+            (n_raises / F.max("n_total")).alias("raise_share"),
         )
     )
 

@@ -12,7 +12,7 @@ from worktrail.operators.reachability import shortest_paths
 from worktrail.operators.sequences import following
 from worktrail.operators.walks import Walk, page_rank
 from worktrail.sources.scratch import materialize
-from worktrail.titles.spelling import title_counts
+from worktrail.titles.spelling import text_counts
 
 
 def change_network(jobs: DataFrame, field: str) -> DataFrame:
@@ -32,7 +32,7 @@ def career_steps_from_title(jobs: DataFrame, origin: str | None = None) -> DataF
     The origin is the most common title unless one is given. A route may string together the moves
     of different people.
     """
-    titles = title_counts(jobs if origin is None else jobs.where(F.col("title") == origin))
+    titles = text_counts(jobs if origin is None else jobs.where(F.col("title") == origin), "title")
     start = titles.orderBy(F.desc("n_jobs"), "title").limit(1).withColumnRenamed("title", "node")
     paths = shortest_paths(change_network(jobs, "title"), start)
     return paths.withColumnsRenamed({"node": "title", "via": "via_title"})

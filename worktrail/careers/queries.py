@@ -11,6 +11,11 @@ def job_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return moves.job_moves(job_entries(spark, data_dir))
 
 
+def pay_change_by_move(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether it paid to change title, location or both, year by year."""
+    return moves.pay_change_by_move(job_entries(spark, data_dir))
+
+
 def title_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which title follows which, how often and how likely."""
     return moves.title_transitions(job_entries(spark, data_dir))

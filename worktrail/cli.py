@@ -3,17 +3,21 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from inspect import signature
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from worktrail import catalog
+from worktrail.models import early_exit, salary
 from worktrail.plans import export, loading, maintenance, report, validation
 from worktrail.schemas import FLAT_JOB, RECORD, UPDATE
+from worktrail.session import start_session
 from worktrail.sources.arrivals import stream_parquet
 from worktrail.sources.json_lines import read_lines, stream_profiles
 from worktrail.streaming import arrivals, monitoring, working
-from worktrail.streaming.running import keep_state_on_disk, run
+from worktrail.streaming.running import run
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -58,9 +62,22 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     store.refresh(spark.read.parquet(args.input_path))
 
 
+def _score_salaries(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the salary that a stored model expects to a flat Parquet table of jobs."""
+    model, jobs = PipelineModel.load(args.model_path), spark.read.parquet(args.input_path)
+    salary.predict_salaries(model, jobs).write.parquet(args.output_path)
+
+
+def _score_exits(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a stored model's chance of an early end to a flat Parquet table of jobs."""
+    model, jobs = PipelineModel.load(args.model_path), spark.read.parquet(args.input_path)
+    early_exit.predict_exits(model, early_exit.with_history(jobs)).write.parquet(args.output_path)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a data folder; print its first rows or store them all."""
-    result = catalog.queries()[args.name](spark, args.input_path)
+    stored_at = [args.store_path] if "store_path" in args else []
+    result = args.query(spark, args.input_path, *stored_at)
     if args.output_path:
         result.write.parquet(args.output_path)
     else:
@@ -68,13 +85,12 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    keep_state_on_disk(spark)
     if args.schema is None:
         source = stream_profiles(spark, args.input_path, args.files_per_batch)
     else:
         source = stream_parquet(spark, args.input_path, args.schema, args.files_per_batch)
     tables: list[DataFrame] = [spark.read.parquet(args.table_path)] if "table_path" in args else []
-    run(args.job(source, *tables, args.output_path), args.interval)
+    run(spark, args.job(source, *tables, args.output_path), args.interval)
 
 
 def _summary(function: Callable) -> str:
@@ -111,6 +127,8 @@ def _parser() -> argparse.ArgumentParser:
     command("export", _export)
     _add_path(command("merge", _merge), "profiles", help="read by the first run only")
     _add_path(command("refresh", _refresh), "profiles", help="read by the first run only")
+    _add_path(command("score-salaries", _score_salaries), "model")
+    _add_path(command("score-exits", _score_exits), "model")
 
     stream("flat-jobs", arrivals.flat_jobs, schema=None)
     stream("title-stats", arrivals.title_stats, RECORD)
@@ -122,13 +140,15 @@ def _parser() -> argparse.ArgumentParser:
     stream("salary-alerts", monitoring.salary_alerts, UPDATE, table="jobs")
 
     names = commands.add_parser("query", help=_summary(_query)).add_subparsers(
-        required=True, dest="name", metavar="NAME"
+        required=True, metavar="NAME"
     )
     for name, function in catalog.queries().items():
         query = names.add_parser(name, help=_summary(function))
-        query.set_defaults(handler=_query)
+        query.set_defaults(handler=_query, query=function)
         _add_path(query, "input")
         _add_path(query, "output", required=False)
+        if "output_path" in signature(function).parameters:
+            _add_path(query, "store", required=False, help="for the model or table that it builds")
     return parser
 
 
@@ -137,4 +157,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig()
     logging.getLogger("worktrail").setLevel(logging.INFO)
-    args.handler(SparkSession.builder.getOrCreate(), args)
+    args.handler(start_session(), args)

@@ -33,6 +33,11 @@ def employment_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.employment_spells(job_entries(spark, data_dir), SNAPSHOT_DATE)
 
 
+def reemployment_chances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance of being back at work within 30, 90 and 365 days, for each year's breaks."""
+    return timelines.reemployment_chances(job_entries(spark, data_dir), SNAPSHOT_DATE)
+
+
 def concurrent_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people who held several jobs at once, and for how long."""
     return timelines.concurrent_jobs(job_entries(spark, data_dir), SNAPSHOT_DATE)

@@ -1,14 +1,16 @@
 """How each person's jobs lie in time: unbroken spells, gaps and overlaps."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from worktrail.functions.columns import known
 from worktrail.functions.periods import covers_a_day, last_covered_day
 from worktrail.operators.intervals import merge_intervals, stack_intervals
 from worktrail.operators.skew import condense
+from worktrail.operators.survival import kaplan_meier
 from worktrail.schemas import JOB_FIELDS
 
 
@@ -31,6 +33,35 @@ def employment_spells(jobs: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def _spells_with_break(periods: DataFrame) -> DataFrame:
+    break_days = F.lead("gap").over(Window.partitionBy("id").orderBy("first"))
+    return merge_intervals(periods, ["id"]).withColumn("break_days", break_days)
+
+
+def reemployment_chances(
+    jobs: DataFrame, as_of: date, horizons: Sequence[int] = (30, 90, 365)
+) -> DataFrame:
+    """The chance that a break from all work is over within each horizon, by the year it began in.
+
+    Breaks that still last on ``as_of`` count for as long as they were observed. Leaving them out
+    would make recent years look better than they were.
+    """
+    days_since = F.unix_date(F.lit(as_of)) - F.col("last")
+    spells = condense(_with_day_numbers(jobs, as_of), "id", _spells_with_break)
+    breaks = spells.where(days_since > 0).select(
+        F.year(F.date_from_unix_date(F.col("last") + 1)).alias("year"),
+        F.coalesce("break_days", days_since).alias("length"),
+        known("break_days").alias("ended"),
+    )
+    return kaplan_meier(breaks, ["year"], horizons).select(
+        "year",
+        "horizon_days",
+        F.col("n_observed").alias("n_breaks"),
+        F.col("n_ended").alias("n_returned"),
+        (1 - F.col("survival")).alias("return_chance"),
+    )
+
+
 def _overlaps(periods: DataFrame) -> DataFrame:
     stretches = stack_intervals(periods.distinct().withColumn("n_jobs", F.lit(1)), ["id"], "n_jobs")
     busiest_first = F.struct(-F.col("n_jobs"), "first")

@@ -21,6 +21,7 @@ from worktrail.functions.periods import (
 )
 from worktrail.operators.intervals import merge_intervals, stack_intervals
 from worktrail.operators.skew import condense
+from worktrail.operators.survival import kaplan_meier
 
 
 def monthly_headcount(jobs: DataFrame, as_of: date) -> DataFrame:
@@ -92,25 +93,12 @@ def tenure_survival(
 ) -> DataFrame:
     """The Kaplan-Meier chance that a job of each title lasts beyond each horizon, in days.
 
-    Jobs that still run on ``as_of`` count as at risk for as long as they were observed. All
-    lengths beyond the last horizon are pooled, which bounds the rows in a title's window.
+    Jobs that still run on ``as_of`` count as at risk for as long as they were observed.
     """
-    length = F.least(covered_days(as_of), F.lit(max(horizons) + 1))
-    longest_first = Window.partitionBy("title").orderBy(F.desc("length"))
-    ended_in_time = F.when(F.col("length") <= F.col("horizon_days"), F.col("n_ended")).otherwise(0)
-    return (
-        jobs.where(known("title") & covers_a_day(as_of))
-        .groupBy("title", length.alias("length"))
-        .agg(F.count("*").alias("n_jobs"), F.count_if(ended_by(as_of)).alias("n_ended"))
-        .withColumn("at_risk", F.sum("n_jobs").over(longest_first))
-        .withColumn("horizon_days", F.explode(F.lit(sorted(set(horizons)))))
-        .groupBy("title", "horizon_days")
-        .agg(
-            F.sum("n_jobs").alias("n_jobs"),
-            F.sum(ended_in_time).alias("n_ended"),
-            F.product(1 - ended_in_time / F.col("at_risk")).alias("survival"),
-        )
+    tenures = jobs.where(known("title") & covers_a_day(as_of)).select(
+        "title", covered_days(as_of).alias("length"), ended_by(as_of).alias("ended")
     )
+    return kaplan_meier(tenures, ["title"], horizons).withColumnRenamed("n_observed", "n_jobs")
 
 
 def _runs_with_cohort(years_worked: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Strict JSON parsing, and a way to see the JSON type of a value."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
 
 DATE_FORMAT = "yyyy-MM-dd"
 
@@ -21,17 +21,21 @@ def is_blank(text: Column) -> Column:
     return ~text.rlike(r"(?U)\S")
 
 
-def parse_document(text: Column, schema: DataType, mode: str = "PERMISSIVE") -> Column:
-    """A struct of the parsed ``value`` and ``complete``, which is true for valid JSON, else null.
+def with_parsed(
+    rows: DataFrame, name: str, text: Column, schema: DataType, mode: str = "PERMISSIVE"
+) -> DataFrame:
+    """Add the column ``name``: the parsed ``text``, or null unless that is exactly one JSON object.
 
     On its own, Spark ignores whatever follows the first value and salvages parts of some broken
-    documents. Here the text is embedded in an object whose last field is reached only if the text
-    is exactly one well-formed value. Fields of the wrong type become null, or fail the job in the
-    ``FAILFAST`` mode.
+    documents. Here the text becomes the content of an array, in an object whose last field is
+    reached only if all before it is well-formed. Fields of the wrong type become null, or fail the
+    job in the ``FAILFAST`` mode.
     """
-    envelope = StructType().add("value", schema).add("complete", BooleanType())
-    embedded = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    return F.from_json(embedded, envelope, {**_STRICT, "mode": mode})
+    envelope = StructType().add("content", ArrayType(schema)).add("complete", BooleanType())
+    embedded = F.concat(F.lit('{"content":['), text, F.lit('],"complete":true}'))
+    content, complete = F.col(name).content, F.col(name).complete
+    parsed = rows.withColumn(name, F.from_json(embedded, envelope, {**_STRICT, "mode": mode}))
+    return parsed.withColumn(name, F.when(complete & (F.size(content) == 1), F.get(content, 0)))
 
 
 def tag_strings(text: Column) -> Column:

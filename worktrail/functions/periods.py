@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 
 from worktrail.functions.columns import any_of
 
+# Dates outside these years are placeholders for an unknown start or an open end.
+_PLAUSIBLE_YEARS = (1940, 2098)
+
+
+def plausible(day: str) -> Column:
+    """The date in the column ``day``; null if it is a placeholder."""
+    return F.when(F.year(day).between(*_PLAUSIBLE_YEARS), F.col(day))
+
 
 def start_year() -> Column:
     """The calendar year in which the job began, as a column named ``year``."""

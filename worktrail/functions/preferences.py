@@ -1,42 +1,32 @@
 """Keys under which the preferred job of a person is the least.
 
 They order jobs as the batch functions ``latest_jobs`` and ``best_paid_jobs`` do, for the places
-where no window can be used: inside an array and in the state of a stream.
+where no window can be used: inside an array and in the state of a stream. Put them at the front of
+a struct, and the least struct belongs to the preferred job.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _greatest_first(number: Column) -> Column:
-    return F.struct(number.isNull().alias("unknown"), F.bitwise_not(number).alias("inverse"))
+def _greatest_first(number: Column) -> list[Column]:
+    return [number.isNull(), F.bitwise_not(number)]
 
 
-def _latest_start(job: Column) -> Column:
-    return _greatest_first(F.unix_date(job.fromDate)).alias("start")
+def _latest_then_longest(start: Column, end: Column) -> list[Column]:
+    return [*_greatest_first(F.unix_date(start)), F.bitwise_not(F.unix_date(end))]
 
 
-def _open_then_latest_end(job: Column) -> Column:
-    return F.bitwise_not(F.unix_date(job.toDate)).alias("end")
-
-
-def _best_pay(job: Column) -> Column:
-    return _greatest_first(job.salary).alias("pay")
-
-
-def _texts(job: Column) -> list[Column]:
-    return [job.title.alias("title"), job.location.alias("location")]
-
-
-def by_recency(job: Column) -> Column:
-    return F.struct(_latest_start(job), _open_then_latest_end(job), _best_pay(job), *_texts(job))
-
-
-def by_pay(job: Column) -> Column:
-    return F.struct(_best_pay(job), _latest_start(job), _open_then_latest_end(job), *_texts(job))
+def by_pay() -> list[Column]:
+    """The keys of a flat row: the highest salary, then the latest start, then the latest end."""
+    return _greatest_first(F.col("salary")) + _latest_then_longest(F.col("fromDate"), F.col("toDate"))
 
 
 def latest_element(history: Column) -> Column:
     """The latest job of a history; null if it is empty, or if the latest is a null element."""
-    keyed = F.transform(history, lambda job: F.struct(by_recency(job), job.alias("job")))
-    return F.array_min(keyed).job
+
+    def keyed(job: Column) -> Column:
+        keys = _latest_then_longest(job.fromDate, job.toDate) + _greatest_first(job.salary)
+        return F.struct(*keys, job.title, job.location, job.alias("job"))
+
+    return F.array_min(F.transform(history, keyed)).job

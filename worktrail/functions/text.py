@@ -10,17 +10,19 @@ def tidy(text: Column | str) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), r"[ \t\r\n]+", " "))
 
 
-def compatibility_form(text: Column | str) -> Column:
+def compatibility_form(text: Column) -> Column:
     """Unicode normal form NFKC, for which Spark has no function of its own.
 
-    It runs in Python workers, so apply it to distinct values rather than to every row.
+    It runs in Python workers, so apply it to distinct values rather than to every row. ASCII text
+    is normal already and is not sent there.
     """
 
     @F.pandas_udf("string")
     def nfkc(texts: pd.Series) -> pd.Series:
         return texts.str.normalize("NFKC")
 
-    return nfkc(text)
+    beyond_ascii = F.when(F.octet_length(text) > F.length(text), text)
+    return F.coalesce(nfkc(beyond_ascii), text)
 
 
 def words(text: Column | str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from worktrail.functions.columns import known
 from worktrail.models.evaluation import held_out, report_quality
 from worktrail.models.features import hashed_tokens, job_tokens, plausible_start_year
-from worktrail.operators.skew import across_cores, lookup
+from worktrail.operators.skew import Groups, across_cores
 from worktrail.sources.scratch import materialize
 
 EARLY_DAYS = 730
@@ -28,18 +28,19 @@ def with_history(jobs: DataFrame) -> DataFrame:
     ``n_earlier`` counts the earlier days with a start, ``days_since_last`` is the time since the
     last of them, and ``usual_days`` the mean time between starts so far.
     """
-    in_time = Window.partitionBy("id").orderBy("fromDate")
-    n_earlier = F.row_number().over(in_time) - 1
-    career_days = F.datediff("fromDate", F.first("fromDate").over(in_time))
-    starts = jobs.where(known("id", "fromDate")).select("id", "fromDate").distinct()
-    history = starts.withColumns(
-        {
-            "n_earlier": n_earlier,
-            "days_since_last": F.datediff("fromDate", F.lag("fromDate").over(in_time)),
-            "usual_days": F.try_divide(career_days, n_earlier),
-        }
+    in_time = Window.partitionBy("id").orderBy(F.unix_date("fromDate"))
+    earlier = in_time.rangeBetween(Window.unboundedPreceding, -1)
+    is_placed = known("id", "fromDate")
+    start = F.when(is_placed, F.col("fromDate"))
+    has_undated_job = F.first("fromDate").over(in_time).isNull()
+    n_earlier = F.when(is_placed, F.dense_rank().over(in_time) - 1 - has_undated_job.cast("int"))
+    return Groups.probe(jobs, "id").with_timeline(
+        jobs,
+        "fromDate",
+        n_earlier=n_earlier,
+        days_since_last=F.datediff(start, F.max("fromDate").over(earlier)),
+        usual_days=F.try_divide(F.datediff(start, F.min("fromDate").over(earlier)), n_earlier),
     )
-    return lookup(jobs, history, "id", "fromDate", how="left")
 
 
 def _with_tokens(jobs: DataFrame) -> DataFrame:

@@ -1,56 +1,81 @@
 """A vector for each title, such that titles from the same kind of career point the same way.
 
-Every title starts with a pseudo-random vector, which is then repeatedly replaced by the weighted
-sum over the titles that come directly before or after it in careers (Chen, Sultan, Tian, Chen
-and Skiena, "Fast and Accurate Network Embeddings via Very Sparse Random Projection", 2019).
-Unlike word2vec, this never holds the vocabulary in one place, so one-off titles are no burden.
+Every word has a pseudo-random vector, and a title starts as the sum of its words. It is then
+repeatedly drawn towards the titles that come directly before or after it in careers (Chen, Sultan,
+Tian, Chen and Skiena, "Fast and Accurate Network Embeddings via Very Sparse Random Projection",
+2019). Unlike word2vec, this never holds the vocabulary in one place, so one-off titles are no
+burden.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worktrail.careers.networks import change_network
+from worktrail.functions.text import words
 from worktrail.operators.ranking import ranked_top
 from worktrail.operators.skew import Groups
 from worktrail.sources.scratch import Relay, materialize
-from worktrail.titles.spelling import title_counts
+from worktrail.titles.spelling import text_counts
+
+# The weight of a title's own vector in each pass, against 1 for all its neighbours together.
+_INERTIA = 0.5
 
 
 def _dot(left: Column | str, right: Column | str) -> Column:
     return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
 
 
-def title_embeddings(jobs: DataFrame, dimensions: int = 32, n_passes: int = 3) -> DataFrame:
+def _unit(vector: str) -> Column:
+    return F.aggregate(
+        vector,
+        F.lit(0.0),
+        lambda squares, value: squares + value * value,
+        lambda squares: F.transform(vector, lambda value: value / F.sqrt(squares)),
+    )
+
+
+def _word_vectors(titles: DataFrame, dimensions: int) -> DataFrame:
+    """Add the ``vector`` of each title's words. A title without any is one word itself."""
+    terms = F.when(F.size("terms") > 0, F.col("terms")).otherwise(F.array("title"))
+
+    def coordinate(axis: Column) -> Column:
+        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + F.hash(term, axis) + 0.5)
+
+    return (
+        titles.withColumn("terms", words("title"))
+        .withColumn("vector", F.transform(F.sequence(F.lit(1), F.lit(dimensions)), coordinate))
+        .select(*titles.columns, _unit("vector").alias("vector"))
+    )
+
+
+def title_embeddings(jobs: DataFrame, dimensions: int = 32, n_passes: int = 2) -> DataFrame:
     """Each known ``title`` with its ``n_jobs`` and a ``vector`` of length 1.
 
-    A title that nobody moved to or from keeps its random vector, which is close to no other.
+    A title that nobody moved to or from is placed by its words alone.
     """
-    titles = materialize(title_counts(jobs))
     both_ways = F.stack(F.lit(2), "source", "target", "target", "source")
     links = materialize(
-        change_network(jobs, "title")
-        .select(both_ways.alias("title", "neighbour"), "weight")
-        .union(titles.select("title", "title", F.lit(0.1)))
+        change_network(jobs, "title").select(both_ways.alias("title", "neighbour"), "weight")
     )
     by_neighbour = Groups.probe(links, "neighbour")
-    axes, vector = range(dimensions), F.col("vector")
     # A title that is everybody's neighbour says little about any of them.
     pull = F.col("weight") / F.sqrt("n_jobs")
-    sums = {f"sum_{axis}": F.sum(pull * vector[axis]) for axis in axes}
+    pulls = F.array(*(F.sum(pull * F.col("vector")[axis]) for axis in range(dimensions)))
+    drawn = F.zip_with(_unit("around"), "vector", lambda around, own: around + _INERTIA * own)
 
     relay = Relay()
-    vectors = titles.withColumn(
-        "vector", F.array(*(F.xxhash64("title", F.lit(axis)) / 2.0**63 for axis in axes))
-    )
+    vectors = relay.advance(_word_vectors(text_counts(jobs, "title"), dimensions))
     for _ in range(n_passes):
-        summed = (
+        surroundings = (
             by_neighbour.lookup(links, vectors.withColumnRenamed("title", "neighbour"))
             .groupBy("title")
-            .agg(*(total.alias(name) for name, total in sums.items()))
-            .withColumn("length", F.sqrt(sum(F.col(name) ** 2 for name in sums)))
-            .select("title", F.array(*(F.col(n) / F.col("length") for n in sums)).alias("vector"))
+            .agg(pulls.alias("around"))
+        )
+        vectors = relay.advance(
+            vectors.join(surroundings, "title", "left")
+            .withColumn("vector", F.coalesce(drawn, "vector"))
+            .select("title", "n_jobs", _unit("vector").alias("vector"))
         )
-        vectors = relay.advance(titles.join(summed, "title"))
     return vectors
 
 

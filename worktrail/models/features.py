@@ -4,11 +4,9 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from worktrail.functions.periods import plausible
 from worktrail.functions.text import tidy, words
 
-# Earlier start dates are placeholders for an unknown one.
-_FIRST_PLAUSIBLE_YEAR = 1940
-
 
 def hashed_tokens(n_features: int = 2**15) -> HashingTF:
     """The stage that turns ``tokens`` into ``features``, a sparse vector of zeros and ones."""
@@ -17,8 +15,7 @@ def hashed_tokens(n_features: int = 2**15) -> HashingTF:
 
 def plausible_start_year() -> Column:
     """The year in which the job began; null if the date is missing or a placeholder."""
-    year = F.year("fromDate")
-    return F.when(year >= _FIRST_PLAUSIBLE_YEAR, year)
+    return F.year(plausible("fromDate"))
 
 
 def job_tokens(**categories: Column) -> Column:

@@ -71,14 +71,16 @@ def learn_successors(steps: DataFrame, k: int) -> DataFrame:
 
 def recommend(successors: DataFrame, people: DataFrame, k: int) -> DataFrame:
     """``k`` rows of ``rank`` and ``recommended_title`` for each of ``people``, from ``recent``."""
-    cues = _with_cues(people.select("recent").distinct())
+    context = F.xxhash64("recent").alias("context")
+    cues = materialize(_with_cues(people.select("recent").distinct()).select(context, "cue"))
     scores = (
-        lookup(materialize(cues), successors, "cue")
-        .groupBy("recent", F.col("title").alias("recommended_title"))
+        lookup(cues, successors, "cue")
+        .repartition("context")
+        .groupBy("context", F.col("title").alias("recommended_title"))
         .agg(F.max("score").alias("score"))
     )
-    best = top_per_group(scores, ["recent"], [F.desc("score"), "recommended_title"], k)
-    return lookup(people, best.drop("score"), "recent")
+    best = top_per_group(scores, ["context"], [F.desc("score"), "recommended_title"], k)
+    return lookup(people.select("*", context), best.drop("score"), "context").drop("context")
 
 
 def recommend_hidden_titles(jobs: DataFrame, output_path: str, k: int = 5) -> DataFrame:
@@ -98,7 +100,8 @@ def recommend_hidden_titles(jobs: DataFrame, output_path: str, k: int = 5) -> Da
     def share(hits: DataFrame) -> Column:
         return F.try_divide(hits.select(F.count("*")).scalar(), "n_tested")
 
-    most_frequent = successors.where(F.col("cue") == _BLANK_CUE)
+    # A cue has at most k successors.
+    most_frequent = F.broadcast(successors.where(F.col("cue") == _BLANK_CUE))
     actual = F.col("actual_title")
     quality = hidden.select(F.count("*").alias("n_tested")).select(
         "n_tested",

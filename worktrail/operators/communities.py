@@ -5,7 +5,7 @@ neighbouring group that raises modularity most, and single nodes move to a group
 better, which undoes early mistakes. The direction of the edges plays no role.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +41,9 @@ class _Search:
         )
         self.n_rows, volume = self.edges.select(F.count("*"), F.sum("weight")).first()
         self.volume = volume or 1.0
+        self.by_node = self.groups(self.edges, "node")
+        # Every edge is listed from both ends, so the heavy neighbours are the heavy nodes.
+        self.by_neighbour = replace(self.by_node, keys=("neighbour",))
 
     def groups(self, rows: DataFrame, key: str) -> Groups:
         return Groups.probe(rows, key, n_rows=self.n_rows)
@@ -55,13 +58,12 @@ class _Search:
         )
         inside = F.when(F.col("other") == F.col("group"), F.col("weight")).otherwise(0)
         expected = F.col("weight") * F.col("volume") / self.volume
-        ties = materialize(
-            self.groups(self.edges, "neighbour")
-            .lookup(self.edges, neighbours)
+        weights = (
+            self.by_neighbour.lookup(self.edges, neighbours)
             .groupBy("node", "other", "other_volume")
             .agg(F.sum("weight").alias("weight"))
-            .join(members, "node")
         )
+        ties = materialize(self.by_node.lookup(weights, members))
         (excess,) = ties.select(F.sum(inside - expected)).first()
         return _Grouping(members, ties, (excess or 0.0) / self.volume)
 

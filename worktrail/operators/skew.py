@@ -115,6 +115,22 @@ class Groups:
             .unionByName(heavy.join(F.broadcast(totals), "_group").drop("_group"))
         )
 
+    def with_timeline(self, rows: DataFrame, day: str, **columns: Column) -> DataFrame:
+        """Add window ``columns`` that depend only on the distinct values of ``day`` in a group.
+
+        A heavy group computes them on those days, of which the calendar has only so many, and its
+        rows look them up.
+        """
+        if not self.heavy:
+            return rows.withColumns(columns)
+        heavy = rows.where(self.is_heavy).withColumn("_moment", F.struct(*self.keys, day))
+        days = heavy.select("_moment", *self.keys, day).distinct().withColumns(columns)
+        return (
+            rows.where(~self.is_heavy)
+            .withColumns(columns)
+            .unionByName(lookup(heavy, days.select("_moment", *columns), "_moment").drop("_moment"))
+        )
+
     def condense(self, rows: DataFrame, steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Apply ``steps`` that aggregate each group in stages, with one shuffle for light groups.
 

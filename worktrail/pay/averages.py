@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from worktrail.functions.columns import known
 from worktrail.functions.periods import start_year
 from worktrail.operators.ranking import ranked_top
+from worktrail.operators.skew import condense
 from worktrail.schemas import PERSON_FIELDS
 
+_CUBE_BITS = {"title": 4, "location": 2, "year": 1}
+
 
 def avg_salary() -> Column:
     return F.avg("salary").alias("avg_salary")
@@ -58,21 +61,41 @@ def title_location_pay_extremes(jobs: DataFrame, k: int = 5) -> DataFrame:
     return side("top", best_first=True).unionByName(side("bottom", best_first=False))
 
 
+def _cells_per_person(jobs: DataFrame) -> DataFrame:
+    """What each id adds to each cell of the cube.
+
+    Unlike ``DataFrame.cube``, ``explode`` keeps the partitioning by id. So the jobs are shuffled
+    once rather than once for each of the eight levels.
+    """
+    level = F.col("rolled_up")
+    coordinates = (
+        F.when(level.bitwiseAND(bit) == 0, F.col(name)).alias(name)
+        for name, bit in _CUBE_BITS.items()
+    )
+    return (
+        jobs.withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(_CUBE_BITS))))))
+        .groupBy("id", "rolled_up", *coordinates)
+        .agg(
+            F.count("*").alias("n_jobs"),
+            F.count("salary").alias("n_salaries"),
+            F.sum(F.col("salary").cast("double")).alias("total_salary"),
+        )
+    )
+
+
 def salary_cube(jobs: DataFrame) -> DataFrame:
     """Jobs, distinct people and the mean by title, location and start year, with all subtotals.
 
     ``rolled_up`` tells a subtotal from an unknown value: it adds 4 if the row spans all titles,
     2 if it spans all locations and 1 if it spans all years.
     """
-    dimensions = ["title", "location", "year"]
+    facts = jobs.select("id", "title", "location", start_year(), "salary")
     return (
-        jobs.withColumn("year", start_year())
-        .cube(*dimensions)
+        condense(facts, "id", _cells_per_person)
+        .groupBy("rolled_up", *_CUBE_BITS)
         .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            F.count("*").alias("n_jobs"),
-            F.count_distinct("id").alias("n_people"),
-            avg_salary(),
+            F.sum("n_jobs").alias("n_jobs"),
+            F.count("id").alias("n_people"),
+            F.try_divide(F.sum("total_salary"), F.sum("n_salaries")).alias("avg_salary"),
         )
-        .select("rolled_up", *dimensions, "n_jobs", "n_people", "avg_salary")
     )

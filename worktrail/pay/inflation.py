@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from worktrail.functions.columns import known
 from worktrail.operators.ranking import first_per_group
+from worktrail.operators.skew import lookup
 
 
 def with_real_salary(jobs: DataFrame, prices: DataFrame) -> DataFrame:
@@ -12,32 +13,28 @@ def with_real_salary(jobs: DataFrame, prices: DataFrame) -> DataFrame:
 
     A job takes the last usable index value published for its start or earlier; jobs that began
     before the first one are left out. Each period is listed under the years it spans, which turns
-    the search for it into an equi-join.
+    the search for it into an equi-join. ``prices`` has one row per period, so the calendar bounds
+    its one window.
     """
-    level = F.col("index_value")
+    level, start = F.col("index_value"), F.col("fromDate")
     usable = prices.where((level > 0) & (level < float("inf")))
-    latest_start = usable.select(F.max("period_start")).scalar()
-    base = usable.select(F.max_by(level, "period_start")).scalar()
+    latest_year, base = usable.agg(
+        F.year(F.max("period_start")), F.max_by(level, "period_start")
+    ).first()
+    years = F.sequence(F.year("period_start"), F.year(F.coalesce("period_end", "period_start")))
     periods = usable.select(
         "period_start",
         "index_value",
         F.lead("period_start").over(Window.orderBy("period_start")).alias("period_end"),
-    ).withColumn(
-        "period_year",
-        F.explode(
-            F.sequence(F.year("period_start"), F.year(F.coalesce("period_end", "period_start")))
-        ),
-    )
-    start = F.col("fromDate")
-    in_period = (start >= F.col("period_start")) & F.coalesce(
-        start < F.col("period_end"), F.lit(True)
+    ).withColumn("period_year", F.explode(years))
+    priced = jobs.where(known("salary", "fromDate")).withColumn(
+        "period_year", F.least(F.year(start), F.lit(latest_year))
     )
     return (
-        jobs.where(known("salary", "fromDate"))
-        .withColumn("period_year", F.year(F.least(start, latest_start)))
-        .join(periods, "period_year")
-        .where(in_period)
-        .withColumn("real_salary", F.col("salary") * base / level)
+        lookup(priced, periods, "period_year")
+        .where(start >= F.col("period_start"))
+        .where(~known("period_end") | (start < F.col("period_end")))
+        .withColumn("real_salary", F.col("salary") * F.lit(base).cast("double") / level)
         .drop(*periods.columns)
     )
 

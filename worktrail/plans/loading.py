@@ -38,7 +38,7 @@ class JobsWarehouse:
         lines = stream_lines(self._spark, inbox)
         self.jobs.create_if_missing(_jobs(lines).schema)
         self.files.create_if_missing(_files(lines).schema)
-        run(per_batch(lines, self._path, self._store))
+        run(self._spark, per_batch(lines, self._path, self._store))
 
     def _store(self, lines: DataFrame, batch_id: int) -> None:
         self.jobs.append(_jobs(lines), batch_id)

@@ -25,7 +25,7 @@ class ProfileStore:
     """The nested profile table, and a quarantine for the updates that name no id."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, f"{path}/profiles", "id")
+        self.table = KeyedTable(spark, f"{path}/profiles", "id", skewed=True)
         self.quarantine = KeyedTable(spark, f"{path}/quarantine", "update_id")
 
     def create(self, records: DataFrame) -> None:

@@ -5,6 +5,7 @@ connects the same ids with as many links as there are rows, however many share t
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,15 @@ def _identified(jobs: DataFrame) -> DataFrame:
     return jobs.where(F.col("id") != PLACEHOLDER_ID)
 
 
+def _with_holders(entries: DataFrame, fields: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Add aggregates over all entries that are equal in ``fields``.
+
+    A digest leads the keys, so that sorting seldom has to compare the texts behind it.
+    """
+    keyed = entries.withColumn("digest", F.xxhash64(*fields))
+    return with_group_totals(keyed, "digest", *fields, **aggregates)
+
+
 def same_person_clusters(jobs: DataFrame) -> DataFrame:
     """Each real id with the least id (``person_id``) and size (``n_ids``) of its cluster.
 
@@ -33,7 +43,7 @@ def same_person_clusters(jobs: DataFrame) -> DataFrame:
     """
     signature = [*_NAMES, "title", "location", "fromDate"]
     entries = _identified(jobs).where(known(*signature)).select("id", *signature)
-    links = with_group_totals(entries, *signature, target=F.min("id"))
+    links = _with_holders(entries, signature, target=F.min("id"))
     followers = connected_components(links.select(F.col("id").alias("source"), "target"))
     leaders = followers.select("component").distinct().withColumn("node", F.col("component"))
     clustered = (
@@ -55,17 +65,21 @@ def same_person_clusters(jobs: DataFrame) -> DataFrame:
 
 
 def _trait(field: str) -> Column:
-    """A field with its value, as one comparable struct; null if the value is."""
-    return F.when(
-        known(field), F.struct(F.lit(field).alias("field"), F.xxhash64(field).alias("value"))
-    )
+    """A digest of a field's name and value; null if the value is."""
+    return F.when(known(field), F.xxhash64(F.lit(field), field)).alias(field)
+
+
+def _traits(rows: DataFrame, *kept: str) -> DataFrame:
+    """The ``field`` and ``trait`` of each known name and job field in ``rows``."""
+    traits = rows.select(*kept, *map(_trait, (*_NAMES, *JOB_FIELDS)))
+    return traits.unpivot(list(kept), None, "field", "trait").where(known("trait"))
 
 
 def _entries_of_several_ids(jobs: DataFrame) -> DataFrame:
     """The few entries whose job, in all its fields, is also listed under another id."""
     entries = jobs.where(known("title", "fromDate")).select("id", *_NAMES, *JOB_FIELDS)
     return (
-        with_group_totals(entries, *JOB_FIELDS, least=F.min("id"), greatest=F.max("id"))
+        _with_holders(entries, JOB_FIELDS, least=F.min("id"), greatest=F.max("id"))
         .where(F.col("least") != F.col("greatest"))
         .select(*entries.columns)
     )
@@ -81,7 +95,7 @@ def _shared_jobs(jobs: DataFrame) -> DataFrame:
     entries = materialize(_entries_of_several_ids(jobs)).withColumn("block", F.explode(blocks))
     anchor = F.col("anchor")
     return (
-        with_group_totals(entries, *JOB_FIELDS, "block", anchor=F.min(F.struct("id", *_NAMES)))
+        _with_holders(entries, [*JOB_FIELDS, "block"], anchor=F.min(F.struct("id", *_NAMES)))
         .where(F.col("id") != anchor.id)
         .groupBy(anchor.id.alias("id_a"), F.col("id").alias("id_b"), *JOB_FIELDS)
         .agg(*(F.min(F.when(anchor[n] == F.col(n), F.col(n))).alias(n) for n in _NAMES))
@@ -96,12 +110,11 @@ def likely_same_person(jobs: DataFrame, min_probability: float = 0.5) -> DataFra
     they do not agree costs the log of how seldom that name changes.
     """
     jobs = _identified(jobs)
-    traits = F.explode(F.array(*map(_trait, (*_NAMES, *JOB_FIELDS)))).alias("trait")
     n_rows = jobs.select(F.count("*")).scalar()
     n_ids = jobs.select(F.count_distinct("id")).scalar()
-    rarities = jobs.select(traits).groupBy("trait").count()
-    agreements = materialize(_shared_jobs(jobs)).select("id_a", "id_b", traits).dropna()
-    field, rarity = F.col("trait.field"), F.col("rarity")
+    rarities = _traits(jobs).groupBy("trait").count()
+    agreements = _traits(materialize(_shared_jobs(jobs)), "id_a", "id_b")
+    field, rarity = F.col("field"), F.col("rarity")
     name_scores = (F.coalesce(name, F.lit(math.log(rate))) for name, rate in _CHANGE_RATES.items())
     return (
         lookup(agreements, rarities, "trait")

@@ -11,10 +11,13 @@ from worktrail.functions.json_text import (
     is_integer,
     is_string,
     json_type,
-    parse_document,
     tag_strings,
+    with_parsed,
 )
 from worktrail.schemas import JOB, PROFILE, RECORD
+from worktrail.sources.scratch import materialize
+
+FAULTS = ("malformed", "missing_field", "wrong_type", "bad_salary", "bad_date")
 
 _LEVELS = {"record": RECORD, "profile": PROFILE, "job": JOB}
 _ANY_OBJECT = MapType(StringType(), StringType())
@@ -37,8 +40,7 @@ def with_status(lines: DataFrame) -> DataFrame:
     or text is no string); ``bad_salary``; ``bad_date``. Unknown keys and missing job fields pass.
     """
     outline = StructType().add("id", StringType()).add("profile", _untyped(PROFILE))
-    document, jobs = F.col("_document"), F.col("_jobs")
-    record = document.value
+    record, jobs = F.col("_record"), F.col("_jobs")
     history = record.profile.jobHistory
     identity = [record.id, record.profile.firstName, record.profile.lastName]
 
@@ -54,7 +56,7 @@ def with_status(lines: DataFrame) -> DataFrame:
     )
     status = (
         F.when(is_blank(F.col("line")), "blank")
-        .when(document.complete.isNull() | record.isNull(), "malformed")
+        .when(record.isNull(), "malformed")
         .when(any_of(map(F.isnull, [*identity, history])) | has_null_job, "missing_field")
         .when(wrong_type, "wrong_type")
         .when(F.exists(jobs, lambda job: ~is_integer(job.salary)), "bad_salary")
@@ -62,12 +64,31 @@ def with_status(lines: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        lines.withColumn("_document", parse_document(tag_strings(F.col("line")), outline))
+        with_parsed(lines, "_record", tag_strings(F.col("line")), outline)
         .withColumn("_jobs", F.from_json(_if_type(history, "array"), ArrayType(_untyped(JOB))))
         .select(*lines.columns, status.alias("status"))
     )
 
 
+def delivery_health(statuses: DataFrame, max_deviations: float = 3) -> DataFrame:
+    """Each file's lines and faults, from rows of ``file_name`` and ``status``. Blanks do not count.
+
+    A file is ``suspect`` if it has more faulty lines than chance explains, given the share of them
+    in all files. That points to a fault at its supplier rather than to the usual slips.
+    """
+    status, n_lines, n_faulty = F.col("status"), F.col("n_lines"), F.col("n_faulty")
+    files = materialize(
+        statuses.groupBy("file_name").agg(
+            F.count_if(status != "blank").alias("n_lines"),
+            F.count_if(status.isin(*FAULTS)).alias("n_faulty"),
+            *(F.count_if(status == fault).alias(f"n_{fault}") for fault in FAULTS),
+        )
+    )
+    usual = files.select(F.try_divide(F.sum(n_faulty), F.sum(n_lines))).scalar()
+    limit = n_lines * usual + max_deviations * F.sqrt(n_lines * usual * (1 - usual))
+    return files.withColumn("suspect", (n_faulty > 0) & (n_faulty > limit))
+
+
 def _members(parsed: Column) -> Column:
     """The entries of a parsed object. Spark keeps a repeated key; only its last value counts."""
     keys, entries = F.map_keys(parsed), F.map_entries(parsed)
@@ -100,8 +121,7 @@ def schema_drift(lines: DataFrame) -> DataFrame:
         for name, schema in _LEVELS.items()
     )
     return (
-        lines.withColumn("document", parse_document(tag_strings(F.col("line")), _ANY_OBJECT))
-        .withColumn("record", F.when(F.col("document.complete"), F.col("document.value")))
+        with_parsed(lines, "record", tag_strings(F.col("line")), _ANY_OBJECT)
         .withColumn("profile", parse_object(_member(F.col("record"), "profile")))
         .select(
             "file_name",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from worktrail.operators.skew import across_cores
-from worktrail.quality import audit, identity, lines
+from worktrail.quality import audit, cleaning, identity, lines
 from worktrail.sources.tables import SNAPSHOT_DATE, job_entries, person_profiles, profile_lines
 
 
@@ -12,6 +12,11 @@ def job_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.job_quality_audit(job_entries(spark, data_dir), SNAPSHOT_DATE)
 
 
+def clean_job_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat jobs with placeholders, stale open jobs, odd spellings and repeats repaired."""
+    return cleaning.clean_jobs(job_entries(spark, data_dir))
+
+
 def repeated_profile_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that were delivered more than once, and whether their records conflict."""
     return audit.repeated_profile_ids(person_profiles(spark, data_dir))
@@ -27,6 +32,11 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.schema_drift(across_cores(profile_lines(spark, data_dir)))
 
 
+def delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The faults in each delivered file, and whether it has suspiciously many."""
+    return lines.delivery_health(lines.with_status(across_cores(profile_lines(spark, data_dir))))
+
+
 def same_person_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that chains of shared job entries tie to one person."""
     return identity.same_person_clusters(job_entries(spark, data_dir))

@@ -4,6 +4,7 @@ from pyspark.sql.types import (
     ArrayType,
     BooleanType,
     DateType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -38,6 +39,24 @@ UPDATE = StructType(
         StructField("profile", PROFILE),
     ]
 )
+DELIVERED_LINE = StructType(
+    [
+        StructField("line_id", LongType()),
+        StructField("file_name", StringType()),
+        StructField("line", StringType()),
+    ]
+)
+OCCUPATION = StructType(
+    [
+        StructField("occupation_id", LongType()),
+        StructField("parent_id", LongType()),
+        StructField("occupation_name", StringType()),
+    ]
+)
+TITLE_LABEL = StructType([JOB["title"], OCCUPATION["occupation_id"]])
+PRICE_LEVEL = StructType(
+    [StructField("period_start", DateType()), StructField("index_value", DoubleType())]
+)
 
 PERSON_FIELDS = ("id", "firstName", "lastName")
 JOB_FIELDS = tuple(JOB.names)

@@ -8,7 +8,7 @@ while the rest of its record survives.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worktrail.functions.json_text import DATE_FORMAT, is_blank, parse_document
+from worktrail.functions.json_text import DATE_FORMAT, is_blank, with_parsed
 from worktrail.schemas import RECORD
 from worktrail.sources.arrivals import watch
 from worktrail.sources.files import StoragePath
@@ -18,11 +18,8 @@ _SCHEME_AND_HOST = "^[^/]*(//[^/]*)?/"
 
 def parse_lines(lines: DataFrame, mode: str = "PERMISSIVE") -> DataFrame:
     """Add the ``id`` and ``profile`` that the column ``line`` holds; both null if it is blank."""
-    document = F.col("_document")
-    return lines.withColumn("_document", parse_document(F.col("line"), RECORD, mode)).select(
-        *lines.columns,
-        *(F.when(document.complete, document.value[name]).alias(name) for name in RECORD.names),
-    )
+    parsed = with_parsed(lines, "_record", F.col("line"), RECORD, mode)
+    return parsed.select(*lines.columns, "_record.*")
 
 
 def _records(lines: DataFrame, mode: str = "PERMISSIVE") -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from worktrail.operators.skew import Groups
 from worktrail.sources.by_year import year_writer
 from worktrail.sources.files import NewFolder, StoragePath
 
@@ -34,12 +35,14 @@ class Manifest:
     schema: dict
     batch_id: int | None
     key: str | None
+    skewed: bool
 
 
 class StoredTable:
     """The manifests and folders of a table. Subclasses define how it changes."""
 
     _key: str | None = None
+    _skewed = False
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
@@ -102,7 +105,8 @@ class StoredTable:
         if base is not None and (folders, batch_id) == (base.folders, base.batch_id):
             return
         version = base.version + 1 if base else 1
-        manifest = Manifest(version, folders, schema.jsonValue(), batch_id, self._key)
+        columns = schema.jsonValue()
+        manifest = Manifest(version, folders, columns, batch_id, self._key, self._skewed)
         (self._manifests / f"{version:012d}.json").publish_text(json.dumps(asdict(manifest)))
 
 
@@ -155,11 +159,16 @@ class KeyedTable(StoredTable):
     An upsert writes only its own rows, and readers take each key from the newest folder that has
     it. When there are more than ``max_changes`` such folders they are merged into one, and they
     are merged into the rest of the table once they reach a quarter of its size.
+
+    Set ``skewed`` if a key can have very many rows; reading then looks for such keys first.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, max_changes: int = 8):
+    def __init__(
+        self, spark: SparkSession, path: str, key: str, *, skewed: bool = False, max_changes: int = 8
+    ):
         super().__init__(spark, path)
         self._key = key
+        self._skewed = skewed
         self._max_changes = max_changes
 
     def upsert(
@@ -191,9 +200,12 @@ class KeyedTable(StoredTable):
             .where(F.col("_age") == 1)
             .select(*schema.names)
         )
-        changed_keys = self._scan(folders[1:], schema).select(F.col(self._key).alias("_key"))
-        superseded = F.col(self._key).eqNullSafe(F.col("_key"))
-        return oldest.join(changed_keys, superseded, "left_anti").union(changed)
+        # Structs are equal even if their fields are null.
+        key = F.struct(self._key).alias("_key")
+        oldest = oldest.select("*", key)
+        by_key = Groups.probe(oldest, "_key") if self._skewed else Groups(("_key",))
+        unchanged = by_key.lookup(oldest, self._scan(folders[1:], schema).select(key), "left_anti")
+        return unchanged.select(*schema.names).union(changed)
 
     def _compact(self, folders: list[str], schema: StructType) -> list[str]:
         oldest_size, *change_sizes = ((self._data / name).size() for name in folders)
@@ -206,4 +218,6 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The rows now in force in the table at ``path``, whatever its kind."""
     table = StoredTable(spark, path)
     current = table.manifest()
-    return (KeyedTable(spark, path, current.key) if current and current.key else table).read()
+    if current and current.key:
+        table = KeyedTable(spark, path, current.key, skewed=current.skewed)
+    return table.read()

@@ -1,43 +1,63 @@
-"""The Parquet tables of a data folder, each stored as ``<name>.parquet``."""
+"""The Parquet tables of a data folder, each stored as ``<name>.parquet``.
+
+They are read under their declared schemas. That spares Spark a job to infer each, and a column
+that a supplier adds cannot change a result unnoticed.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from worktrail import schemas
+
 # The day on which the tables were extracted. Open jobs are known to have lasted until then.
 SNAPSHOT_DATE = date(2023, 12, 31)
 
+SCHEMAS = {
+    "job_entries": schemas.FLAT_JOB,
+    "person_profiles": schemas.RECORD,
+    "profile_lines": schemas.DELIVERED_LINE,
+    "profile_updates": schemas.UPDATE,
+    "occupations": schemas.OCCUPATION,
+    "title_labels": schemas.TITLE_LABEL,
+    "price_index": schemas.PRICE_LEVEL,
+}
+
+
+def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
 
 def job_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per job, with the person's id and names."""
-    return spark.read.parquet(f"{data_dir}/job_entries.parquet")
+    return _read(spark, data_dir, "job_entries")
 
 
 def person_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nested records: an id and a profile with names and a job history."""
-    return spark.read.parquet(f"{data_dir}/person_profiles.parquet")
+    return _read(spark, data_dir, "person_profiles")
 
 
 def profile_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw text of delivered JSON Lines files: ``line_id``, ``file_name``, ``line``."""
-    return spark.read.parquet(f"{data_dir}/profile_lines.parquet")
+    return _read(spark, data_dir, "profile_lines")
 
 
 def profile_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change feed of the profiles: whole new profiles and deletes."""
-    return spark.read.parquet(f"{data_dir}/profile_updates.parquet")
+    return _read(spark, data_dir, "profile_updates")
 
 
 def occupations(spark: SparkSession, data_dir: str) -> DataFrame:
     """A classification of work: ``occupation_id``, ``parent_id``, ``occupation_name``."""
-    return spark.read.parquet(f"{data_dir}/occupations.parquet")
+    return _read(spark, data_dir, "occupations")
 
 
 def title_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles that were given an ``occupation_id`` by hand."""
-    return spark.read.parquet(f"{data_dir}/title_labels.parquet")
+    return _read(spark, data_dir, "title_labels")
 
 
 def price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price level (``index_value``) from each ``period_start`` on."""
-    return spark.read.parquet(f"{data_dir}/price_index.parquet")
+    return _read(spark, data_dir, "price_index")

@@ -28,7 +28,7 @@ def best_paid(jobs: DataFrame, path: str) -> DataStreamWriter:
 
     The state is one job per person. There is no watermark, because no row is too late.
     """
-    job = F.struct(*(name for name in jobs.columns if name != "id"))
-    preference = F.struct(by_pay(job).alias("job"), "lastName", "firstName")
-    best = jobs.groupBy("id").agg(F.min_by(job, preference).alias("job")).select("id", "job.*")
-    return upserting(best.withColumn("year", start_year()), path, "id")
+    texts = ["title", "location", "lastName", "firstName"]
+    job = F.struct(*by_pay(), *texts, *jobs.drop("id", *texts).columns)
+    best = jobs.groupBy("id").agg(F.min(job).alias("job")).select("id", "job.*")
+    return upserting(best.select(*jobs.columns).withColumn("year", start_year()), path, "id")

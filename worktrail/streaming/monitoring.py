@@ -97,7 +97,8 @@ def edit_sessions(updates: DataFrame, path: str, max_pause_minutes: int = 30) ->
             F.col("update_id").alias("last_update_id"),
         )
         if table.exists():
-            pieces = table.read().join(pieces, "id", "left_semi").unionByName(pieces)
+            editors = pieces.select("id").distinct()
+            pieces = table.read().join(editors, "id", "left_semi").unionByName(pieces)
         sessions = _join_sessions(pieces, max_pause_minutes * _MICROS_PER_MINUTE)
         table.upsert(sessions, batch_id=batch_id)
 

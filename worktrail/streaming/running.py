@@ -1,26 +1,36 @@
 """Starting a streaming job."""
 
 from pyspark.sql import SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-_DISK_STATE = {
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state costs a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
-def keep_state_on_disk(spark: SparkSession) -> None:
-    """Have new streams keep their state in RocksDB, unless the session has made its own choice.
+def start(spark: SparkSession, job: DataStreamWriter, interval: str | None = None) -> StreamingQuery:
+    """Start a batch at every ``interval``; without one, stop at the end of the present input.
 
-    The jobs remember a row per person or update, which outgrows the executors' heaps.
+    The jobs remember a row per person or update, which outgrows the executors' heaps. So the
+    state goes to RocksDB, unless the session has made its own choice. A stream copies the
+    settings when it starts, and the session gets its own back.
     """
-    for setting, value in _DISK_STATE.items():
-        spark.conf.set(setting, spark.conf.get(setting, value))
+    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    try:
+        for name in unset:
+            spark.conf.set(name, _STATE_ON_DISK[name])
+        return job.trigger(**trigger).start()
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
-def run(job: DataStreamWriter, interval: str | None = None) -> None:
-    """Process all input that has arrived and return, or with an ``interval`` keep running."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    job.trigger(**trigger).start().awaitTermination()
+def run(spark: SparkSession, job: DataStreamWriter, interval: str | None = None) -> None:
+    """``start`` the job and wait until it stops."""
+    start(spark, job, interval).awaitTermination()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worktrail.operators.reachability import transitive_closure
+from worktrail.operators.skew import lookup
 from worktrail.sources.scratch import materialize
 
 
@@ -23,7 +24,7 @@ def title_occupations(labels: DataFrame, occupations: DataFrame) -> DataFrame:
 def occupation_pay_rollup(jobs: DataFrame, labels: DataFrame, occupations: DataFrame) -> DataFrame:
     """Jobs, distinct people and mean salary of every occupation with all that lies below it."""
     totals = (
-        jobs.join(materialize(title_occupations(labels, occupations)), "title")
+        lookup(jobs, materialize(title_occupations(labels, occupations)), "title")
         .groupBy("occupation_id")
         .agg(
             F.count("*").alias("n_jobs"),

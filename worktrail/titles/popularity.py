@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from worktrail.functions.columns import known
 from worktrail.functions.periods import covers_a_day, last_covered_day, start_year, started_in
 from worktrail.operators.ranking import ranked_top, top_per_group
+from worktrail.operators.skew import lookup
+from worktrail.sources.scratch import materialize
 
 
 def popularity() -> Column:
@@ -54,3 +56,28 @@ def titles_by_days_worked(jobs: DataFrame, year: int = 2019, k: int = 10) -> Dat
         .agg(F.count("*").alias("n_jobs"), F.sum(days).alias("days_worked"))
     )
     return ranked_top(totals, [F.desc("days_worked"), "title"], k)
+
+
+def location_specialties(jobs: DataFrame, k: int = 3, min_jobs: int = 10) -> DataFrame:
+    """The ``k`` titles that are most concentrated in each location, among those with ``min_jobs``.
+
+    ``concentration`` is the location's share of the title's jobs over its share of all jobs. The
+    most popular titles are much the same everywhere; these tell one place from another.
+    """
+    counts = materialize(
+        jobs.where(known("title", "location"))
+        .groupBy("location", "title")
+        .agg(F.count("*").alias("n_jobs"))
+    )
+
+    def totals(key: str) -> DataFrame:
+        return counts.groupBy(key).agg(F.sum("n_jobs").alias(f"{key}_jobs"))
+
+    of_title = F.col("n_jobs") / F.col("title_jobs")
+    of_all = F.col("location_jobs") / counts.select(F.sum("n_jobs")).scalar()
+    established = lookup(counts.where(F.col("n_jobs") >= min_jobs), totals("title"), "title")
+    return (
+        top_per_group(established, ["location"], [of_title.desc(), "title"], k)
+        .join(totals("location"), "location")
+        .select("location", "rank", "title", "n_jobs", (of_title / of_all).alias("concentration"))
+    )

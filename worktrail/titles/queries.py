@@ -33,6 +33,11 @@ def popular_titles_by_days_worked(spark: SparkSession, data_dir: str) -> DataFra
     return popularity.titles_by_days_worked(job_entries(spark, data_dir))
 
 
+def location_specialties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three titles that are most over-represented in each location."""
+    return popularity.location_specialties(job_entries(spark, data_dir))
+
+
 def title_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """One preferred spelling for titles that differ only in case, spacing or Unicode form."""
     return spelling.spelling_variants(job_entries(spark, data_dir))

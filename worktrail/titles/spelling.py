@@ -9,19 +9,20 @@ from worktrail.operators.skew import across_cores, with_group_totals
 from worktrail.sources.scratch import materialize
 
 
-def title_counts(jobs: DataFrame) -> DataFrame:
-    """Each known title with its number of rows, ``n_jobs``."""
-    return jobs.where(known("title")).groupBy("title").agg(F.count("*").alias("n_jobs"))
+def text_counts(jobs: DataFrame, field: str) -> DataFrame:
+    """Each known value of ``field`` with its number of rows, ``n_jobs``."""
+    return jobs.where(known(field)).groupBy(field).agg(F.count("*").alias("n_jobs"))
 
 
-def spelling_variants(jobs: DataFrame) -> DataFrame:
-    """Map each title to the most used one that differs only in case, spacing or Unicode form."""
-    normal_form = tidy(compatibility_form("title"))
-    titles = materialize(title_counts(jobs).withColumn("normal_form", normal_form))
-    most_used = F.min_by("title", F.struct(-F.col("n_jobs"), "title"))
+def spelling_variants(jobs: DataFrame, field: str = "title") -> DataFrame:
+    """Map each value to the most used one that differs only in case, spacing or Unicode form."""
+    normal_form = tidy(compatibility_form(F.col(field)))
+    spellings = materialize(text_counts(jobs, field).withColumn("normal_form", normal_form))
+    most_used = F.min_by(field, F.struct(-F.col("n_jobs"), field))
+    preferred = F.col("preferred").alias(f"preferred_{field}")
     return with_group_totals(
-        titles, "normal_form", preferred_title=most_used, group_jobs=F.sum("n_jobs")
-    ).select("title", "normal_form", "preferred_title", "n_jobs", "group_jobs")
+        spellings, "normal_form", preferred=most_used, group_jobs=F.sum("n_jobs")
+    ).select(field, "normal_form", preferred, "n_jobs", "group_jobs")
 
 
 def _piece(text: Column, label_length: Column, index: int, n_pieces: int, shift: int) -> Column:
@@ -58,7 +59,7 @@ def match_titles_to_labels(jobs: DataFrame, labels: DataFrame, max_edits: int =
 
     Titles meet only the labels with which they share a piece, and no match is missed.
     """
-    titles = materialize(title_counts(jobs).withColumn("text", F.lower("title")))
+    titles = materialize(text_counts(jobs, "title").withColumn("text", F.lower("title")))
     candidates = (
         labels.where(known("title", "occupation_id"))
         .select(F.col("title").alias("matched_title"), F.lower("title").alias("label"))
