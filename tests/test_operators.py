@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from itertools import groupby, pairwise
 from random import Random
+from unittest.mock import create_autospec
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from worktrail.operators.reachability import shortest_paths, transitive_closure
 from worktrail.operators.sequences import Sequences, following, group_sum, previous, sum_before
 from worktrail.operators.skew import Groups, condense, lookup, with_group_totals
 from worktrail.operators.survival import kaplan_meier
+from worktrail.sources.scratch import Relay
 
 VALUE = "key string, value long"
 EDGE = "source long, target long"
@@ -149,3 +151,18 @@ def test_shortest_paths_follow_the_direction_of_edges(spark):
     edges = frame(spark, [(0, 1), (0, 2), (2, 3), (1, 3), (3, 0), (3, 4), (9, 0)], EDGE)
     paths = shortest_paths(edges, frame(spark, [(0,)], "node long"))
     assert_rows(paths, [(0, 0, None), (1, 1, 0), (2, 1, 0), (3, 2, 1), (4, 3, 3)])
+
+
+def test_long_chains_do_not_cost_a_step_per_link(spark, monkeypatch):
+    chains = [*pairwise(range(1000)), (999, 0), (20, 2000), *pairwise(range(2000, 2100)), (2099, 500)]
+    edges = frame(spark, [*chains, (-1, -2), (-2, -1)], EDGE)
+    monkeypatch.setattr(Relay, "advance", create_autospec(Relay.advance, side_effect=Relay.advance))
+    paths = shortest_paths(edges, frame(spark, [(0,)], "node long"))
+    assert Relay.advance.call_count < 40
+    expected = [
+        *((0, 0, None), (2000, 21, 20), (500, 121, 2099)),
+        *((node, node, node - 1) for node in range(1, 500)),
+        *((node, node - 1979, node - 1) for node in range(2001, 2100)),
+        *((node, node - 379, node - 1) for node in range(501, 1000)),
+    ]
+    assert_rows(paths, expected)

@@ -61,11 +61,13 @@ def test_drift_counts_the_last_value_of_a_key_and_enters_only_known_levels(spark
         ("b", '{"id": 1, "id": "x", "meta": {"profile": {"hidden": 1}}}'),
         ("a", '{"id": "7", "profile": {"jobHistory": [{"id": null}, 3, {"id": null}]}}'),
         ("c", '{"id": "cut'),
+        ("d", json_line({' a" \\': True})),
     ]
     assert_rows(
         lines.schema_drift(frame(spark, texts, "file_name string, line string")),
         [
             ("record", "id", "string", 2, 2, "a", True),
+            ("record", ' a" \\', "boolean", 1, 1, "d", False),
             ("record", "meta", "object", 1, 1, "b", False),
             ("record", "profile", "object", 1, 1, "a", True),
             ("profile", "jobHistory", "array", 1, 1, "a", True),

@@ -39,6 +39,7 @@ def count_nodes(text: str, name: str) -> int:
         ("job_moves", 1),
         ("repeated_profile_ids", 1),
         ("salary_cube", 2),
+        ("job_quality_audit", 2),
     ],
 )
 def test_one_scan_and_no_more_shuffles_than_needed(spark, name, n_shuffles):
@@ -64,9 +65,11 @@ def test_stored_years_are_chosen_by_folder(spark):
     assert re.search(r"PartitionFilters: .*>= 2015.*<= 2019", plan(spark, "read_best_paid_years"))
 
 
-def test_json_is_parsed_once(spark, tmp_path):
+def test_good_lines_are_parsed_once(spark, tmp_path):
     records = read_profiles(spark, write_lines(tmp_path / "a.json", record("a", job("cook"))))
-    assert plan_of(best_paid_jobs(flatten_jobs(records))).count("from_json") == 1
+    text = plan_of(best_paid_jobs(flatten_jobs(records)))
+    # The second call only checks the syntax of lines in which the first one found a fault.
+    assert text.count('concat({"content"') == 1 and text.count("from_json") == 2
 
 
 @pytest.fixture

@@ -47,8 +47,9 @@ def test_lines_know_the_delivery_they_came_in(spark, tmp_path):
 def test_broken_lines_are_records_with_null_fields(spark, tmp_path):
     # Deliberately corrupted lines, made up for the test.
     whole = json_line(record("1", job("cook")))
-    broken = [whole[:-1], whole[:30], whole + whole, f"[{whole}]", whole.replace('"', "'"), "null"]
-    broken.append(whole + ', "id": "2"')
+    broken = [whole + whole, f"[{whole}]", whole.replace('"', "'"), "null"]
+    broken += [whole + ', "id": "2"', whole.replace("}]", "}:]"), whole.replace("[", "[}")]
+    broken += [whole[:length] for length in range(1, len(whole))]
     records = json_lines.read_profiles(spark, write_lines(tmp_path / "a.json", *broken))
     assert_rows(records, [(None, None)] * len(broken))
 
@@ -121,6 +122,14 @@ def test_repeated_batches_are_neither_appended_nor_added_twice(spark, tmp_path):
     assert_rows(totals.read(), [("a", 4), (None, 6)])
 
 
+def test_growing_table_keeps_all_rows_in_a_bounded_number_of_folders(spark, tmp_path):
+    log = AppendTable(spark, str(tmp_path), max_folders=2)
+    for batch_id in range(7):
+        log.append(frame(spark, [("a", batch_id)], ENTRY), batch_id)
+        assert log.manifest().version == batch_id + 1 and len(log.manifest().folders) <= 2
+    assert_rows(log.read(), zip(range(7)), "amount")
+
+
 def test_replacing_years_keeps_the_files_of_the_others(spark, tmp_path):
     table = YearTable(spark, str(tmp_path))
     table.replace_years(frame(spark, [("a", 2018), ("b", 2019), ("c", None)], DATED), [])
@@ -143,6 +152,14 @@ def test_relay_keeps_only_its_last_table_in_the_shared_folder(spark):
     assert before < set(shared.iterdir()) and len(list(shared.iterdir())) == len(before) + 1
 
 
+def test_scope_removes_its_own_scratch_tables_even_after_a_failure(spark):
+    outside = scratch.materialize(spark.range(1))
+    before = files_below(scratch.shared_folder(spark))
+    with pytest.raises(ZeroDivisionError), scratch.scratch_scope():
+        assert scratch.materialize(outside).count() / 0
+    assert files_below(scratch.shared_folder(spark)) == before
+
+
 def test_cluster_must_name_its_shared_folder():
     session = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
     session.sparkContext.getCheckpointDir.return_value = None

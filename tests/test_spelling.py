@@ -34,7 +34,8 @@ def test_variants_map_to_their_most_used_spelling(spark, any_folder):
 
 
 def test_variants_in_other_scripts_and_forms(spark):
-    titles = ["Café", "café", "cafe", "ﬁtter", "FITTER ", "ΟΔΗΓΟΣ", "οδηγος", "İŞ"]
+    titles = ["Café", "cafe\N{COMBINING ACUTE ACCENT}", "cafe", "ﬁtter", "FITTER\xa0"]
+    titles += ["ΟΔΗΓΟΣ", "οδηγος", "İŞ"]
     jobs = frame(spark, zip(titles), "title string")
     assert_rows(spelling.spelling_variants(jobs), variants(Counter(titles)))
 

@@ -33,9 +33,9 @@ class Feed:
     """A folder of Parquet input, and a job that is started anew for every delivery."""
 
     def __init__(self, spark, folder, schema, streaming_job, *tables):
-        self.path = str(folder / "table")
+        self.path, self.tables = str(folder / "table"), tables
         self._spark, self._inbox, self._schema = spark, folder / "inbox", schema
-        self._job = lambda stream: streaming_job(stream, *tables, self.path)
+        self._job = lambda stream: streaming_job(stream, *self.tables, self.path)
         self._numbers = count()
 
     def deliver(self, *rows, stop=nullcontext()):
@@ -148,4 +148,6 @@ def test_each_implausible_salary_is_reported_once(spark, tmp_path):
     claims = [update(n, "a", n, open_job("cook", pay)) for n, pay in enumerate([99, 100, 900, 901])]
     feed.deliver(*claims, stop=stopped_at_publication(1, after=True))
     feed.deliver(*claims, update(9, "b", 0, open_job("pilot", 1)))
+    feed.tables = [jobs_frame(spark, *[job("cook", 400)] * 10)]
+    feed.deliver(claims[0])
     assert_rows(feed.read(), [(0, 2, "a", "cook", 99, 300.0), (3, 2, "a", "cook", 901, 300.0)])

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
 
 DATE_FORMAT = "yyyy-MM-dd"
 
@@ -12,9 +12,7 @@ _STRICT = {
     "dateFormat": DATE_FORMAT,
     "enableDateTimeParsingFallback": "false",
 }
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_UP_TO_NEXT_STRING_VALUE = rf'\G((?:[^"]++|"{_STRING_BODY}"\s*+:)*+")({_STRING_BODY}")'
-_STRING_TAG = "s"
+_TAG = " "
 
 
 def is_blank(text: Column) -> Column:
@@ -26,25 +24,53 @@ def with_parsed(
 ) -> DataFrame:
     """Add the column ``name``: the parsed ``text``, or null unless that is exactly one JSON object.
 
-    On its own, Spark ignores whatever follows the first value and salvages parts of some broken
-    documents. Here the text becomes the content of an array, in an object whose last field is
-    reached only if all before it is well-formed. Fields of the wrong type become null, or fail the
-    job in the ``FAILFAST`` mode.
+    Fields of the wrong type become null, or fail the job in the ``FAILFAST`` mode.
+
+    On its own, Spark ignores whatever follows the first value, so the text is wrapped in an object
+    whose last field is reached only after it. Spark can also take a syntax error for a mistyped
+    field and read on, so a text with any error is checked once more, for its syntax alone.
     """
-    envelope = StructType().add("content", ArrayType(schema)).add("complete", BooleanType())
-    embedded = F.concat(F.lit('{"content":['), text, F.lit('],"complete":true}'))
-    content, complete = F.col(name).content, F.col(name).complete
-    parsed = rows.withColumn(name, F.from_json(embedded, envelope, {**_STRICT, "mode": mode}))
-    return parsed.withColumn(name, F.when(complete & (F.size(content) == 1), F.get(content, 0)))
+    wrapped = F.concat(F.lit('{"content":['), text, F.lit('],"complete":true}'))
+    ending = StructType().add("complete", BooleanType())
+    wrapper = StructType([*ending]).add("content", ArrayType(schema)).add("faulty", StringType())
+    options = {**_STRICT, "mode": mode, "columnNameOfCorruptRecord": "faulty"}
+    complete, content, faulty = (F.col(name)[field] for field in wrapper.names)
+    well_formed = complete & (faulty.isNull() | F.from_json(faulty, ending, _STRICT).complete)
+    parsed = rows.withColumn(name, F.from_json(wrapped, wrapper, options))
+    return parsed.withColumn(name, F.when(well_formed & (F.size(content) == 1), F.get(content, 0)))
 
 
 def tag_strings(text: Column) -> Column:
-    """The JSON ``text`` with a letter in front of every string value; keys stay as they are.
+    """The JSON ``text`` with a space at the start of every string, keys included.
 
     Spark reads any JSON value into a string field, after which ``"7"`` and ``7`` look alike. Read
-    from tagged text, a value's first character tells its type.
+    from tagged text, a value's first character tells its type. Once escaped backslashes and quotes
+    are spelled as code points, every quote opens or closes a string, and a space behind a closing
+    one changes nothing.
     """
-    return F.regexp_replace(text, _UP_TO_NEXT_STRING_VALUE, f"$1{_STRING_TAG}$2")
+    for character in ("\\", '"'):
+        text = F.replace(text, F.lit("\\" + character), F.lit(f"\\u{ord(character):04x}"))
+    return F.replace(text, F.lit('"'), F.lit('"' + _TAG))
+
+
+def tagged_key(name: str) -> str:
+    """How the key ``name`` reads in tagged text."""
+    return _TAG + name
+
+
+def tagged_schema(shape: DataType) -> DataType:
+    """The schema under which tagged text of this ``shape`` keeps every value as a string."""
+    if isinstance(shape, ArrayType):
+        return ArrayType(tagged_schema(shape.elementType))
+    if isinstance(shape, StructType):
+        fields = (StructField(tagged_key(f.name), tagged_schema(f.dataType)) for f in shape)
+        return StructType(list(fields))
+    return StringType()
+
+
+def without_tag(tagged: Column) -> Column:
+    """The original text of a tagged key or string."""
+    return F.substr(tagged, F.lit(len(_TAG) + 1))
 
 
 def json_type(tagged: Column) -> Column:
@@ -52,7 +78,7 @@ def json_type(tagged: Column) -> Column:
     first = F.substring(tagged, 1, 1)
     return (
         F.when(tagged.isNull(), "null")
-        .when(first == _STRING_TAG, "string")
+        .when(first == _TAG, "string")
         .when(first == "{", "object")
         .when(first == "[", "array")
         .when(first.isin("t", "f"), "boolean")
@@ -62,7 +88,7 @@ def json_type(tagged: Column) -> Column:
 
 def is_string(tagged: Column) -> Column:
     """Whether a tagged value is a string; null for null."""
-    return tagged.startswith(_STRING_TAG)
+    return tagged.startswith(_TAG)
 
 
 def is_integer(tagged: Column) -> Column:
@@ -73,6 +99,5 @@ def is_integer(tagged: Column) -> Column:
 
 def is_date(tagged: Column) -> Column:
     """Whether a tagged value is a string with a real date in ``DATE_FORMAT``; null for null."""
-    shaped = tagged.rlike(rf"\A{_STRING_TAG}\d{{4}}-\d\d-\d\d\z")
-    real = F.substring(tagged, 2, 10).try_cast("date").isNotNull()
-    return F.when(tagged.isNotNull(), shaped & real)
+    shaped = tagged.rlike(rf"\A{_TAG}\d{{4}}-\d\d-\d\d\z")
+    return F.when(tagged.isNotNull(), shaped & without_tag(tagged).try_cast("date").isNotNull())

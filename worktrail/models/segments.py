@@ -1,6 +1,6 @@
 """Kinds of careers, found by k-means on four measures of each person."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,10 @@ from worktrail.sources.scratch import materialize
 
 MEASURES = ("n_jobs", "n_locations", "span_days", "max_salary")
 
+# A fit that leaves more of the variance inside its segments may have had a bad start.
+_GOOD_FIT = 0.28
+_MAX_STARTS = 4
+
 
 def career_measures(jobs: DataFrame) -> DataFrame:
     """The ``MEASURES`` of each known id, over their dated jobs with a positive salary."""
@@ -25,6 +29,16 @@ def career_measures(jobs: DataFrame) -> DataFrame:
     )
 
 
+def _best_fit(points: DataFrame, n_points: int, k: int, seed: int) -> KMeansModel:
+    fits = []
+    for start in range(_MAX_STARTS):
+        clustering = KMeans(k=k, seed=seed + start, maxIter=100, tol=5e-3, predictionCol="segment")
+        fits.append(clustering.fit(points))
+        if fits[-1].summary.trainingCost <= _GOOD_FIT * n_points * len(MEASURES):
+            break
+    return min(fits, key=lambda fit: fit.summary.trainingCost)
+
+
 def career_segments(jobs: DataFrame, output_path: str, k: int = 6, seed: int = 1) -> DataFrame:
     """Each person's measures and ``segment``; the ``centres`` and sizes are stored.
 
@@ -43,8 +57,7 @@ def career_segments(jobs: DataFrame, output_path: str, k: int = 6, seed: int = 1
 
     points = people.withColumn("features", array_to_vector(F.array(*map(standardised, MEASURES))))
     if stats["n"]:
-        clustering = KMeans(k=k, seed=seed, maxIter=100, tol=5e-3, predictionCol="segment")
-        people = clustering.fit(points).transform(points).drop("features")
+        people = _best_fit(points, stats["n"], k, seed).transform(points).drop("features")
     else:
         people = people.withColumn("segment", F.lit(0))
     people.groupBy("segment").agg(

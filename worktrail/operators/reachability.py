@@ -1,13 +1,18 @@
-"""What can be reached in a directed graph, given as rows of ``source`` and ``target``."""
+"""What can be reached in a directed graph, given as distinct rows of ``source`` and ``target``."""
 
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from worktrail.functions.columns import known
+from worktrail.operators.ranking import first_per_group
 from worktrail.operators.skew import Groups
 from worktrail.sources.scratch import Relay, materialize
 
+# A search that takes more steps than this has probably run into long chains.
+_STEPS_WITHOUT_SHORTCUTS = 12
+
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
     """Every ``source`` with each ``target`` at the end of a path from it. Cycles are allowed.
@@ -26,25 +31,60 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     return paths
 
 
+def _shortcuts(links: DataFrame, reached: DataFrame) -> DataFrame:
+    """A link from the head of each chain to every node on it that is not yet ``reached``.
+
+    The nodes of a chain have only one way in. Each step doubles how far back their links lead.
+    """
+    relay = Relay()
+    chained = relay.advance(
+        links.groupBy("target")
+        .agg(F.min("source").alias("source"), F.count("*").alias("length"))
+        .where(F.col("length") == 1)
+        .join(reached, F.col("target") == F.col("node"), "left_anti")
+        .withColumn("via", F.col("source"))
+    )
+    n_chained = chained.count()
+    for _ in range(n_chained.bit_length()):
+        earlier = chained.select("target", "source", "length").toDF("source", "head", "lead_in")
+        joined = Groups.probe(chained, "source", n_rows=n_chained).lookup(chained, earlier, "left")
+        chained = relay.advance(
+            joined.select(
+                F.coalesce("head", "source").alias("source"),
+                "target",
+                (F.col("length") + F.zeroifnull("lead_in")).alias("length"),
+                "via",
+                known("head").alias("extended"),
+            )
+        )
+        if chained.where("extended").isEmpty():
+            break
+    return chained.select(*links.columns)
+
+
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
-    """Breadth-first search from the nodes in the column ``node`` of ``origins``.
+    """Search outwards from the nodes in the column ``node`` of ``origins``.
 
     Returns each reachable ``node`` with the fewest edges that lead to it (``n_steps``) and the
-    least node that precedes it on such a path (``via``).
+    least node that precedes it on such a path (``via``). In each step, the nodes whose path has
+    just improved offer it to their successors.
     """
-    edges = materialize(edges.select("source", "target"))
-    by_source = Groups.probe(edges, "source")
-    nowhere = F.lit(None).cast(edges.schema["source"].dataType)
+    links = materialize(
+        edges.select("source", "target", F.lit(1).alias("length"), F.col("source").alias("via"))
+    )
+    by_source = Groups.probe(links, "source")
+    nowhere = F.lit(None).cast(links.schema["via"].dataType)
+    columns = ["node", "n_steps", "via", "improved"]
     relay = Relay()
-    reached = relay.advance(origins.select("node", F.lit(0).alias("n_steps"), nowhere.alias("via")))
-    for step in count(1):
-        frontier = reached.where(F.col("n_steps") == step - 1).select(F.col("node").alias("source"))
-        found = (
-            by_source.lookup(edges, frontier, "left_semi")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.lit(step).alias("n_steps"), F.min("source").alias("via"))
-            .join(reached, "node", "left_anti")
-        )
-        reached = relay.advance(reached.unionByName(found))
-        if reached.where(F.col("n_steps") == step).isEmpty():
-            return reached
+    reached = relay.advance(origins.select("node", F.lit(0), nowhere, F.lit(True)).toDF(*columns))
+    for step in count():
+        frontier = reached.where("improved")
+        if frontier.isEmpty():
+            return reached.select("node", F.col("n_steps").cast("int"), "via")
+        if step == _STEPS_WITHOUT_SHORTCUTS:
+            links, frontier = links.union(_shortcuts(links, reached)), reached
+            by_source = Groups.probe(links, "source")
+        ahead = by_source.lookup(links, frontier.select(F.col("node").alias("source"), "n_steps"))
+        offers = ahead.select("target", F.col("n_steps") + F.col("length"), "via", F.lit(True))
+        paths = reached.withColumn("improved", F.lit(False)).union(offers)
+        reached = relay.advance(first_per_group(paths, ["node"], ["n_steps", "via", "improved"]))

@@ -42,9 +42,9 @@ def _describe(members: DataFrame) -> DataFrame:
     )
 
 
-def _small_pairs(sets: DataFrame) -> DataFrame:
+def _small_pairs(sets: DataFrame, min_size: int) -> DataFrame:
     """Pairs of small sets, among them every small set's best one."""
-    mask, size = F.col("mask"), F.col("size")
+    mask, size, overlap = F.col("mask"), F.col("size"), F.col("overlap")
     chosen = [
         F.when(F.bit_get(mask, F.lit(i)) == 1, F.get("items", i)) for i in range(MAX_SMALL_SIZE)
     ]
@@ -52,14 +52,15 @@ def _small_pairs(sets: DataFrame) -> DataFrame:
     subsets = (
         sets.where(size <= MAX_SMALL_SIZE)
         .withColumn("mask", F.explode(F.sequence(F.lit(1), F.pow(2, size).cast("int") - 1)))
-        .where(2 * F.bit_count(mask) >= size)
-        .withColumns({"overlap": F.bit_count(mask), **digests})
+        .withColumn("overlap", F.bit_count(mask))
+        .where(_jaccard(overlap, size, F.greatest(overlap, F.lit(min_size))) >= 0.5)
+        .withColumns(digests)
         .select("owner", "size", "overlap", *digests)
     )
     return with_group_totals(subsets, *digests, smallest=F.min(F.struct("size", "owner"))).select(
         "owner",
         F.col("smallest.owner").alias("partner"),
-        _jaccard(F.col("overlap"), size, F.col("smallest.size")),
+        _jaccard(overlap, size, F.col("smallest.size")),
     )
 
 
@@ -113,7 +114,7 @@ def nearest_sets(members: DataFrame, min_size: int = 1) -> DataFrame:
 
     both_ways = F.stack(F.lit(2), "owner", "partner", "partner", "owner")
     pairs = (
-        _small_pairs(sets)
+        _small_pairs(sets, min_size)
         .union(_compare(_signature_neighbours(sets), members, by_owner))
         .where((F.col("similarity") >= 0.5) & (F.col("owner") != F.col("partner")))
         .select(both_ways.alias("owner", "partner"), "similarity")

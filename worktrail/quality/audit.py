@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from worktrail.functions.columns import known
 from worktrail.operators.distributions import distribution, medians
-from worktrail.operators.skew import condense, lookup
+from worktrail.operators.skew import Groups, condense, lookup
 from worktrail.schemas import FLAT_JOB
 from worktrail.sources.scratch import materialize
 
 
-def _row_faults(as_of: date) -> dict[str, Column]:
+def _faults(as_of: date) -> dict[str, Column]:
+    is_overtaken = known("id") & (F.col("fromDate") < F.col("latest_start"))
     return {
         "null_id": ~known("id"),
         "null_name": ~known("firstName", "lastName"),
@@ -23,39 +24,22 @@ def _row_faults(as_of: date) -> dict[str, Column]:
         "nonpositive_salary": F.col("salary") <= 0,
         "ends_before_start": F.col("toDate") < F.col("fromDate"),
         "future_date": F.greatest("fromDate", "toDate") > as_of,
+        "older_job_open": is_overtaken & ~known("toDate"),
     }
 
 
-def _faults_per_person(jobs: DataFrame) -> DataFrame:
-    """Each id's open jobs that a later start has overtaken, and its surplus copies of rows."""
-    n_copies = F.col("count")
-    is_open = known("id", "fromDate") & ~known("toDate")
-    return (
-        jobs.groupBy(*FLAT_JOB.names)
-        .count()
-        .groupBy("id", "fromDate")
-        .agg(
-            F.sum(F.when(is_open, n_copies).otherwise(0)).alias("n_open"),
-            F.sum(n_copies - 1).alias("n_surplus"),
-        )
-        .groupBy("id")
-        .agg(
-            (F.sum("n_open") - F.max_by("n_open", "fromDate")).alias("older_job_open"),
-            F.sum("n_surplus").alias("repeated_row"),
-        )
-    )
-
-
 def job_quality_audit(jobs: DataFrame, as_of: date) -> DataFrame:
     """For each kind of fault (``rule``), the number and share of rows that have it."""
-    per_row = jobs.select(
-        F.lit(1).alias("total"),
-        *(fault.cast("int").alias(rule) for rule, fault in _row_faults(as_of).items()),
-    )
-    per_person = condense(jobs, "id", _faults_per_person).drop("id")
-    faults = per_row.unionByName(per_person, allowMissingColumns=True)
+    people, n_copies = Groups.probe(jobs, "id"), F.col("count")
+    distinct_rows = people.condense(jobs, lambda rows: rows.groupBy(*FLAT_JOB.names).count())
+    amounts = {
+        "total": n_copies,
+        "repeated_row": n_copies - 1,
+        **{rule: F.when(fault, n_copies) for rule, fault in _faults(as_of).items()},
+    }
     return (
-        faults.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in faults.columns))
+        people.with_totals(distinct_rows, latest_start=F.max("fromDate"))
+        .agg(*(F.zeroifnull(F.sum(amount)).alias(name) for name, amount in amounts.items()))
         .unpivot("total", None, "rule", "n_rows")
         .select("rule", "n_rows", F.try_divide("n_rows", "total").alias("share"))
     )

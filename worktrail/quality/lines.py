@@ -1,8 +1,11 @@
 """Checks of delivered JSON text, before the lenient reader turns its faults into nulls."""
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from worktrail.functions.columns import any_of
 from worktrail.functions.json_text import (
@@ -12,7 +15,10 @@ from worktrail.functions.json_text import (
     is_string,
     json_type,
     tag_strings,
+    tagged_key,
+    tagged_schema,
     with_parsed,
+    without_tag,
 )
 from worktrail.schemas import JOB, PROFILE, RECORD
 from worktrail.sources.scratch import materialize
@@ -22,16 +28,24 @@ FAULTS = ("malformed", "missing_field", "wrong_type", "bad_salary", "bad_date")
 _LEVELS = {"record": RECORD, "profile": PROFILE, "job": JOB}
 _ANY_OBJECT = MapType(StringType(), StringType())
 _ANY_ARRAY = ArrayType(StringType())
+_HISTORY_AS_TEXT = StructType().add("profile", StructType().add("jobHistory", StringType()))
 
 
-def _untyped(schema: StructType) -> StructType:
-    return StructType([StructField(name, StringType()) for name in schema.names])
+def _field(parsed: Column, *path: str) -> Column:
+    return reduce(lambda value, name: value[tagged_key(name)], path, parsed)
 
 
 def _if_type(tagged: Column, name: str) -> Column:
     return F.when(json_type(tagged) == name, tagged)
 
 
+def _history_fault(text: Column) -> Column:
+    """Why the history in the tagged ``text`` could not be read as an array of objects."""
+    history = _field(F.from_json(text, tagged_schema(_HISTORY_AS_TEXT)), "profile", "jobHistory")
+    has_null_job = F.exists(F.from_json(_if_type(history, "array"), _ANY_ARRAY), F.isnull)
+    return F.when(history.isNull() | has_null_job, "missing_field").otherwise("wrong_type")
+
+
 def with_status(lines: DataFrame) -> DataFrame:
     """Add the ``status`` of each ``line``: the first fault that it has, or ``ok``.
 
@@ -39,35 +53,27 @@ def with_status(lines: DataFrame) -> DataFrame:
     (no id, name or history, or a null job); ``wrong_type`` (the history is no array of objects,
     or text is no string); ``bad_salary``; ``bad_date``. Unknown keys and missing job fields pass.
     """
-    outline = StructType().add("id", StringType()).add("profile", _untyped(PROFILE))
-    record, jobs = F.col("_record"), F.col("_jobs")
-    history = record.profile.jobHistory
-    identity = [record.id, record.profile.firstName, record.profile.lastName]
-
-    # An element that is no object leaves no parsed jobs, and the history needs a second look.
-    has_null_job = F.coalesce(
-        F.exists(jobs, F.isnull),
-        F.exists(F.from_json(_if_type(history, "array"), _ANY_ARRAY), F.isnull),
-    )
-    wrong_type = (
-        jobs.isNull()
-        | any_of(~is_string(value) for value in identity)
-        | F.exists(jobs, lambda job: ~is_string(job.title) | ~is_string(job.location))
-    )
+    text, record = tag_strings(F.col("line")), F.col("_record")
+    profile = _field(record, "profile")
+    identity = [_field(record, "id"), _field(profile, "firstName"), _field(profile, "lastName")]
+    jobs = _field(profile, "jobHistory")
+
+    def a_job_fails(check: Callable[[Column], Column], *names: str) -> Column:
+        return F.exists(jobs, lambda job: any_of(~check(_field(job, name)) for name in names))
+
     status = (
         F.when(is_blank(F.col("line")), "blank")
         .when(record.isNull(), "malformed")
-        .when(any_of(map(F.isnull, [*identity, history])) | has_null_job, "missing_field")
-        .when(wrong_type, "wrong_type")
-        .when(F.exists(jobs, lambda job: ~is_integer(job.salary)), "bad_salary")
-        .when(F.exists(jobs, lambda job: ~is_date(job.fromDate) | ~is_date(job.toDate)), "bad_date")
+        .when(any_of(map(F.isnull, identity)) | F.exists(jobs, F.isnull), "missing_field")
+        .when(jobs.isNull(), _history_fault(text))
+        .when(any_of(~is_string(value) for value in identity), "wrong_type")
+        .when(a_job_fails(is_string, "title", "location"), "wrong_type")
+        .when(a_job_fails(is_integer, "salary"), "bad_salary")
+        .when(a_job_fails(is_date, "fromDate", "toDate"), "bad_date")
         .otherwise("ok")
     )
-    return (
-        with_parsed(lines, "_record", tag_strings(F.col("line")), outline)
-        .withColumn("_jobs", F.from_json(_if_type(history, "array"), ArrayType(_untyped(JOB))))
-        .select(*lines.columns, status.alias("status"))
-    )
+    parsed = with_parsed(lines, "_record", text, tagged_schema(RECORD))
+    return parsed.select(*lines.columns, status.alias("status"))
 
 
 def delivery_health(statuses: DataFrame, max_deviations: float = 3) -> DataFrame:
@@ -99,7 +105,7 @@ def _members(parsed: Column) -> Column:
 
 
 def _member(parsed: Column, key: str) -> Column:
-    return F.get(F.filter(_members(parsed), lambda entry: entry.key == key), 0).value
+    return F.get(F.filter(_members(parsed), lambda entry: entry.key == tagged_key(key)), 0).value
 
 
 def schema_drift(lines: DataFrame) -> DataFrame:
@@ -112,8 +118,13 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     def parse_object(tagged: Column) -> Column:
         return F.from_json(_if_type(tagged, "object"), _ANY_OBJECT)
 
-    history = F.from_json(_if_type(_member(F.col("profile"), "jobHistory"), "array"), _ANY_ARRAY)
-    jobs = F.transform(F.coalesce(history, F.array()), parse_object)
+    history = _if_type(_member(F.col("profile"), "jobHistory"), "array")
+    # One element that is no object spoils the first way of reading, and calls for the slower one.
+    jobs = F.coalesce(
+        F.from_json(history, ArrayType(_ANY_OBJECT)),
+        F.transform(F.from_json(history, _ANY_ARRAY), parse_object),
+        F.array(),
+    )
     position = F.col("position")
     level = F.when(position == 0, "record").when(position == 1, "profile").otherwise("job")
     in_schema = any_of(
@@ -130,7 +141,7 @@ def schema_drift(lines: DataFrame) -> DataFrame:
         .select("file_name", level.alias("level"), F.inline(_members(F.col("object"))))
         .groupBy(
             "level",
-            F.col("key").alias("key_name"),
+            without_tag(F.col("key")).alias("key_name"),
             json_type(F.col("value")).alias("json_type"),
             "file_name",
         )

@@ -6,6 +6,9 @@ size, so that Spark broadcasts it only if it really is small.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +16,8 @@ from worktrail.sources.files import NewFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[list["Relay"]] = ContextVar("scratch_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may leave it unset."""
@@ -36,6 +41,7 @@ class Relay:
 
     def __init__(self) -> None:
         self._folder: NewFolder | None = None
+        _scope.get([]).append(self)
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and return a scan of them; the previous table is no longer readable."""
@@ -43,12 +49,33 @@ class Relay:
         folder = NewFolder(spark, shared_folder(spark), "scratch-")
         folder.remove_at_exit()
         rows.write.parquet(str(folder), mode="append")
-        if self._folder is not None:
-            self._folder.remove()
+        self.release()
         self._folder = folder
         return spark.read.schema(rows.schema).parquet(str(folder))
 
+    def release(self) -> None:
+        """Remove the table that this relay wrote last."""
+        if self._folder is not None:
+            self._folder.remove()
+            self._folder = None
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return a scan of them, valid until the application ends."""
     return Relay().advance(rows)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables made in this block at its end, rather than at the application's.
+
+    This is for sessions that run many analyses. Store or collect results inside the block.
+    """
+    relays: list[Relay] = []
+    token = _scope.set(relays)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for relay in relays:
+            relay.release()

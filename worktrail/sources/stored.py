@@ -10,9 +10,11 @@ time.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -51,13 +53,13 @@ class StoredTable:
 
     def manifest(self) -> Manifest | None:
         """The version in force; None if the table has never been written."""
-        names = [name for name in self._manifests.names() if name.endswith(".json")]
-        if not names:
+        version = self._latest_version()
+        if not version:
             return None
-        return Manifest(**json.loads((self._manifests / names[-1]).read_text()))
+        return Manifest(**json.loads(self._manifest_file(version).read_text()))
 
     def exists(self) -> bool:
-        return self.manifest() is not None
+        return self._manifest_file(1).exists()
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether this batch is already in. A restarted stream repeats only its last batch."""
@@ -77,6 +79,18 @@ class StoredTable:
         used = {folder.split("/")[0] for folder in current.folders} if current else set()
         return [str(self._data / name) for name in self._data.names() if name not in used]
 
+    def _manifest_file(self, version: int) -> StoragePath:
+        return self._manifests / f"{version:012d}.json"
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so bisection finds the last without listing years of them."""
+
+        def is_missing(version: int) -> bool:
+            return not self._manifest_file(version).exists()
+
+        limit = next(filter(is_missing, (2**power for power in count())))
+        return bisect_left(range(1, limit), True, lo=limit // 2, key=is_missing)
+
     def _rows(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         return self._scan(folders, schema)
 
@@ -107,7 +121,7 @@ class StoredTable:
         version = base.version + 1 if base else 1
         columns = schema.jsonValue()
         manifest = Manifest(version, folders, columns, batch_id, self._key, self._skewed)
-        (self._manifests / f"{version:012d}.json").publish_text(json.dumps(asdict(manifest)))
+        self._manifest_file(version).publish_text(json.dumps(asdict(manifest)))
 
 
 class TotalsTable(StoredTable):
@@ -124,7 +138,11 @@ class TotalsTable(StoredTable):
 
 
 class AppendTable(StoredTable):
-    """A table that only grows."""
+    """A table that only grows. Beyond ``max_folders``, the smaller half of them are merged."""
+
+    def __init__(self, spark: SparkSession, path: str, max_folders: int = 256):
+        super().__init__(spark, path)
+        self._max_folders = max_folders
 
     def create_if_missing(self, schema: StructType) -> None:
         """Make the table readable before its first rows arrive."""
@@ -133,10 +151,15 @@ class AppendTable(StoredTable):
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of a batch, unless that batch is already in."""
-        if not self.has_batch(batch_id):
-            base = self.manifest()
-            folders = (base.folders if base else []) + self._write(rows)
-            self._publish(base, folders, rows.schema, batch_id)
+        if self.has_batch(batch_id):
+            return
+        base = self.manifest()
+        folders = (base.folders if base else []) + self._write(rows)
+        if len(folders) > self._max_folders:
+            folders.sort(key=lambda name: (self._data / name).size(), reverse=True)
+            n_kept = self._max_folders // 2
+            folders[n_kept:] = self._write(self._scan(folders[n_kept:], rows.schema))
+        self._publish(base, folders, rows.schema, batch_id)
 
 
 class YearTable(StoredTable):

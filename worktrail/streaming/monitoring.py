@@ -15,18 +15,20 @@ from worktrail.streaming.sinks import incrementing
 _MICROS_PER_MINUTE = 60_000_000
 
 
-def without_replays(stream: DataFrame) -> DataFrame:
+def without_replays(stream: DataFrame, *ignored: str) -> DataFrame:
     """Each distinct row once, in the batch that first brings it, however late its copies come.
 
-    ``dropDuplicates`` would send every copy of a row to one task, whereas an aggregation combines
-    them before the shuffle. A batch has one timestamp, which it keeps when it is repeated.
+    Copies may differ in the ``ignored`` columns. ``dropDuplicates`` would send every copy of a row
+    to one task, whereas an aggregation combines them before the shuffle. A batch has one timestamp,
+    which it keeps when it is repeated.
     """
+    is_new = F.min("_batch_time") == F.max("_batch_time")
     return (
         stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .groupBy(*stream.drop(*ignored).columns)
+        .agg(is_new.alias("_is_new"), *(F.min(name).alias(name) for name in ignored))
         .where("_is_new")
-        .drop("_is_new")
+        .select(*stream.columns)
     )
 
 
@@ -134,4 +136,5 @@ def salary_alerts(
         .where((salary > factor * median) | (factor * salary < median))
         .select(*open_jobs.columns, median)
     )
-    return incrementing(without_replays(alerts), path, table.append)
+    # A restart can bring new medians, which must not make an old alert look new.
+    return incrementing(without_replays(alerts, "median_salary"), path, table.append)
