@@ -54,7 +54,7 @@ def test_report_answers_every_question_and_stores_everyone(spark, tmp_path, caps
             *(("bottom_title", rank, *mean) for rank, mean in enumerate(means[::-1], 1)),
         ],
     )
-    assert rows_of(result.mean_salary_by_person, "id", "avg_salary") == [("b", 1000.0), ("a", 400.0)]
+    assert rows_of(result.mean_salary_by_person, "id", "avg_salary") == [("b", 1000), ("a", 400)]
     assert rows_of(result.latest_jobs, "id", "title") == [("b", "pilot"), ("a", "chef")]
     stored = spark.read.parquet(str(tmp_path / "out"))
     assert_rows(stored, [("a", 500, 2019), ("b", 1000, 2012)], "id", "salary", "year")

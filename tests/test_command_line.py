@@ -78,7 +78,8 @@ def test_export_can_be_read_as_profiles(spark, paths):
 )
 def test_model_stored_by_one_command_is_used_by_another(spark, paths, training, scoring, column):
     call(f"query {training}" + " --input-path {folder} --store-path {folder}/run", paths)
-    call(scoring + " --model-path {folder}/run/model --input-path {jobs} --output-path {out}", paths)
+    options = " --model-path {folder}/run/model --input-path {jobs} --output-path {out}"
+    call(scoring + options, paths)
     assert spark.read.parquet(paths["out"]).first()[column] > 0
 
 

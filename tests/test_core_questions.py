@@ -16,7 +16,7 @@ from worktrail.schemas import FLAT_JOB
 from worktrail.sources.tables import job_entries
 from worktrail.titles.popularity import popular_titles
 
-ROW_CHOOSERS = [status.latest_jobs, status.current_jobs, earners.best_paid_jobs, earners.top_earners]
+CHOOSERS = [status.latest_jobs, status.current_jobs, earners.best_paid_jobs, earners.top_earners]
 
 
 def test_every_record_counts_but_only_history_elements_become_jobs(spark):
@@ -179,7 +179,7 @@ def test_popularity_counts_jobs_begun_in_the_chosen_years(spark, options, rankin
     assert rows_of(popular_titles(jobs, **options)) == ranking
 
 
-@pytest.mark.parametrize("choose", ROW_CHOOSERS)
+@pytest.mark.parametrize("choose", CHOOSERS)
 def test_other_columns_pass_through_whatever_their_names(spark, choose):
     extras = {"rank": 7, "rank_": 8, "rowId": 9, "a.b": 10}
     jobs = jobs_frame(spark, job("cook", 1, id="a"))
@@ -187,7 +187,7 @@ def test_other_columns_pass_through_whatever_their_names(spark, choose):
     assert row.asDict().items() >= extras.items()
 
 
-@pytest.mark.parametrize("choose", ROW_CHOOSERS)
+@pytest.mark.parametrize("choose", CHOOSERS)
 def test_ties_do_not_depend_on_the_partitioning(spark, awkward_folder, choose):
     jobs = job_entries(spark, awkward_folder)
     assert_rows(choose(jobs.repartition(7)), rows_of(choose(jobs.coalesce(1))))

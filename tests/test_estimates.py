@@ -55,7 +55,7 @@ def test_sketches_stay_small_and_ignore_repeated_rows(spark):
     jobs = spark.range(120_000).select(
         (F.col("id") % 80_000).cast("string").alias("id"),
         F.lit("cook").alias("title"),
-        F.make_date(2018 + (F.col("id") >= 60_000).cast("int"), F.lit(1), F.lit(1)).alias("fromDate"),
+        F.date_add(F.lit("2018-12-31"), (F.col("id") >= 60_000).cast("int")).alias("fromDate"),
     )
     sketches = estimates.people_sketches(jobs)
     assert all(len(sketch) < 17_000 for (sketch,) in rows_of(sketches, "people"))

@@ -23,7 +23,15 @@ from tests.support import (
     sql_rows,
     table_rows,
 )
-from worktrail.models import early_exit, embeddings, forecast, next_title, occupation, queries, salary
+from worktrail.models import (
+    early_exit,
+    embeddings,
+    forecast,
+    next_title,
+    occupation,
+    queries,
+    salary,
+)
 from worktrail.models.evaluation import read_quality
 from worktrail.models.segments import MEASURES
 from worktrail.schemas import TITLE_LABEL
@@ -99,6 +107,13 @@ def test_exit_model_ranks_and_is_calibrated_and_can_be_loaded_again(spark, folde
     assert 0 < early_exit.predict_exits(stored, unseen).first().exit_probability < 1
 
 
+def test_flood_of_copies_has_little_weight(spark):
+    held = job("cook", 100, "2010-01-01")
+    jobs = jobs_frame(spark, *({**held, "id": person} for person in "a" * 99 + "b"))
+    decided = early_exit.decided_jobs(early_exit.with_history(jobs), date(2020, 1, 1))
+    assert_rows(early_exit.count_cases(decided), [(100, 8)], "n_jobs", "weight")
+
+
 def test_exit_model_scores_every_decided_job(spark, odd_folder):
     scored = queries.early_exit_model(spark, odd_folder)
     assert_rows(scored.drop("exit_probability"), sql_rows(EXIT_INPUTS, odd_folder))
@@ -229,7 +244,8 @@ def test_forecast_covers_every_known_location(spark, odd_folder):
 
 
 def test_forecast_does_not_see_the_year_it_predicts(spark, awkward_folder):
-    jobs, columns = job_entries(spark, awkward_folder), ("location", "month_start", "forecast_starts")
+    jobs = job_entries(spark, awkward_folder)
+    columns = ("location", "month_start", "forecast_starts")
     blind = forecast.forecast_starts(jobs.where(F.year("fromDate") < 2023).drop("toDate"), 2023)
     assert_rows(forecast.forecast_starts(jobs, 2023), rows_of(blind, *columns), *columns)
 

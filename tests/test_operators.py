@@ -66,7 +66,8 @@ def test_group_totals_reach_every_row(spark, either_route):
 
 def test_condense_applies_its_steps_to_every_group(spark, either_route):
     values = keyed_values()
-    result = condense(frame(spark, values, VALUE), "key", lambda r: r.distinct().groupBy("key").count())
+    table = frame(spark, values, VALUE)
+    result = condense(table, "key", lambda rows: rows.distinct().groupBy("key").count())
     assert_rows(result, Counter(key for key, _ in set(values)).items())
 
 
@@ -127,7 +128,7 @@ def test_stacked_intervals_give_the_depth_of_every_unit(spark):
 
 def test_survival_counts_open_cases_only_while_they_were_observed(spark):
     lengths = [(1, True), (2, False), (3, True), (3, False), (50, True)]
-    durations = frame(spark, [("k", *row) for row in lengths], "key string, length int, ended boolean")
+    durations = frame(spark, lengths, "length int, ended boolean").withColumn("key", F.lit("k"))
     expected = [(0, 0, 1.0), (2, 1, 4 / 5), (3, 2, 4 / 5 * 2 / 3)]
     result = kaplan_meier(durations, ["key"], [0, 2, 3])
     assert_rows(result, expected, "horizon_days", "n_ended", "survival")
@@ -154,8 +155,8 @@ def test_shortest_paths_follow_the_direction_of_edges(spark):
 
 
 def test_long_chains_do_not_cost_a_step_per_link(spark, monkeypatch):
-    chains = [*pairwise(range(1000)), (999, 0), (20, 2000), *pairwise(range(2000, 2100)), (2099, 500)]
-    edges = frame(spark, [*chains, (-1, -2), (-2, -1)], EDGE)
+    ring, bypass = pairwise([*range(1000), 0]), pairwise([20, *range(2000, 2100), 500])
+    edges = frame(spark, [*ring, *bypass, (-1, -2), (-2, -1)], EDGE)
     monkeypatch.setattr(Relay, "advance", create_autospec(Relay.advance, side_effect=Relay.advance))
     paths = shortest_paths(edges, frame(spark, [(0,)], "node long"))
     assert Relay.advance.call_count < 40

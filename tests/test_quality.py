@@ -21,17 +21,19 @@ from tests.support import (
 )
 from worktrail import catalog
 from worktrail.quality import cleaning, identity, lines, queries
-from worktrail.schemas import JOB_FIELDS, PLACEHOLDER_ID
+from worktrail.schemas import JOB_FIELDS, PERSON_FIELDS, PLACEHOLDER_ID
 from worktrail.sources.scratch import materialize
 
 
 def with_history(history) -> str:
-    return json_line({"id": "a", "profile": {"firstName": "", "lastName": "", "jobHistory": history}})
+    content = {"firstName": "", "lastName": "", "jobHistory": history}
+    return json_line({"id": "a", "profile": content})
 
 
 GOOD_LINE = with_history([job('say "7": \\', -(2**63), "2020-02-29"), {"unknown": [None]}])
+ESCAPED_KEY = GOOD_LINE.replace('"id"', '"\\u0069d" ')
 LINES_BY_STATUS = {
-    "ok": [GOOD_LINE, f" {GOOD_LINE}\t", GOOD_LINE.replace('"id"', '"\\u0069d" '), with_history([])],
+    "ok": [GOOD_LINE, f" {GOOD_LINE}\t", ESCAPED_KEY, with_history([])],
     "blank": ["", " \t\r"],
     "malformed": [
         *(GOOD_LINE[:-1], GOOD_LINE * 2, GOOD_LINE + ",", GOOD_LINE + ', "more": 1'),
@@ -46,7 +48,7 @@ LINES_BY_STATUS = {
         *(with_history(["{}"]), with_history([{"location": 7, "salary": "lots"}])),
     ],
     "bad_salary": [with_history([{"salary": pay, "toDate": 1}]) for pay in ("7", 7.0, 2**63, True)],
-    "bad_date": [with_history([{}, {"toDate": end}]) for end in ("2019-02-29", "2019-1-5", "", 2019)],
+    "bad_date": [with_history([{}, {"toDate": to}]) for to in ("2019-02-29", "2019-1-5", "", 2019)],
 }
 
 
@@ -144,8 +146,8 @@ def test_clusters_follow_chains_but_not_the_placeholder_id(spark):
 def test_rare_shared_job_outweighs_a_new_name_and_a_common_one_does_not(spark, either_route):
     common = job("clerk", 100, "2020-01-01", location="Oslo")
     rare = job("bell founder", 731, "2011-04-17", "2013-02-02", "Graz")
-    crowd = [{**common, "id": f"p{n}", "firstName": f"F{n}", "lastName": f"L{n}"} for n in range(60)]
-    renamed = [{**rare, "id": name, "firstName": "Ida", "lastName": name} for name in ("Berg", "Wu")]
+    crowd = [{**common, **dict.fromkeys(PERSON_FIELDS, f"p{number}")} for number in range(60)]
+    renamed = [{**rare, "id": who, "firstName": "Ida", "lastName": who} for who in ("Berg", "Wu")]
     pairs = identity.likely_same_person(jobs_frame(spark, *crowd, *renamed))
     ((*pair, _, probability),) = rows_of(pairs)
     assert pair == ["Berg", "Wu", 1, True, False] and probability > 0.99

@@ -100,3 +100,8 @@ def test_no_task_receives_a_key_that_holds_half_the_rows(unaided, operator):
     result = operator(rows, Groups.probe(rows, "key"))
     loads = [n for _, n in rows_of(result.groupBy(F.spark_partition_id()).count())]
     assert sum(loads) == 400_000 and max(loads) < 0.25 * sum(loads)
+
+
+def test_frequent_jobs_and_their_total_are_counted_in_one_pass(spark):
+    result = QUERIES["approx_frequent_jobs"](spark, data_folder("sf0.001"))
+    assert result.collect() and "ReusedExchange" in plan_of(result)

@@ -64,7 +64,11 @@ def test_mistyped_values_are_null_and_the_rest_survives(spark, tmp_path):
     path = write_lines(tmp_path / "a.json", record("1", *history))
     assert_rows(
         flatten_jobs(json_lines.read_profiles(spark, path)),
-        [("a", None, None, day("2020-02-29")), ("b", None, None, None), ("7", 2**63 - 1, None, None)],
+        [
+            ("a", None, None, day("2020-02-29")),
+            ("b", None, None, None),
+            ("7", 2**63 - 1, None, None),
+        ],
         *("title", "salary", "fromDate", "toDate"),
     )
     with pytest.raises(Exception, match="MALFORMED_RECORD"):

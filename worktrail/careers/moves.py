@@ -44,7 +44,7 @@ def changes_between(jobs: DataFrame, field: str) -> DataFrame:
 
 
 def _successive_jobs(jobs: DataFrame, *carried: str) -> DataFrame:
-    """Each distinct dated job but a person's first, with ``carried`` fields of the one ``before``."""
+    """Each distinct dated job that follows another, with ``carried`` fields from ``before``."""
     dated = jobs.where(known("id", "fromDate")).select(
         "id", *JOB_FIELDS, F.col("toDate").isNull().alias("open")
     )

@@ -19,7 +19,8 @@ def _latest_then_longest(start: Column, end: Column) -> list[Column]:
 
 def by_pay() -> list[Column]:
     """The keys of a flat row: the highest salary, then the latest start, then the latest end."""
-    return _greatest_first(F.col("salary")) + _latest_then_longest(F.col("fromDate"), F.col("toDate"))
+    salary, start, end = map(F.col, ("salary", "fromDate", "toDate"))
+    return _greatest_first(salary) + _latest_then_longest(start, end)
 
 
 def latest_element(history: Column) -> Column:

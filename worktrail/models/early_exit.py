@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from worktrail.functions.columns import known
@@ -18,6 +18,8 @@ EARLY_DAYS = 730
 
 # The penalty weighs as much as this many jobs that say a token has no effect.
 _PRIOR_JOBS = 10
+# A job that is listed more often than this tells the model nothing more.
+_CREDIBLE_COPIES = 4
 # Rounding the scores leaves the ROC curve at most 10,001 points, however many jobs are tested.
 _SCORE_DIGITS = 4
 
@@ -43,18 +45,23 @@ def with_history(jobs: DataFrame) -> DataFrame:
     )
 
 
-def _with_tokens(jobs: DataFrame) -> DataFrame:
-    def magnitude(name: str, steps_per_doubling: int):
+def _bands() -> dict[str, Column]:
+    """The coarse classes of start, pay and history that the model tells apart."""
+
+    def magnitude(name: str, steps_per_doubling: int = 1) -> Column:
         return F.floor(steps_per_doubling * F.log2(name))
 
-    tokens = job_tokens(
-        period=F.floor(plausible_start_year() / 5),
-        pay=magnitude("salary", 2),
-        earlier=magnitude("n_earlier", 1),
-        last=magnitude("days_since_last", 1),
-        usual=magnitude("usual_days", 2),
-    )
-    return jobs.withColumn("tokens", tokens)
+    return {
+        "start_band": F.floor(plausible_start_year() / 10),
+        "pay_band": magnitude("salary"),
+        "experience_band": magnitude("n_earlier"),
+        "recency_band": magnitude("days_since_last"),
+        "pace_band": magnitude("usual_days", 2),
+    }
+
+
+def _with_tokens(banded: DataFrame) -> DataFrame:
+    return banded.withColumn("tokens", job_tokens(**{name: F.col(name) for name in _bands()}))
 
 
 def decided_jobs(jobs: DataFrame, as_of: date) -> DataFrame:
@@ -67,36 +74,60 @@ def decided_jobs(jobs: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def train_exit_model(examples: DataFrame) -> PipelineModel:
-    """Fit a logistic regression to ``decided_jobs`` that have their ``with_history`` columns."""
-    # One blank example of each outcome keeps the fit defined if the data has only one, or none.
-    blanks = examples.sparkSession.range(2, numPartitions=1).select(F.array(), "id")
-    labelled = _with_tokens(examples).select("tokens", F.col("left_early").cast("double"))
+def count_cases(decided: DataFrame, *keys: Column | str) -> DataFrame:
+    """Combine the ``decided_jobs`` that look alike to the model and had the same outcome.
+
+    They need their ``with_history`` columns. The cases leave the optimizer's passes a far smaller
+    table than the jobs would. ``n_jobs`` counts a case's rows, and so does its ``weight``, unless
+    they are a flood of copies that would sway the model.
+    """
+    n_different = F.count_distinct(F.xxhash64("id", "fromDate", "salary"))
+    weight = F.least(F.count("*"), _CREDIBLE_COPIES * n_different)
+    cases = (
+        decided.withColumns(_bands())
+        .groupBy(*keys, "left_early", "title", *_bands())
+        .agg(F.count("*").alias("n_jobs"), weight.alias("weight"))
+    )
+    return _with_tokens(cases).drop("title", *_bands())
+
+
+def train_exit_model(cases: DataFrame) -> PipelineModel:
+    """Fit a logistic regression to the result of ``count_cases``."""
+    # One blank job of each outcome keeps the fit defined if the data has only one, or none.
+    blanks = cases.sparkSession.range(2, numPartitions=1).select(F.array(), "id", F.lit(1))
+    labelled = cases.select("tokens", F.col("left_early").cast("double"), "weight").union(blanks)
+    (total_weight,) = labelled.select(F.sum("weight")).first()
     regression = LogisticRegression(
         labelCol="left_early",
-        regParam=_PRIOR_JOBS / (examples.count() + 2),
+        weightCol="weight",
+        regParam=_PRIOR_JOBS / total_weight,
         standardization=False,
         maxIter=25,
     )
-    return Pipeline(stages=[hashed_tokens(), regression]).fit(labelled.union(blanks))
+    return Pipeline(stages=[hashed_tokens(), regression]).fit(labelled)
+
+
+def _exit_probability() -> Column:
+    return vector_to_array(F.col("probability"))[1].alias("exit_probability")
 
 
 def predict_exits(model: PipelineModel, jobs: DataFrame) -> DataFrame:
     """Add ``exit_probability`` to jobs that have their ``with_history`` columns."""
-    probability = vector_to_array(F.col("probability"))[1].alias("exit_probability")
-    return model.transform(_with_tokens(jobs)).select(*jobs.columns, probability)
+    scored = model.transform(_with_tokens(jobs.withColumns(_bands())))
+    return scored.select(*jobs.columns, _exit_probability())
 
 
-def exit_quality(scored: DataFrame) -> DataFrame:
+def exit_quality(model: PipelineModel, cases: DataFrame) -> DataFrame:
     """The area under the ROC curve, and the mean probability beside the true share of exits."""
     score, exits, stays = F.col("score"), F.col("exits"), F.col("stays")
     outranked = F.sum(stays).over(Window.orderBy(score)) - stays / 2
     n_tested = F.sum(exits + stays)
     n_pairs = F.sum(exits).cast("double") * F.sum(stays)
-    left_early = F.col("left_early")
+    n_exits = F.sum(F.when(F.col("left_early"), F.col("n_jobs")).otherwise(0))
     return (
-        scored.groupBy(F.round("exit_probability", _SCORE_DIGITS).alias("score"))
-        .agg(F.count_if(left_early).alias("exits"), F.count_if(~left_early).alias("stays"))
+        model.transform(cases)
+        .groupBy(F.round(_exit_probability(), _SCORE_DIGITS).alias("score"))
+        .agg(n_exits.alias("exits"), (F.sum("n_jobs") - n_exits).alias("stays"))
         .withColumn("outranked", outranked)
         .select(
             F.zeroifnull(n_tested).alias("n_tested"),
@@ -109,10 +140,11 @@ def exit_quality(scored: DataFrame) -> DataFrame:
 
 def score_early_exits(jobs: DataFrame, as_of: date, output_path: str) -> DataFrame:
     """Train without the held-out people, store the ``model`` and its quality, and score all."""
-    decided = decided_jobs(with_history(jobs.drop("firstName", "lastName")), as_of).drop("toDate")
-    examples = across_cores(materialize(decided.withColumn("held_out", held_out())))
-    model = train_exit_model(examples.where(~F.col("held_out")))
+    inputs = jobs.select("id", "title", "salary", "fromDate", "toDate")
+    decided = materialize(decided_jobs(with_history(inputs), as_of).drop("toDate"))
+    cases = materialize(count_cases(decided, held_out()))
+    model = train_exit_model(cases.where(~F.col("held_out")))
     model.save(f"{output_path}/model")
-    scored = predict_exits(model, examples)
-    report_quality(exit_quality(scored.where("held_out")), output_path)
-    return scored.select("id", "title", "fromDate", "left_early", "held_out", "exit_probability")
+    report_quality(exit_quality(model, cases.where("held_out")), output_path)
+    scored = predict_exits(model, across_cores(decided))
+    return scored.select("id", "title", "fromDate", "left_early", held_out(), "exit_probability")

@@ -5,7 +5,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from worktrail.functions.periods import plausible
-from worktrail.functions.text import tidy, words
+from worktrail.functions.text import words
 
 
 def hashed_tokens(n_features: int = 2**15) -> HashingTF:
@@ -19,7 +19,6 @@ def plausible_start_year() -> Column:
 
 
 def job_tokens(**categories: Column) -> Column:
-    """The words of the title, the location, and one token for each of the ``categories``."""
-    named = {"location": tidy("location"), **categories}
-    tokens = (F.concat_ws("", F.lit(f"{name}="), value) for name, value in named.items())
+    """The words of the title, and one token for each of the ``categories``."""
+    tokens = (F.concat_ws("", F.lit(f"{name}="), value) for name, value in categories.items())
     return F.concat(words("title"), F.array(*tokens))

@@ -8,6 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from worktrail.functions.text import tidy
 from worktrail.models.evaluation import held_out, report_quality
 from worktrail.models.features import hashed_tokens, job_tokens, plausible_start_year
 from worktrail.operators.skew import across_cores
@@ -24,9 +25,8 @@ _BASE_YEAR = 2010
 
 def _with_inputs(jobs: DataFrame) -> DataFrame:
     year = plausible_start_year()
-    return jobs.withColumns(
-        {"tokens": job_tokens(year=year), "years": F.zeroifnull(year - _BASE_YEAR)}
-    )
+    tokens = job_tokens(location=tidy("location"), year=year)
+    return jobs.withColumns({"tokens": tokens, "years": F.zeroifnull(year - _BASE_YEAR)})
 
 
 def typical_salary(jobs: DataFrame) -> int | None:
@@ -50,7 +50,8 @@ def train_salary_model(jobs: DataFrame, median: float) -> PipelineModel:
         .transform(_with_inputs)
         .select("tokens", "years", "label", "weight")
     )
-    n_jobs, growth = cells.agg(F.sum("weight"), F.zeroifnull(F.regr_slope("label", "years"))).first()
+    slope = F.zeroifnull(F.regr_slope("label", "years"))
+    n_jobs, growth = cells.agg(F.sum("weight"), slope).first()
     regression = LinearRegression(
         weightCol="weight",
         regParam=_PRIOR_JOBS / n_jobs,

@@ -13,6 +13,8 @@ MEASURES = ("n_jobs", "n_locations", "span_days", "max_salary")
 # A fit that leaves more of the variance inside its segments may have had a bad start.
 _GOOD_FIT = 0.28
 _MAX_STARTS = 4
+# The grid's cells are a tenth of a standard deviation wide.
+_GRID_DIGITS = 1
 
 
 def career_measures(jobs: DataFrame) -> DataFrame:
@@ -30,13 +32,26 @@ def career_measures(jobs: DataFrame) -> DataFrame:
 
 
 def _best_fit(points: DataFrame, n_points: int, k: int, seed: int) -> KMeansModel:
-    fits = []
+    """Cluster the cells of a fine grid over the ``points``, weighted by the points in each.
+
+    The cells hardly grow in number with the data, so the many passes of k-means cost next to
+    nothing.
+    """
+    grid = points.groupBy(*(F.round(name, _GRID_DIGITS).alias(name) for name in MEASURES))
+    cells = materialize(grid.count())
+    cells = cells.select(array_to_vector(F.array(*MEASURES)).alias("features"), "count")
+    clustering = KMeans(
+        k=k, initMode="random", maxIter=100, tol=5e-3, weightCol="count", predictionCol="segment"
+    )
+    fits = {}
     for start in range(_MAX_STARTS):
-        clustering = KMeans(k=k, seed=seed + start, maxIter=100, tol=5e-3, predictionCol="segment")
-        fits.append(clustering.fit(points))
-        if fits[-1].summary.trainingCost <= _GOOD_FIT * n_points * len(MEASURES):
+        fit = clustering.setSeed(seed + start).fit(cells)
+        n_unused = fit.summary.clusterSizes.count(0)
+        unexplained = fit.summary.trainingCost / (n_points * len(MEASURES))
+        fits[n_unused, unexplained] = fit
+        if not n_unused and unexplained <= _GOOD_FIT:
             break
-    return min(fits, key=lambda fit: fit.summary.trainingCost)
+    return fits[min(fits)]
 
 
 def career_segments(jobs: DataFrame, output_path: str, k: int = 6, seed: int = 1) -> DataFrame:
@@ -55,9 +70,11 @@ def career_segments(jobs: DataFrame, output_path: str, k: int = 6, seed: int = 1
         mean, spread = stats[name]
         return (F.log1p(name) - mean) / spread if spread else F.lit(0.0)
 
-    points = people.withColumn("features", array_to_vector(F.array(*map(standardised, MEASURES))))
+    point = [standardised(name).alias(name) for name in MEASURES]
     if stats["n"]:
-        people = _best_fit(points, stats["n"], k, seed).transform(points).drop("features")
+        model = _best_fit(people.select(*point), stats["n"], k, seed)
+        placed = people.withColumn("features", array_to_vector(F.array(*point)))
+        people = model.transform(placed).drop("features")
     else:
         people = people.withColumn("segment", F.lit(0))
     people.groupBy("segment").agg(

@@ -29,7 +29,7 @@ class _TitleSystem:
 
     @staticmethod
     def _net_of_person(own: Column, persons: Column) -> Column:
-        """Sum over a title's holdings what is left of ``own`` once the person's effect is fitted."""
+        """Sum over a title's holdings what the person's fitted effect leaves of ``own``."""
         return F.sum(own - F.col("n") / (F.col("person_n") + 1) * persons)
 
     def titles(self) -> DataFrame:

@@ -45,8 +45,9 @@ def location_pay_premium(jobs: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_jobs"), F.sum(F.log("salary")).alias("log_pay"))
     )
     excess = F.col("log_pay") - F.col("n_jobs") * (F.col("peer_pay") / F.col("n_peers"))
+    peers = {"peer_pay": F.sum("log_pay"), "n_peers": F.sum("n_jobs")}
     return (
-        with_group_totals(cells, "title", "year", peer_pay=F.sum("log_pay"), n_peers=F.sum("n_jobs"))
+        with_group_totals(cells, "title", "year", **peers)
         .groupBy("location")
         .agg(
             F.sum("n_jobs").alias("n_jobs"),

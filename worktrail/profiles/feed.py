@@ -37,9 +37,8 @@ def effective_updates(updates: DataFrame, applied: DataFrame) -> DataFrame:
     ``applied`` has ``id`` and the ``EDIT_ORDER`` columns, which are filled at most once per id.
     """
     edits = applied.where(known("update_id")).select("id", F.struct(*EDIT_ORDER).alias("stored"))
-    return (
-        winning_updates(updates).join(edits, "id", "left").where(supersedes("stored")).drop("stored")
-    )
+    compared = winning_updates(updates).join(edits, "id", "left")
+    return compared.where(supersedes("stored")).drop("stored")
 
 
 def arrival_batches(updates: DataFrame, n_batches: int) -> list[DataFrame]:

@@ -110,8 +110,7 @@ def likely_same_person(jobs: DataFrame, min_probability: float = 0.5) -> DataFra
     they do not agree costs the log of how seldom that name changes.
     """
     jobs = _identified(jobs)
-    n_rows = jobs.select(F.count("*")).scalar()
-    n_ids = jobs.select(F.count_distinct("id")).scalar()
+    n_rows, n_ids = jobs.select(F.count("*"), F.approx_count_distinct("id")).first()
     rarities = _traits(jobs).groupBy("trait").count()
     agreements = _traits(materialize(_shared_jobs(jobs)), "id_a", "id_b")
     field, rarity = F.col("field"), F.col("rarity")
@@ -131,7 +130,7 @@ def likely_same_person(jobs: DataFrame, min_probability: float = 0.5) -> DataFra
             "n_shared_jobs",
             known("firstName").alias("same_first_name"),
             known("lastName").alias("same_last_name"),
-            (sum(name_scores, F.col("job_score")) - F.log(n_ids)).alias("score"),
+            (sum(name_scores, F.col("job_score")) - math.log(n_ids or 1)).alias("score"),
         )
         .withColumn("probability", 1 / (1 + F.exp(-F.col("score"))))
         .where(F.col("probability") >= min_probability)

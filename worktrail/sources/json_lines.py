@@ -27,7 +27,7 @@ def _records(lines: DataFrame, mode: str = "PERMISSIVE") -> DataFrame:
 
 
 def _with_file_name(text: DataFrame, root: str) -> DataFrame:
-    """Name each line's delivery: the file, or the folder of parts, that lies directly in ``root``."""
+    """Name each line's delivery: the file or folder of parts that lies directly in ``root``."""
     names = F.split(F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, ""), "/")
     depth = StoragePath(text.sparkSession, root).depth()
     entry = F.coalesce(F.get(names, depth), F.element_at(names, -1))

@@ -187,7 +187,13 @@ class KeyedTable(StoredTable):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: str, *, skewed: bool = False, max_changes: int = 8
+        self,
+        spark: SparkSession,
+        path: str,
+        key: str,
+        *,
+        skewed: bool = False,
+        max_changes: int = 8,
     ):
         super().__init__(spark, path)
         self._key = key

@@ -13,7 +13,9 @@ _STATE_ON_DISK = {
 }
 
 
-def start(spark: SparkSession, job: DataStreamWriter, interval: str | None = None) -> StreamingQuery:
+def start(
+    spark: SparkSession, job: DataStreamWriter, interval: str | None = None
+) -> StreamingQuery:
     """Start a batch at every ``interval``; without one, stop at the end of the present input.
 
     The jobs remember a row per person or update, which outgrows the executors' heaps. So the

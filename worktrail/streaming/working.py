@@ -89,7 +89,8 @@ def working_by_location(updates: DataFrame, records: DataFrame, path: str) -> Da
     def apply(batch: DataFrame, batch_id: int) -> None:
         edits = latest_edits.advance(winning_updates(batch))
         stored = people.read().join(edits, "id", "left_semi").select("id", person.alias("stored"))
-        edits = effective_edits.advance(edits.join(stored, "id", "left").where(supersedes("stored")))
+        compared = edits.join(stored, "id", "left")
+        edits = effective_edits.advance(compared.where(supersedes("stored")))
         changes = increments(edits, _contribution(person, 1), _contribution(F.col("stored"), -1))
         totals.add(changes, "location", batch_id)
         people.upsert(edits.drop("stored"))

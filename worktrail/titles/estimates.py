@@ -43,14 +43,13 @@ def frequent_jobs(jobs: DataFrame, min_share: float = 0.002) -> DataFrame:
     """The pairs of title and location that make up at least ``min_share`` of all such pairs.
 
     A first pass keeps ``2 / min_share`` counters per task, which cannot lose a frequent pair. A
-    second pass counts only those candidates, so the long tail is never shuffled.
+    second pass counts those candidates and lumps the rest, so the long tail is never shuffled.
     """
     pairs = jobs.where(known("title", "location")).select("title", "location")
     key = F.xxhash64("title", "location")
     (candidates,) = pairs.select(key.alias("key")).freqItems(["key"], min_share / 2).first()
-    return (
-        pairs.where(key.isin(candidates))
-        .groupBy("title", "location")
-        .agg(F.count("*").alias("approx_jobs"))
-        .where(F.col("approx_jobs") / pairs.select(F.count("*")).scalar() >= min_share)
-    )
+    candidate = F.when(key.isin(candidates), F.struct("title", "location"))
+    counts = pairs.groupBy(candidate.alias("pair")).agg(F.count("*").alias("approx_jobs"))
+    share = F.col("approx_jobs") / counts.select(F.sum("approx_jobs")).scalar()
+    # As one condition, this stays above the aggregation, which both uses of it then share.
+    return counts.where(F.when(known("pair"), share) >= min_share).select("pair.*", "approx_jobs")
