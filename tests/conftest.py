@@ -7,8 +7,8 @@ from tests.support import data_folder
 from worktrail.operators.skew import MIN_HEAVY_ROWS_SETTING
 from worktrail.session import start_session
 
-# On tiny tables, optimised compilation and concurrent collection cost more than the work.
-JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Thousands of small queries would fill the default space for compiled code.
+JAVA_OPTIONS = "-XX:ReservedCodeCacheSize=768m -XX:MetaspaceSize=1g -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")

@@ -42,7 +42,7 @@ def test_variants_in_other_scripts_and_forms(spark):
 
 def edit_distance(one: str, other: str, limit: int) -> int:
     """The Levenshtein distance, or any number above ``limit`` if it exceeds that."""
-    if abs(len(one) - len(other)) > limit:
+    if abs(len(one) - len(other)) > limit or len(set(one) - set(other)) > limit:
         return limit + 1
     above = list(range(len(other) + 1))
     for letter in one:

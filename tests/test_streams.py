@@ -47,6 +47,16 @@ class Feed:
         return read_table(self._spark, self.path)
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    """Every start of a stream opens one store per partition."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "2")
+    yield
+    spark.conf.set(setting, usual)
+
+
 @pytest.fixture(params=[False, True], ids=["before_publishing", "after_publishing"])
 def stop(request):
     """The job dies in a batch, which Spark repeats on the next start."""

@@ -14,7 +14,7 @@ from worktrail.careers.networks import change_network
 from worktrail.functions.text import words
 from worktrail.operators.ranking import ranked_top
 from worktrail.operators.skew import Groups
-from worktrail.sources.scratch import Relay, materialize
+from worktrail.sources.scratch import Relay, materialize, scratch_scope
 from worktrail.titles.spelling import text_counts
 
 # The weight of a title's own vector in each pass, against 1 for all its neighbours together.
@@ -48,34 +48,33 @@ def _word_vectors(titles: DataFrame, dimensions: int) -> DataFrame:
     )
 
 
-def title_embeddings(jobs: DataFrame, dimensions: int = 32, n_passes: int = 2) -> DataFrame:
-    """Each known ``title`` with its ``n_jobs`` and a ``vector`` of length 1.
-
-    A title that nobody moved to or from is placed by its words alone.
-    """
-    both_ways = F.stack(F.lit(2), "source", "target", "target", "source")
-    links = materialize(
-        change_network(jobs, "title").select(both_ways.alias("title", "neighbour"), "weight")
-    )
-    by_neighbour = Groups.probe(links, "neighbour")
+def _drawn_together(vectors: DataFrame, neighbours: DataFrame, dimensions: int) -> DataFrame:
+    """Move each title towards its ``neighbours``, which have their ``vector`` and ``n_jobs``."""
     # A title that is everybody's neighbour says little about any of them.
     pull = F.col("weight") / F.sqrt("n_jobs")
     pulls = F.array(*(F.sum(pull * F.col("vector")[axis]) for axis in range(dimensions)))
     drawn = F.zip_with(_unit("around"), "vector", lambda around, own: around + _INERTIA * own)
+    return (
+        vectors.join(neighbours.groupBy("title").agg(pulls.alias("around")), "title", "left")
+        .withColumn("vector", F.coalesce(drawn, "vector"))
+        .select("title", "n_jobs", _unit("vector").alias("vector"))
+    )
 
+
+def title_embeddings(jobs: DataFrame, dimensions: int = 32, n_passes: int = 2) -> DataFrame:
+    """Each known ``title`` with its ``n_jobs`` and a ``vector`` of length 1.
+
+    A title that nobody moved to or from is placed by its words alone.
+    """
+    ends = F.stack(F.lit(2), "source", "target", "target", "source").alias("title", "neighbour")
     relay = Relay()
     vectors = relay.advance(_word_vectors(text_counts(jobs, "title"), dimensions))
-    for _ in range(n_passes):
-        surroundings = (
-            by_neighbour.lookup(links, vectors.withColumnRenamed("title", "neighbour"))
-            .groupBy("title")
-            .agg(pulls.alias("around"))
-        )
-        vectors = relay.advance(
-            vectors.join(surroundings, "title", "left")
-            .withColumn("vector", F.coalesce(drawn, "vector"))
-            .select("title", "n_jobs", _unit("vector").alias("vector"))
-        )
+    with scratch_scope():
+        links = materialize(change_network(jobs, "title").select(ends, "weight"))
+        by_neighbour = Groups.probe(links, "neighbour")
+        for _ in range(n_passes):
+            neighbours = by_neighbour.lookup(links, vectors.withColumnRenamed("title", "neighbour"))
+            vectors = relay.advance(_drawn_together(vectors, neighbours, dimensions))
     return vectors
 
 

@@ -16,7 +16,7 @@ from worktrail.models.evaluation import report_quality
 from worktrail.operators.ranking import top_per_group
 from worktrail.operators.sequences import following, previous
 from worktrail.operators.skew import lookup
-from worktrail.sources.scratch import materialize
+from worktrail.sources.scratch import Relay, materialize, scratch_scope
 
 # A cue is trusted as if this many further moves had gone elsewhere, which mutes the rare ones.
 _PRIOR_MOVES = 10
@@ -83,30 +83,33 @@ def recommend(successors: DataFrame, people: DataFrame, k: int) -> DataFrame:
     return lookup(people.select("*", context), best.drop("score"), "context").drop("context")
 
 
-def recommend_hidden_titles(jobs: DataFrame, output_path: str, k: int = 5) -> DataFrame:
-    """Hide the last title of everyone who has two or more, and recommend from the rest.
-
-    The stored quality is the share of people whose hidden title was recommended, beside the share
-    that recommending the ``k`` most frequent titles to all would reach.
-    """
-    steps = materialize(career_steps(jobs))
-    is_hidden = F.col("is_last") & known("recent.last")
-    hidden = steps.where(is_hidden).withColumnRenamed("title", "actual_title")
-    successors = materialize(learn_successors(steps.where(~is_hidden), k))
-    recommendations = materialize(
-        recommend(successors, hidden, k).select("id", "rank", "recommended_title", "actual_title")
-    )
-
+def _hit_rates(recommendations: DataFrame, hidden: DataFrame, successors: DataFrame) -> DataFrame:
     def share(hits: DataFrame) -> Column:
         return F.try_divide(hits.select(F.count("*")).scalar(), "n_tested")
 
     # A cue has at most k successors.
     most_frequent = F.broadcast(successors.where(F.col("cue") == _BLANK_CUE))
     actual = F.col("actual_title")
-    quality = hidden.select(F.count("*").alias("n_tested")).select(
+    return hidden.select(F.count("*").alias("n_tested")).select(
         "n_tested",
         share(recommendations.where(actual == F.col("recommended_title"))).alias("hit_rate"),
         share(hidden.join(most_frequent, actual == F.col("title"))).alias("baseline_hit_rate"),
     )
-    report_quality(quality, output_path)
-    return recommendations
+
+
+def recommend_hidden_titles(jobs: DataFrame, output_path: str, k: int = 5) -> DataFrame:
+    """Hide the last title of everyone who has two or more, and recommend from the rest.
+
+    The stored quality is the share of people whose hidden title was recommended, beside the share
+    that recommending the ``k`` most frequent titles to all would reach.
+    """
+    is_hidden = F.col("is_last") & known("recent.last")
+    result = Relay()
+    with scratch_scope():
+        steps = materialize(career_steps(jobs))
+        hidden = steps.where(is_hidden).withColumnRenamed("title", "actual_title")
+        successors = materialize(learn_successors(steps.where(~is_hidden), k))
+        offers = recommend(successors, hidden, k)
+        offers = result.advance(offers.select("id", "rank", "recommended_title", "actual_title"))
+        report_quality(_hit_rates(offers, hidden, successors), output_path)
+    return offers

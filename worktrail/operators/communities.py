@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from worktrail.operators.ranking import first_per_group
 from worktrail.operators.skew import Groups
-from worktrail.sources.scratch import materialize
+from worktrail.sources.scratch import Relay, materialize, scratch_scope
 
 # A step that raises modularity by less is not worth another of its kind.
 _MIN_PROGRESS = 1e-3
@@ -106,18 +106,24 @@ class _Search:
             return None
         return self.evaluate(choices.withColumn("group", F.col("other")))
 
+    def climb(self) -> _Grouping:
+        """Start from single nodes and keep every step that raises modularity."""
+        best = self.singletons()
+        while True:
+            reached = best.modularity
+            for step in (self.merge_groups, self.move_nodes):
+                proposal = step(best)
+                if proposal is not None and proposal.modularity > best.modularity:
+                    best = proposal
+            if best.modularity - reached < _MIN_PROGRESS:
+                return best
+
 
 def communities(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its weighted ``degree`` and the least node of its ``community``."""
-    search = _Search(edges)
-    best = search.singletons()
-    while True:
-        reached = best.modularity
-        for step in (search.merge_groups, search.move_nodes):
-            proposal = step(best)
-            if proposal is not None and proposal.modularity > best.modularity:
-                best = proposal
-        if best.modularity - reached < _MIN_PROGRESS:
-            break
-    named = search.groups(best.members, "group").with_totals(best.members, community=F.min("node"))
-    return named.select("node", "degree", "community")
+    result = Relay()
+    with scratch_scope():
+        search = _Search(edges)
+        members = search.climb().members
+        named = search.groups(members, "group").with_totals(members, community=F.min("node"))
+        return result.advance(named.select("node", "degree", "community"))

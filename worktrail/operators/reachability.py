@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from worktrail.functions.columns import known
 from worktrail.operators.ranking import first_per_group
 from worktrail.operators.skew import Groups
-from worktrail.sources.scratch import Relay, materialize
+from worktrail.sources.scratch import Relay, materialize, scratch_scope
 
 # A search that takes more steps than this has probably run into long chains.
 _STEPS_WITHOUT_SHORTCUTS = 12
@@ -62,29 +62,35 @@ def _shortcuts(links: DataFrame, reached: DataFrame) -> DataFrame:
     return chained.select(*links.columns)
 
 
-def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
-    """Search outwards from the nodes in the column ``node`` of ``origins``.
-
-    Returns each reachable ``node`` with the fewest edges that lead to it (``n_steps``) and the
-    least node that precedes it on such a path (``via``). In each step, the nodes whose path has
-    just improved offer it to their successors.
-    """
-    links = materialize(
-        edges.select("source", "target", F.lit(1).alias("length"), F.col("source").alias("via"))
-    )
+def _search(links: DataFrame, reached: DataFrame, relay: Relay) -> DataFrame:
+    """Nodes whose path has just ``improved`` offer it to their successors, until none is left."""
     by_source = Groups.probe(links, "source")
-    nowhere = F.lit(None).cast(links.schema["via"].dataType)
-    columns = ["node", "n_steps", "via", "improved"]
-    relay = Relay()
-    reached = relay.advance(origins.select("node", F.lit(0), nowhere, F.lit(True)).toDF(*columns))
     for step in count():
+        reached = relay.advance(reached)
         frontier = reached.where("improved")
         if frontier.isEmpty():
-            return reached.select("node", F.col("n_steps").cast("int"), "via")
+            return reached
         if step == _STEPS_WITHOUT_SHORTCUTS:
             links, frontier = links.union(_shortcuts(links, reached)), reached
             by_source = Groups.probe(links, "source")
         ahead = by_source.lookup(links, frontier.select(F.col("node").alias("source"), "n_steps"))
         offers = ahead.select("target", F.col("n_steps") + F.col("length"), "via", F.lit(True))
         paths = reached.withColumn("improved", F.lit(False)).union(offers)
-        reached = relay.advance(first_per_group(paths, ["node"], ["n_steps", "via", "improved"]))
+        reached = first_per_group(paths, ["node"], ["n_steps", "via", "improved"])
+
+
+def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
+    """Search outwards from the nodes in the column ``node`` of ``origins``.
+
+    Returns each reachable ``node`` with the fewest edges that lead to it (``n_steps``) and the
+    least node that precedes it on such a path (``via``).
+    """
+    links = edges.select("source", "target", F.lit(1).alias("length"), F.col("source").alias("via"))
+    nowhere = F.lit(None).cast(links.schema["via"].dataType)
+    start = origins.select("node").withColumns(
+        {"n_steps": F.lit(0), "via": nowhere, "improved": F.lit(True)}
+    )
+    relay = Relay()
+    with scratch_scope():
+        reached = _search(materialize(links), start, relay)
+    return reached.select("node", F.col("n_steps").cast("int"), "via")

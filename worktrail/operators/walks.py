@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worktrail.operators.skew import Groups
-from worktrail.sources.scratch import Relay, materialize
+from worktrail.sources.scratch import Relay, materialize, scratch_scope
 
 _STEPS_PER_WRITE = 10
 
@@ -93,23 +93,17 @@ def _extrapolate(table: DataFrame, iterates: list[Column]) -> tuple[Column, floa
     return (blended, blended_worst) if blended_sum < last_sum else (iterates[-1], last_worst)
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
-    """The weighted PageRank ``score`` of each ``node``, within a relative ``tolerance``.
-
-    Dead ends pass their score to all nodes alike, just as the random jump does. The scores are
-    therefore proportional to the visits of walkers who start once from every node and stop at dead
-    ends, and iterating on the visits needs no global sum in each step.
-    """
-    walk = Walk(materialize(edges), dead_end_share=0.0)
+def _visits(walk: Walk, damping: float, tolerance: float, relay: Relay) -> DataFrame:
+    """The ``amount`` of visits to each ``node`` by walkers who start once from every node."""
     amount = F.col("amount")
-    visits = walk.nodes.withColumn("amount", F.lit(1.0))
-    n_nodes = walk.nodes.count()
+    visits = relay.advance(walk.nodes.withColumn("amount", F.lit(1.0)))
+    n_nodes = visits.count()
 
     # All later steps magnify a relative change at most by the mean length of the walks that end at
-    # a node, and dividing by the total can double the error again.
+    # a node.
     longest_mean_walk = 2 + math.log((n_nodes + 1) / (1 - damping)) / -math.log(damping)
-    relay, change = Relay(), math.inf
-    while n_nodes and 2 * longest_mean_walk * change > tolerance:
+    change = math.inf
+    while n_nodes and longest_mean_walk * change > tolerance:
         names = [f"visits_{step}" for step in range(_STEPS_PER_WRITE)]
         for name in names:
             visits = walk.step(visits.withColumn(name, amount))
@@ -117,4 +111,20 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
         iterates = relay.advance(visits)
         estimate, change = _extrapolate(iterates, [*map(F.col, names), amount])
         visits = iterates.select("node", estimate.alias("amount"))
-    return visits.select("node", (amount / visits.select(F.sum(amount)).scalar()).alias("score"))
+    return visits
+
+
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+    """The weighted PageRank ``score`` of each ``node``, within a relative ``tolerance``.
+
+    Dead ends pass their score to all nodes alike, just as the random jump does. The scores are
+    therefore proportional to the visits of walkers who start once from every node and stop at dead
+    ends, and iterating on the visits needs no global sum in each step.
+    """
+    relay = Relay()
+    with scratch_scope():
+        walk = Walk(materialize(edges), dead_end_share=0.0)
+        # Dividing by the total can double the error.
+        visits = _visits(walk, damping, tolerance / 2, relay)
+    score = F.col("amount") / visits.select(F.sum("amount")).scalar()
+    return visits.select("node", score.alias("score"))

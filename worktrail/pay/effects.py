@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from worktrail.operators.skew import Groups
 from worktrail.pay.spread import paid_jobs
-from worktrail.sources.scratch import Relay, materialize
+from worktrail.sources.scratch import Relay, materialize, scratch_scope
 
 
 class _TitleSystem:
@@ -58,21 +58,19 @@ class _TitleSystem:
         )
 
 
-def title_pay_effects(jobs: DataFrame, tolerance: float = 0.009) -> DataFrame:
-    """Each title's ``n_jobs`` and the ``pay_factor`` by which it raises anybody's salary.
+def _solve(system: _TitleSystem, tolerance: float, relay: Relay) -> DataFrame:
+    """The titles with their ``effect``.
 
-    The factor's logarithm is within ``tolerance`` of the optimum. The matrix is diagonally
-    dominant, so the largest residual relative to its row's sum bounds every title's error.
+    The matrix is diagonally dominant, so the largest residual relative to its row's sum bounds
+    every title's error.
     """
-    system = _TitleSystem(jobs)
     residual, direction = F.col("residual"), F.col("direction")
     product, diagonal = F.col("product"), F.col("diagonal")
     state = (
-        materialize(system.titles())
+        relay.advance(system.titles())
         .withColumnRenamed("target", "residual")
         .withColumns({"effect": F.lit(0.0), "direction": residual / diagonal})
     )
-    relay = Relay()
     while not state.where(F.abs(residual) > tolerance * F.col("row_sum")).isEmpty():
         state = relay.advance(system.with_product(state))
         curvature, norm, cross, product_norm = state.select(
@@ -89,4 +87,15 @@ def title_pay_effects(jobs: DataFrame, tolerance: float = 0.009) -> DataFrame:
             .withColumn("direction", residual / diagonal + next_norm / norm * direction)
             .drop("product")
         )
-    return state.select("title", "n_jobs", F.exp("effect").alias("pay_factor"))
+    return state
+
+
+def title_pay_effects(jobs: DataFrame, tolerance: float = 0.009) -> DataFrame:
+    """Each title's ``n_jobs`` and the ``pay_factor`` by which it raises anybody's salary.
+
+    The factor's logarithm is within ``tolerance`` of the optimum.
+    """
+    relay = Relay()
+    with scratch_scope():
+        titles = _solve(_TitleSystem(jobs), tolerance, relay)
+    return titles.select("title", "n_jobs", F.exp("effect").alias("pay_factor"))

@@ -69,7 +69,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch tables made in this block at its end, rather than at the application's.
 
-    This is for sessions that run many analyses. Store or collect results inside the block.
+    To keep a result, store it inside the block, or hand it to a ``Relay`` that was made before.
     """
     relays: list[Relay] = []
     token = _scope.set(relays)

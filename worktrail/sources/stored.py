@@ -26,6 +26,7 @@ from worktrail.sources.files import NewFolder, StoragePath
 
 _FOLDER_PREFIX = "write=w"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_SIZE_RATIO = 4
 
 
 @dataclass(frozen=True)
@@ -180,8 +181,8 @@ class KeyedTable(StoredTable):
     """A table in which new rows replace all earlier rows with the same key, null being a key.
 
     An upsert writes only its own rows, and readers take each key from the newest folder that has
-    it. When there are more than ``max_changes`` such folders they are merged into one, and they
-    are merged into the rest of the table once they reach a quarter of its size.
+    it. When there are more than ``max_changes`` such folders, those of similar size are merged, so
+    a small change seldom rewrites much.
 
     Set ``skewed`` if a key can have very many rows; reading then looks for such keys first.
     """
@@ -237,10 +238,12 @@ class KeyedTable(StoredTable):
         return unchanged.select(*schema.names).union(changed)
 
     def _compact(self, folders: list[str], schema: StructType) -> list[str]:
-        oldest_size, *change_sizes = ((self._data / name).size() for name in folders)
-        if 4 * sum(change_sizes) < oldest_size:
-            return folders[:1] + self._write(self._newest(folders[1:], schema))
-        return self._write(self._newest(folders, schema).where(~F.col("_removed")))
+        """Merge the newest folders, back to the oldest one that does not dwarf those after it."""
+        sizes = [(self._data / name).size() for name in folders]
+        in_reach = (i for i, size in enumerate(sizes) if size <= _SIZE_RATIO * sum(sizes[i + 1 :]))
+        n_kept = next(in_reach, len(folders) - 2)
+        merged = self._newest(folders[n_kept:], schema)
+        return folders[:n_kept] + self._write(merged if n_kept else merged.where("NOT _removed"))
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
