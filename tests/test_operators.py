@@ -57,6 +57,11 @@ def test_lookup_is_a_plain_join(spark, either_route):
     assert_rows(lookup(rows, table, "key", how="left"), matched + [(*r, None) for r in unmatched])
 
 
+def test_lookup_matches_heavy_keys_of_another_type(spark, heavy_groups):
+    rows = spark.range(100, numPartitions=4).withColumn("key", F.lit(7))
+    assert lookup(rows, frame(spark, [(7,), (2**40,)], "key long"), "key").count() == 100
+
+
 def test_group_totals_reach_every_row(spark, either_route):
     values = keyed_values()
     result = with_group_totals(frame(spark, values, VALUE), "key", total=F.sum("value"))

@@ -19,6 +19,8 @@ from worktrail.titles.spelling import text_counts
 
 # The weight of a title's own vector in each pass, against 1 for all its neighbours together.
 _INERTIA = 0.5
+# Added to that in inverse proportion to a title's jobs: a few neighbours may be chance.
+_RARE_TITLE_INERTIA = 5
 
 
 def _dot(left: Column | str, right: Column | str) -> Column:
@@ -53,7 +55,8 @@ def _drawn_together(vectors: DataFrame, neighbours: DataFrame, dimensions: int)
     # A title that is everybody's neighbour says little about any of them.
     pull = F.col("weight") / F.sqrt("n_jobs")
     pulls = F.array(*(F.sum(pull * F.col("vector")[axis]) for axis in range(dimensions)))
-    drawn = F.zip_with(_unit("around"), "vector", lambda around, own: around + _INERTIA * own)
+    inertia = _INERTIA + _RARE_TITLE_INERTIA / F.col("n_jobs")
+    drawn = F.zip_with(_unit("around"), "vector", lambda around, own: around + inertia * own)
     return (
         vectors.join(neighbours.groupBy("title").agg(pulls.alias("around")), "title", "left")
         .withColumn("vector", F.coalesce(drawn, "vector"))

@@ -92,7 +92,9 @@ class Groups:
         """
         if not self.heavy:
             return rows.join(table, list(self.keys), how)
-        ways = F.when(self.is_heavy, self.ways).otherwise(1)
+        # Equal keys of different types hash differently, so both sides use the type in ``rows``.
+        key_hash = F.xxhash64(*(F.col(k).try_cast(rows.schema[k].dataType) for k in self.keys))
+        ways = F.when(key_hash.isin(*self.heavy), self.ways).otherwise(1)
         salted = rows.withColumn("_salt", F.spark_partition_id() % ways)
         copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
         return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
