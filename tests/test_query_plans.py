@@ -105,3 +105,9 @@ def test_no_task_receives_a_key_that_holds_half_the_rows(unaided, operator):
 def test_frequent_jobs_and_their_total_are_counted_in_one_pass(spark):
     result = QUERIES["approx_frequent_jobs"](spark, data_folder("sf0.001"))
     assert result.collect() and "ReusedExchange" in plan_of(result)
+
+
+def test_chained_operators_do_not_multiply_the_routes(spark, awkward_folder, heavy_groups):
+    text = plan_of(QUERIES["job_quality_audit"](spark, awkward_folder))
+    # The light groups, the heavy groups, and the totals of those.
+    assert count_nodes(text, "Scan parquet") == 3

@@ -15,6 +15,7 @@ _GOOD_FIT = 0.28
 _MAX_STARTS = 4
 # The grid's cells are a tenth of a standard deviation wide.
 _GRID_DIGITS = 1
+_ROUNDING_NOISE = 1e-12
 
 
 def career_measures(jobs: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def career_segments(jobs: DataFrame, output_path: str, k: int = 6, seed: int = 1
 
     def standardised(name: str) -> Column:
         mean, spread = stats[name]
-        return (F.log1p(name) - mean) / spread if spread else F.lit(0.0)
+        return (F.log1p(name) - mean) / spread if (spread or 0) > _ROUNDING_NOISE else F.lit(0.0)
 
     point = [standardised(name).alias(name) for name in MEASURES]
     if stats["n"]:

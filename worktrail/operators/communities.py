@@ -32,6 +32,8 @@ class _Grouping:
 
 
 class _Search:
+    """The graph, and the steps that lead from one grouping of its nodes to another."""
+
     def __init__(self, edges: DataFrame):
         both_ways = F.stack(F.lit(2), "source", "target", "target", "source")
         self.edges = materialize(

@@ -108,7 +108,8 @@ def nearest_sets(members: DataFrame, min_size: int = 1) -> DataFrame:
     The last two are null if no other such set was found to be similar enough.
     """
     by_owner = Groups.probe(members, "owner")
-    sized = by_owner.with_totals(members.select("owner", "item").distinct(), size=F.count("*"))
+    members = by_owner.condense(members.select("owner", "item"), lambda rows: rows.distinct())
+    sized = by_owner.with_totals(members, size=F.count("*"))
     members = materialize(sized.where(F.col("size") >= min_size))
     sets = materialize(_describe(members))
 

@@ -14,13 +14,19 @@ from worktrail.pay.spread import paid_jobs
 from worktrail.sources.scratch import Relay, materialize, scratch_scope
 
 
+def _holdings(paid: DataFrame) -> DataFrame:
+    """How often (``n``) each person held each title, and the sum of their log ``pay`` in it."""
+    pay = F.sum(F.log("salary"))
+    return paid.groupBy("id", "title").agg(F.count("*").alias("n"), pay.alias("pay"))
+
+
 class _TitleSystem:
+    """The linear system whose solution is the effects of the titles."""
+
     def __init__(self, jobs: DataFrame):
         paid = paid_jobs(jobs, "id", "title")
         self._by_person = Groups.probe(paid, "id")
-        holdings = paid.groupBy("id", "title").agg(
-            F.count("*").alias("n"), F.sum(F.log("salary")).alias("pay")
-        )
+        holdings = self._by_person.condense(paid, _holdings)
         self._holdings = materialize(
             self._by_person.with_totals(holdings, person_n=F.sum("n"), person_pay=F.sum("pay"))
         )

@@ -26,6 +26,7 @@ from worktrail.sources.files import NewFolder, StoragePath
 
 _FOLDER_PREFIX = "write=w"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A folder is left out of a merge if it is this many times as large as all newer ones together.
 _SIZE_RATIO = 4
 
 
@@ -75,7 +76,10 @@ class StoredTable:
         return self._rows(current.folders, StructType.fromJson(current.schema))
 
     def unused_folders(self) -> list[str]:
-        """The folders that the table no longer needs, for a retention job to delete."""
+        """The folders that the table no longer needs, for a retention job to delete.
+
+        Ask only while no writer runs, since a folder that it is about to publish would be listed.
+        """
         current = self.manifest()
         used = {folder.split("/")[0] for folder in current.folders} if current else set()
         return [str(self._data / name) for name in self._data.names() if name not in used]
