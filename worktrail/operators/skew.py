@@ -10,7 +10,7 @@ plain one.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -84,20 +84,22 @@ class Groups:
         """True for the rows of the heavy keys."""
         return F.xxhash64(*self.keys).isin(*self.heavy)
 
-    def lookup(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+    def lookup(
+        self, rows: DataFrame, table: DataFrame, how: str = "inner", also: Sequence[str] = ()
+    ) -> DataFrame:
         """Join ``rows`` to a ``table`` with few rows per key (inner, left, semi or anti).
 
         Heavy keys are salted with the number of the input partition, which spreads even identical
-        rows and stays the same when a lost task is repeated.
+        rows and stays the same when a lost task is repeated. The columns ``also`` must match too.
         """
         if not self.heavy:
-            return rows.join(table, list(self.keys), how)
+            return rows.join(table, [*self.keys, *also], how)
         # Equal keys of different types hash differently, so both sides use the type in ``rows``.
         key_hash = F.xxhash64(*(F.col(k).try_cast(rows.schema[k].dataType) for k in self.keys))
         ways = F.when(key_hash.isin(*self.heavy), self.ways).otherwise(1)
         salted = rows.withColumn("_salt", F.spark_partition_id() % ways)
         copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-        return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
+        return salted.join(copies, [*self.keys, *also, "_salt"], how).drop("_salt")
 
     def with_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         """Add aggregates over each row's whole group as columns.

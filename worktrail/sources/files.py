@@ -24,6 +24,10 @@ class StoragePath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def uri(self) -> str:
+        """The absolute, percent-encoded address, which means the same on every machine."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def depth(self) -> int:
         """The number of names in the absolute path."""
         return self._files.makeQualified(self._path).depth()
