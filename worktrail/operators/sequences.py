@@ -57,14 +57,22 @@ def rows_before() -> Fold:
     return sum_before(F.lit(1))
 
 
+def _over_group(aggregate: Callable[[Column], Column], value: Column) -> Fold:
+    def over(v: Column, window: WindowSpec) -> Column:
+        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return aggregate(v).over(whole)
+
+    return Fold(value, over, lambda v, _: aggregate(v), lambda _, beyond: beyond)
+
+
 def group_sum(value: Column) -> Fold:
     """The sum of ``value`` over the whole group."""
+    return _over_group(F.sum, value)
 
-    def over(v: Column, window: WindowSpec) -> Column:
-        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return F.sum(v).over(whole)
 
-    return Fold(value, over, lambda v, _: F.sum(v), lambda _, beyond: beyond)
+def group_min(value: Column) -> Fold:
+    """The least ``value`` of the whole group."""
+    return _over_group(F.min, value)
 
 
 @dataclass(frozen=True)
@@ -118,6 +126,21 @@ class Sequences:
             return self.light
         return self.light.unionByName(self.sliced.drop("_slice"))
 
+    def gather(self, column: str) -> DataFrame:
+        """One row per group, in which ``column`` is the list of all its values in order.
+
+        The slices of a heavy group are sorted in parallel and only then strung together. The list
+        must still fit into one row.
+        """
+        in_order = F.collect_list(F.struct(F.struct(*self.order), column))
+        values = F.sort_array(in_order)[column].alias(column)
+        lists = self.light.groupBy(*self.keys).agg(values)
+        if self.sliced is None:
+            return lists
+        slices = self.sliced.groupBy(*self.keys, "_slice").agg(values)
+        strung = F.flatten(F.sort_array(F.collect_list(F.struct("_slice", column)))[column])
+        return lists.union(slices.groupBy(*self.keys).agg(strung))
+
     def _annotate_slices(self, folds: dict[str, Fold]) -> DataFrame:
         within = Window.partitionBy("_slice").orderBy(*self.order)
         across = Window.partitionBy(*self.keys).orderBy("_slice")

@@ -2,26 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from worktrail.functions.json_text import DATE_FORMAT
-from worktrail.operators.sequences import Sequences, rows_before
+from worktrail.operators.sequences import Sequences
 from worktrail.operators.skew import Groups
 from worktrail.schemas import JOB_FIELDS, PERSON_FIELDS, RECORD
 from worktrail.sources.json_lines import write_profiles
 
-# About 12 MB of text, which every reader of the files can still take as one line.
-MAX_JOBS_PER_RECORD = 100_000
 
-_EXPORTED_RECORD = StructType([*RECORD.fields, StructField("jobOffset", LongType())])
-
-
-def nest_jobs(jobs: DataFrame, max_jobs: int = MAX_JOBS_PER_RECORD) -> DataFrame:
-    """One record per id and names, with all their rows as its history: newest first, undated last.
-
-    A history of more than ``max_jobs`` continues in further records under the same id and names.
-    Their ``jobOffset`` counts the jobs that came before, and is null for a first record.
-    """
+def nest_jobs(jobs: DataFrame) -> DataFrame:
+    """One record per id and names, with all their rows as its history: newest first, undated last."""
     recency = -F.unix_date("fromDate").cast("bigint")
     entries = jobs.select(
         *PERSON_FIELDS,
@@ -31,38 +21,22 @@ def nest_jobs(jobs: DataFrame, max_jobs: int = MAX_JOBS_PER_RECORD) -> DataFrame
     people = Groups.probe(entries, *PERSON_FIELDS)
     # The input partition tells copies of a row apart, so that a slice can end among them.
     entries = entries.withColumn("origin", F.spark_partition_id())
-    index = F.col("index")
-    history = F.sort_array(F.collect_list(F.struct("index", "job"))).job
-    return (
-        Sequences.of(entries, people, ["age", "job", "origin"])
-        .annotate(index=rows_before())
-        .rows()
-        .groupBy(*PERSON_FIELDS, (index - index % max_jobs).alias("offset"))
-        .agg(history.alias("jobHistory"))
-        .select(
-            "id",
-            F.struct("firstName", "lastName", "jobHistory").alias("profile"),
-            F.nullifzero("offset").alias("jobOffset"),
-        )
-    )
+    histories = Sequences.of(entries, people, ["age", "job", "origin"]).gather("job")
+    profile = F.struct("firstName", "lastName", F.col("job").alias("jobHistory"))
+    return histories.select("id", profile.alias("profile"))
 
 
-def export_profiles(jobs: DataFrame, path: str, max_jobs: int = MAX_JOBS_PER_RECORD) -> None:
+def export_profiles(jobs: DataFrame, path: str) -> None:
     """Write ``nest_jobs`` to a new folder."""
-    write_profiles(nest_jobs(jobs, max_jobs), path)
+    write_profiles(nest_jobs(jobs), path)
 
 
 def read_exported_jobs(spark: SparkSession, path: str) -> DataFrame:
-    """The jobs of an export, each with its position ``job_no`` in the person's whole history."""
-    job_no = F.zeroifnull("jobOffset") + F.col("index") + 1
+    """The jobs of an export, each with its position ``job_no`` in the person's history."""
+    job_no = (F.col("index") + 1).alias("job_no")
     return (
-        spark.read.json(path, schema=_EXPORTED_RECORD, dateFormat=DATE_FORMAT, mode="FAILFAST")
-        .select("*", F.posexplode("profile.jobHistory").alias("index", "job"))
-        .select(
-            "id",
-            "profile.firstName",
-            "profile.lastName",
-            job_no.cast("int").alias("job_no"),
-            "job.*",
-        )
+        spark.read.json(path, schema=RECORD, dateFormat=DATE_FORMAT, mode="FAILFAST")
+        .select("id", "profile.*")
+        .select(*PERSON_FIELDS, F.posexplode("jobHistory").alias("index", "job"))
+        .select(*PERSON_FIELDS, job_no, "job.*")
     )
