@@ -9,7 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from worktrail.functions.columns import known
-from worktrail.models.evaluation import held_out, report_quality
+from worktrail.models.evaluation import (
+    MAX_ITERATIONS,
+    held_out,
+    report_quality,
+    require_convergence,
+)
 from worktrail.models.features import hashed_tokens, job_tokens, plausible_start_year
 from worktrail.operators.skew import Groups, across_cores
 from worktrail.sources.scratch import materialize
@@ -18,8 +23,6 @@ EARLY_DAYS = 730
 
 # The penalty weighs as much as this many jobs that say a token has no effect.
 _PRIOR_JOBS = 10
-# A job that is listed more often than this tells the model nothing more.
-_CREDIBLE_COPIES = 4
 # Rounding the scores leaves the ROC curve at most 10,001 points, however many jobs are tested.
 _SCORE_DIGITS = 4
 
@@ -78,15 +81,12 @@ def count_cases(decided: DataFrame, *keys: Column | str) -> DataFrame:
     """Combine the ``decided_jobs`` that look alike to the model and had the same outcome.
 
     They need their ``with_history`` columns. The cases leave the optimizer's passes a far smaller
-    table than the jobs would. ``n_jobs`` counts a case's rows, and so does its ``weight``, unless
-    they are a flood of copies that would sway the model.
+    table than the jobs would. ``n_jobs`` counts a case's rows.
     """
-    n_different = F.count_distinct(F.xxhash64("id", "fromDate", "salary"))
-    weight = F.least(F.count("*"), _CREDIBLE_COPIES * n_different)
     cases = (
         decided.withColumns(_bands())
         .groupBy(*keys, "left_early", "title", *_bands())
-        .agg(F.count("*").alias("n_jobs"), weight.alias("weight"))
+        .agg(F.count("*").alias("n_jobs"))
     )
     return _with_tokens(cases).drop("title", *_bands())
 
@@ -95,16 +95,19 @@ def train_exit_model(cases: DataFrame) -> PipelineModel:
     """Fit a logistic regression to the result of ``count_cases``."""
     # One blank job of each outcome keeps the fit defined if the data has only one, or none.
     blanks = cases.sparkSession.range(2, numPartitions=1).select(F.array(), "id", F.lit(1))
-    labelled = cases.select("tokens", F.col("left_early").cast("double"), "weight").union(blanks)
-    (total_weight,) = labelled.select(F.sum("weight")).first()
+    labelled = cases.select("tokens", F.col("left_early").cast("double"), "n_jobs").union(blanks)
+    (total_weight,) = labelled.select(F.sum("n_jobs")).first()
     regression = LogisticRegression(
         labelCol="left_early",
-        weightCol="weight",
+        weightCol="n_jobs",
         regParam=_PRIOR_JOBS / total_weight,
         standardization=False,
-        maxIter=25,
+        maxIter=MAX_ITERATIONS,
+        tol=1e-4,
     )
-    return Pipeline(stages=[hashed_tokens(), regression]).fit(labelled)
+    model = Pipeline(stages=[hashed_tokens(), regression]).fit(labelled)
+    require_convergence(model.stages[1].summary.totalIterations)
+    return model
 
 
 def _exit_probability() -> Column:

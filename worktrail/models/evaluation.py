@@ -5,6 +5,9 @@ import logging
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+# Fits run to a tolerance. This only stops one that would never reach it.
+MAX_ITERATIONS = 2_000
+
 _log = logging.getLogger(__name__)
 
 
@@ -21,6 +24,12 @@ def report_quality(figures: DataFrame, output_path: str) -> Row:
     return row
 
 
+def require_convergence(n_iterations: int) -> None:
+    """Fail if an optimizer was stopped by ``MAX_ITERATIONS`` rather than by its tolerance."""
+    if n_iterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"the fit has not converged in {MAX_ITERATIONS} iterations")
+
+
 def read_quality(spark: SparkSession, output_path: str) -> Row:
     """The figures that ``report_quality`` stored."""
     return spark.read.parquet(f"{output_path}/quality").first()

@@ -9,14 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worktrail.functions.text import tidy
-from worktrail.models.evaluation import held_out, report_quality
+from worktrail.models.evaluation import (
+    MAX_ITERATIONS,
+    held_out,
+    report_quality,
+    require_convergence,
+)
 from worktrail.models.features import hashed_tokens, job_tokens, plausible_start_year
-from worktrail.operators.skew import across_cores
+from worktrail.operators.skew import across_cores, lookup
 from worktrail.pay.spread import paid_jobs
 from worktrail.sources.scratch import materialize
 
-# Hourly rates and amounts in cents are pulled in to this factor from the median.
-_PLAUSIBLE_FACTOR = 6
+# Huber's bound on the log residual. Hourly rates and amounts in cents lie far beyond it.
+_ORDINARY_RESIDUAL = 0.5
 # The penalty weighs as much as this many jobs that say a token has no effect.
 _PRIOR_JOBS = 3
 # Years are counted from this one, which also stands in for an unknown start.
@@ -34,22 +39,33 @@ def typical_salary(jobs: DataFrame) -> int | None:
     return paid_jobs(jobs).select(F.percentile_approx("salary", 0.5)).first()[0]
 
 
-def train_salary_model(jobs: DataFrame, median: float) -> PipelineModel:
-    """Fit the positive salaries of ``jobs``, given their ``typical_salary``.
+def _weighted_cells(jobs: DataFrame) -> DataFrame:
+    """The ``weight`` and mean log pay (``label``) of the jobs of each title, location and year.
+
+    A job weighs less the further its pay is from the median of its own title, by Huber's rule. So
+    stray amounts have little pull, while a title that always pays unusually is learned in full.
+    """
+    paid = paid_jobs(jobs).withColumns({"kind": F.xxhash64("title"), "pay": F.log("salary")})
+    usual = paid.groupBy("kind").agg(F.percentile_approx("pay", [0.499, 0.501]).alias("middle"))
+    residual = F.abs(F.col("pay") - (F.col("middle")[0] + F.col("middle")[1]) / 2)
+    weight = _ORDINARY_RESIDUAL / F.greatest(residual, F.lit(_ORDINARY_RESIDUAL))
+    label = F.sum(weight * F.col("pay")) / F.sum(weight)
+    return (
+        lookup(paid, usual, "kind")
+        .groupBy("title", "location", F.trunc("fromDate", "year").alias("fromDate"))
+        .agg(label.alias("label"), F.sum(weight).alias("weight"))
+    )
+
+
+def train_salary_model(jobs: DataFrame) -> PipelineModel:
+    """Fit the positive salaries of ``jobs``, of which there must be one.
 
     Jobs with the same inputs are first combined into one weighted row, which gives the same fit
     and leaves the optimizer's passes a far smaller table. The regression explains what is left
     after steady yearly growth, so the model also carries over to years that it has not seen.
     """
-    low, high = F.lit(median / _PLAUSIBLE_FACTOR), F.lit(median * float(_PLAUSIBLE_FACTOR))
-    log_pay = F.log(F.least(F.greatest("salary", low), high))
-    cells = materialize(
-        paid_jobs(jobs)
-        .groupBy("title", "location", F.trunc("fromDate", "year").alias("fromDate"))
-        .agg(F.avg(log_pay).alias("label"), F.count("*").alias("weight"))
-        .transform(_with_inputs)
-        .select("tokens", "years", "label", "weight")
-    )
+    inputs = _with_inputs(_weighted_cells(jobs))
+    cells = materialize(inputs.select("tokens", "years", "label", "weight"))
     slope = F.zeroifnull(F.regr_slope("label", "years"))
     n_jobs, growth = cells.agg(F.sum("weight"), slope).first()
     regression = LinearRegression(
@@ -57,13 +73,16 @@ def train_salary_model(jobs: DataFrame, median: float) -> PipelineModel:
         regParam=_PRIOR_JOBS / n_jobs,
         standardization=False,
         solver="l-bfgs",
-        maxIter=30,
+        maxIter=MAX_ITERATIONS,
+        tol=1e-4,
     )
     add_growth = SQLTransformer(
         statement=f"SELECT *, prediction + {growth:.17e} * years AS log_pay FROM __THIS__"
     )
     without_growth = cells.withColumn("label", F.col("label") - growth * F.col("years"))
-    return Pipeline(stages=[hashed_tokens(), regression, add_growth]).fit(without_growth)
+    model = Pipeline(stages=[hashed_tokens(), regression, add_growth]).fit(without_growth)
+    require_convergence(model.stages[1].summary.totalIterations)
+    return model
 
 
 def predict_salaries(model: PipelineModel, jobs: DataFrame) -> DataFrame:
@@ -85,7 +104,7 @@ def benchmark_salaries(jobs: DataFrame, output_path: str) -> DataFrame:
     median = typical_salary(training)
     if median is None:
         return jobs.withColumn("predicted_salary", F.lit(None).cast("double"))
-    model = train_salary_model(training, median)
+    model = train_salary_model(training)
     model.save(f"{output_path}/model")
 
     def error(prediction):

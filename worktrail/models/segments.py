@@ -1,22 +1,25 @@
 """Kinds of careers, found by k-means on four measures of each person."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from worktrail.models.evaluation import MAX_ITERATIONS, require_convergence
 from worktrail.pay.spread import paid_jobs
-from worktrail.sources.scratch import materialize
+from worktrail.sources.scratch import materialize, scratch_scope
 
 MEASURES = ("n_jobs", "n_locations", "span_days", "max_salary")
 
 # A fit that leaves more of the variance inside its segments may have had a bad start.
 _GOOD_FIT = 0.28
-_MAX_STARTS = 4
-# The grid's cells are a tenth of a standard deviation wide.
-_GRID_DIGITS = 1
+_MAX_STARTS = 8
 _ROUNDING_NOISE = 1e-12
 
+_log = logging.getLogger(__name__)
+
 
 def career_measures(jobs: DataFrame) -> DataFrame:
     """The ``MEASURES`` of each known id, over their dated jobs with a positive salary."""
@@ -32,29 +35,37 @@ def career_measures(jobs: DataFrame) -> DataFrame:
     )
 
 
-def _best_fit(points: DataFrame, n_points: int, k: int, seed: int) -> KMeansModel:
-    """Cluster the cells of a fine grid over the ``points``, weighted by the points in each.
-
-    The cells hardly grow in number with the data, so the many passes of k-means cost next to
-    nothing.
-    """
-    grid = points.groupBy(*(F.round(name, _GRID_DIGITS).alias(name) for name in MEASURES))
-    cells = materialize(grid.count())
-    cells = cells.select(array_to_vector(F.array(*MEASURES)).alias("features"), "count")
+def _best_fit(points: DataFrame, n_people: int, k: int, seed: int) -> KMeansModel:
+    """The best of up to ``_MAX_STARTS`` runs of k-means||, each to convergence."""
+    weighted = points.select(array_to_vector(F.col("point")).alias("features"), "count")
     clustering = KMeans(
-        k=k, initMode="random", maxIter=100, tol=5e-3, weightCol="count", predictionCol="segment"
+        k=k, initSteps=3, maxIter=MAX_ITERATIONS, tol=1e-2, weightCol="count", predictionCol="segment"
     )
     fits = {}
     for start in range(_MAX_STARTS):
-        fit = clustering.setSeed(seed + start).fit(cells)
-        n_unused = fit.summary.clusterSizes.count(0)
-        unexplained = fit.summary.trainingCost / (n_points * len(MEASURES))
-        fits[n_unused, unexplained] = fit
+        fit = clustering.setSeed(seed + start).fit(weighted)
+        require_convergence(fit.summary.numIter)
+        n_unused = k - sum(map(bool, fit.summary.clusterSizes))
+        unexplained = fit.summary.trainingCost / (n_people * len(MEASURES))
         if not n_unused and unexplained <= _GOOD_FIT:
-            break
+            return fit
+        fits[n_unused, unexplained] = fit
+    _log.warning("the best fit has %d unused segments and leaves %.2f of the variance", *min(fits))
     return fits[min(fits)]
 
 
+def _with_segments(people: DataFrame, point: Column, n_people: int, k: int, seed: int) -> DataFrame:
+    """Cluster the distinct points, weighted by their people. Up to ``k`` are a segment each."""
+    with scratch_scope():
+        points = materialize(people.groupBy(point.alias("point")).count())
+        few = sorted(row.point for row in points.take(k + 1))
+        if len(few) <= k:
+            position = F.array_position(F.lit(few).cast("array<array<double>>"), point)
+            return people.withColumn("segment", position.cast("int") - 1)
+        model = _best_fit(points, n_people, k, seed)
+    return model.transform(people.withColumn("features", array_to_vector(point))).drop("features")
+
+
 def career_segments(jobs: DataFrame, output_path: str, k: int = 6, seed: int = 1) -> DataFrame:
     """Each person's measures and ``segment``; the ``centres`` and sizes are stored.
 
@@ -71,13 +82,7 @@ def career_segments(jobs: DataFrame, output_path: str, k: int = 6, seed: int = 1
         mean, spread = stats[name]
         return (F.log1p(name) - mean) / spread if (spread or 0) > _ROUNDING_NOISE else F.lit(0.0)
 
-    point = [standardised(name).alias(name) for name in MEASURES]
-    if stats["n"]:
-        model = _best_fit(people.select(*point), stats["n"], k, seed)
-        placed = people.withColumn("features", array_to_vector(F.array(*point)))
-        people = model.transform(placed).drop("features")
-    else:
-        people = people.withColumn("segment", F.lit(0))
+    people = _with_segments(people, F.array(*map(standardised, MEASURES)), stats["n"], k, seed)
     people.groupBy("segment").agg(
         F.count("*").alias("n_people"), *(F.avg(standardised(m)).alias(m) for m in MEASURES)
     ).write.parquet(f"{output_path}/centres")
