@@ -33,7 +33,7 @@ from worktrail.models import (
     salary,
 )
 from worktrail.models.evaluation import read_quality
-from worktrail.models.segments import MEASURES
+from worktrail.models.segments import MEASURES, career_segments
 from worktrail.schemas import TITLE_LABEL
 from worktrail.sources.tables import job_entries
 
@@ -79,6 +79,14 @@ def test_salary_model_does_not_learn_from_held_out_people(spark, tmp_path):
     assert rows_of(scored, "predicted_salary") == [pytest.approx((200,))] * 7
 
 
+def test_salary_model_learns_extreme_titles_but_not_stray_amounts(spark, tmp_path):
+    pays = [("cook", 30_000)] * 900 + [("cook", 15)] * 50 + [("magnate", 1_000_000)] * 200
+    jobs = jobs_frame(spark, *(job(title, pay, "2019-01-01", id="p9") for title, pay in pays))
+    scored = salary.benchmark_salaries(jobs, str(tmp_path))
+    guesses = dict(rows_of(scored, "title", "predicted_salary"))
+    assert guesses == pytest.approx({"cook": 30_000, "magnate": 1_000_000}, rel=0.05)
+
+
 def test_salary_model_scores_every_row(spark, odd_folder):
     scored = queries.salary_model(spark, odd_folder)
     assert_rows(scored.drop("predicted_salary"), sql_rows(SALARY_INPUTS, odd_folder))
@@ -107,11 +115,13 @@ def test_exit_model_ranks_and_is_calibrated_and_can_be_loaded_again(spark, folde
     assert 0 < early_exit.predict_exits(stored, unseen).first().exit_probability < 1
 
 
-def test_flood_of_copies_has_little_weight(spark):
-    held = job("cook", 100, "2010-01-01")
-    jobs = jobs_frame(spark, *({**held, "id": person} for person in "a" * 99 + "b"))
-    decided = early_exit.decided_jobs(early_exit.with_history(jobs), date(2020, 1, 1))
-    assert_rows(early_exit.count_cases(decided), [(100, 8)], "n_jobs", "weight")
+def test_exit_model_counts_repeated_rows_as_often_as_they_occur(spark, tmp_path):
+    short, long = (job("cook", 100, "2010-01-01", end) for end in ("2010-06-01", "2015-01-01"))
+    histories = {f"{n}{last}": [short] * 10 if n % 3 else [long] for n in range(300) for last in "09"}
+    rows = [{**held, "id": person} for person, history in histories.items() for held in history]
+    early_exit.score_early_exits(jobs_frame(spark, *rows), date(2020, 1, 1), str(tmp_path))
+    quality = read_quality(spark, str(tmp_path))
+    assert quality.exit_share == 20 / 21 == pytest.approx(quality.mean_probability, abs=0.005)
 
 
 def test_exit_model_scores_every_decided_job(spark, odd_folder):
@@ -214,6 +224,14 @@ def test_segments_are_compact_and_their_centres_are_stored(spark, folder, tmp_pa
     assert np.allclose(stored, np.column_stack([range(6), np.bincount(segment), centres]))
 
 
+@pytest.mark.parametrize("salaries", [[7, 7], [1, 2, 3], [*range(50_000, 50_600), 5_000_000_000]])
+def test_segments_are_all_used_as_far_as_the_points_differ(spark, tmp_path, salaries):
+    jobs = [job("cook", pay, "2019-01-01", id=f"p{n}") for n, pay in enumerate(salaries)]
+    people = rows_of(career_segments(jobs_frame(spark, *jobs), str(tmp_path)), "segment")
+    assert len(people) == len(salaries)
+    assert set(people) == set(zip(range(min(6, len(set(salaries))))))
+
+
 def test_every_paid_person_gets_a_segment(spark, odd_folder):
     people = queries.career_segments(spark, odd_folder)
     assert_rows(people.drop("segment"), sql_rows(CAREER_MEASURES, odd_folder))
@@ -266,6 +284,12 @@ def test_every_title_gets_a_vector_of_length_one(spark, odd_folder):
     assert all(math.hypot(*vector) == pytest.approx(1) for *_, vector in rows)
 
 
+def test_stored_vectors_are_searched_without_the_jobs(spark, folder, tmp_path):
+    vectors = queries.title_embeddings(spark, folder, str(tmp_path / "run"))
+    found = queries.related_titles(spark, str(tmp_path / "no tables"), str(tmp_path / "run"))
+    assert assert_rows(found, rows_of(embeddings.related_titles(vectors))) == 10
+
+
 def test_related_titles_come_from_the_same_careers(spark):
     paths = {"a": ["cook", "chef", "baker"], "b": ["chef", "cook"], "c": ["pilot", "captain"]}
     rows = [

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from worktrail import catalog
-from worktrail.models import early_exit, salary
+from worktrail.models import early_exit, embeddings, salary
 from worktrail.plans import export, loading, maintenance, report, validation
 from worktrail.schemas import FLAT_JOB, RECORD, UPDATE
 from worktrail.session import start_session
@@ -74,6 +74,12 @@ def _score_exits(spark: SparkSession, args: argparse.Namespace) -> None:
     early_exit.predict_exits(model, early_exit.with_history(jobs)).write.parquet(args.output_path)
 
 
+def _related_titles(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Search stored title vectors for the titles closest to one title."""
+    vectors = embeddings.read_vectors(spark, args.input_path)
+    embeddings.related_titles(vectors, args.title).write.parquet(args.output_path)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a data folder; print its first rows or store them all."""
     stored_at = [args.store_path] if "store_path" in args else []
@@ -129,6 +135,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_path(command("refresh", _refresh), "profiles", help="read by the first run only")
     _add_path(command("score-salaries", _score_salaries), "model")
     _add_path(command("score-exits", _score_exits), "model")
+    command("related-titles", _related_titles).add_argument("--title", required=True)
 
     stream("flat-jobs", arrivals.flat_jobs, schema=None)
     stream("title-stats", arrivals.title_stats, RECORD)

@@ -7,7 +7,7 @@ Tian, Chen and Skiena, "Fast and Accurate Network Embeddings via Very Sparse Ran
 burden.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worktrail.careers.networks import change_network
@@ -81,6 +81,18 @@ def title_embeddings(jobs: DataFrame, dimensions: int = 32, n_passes: int = 2) -
     return vectors
 
 
+@scratch_scope()
+def store_vectors(jobs: DataFrame, output_path: str) -> None:
+    """Learn the ``title_embeddings`` and keep them, for any number of later searches."""
+    title_embeddings(jobs).write.parquet(f"{output_path}/vectors")
+
+
+def read_vectors(spark: SparkSession, output_path: str) -> DataFrame:
+    """The table that ``store_vectors`` wrote."""
+    reader = spark.read.schema("title string, n_jobs long, vector array<double>")
+    return reader.parquet(f"{output_path}/vectors")
+
+
 def related_titles(embeddings: DataFrame, title: str | None = None, k: int = 10) -> DataFrame:
     """The ``k`` titles closest by cosine to ``title``, or to the most common title."""
     wanted = embeddings if title is None else embeddings.where(F.col("title") == title)

@@ -14,6 +14,7 @@ from worktrail.models import (
     salary,
     segments,
 )
+from worktrail.sources.files import StoragePath
 from worktrail.sources.scratch import fresh_path
 from worktrail.sources.tables import SNAPSHOT_DATE, job_entries, title_labels
 
@@ -65,11 +66,20 @@ def hiring_forecast(
     return forecast.backtest_hiring(job_entries(spark, data_dir), SNAPSHOT_DATE.year, output_path)
 
 
-def title_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+def title_embeddings(
+    spark: SparkSession, data_dir: str, output_path: str | None = None
+) -> DataFrame:
     """A vector for each title, learned from the careers in which it appears."""
-    return embeddings.title_embeddings(job_entries(spark, data_dir))
+    output_path = output_path or fresh_path(spark, "title-vectors")
+    embeddings.store_vectors(job_entries(spark, data_dir), output_path)
+    return embeddings.read_vectors(spark, output_path)
+
 
+def related_titles(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """The ten titles whose vectors are closest to that of the most common title.
 
-def related_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten titles whose vectors are closest to that of the most common title."""
-    return embeddings.related_titles(title_embeddings(spark, data_dir))
+    Vectors that are stored at ``output_path`` are searched as they are; otherwise they are learned.
+    """
+    if output_path and StoragePath(spark, output_path).exists():
+        return embeddings.related_titles(embeddings.read_vectors(spark, output_path))
+    return embeddings.related_titles(title_embeddings(spark, data_dir, output_path))
