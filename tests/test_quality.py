@@ -106,6 +106,9 @@ def test_cleaning_repairs_each_kind_of_fault(spark):
         job("pilot", -1, "2020-01-01", "2099-12-31", id="a"),
         job("nurse", 5, "1900-01-01", "2001-01-01", id="b"),
         job(" ", 0, id="b"),
+        job("baker", 7, id="a"),
+        job("clerk", 3, "2005-01-01", "1900-01-01", id="c"),
+        job("clerk", 4, None, "1900-01-01", id="c"),
         *(job("cook", 1, start, id=PLACEHOLDER_ID) for start in ("2010-01-01", "2011-01-01")),
     )
     assert_rows(
@@ -115,6 +118,9 @@ def test_cleaning_repairs_each_kind_of_fault(spark):
             ("a", "chef", None, None, day("2012-03-01"), day("2015-06-01")),
             ("a", "pilot", None, None, day("2020-01-01"), None),
             ("b", "nurse", None, 5, None, day("2001-01-01")),
+            ("a", "baker", None, 7, None, None),
+            ("c", "clerk", None, 3, None, day("2005-01-01")),
+            ("c", "clerk", None, 4, None, day("1900-01-01")),
             (PLACEHOLDER_ID, "cook", None, 1, day("2010-01-01"), None),
             (PLACEHOLDER_ID, "cook", None, 1, day("2011-01-01"), None),
         ],
@@ -149,16 +155,31 @@ def test_rare_shared_job_outweighs_a_new_name_and_a_common_one_does_not(spark, e
     crowd = [{**common, **dict.fromkeys(PERSON_FIELDS, f"p{number}")} for number in range(60)]
     renamed = [{**rare, "id": who, "firstName": "Ida", "lastName": who} for who in ("Berg", "Wu")]
     pairs = identity.likely_same_person(jobs_frame(spark, *crowd, *renamed))
-    ((*pair, _, probability),) = rows_of(pairs)
+    ((*pair, _, probability),) = rows_of(pairs.drop("group_id"))
     assert pair == ["Berg", "Wu", 1, True, False] and probability > 0.99
 
 
+def test_pair_is_scored_on_all_its_jobs_and_a_person_gets_one_group(spark, either_route):
+    held = {"a": "1", "b": "12", "c": "12", "d": "3", "e": "3", "f": "3"}
+    entries = [
+        job(title, int(title), f"200{title}-01-01", id=who, firstName="Kim", lastName="Vale")
+        for who, titles in held.items()
+        for title in titles
+    ]
+    assert_rows(
+        identity.likely_same_person(jobs_frame(spark, *entries)),
+        [(a, b, len({*held[a]} & {*held[b]}), least) for a, b, least in "aba aca bca ded dfd".split()],
+        *("id_a", "id_b", "n_shared_jobs", "group_id"),
+    )
+
+
 def test_likely_pairs_really_share_their_jobs(spark, any_folder):
     held = defaultdict(set)
     for person, *entry in table_rows(any_folder, "job_entries", "id", *JOB_FIELDS):
-        held[person].add(tuple(entry))
+        if None not in (entry[JOB_FIELDS.index("title")], entry[JOB_FIELDS.index("fromDate")]):
+            held[person].add(tuple(entry))
     pairs = rows_of(queries.likely_same_person(spark, any_folder))
     assert len({pair[:2] for pair in pairs}) == len(pairs) and bool(pairs) == bool(held)
-    for first, second, n_shared_jobs, *_, probability in pairs:
-        assert first < second and PLACEHOLDER_ID not in (first, second)
-        assert 1 <= n_shared_jobs <= len(held[first] & held[second]) and 0.5 <= probability <= 1
+    for first, second, n_shared_jobs, *_, probability, group in pairs:
+        assert group <= first < second and PLACEHOLDER_ID not in (first, second)
+        assert 1 <= n_shared_jobs == len(held[first] & held[second]) and 0.5 <= probability <= 1

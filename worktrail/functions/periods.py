@@ -17,6 +17,11 @@ def plausible(day: str) -> Column:
     return F.when(F.year(day).between(*_PLAUSIBLE_YEARS), F.col(day))
 
 
+def is_far_future(day: str) -> Column:
+    """True if the date in the column ``day`` is a placeholder for "not yet"."""
+    return F.year(day) > _PLAUSIBLE_YEARS[1]
+
+
 def start_year() -> Column:
     """The calendar year in which the job began, as a column named ``year``."""
     return F.year("fromDate").alias("year")

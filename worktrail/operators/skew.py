@@ -30,6 +30,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _min_heavy_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_HEAVY_ROWS_SETTING, str(DEFAULT_MIN_HEAVY_ROWS)))
+
+
 def across_cores(scan: DataFrame) -> DataFrame:
     """Deal out a ``scan`` that would leave most cores idle, ahead of costly work on each row.
 
@@ -57,18 +61,21 @@ class Groups:
 
         The job evaluates the key columns, so materialize ``rows`` first if they are costly.
         """
-        spark = rows.sparkSession
-        min_rows = int(spark.conf.get(MIN_HEAVY_ROWS_SETTING, str(DEFAULT_MIN_HEAVY_ROWS)))
+        min_rows = _min_heavy_rows(rows.sparkSession)
         if n_rows is not None and n_rows <= min_rows:
             return cls(keys)
-        n_tasks = shuffle_partitions(spark)
         fraction = min(1.0, _SAMPLED_ROWS_PER_HEAVY_KEY / min_rows)
+        return cls.from_counts(rows.sample(fraction, seed=0), *keys, size=F.lit(1 / fraction))
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, *keys: str, size: Column | str) -> Groups:
+        """The heavy keys of a table of which each row of ``counts`` stands for ``size`` rows."""
+        n_tasks = shuffle_partitions(counts.sparkSession)
         sizes = dict(
-            rows.sample(fraction, seed=0)
-            .select(F.xxhash64(*keys).alias("key_hash"))
-            .rollup("key_hash")
-            .agg((F.count("*") / fraction).alias("size"))
-            .where(F.col("size") > min_rows)
+            counts.withColumn("_key_hash", F.xxhash64(*keys))
+            .rollup("_key_hash")
+            .agg(F.sum(size).alias("size"))
+            .where(F.col("size") > _min_heavy_rows(counts.sparkSession))
             .orderBy(F.desc("size"))
             .take(n_tasks + 1)
         )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from worktrail.functions.columns import known
-from worktrail.functions.periods import plausible
+from worktrail.functions.periods import is_far_future, plausible
 from worktrail.operators.skew import Groups
 from worktrail.schemas import JOB_FIELDS, PLACEHOLDER_ID
 from worktrail.sources.scratch import materialize
@@ -12,11 +12,11 @@ from worktrail.titles.spelling import spelling_variants
 
 
 def _repair_values(jobs: DataFrame) -> DataFrame:
-    start, end = plausible("fromDate"), plausible("toDate")
+    start, end = plausible("fromDate"), F.when(~is_far_future("toDate"), F.col("toDate"))
     return jobs.withColumns(
         {
             "salary": F.when(F.col("salary") > 0, F.col("salary")),
-            "fromDate": F.when(end < start, end).otherwise(start),
+            "fromDate": F.when(end < start, plausible("toDate")).otherwise(start),
             "toDate": F.when(end < start, start).otherwise(end),
         }
     )
@@ -25,7 +25,8 @@ def _repair_values(jobs: DataFrame) -> DataFrame:
 def _close_overtaken_jobs(jobs: DataFrame) -> DataFrame:
     latest_first = Window.partitionBy("id").orderBy(F.unix_date("fromDate").desc())
     next_start = F.min("fromDate").over(latest_first.rangeBetween(Window.unboundedPreceding, -1))
-    eve_of_next = F.when(F.col("id") != PLACEHOLDER_ID, F.date_sub("_next_start", 1))
+    is_placed = (F.col("id") != PLACEHOLDER_ID) & known("fromDate")
+    eve_of_next = F.when(is_placed, F.date_sub("_next_start", 1))
     return (
         Groups.probe(jobs, "id")
         .with_timeline(jobs, "fromDate", _next_start=next_start)
@@ -34,33 +35,34 @@ def _close_overtaken_jobs(jobs: DataFrame) -> DataFrame:
     )
 
 
-def _corrections(jobs: DataFrame, field: str) -> DataFrame:
-    """The spellings of ``field`` that are blank or not the preferred one."""
+def _unify_spelling(cleaned: DataFrame, jobs: DataFrame, field: str) -> DataFrame:
+    """Give ``field`` its most used spelling in ``jobs``, or null if it is blank."""
+    spellings = materialize(spelling_variants(jobs, field))
     is_blank, preferred = F.col("normal_form") == "", F.col(f"preferred_{field}")
-    return materialize(
-        spelling_variants(jobs, field)
-        .where(is_blank | (F.col(field) != preferred))
-        .select(field, F.struct(F.when(~is_blank, preferred).alias("text")).alias("_correction"))
+    corrections = spellings.where(is_blank | (F.col(field) != preferred)).select(
+        field, F.struct(F.when(~is_blank, preferred).alias("text")).alias("_correction")
+    )
+    corrected = F.when(known("_correction"), F.col("_correction.text")).otherwise(F.col(field))
+    return (
+        Groups.from_counts(spellings, field, size="n_jobs")
+        .lookup(cleaned, corrections, "left")
+        .withColumn(field, corrected)
+        .select(*cleaned.columns)
     )
 
 
 def clean_jobs(jobs: DataFrame) -> DataFrame:
     """The flat jobs with their plain faults repaired.
 
-    * Salaries of zero or less, placeholder dates and blank titles and locations become null.
+    * Salaries of zero or less, placeholder starts and blank titles and locations become null.
+    * An end in the far future means that the job is open. No other job is reopened.
     * An end before the start changes places with it.
-    * An open job ends on the day before the person's next one begins. Null and placeholder ids
-      are left out of this, since they stand for many people.
+    * An open job with a known start ends on the day before the person's next one begins. Null and
+      placeholder ids are left out of this, since they stand for many people.
     * Titles and locations take their most used spelling.
     * Rows that then say nothing about a job are dropped, and equal rows are kept once.
     """
     cleaned = _close_overtaken_jobs(_repair_values(jobs))
     for field in ("title", "location"):
-        corrected = F.when(known("_correction"), F.col("_correction.text")).otherwise(F.col(field))
-        cleaned = (
-            Groups.probe(jobs, field)
-            .lookup(cleaned, _corrections(jobs, field), "left")
-            .withColumn(field, corrected)
-            .select(*jobs.columns)
-        )
+        cleaned = _unify_spelling(cleaned, jobs, field)
     return cleaned.dropna("all", subset=list(JOB_FIELDS)).distinct()

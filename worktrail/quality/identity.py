@@ -85,29 +85,55 @@ def _entries_of_several_ids(jobs: DataFrame) -> DataFrame:
     )
 
 
-def _shared_jobs(jobs: DataFrame) -> DataFrame:
-    """One row per linked pair of ids and job, with the names on which the two entries agree.
+def _proposed_pairs(entries: DataFrame) -> DataFrame:
+    """Each holder of a job (``id_b``) with the least of its holders (``id_a``).
 
-    Holders of a job are linked three times: all of them, those with one first name, and those
-    with one last name. So a stranger with the same job does not keep two namesakes apart.
+    Holders are linked three times: all of them, those with one first name, and those with one last
+    name. So a stranger with the same job does not keep two namesakes apart.
     """
-    blocks = F.array(F.lit(None), *map(_trait, _NAMES))
-    entries = materialize(_entries_of_several_ids(jobs)).withColumn("block", F.explode(blocks))
-    anchor = F.col("anchor")
+    blocks = entries.withColumn("block", F.explode(F.array(F.lit(None), *map(_trait, _NAMES))))
     return (
-        _with_holders(entries, [*JOB_FIELDS, "block"], anchor=F.min(F.struct("id", *_NAMES)))
-        .where(F.col("id") != anchor.id)
-        .groupBy(anchor.id.alias("id_a"), F.col("id").alias("id_b"), *JOB_FIELDS)
-        .agg(*(F.min(F.when(anchor[n] == F.col(n), F.col(n))).alias(n) for n in _NAMES))
+        _with_holders(blocks, [*JOB_FIELDS, "block"], id_a=F.min("id"))
+        .where(F.col("id") != F.col("id_a"))
+        .select("id_a", F.col("id").alias("id_b"))
+        .distinct()
     )
 
 
+def _shared_jobs(jobs: DataFrame) -> DataFrame:
+    """Every job that a proposed pair shares, with the names on which the two entries agree."""
+    entries = materialize(_entries_of_several_ids(jobs).distinct())
+    pairs = materialize(_proposed_pairs(entries))
+    n_pairs = pairs.count()
+    by_a, by_b = (Groups.probe(pairs, side, n_rows=n_pairs) for side in pairs.columns)
+    held = entries.select("id", F.struct(*JOB_FIELDS), F.struct(*_NAMES))
+    of_b = by_b.lookup(pairs, held.toDF("id_b", "job", "b"))
+    agreed = (F.when(F.col("a")[name] == F.col("b")[name], F.col("a")[name]) for name in _NAMES)
+    return (
+        by_a.lookup(of_b, held.toDF("id_a", "job", "a"), also=["job"])
+        .groupBy("id_a", "id_b", "job")
+        .agg(*(F.min(value).alias(name) for name, value in zip(_NAMES, agreed)))
+        .select("id_a", "id_b", "job.*", *_NAMES)
+    )
+
+
+def _with_group_ids(pairs: DataFrame) -> DataFrame:
+    groups = connected_components(pairs.select("id_a", "id_b").toDF("source", "target"))
+    # The greater id of a pair is never the least of its group, so it has a row.
+    grouped = lookup(pairs, groups.toDF("id_b", "group_id"), "id_b")
+    return grouped.select(*pairs.columns, "group_id")
+
+
 def likely_same_person(jobs: DataFrame, min_probability: float = 0.5) -> DataFrame:
     """Pairs of ids that share a whole job entry and probably are one person, even if renamed.
 
     ``score`` is a log of odds in the manner of Fellegi and Sunter. It starts from one chance among
     all ids. Each value on which the two agree adds the log of its rarity, and each name on which
     they do not agree costs the log of how seldom that name changes.
+
+    A pair is scored on all the titled, dated jobs that it shares. The pairs span the ids of a person
+    without listing every two of them: ids belong together if they have the same ``group_id``, the
+    least id that listed pairs lead to.
     """
     jobs = _identified(jobs)
     n_rows, n_ids = jobs.select(F.count("*"), F.approx_count_distinct("id")).first()
@@ -115,7 +141,7 @@ def likely_same_person(jobs: DataFrame, min_probability: float = 0.5) -> DataFra
     agreements = _traits(materialize(_shared_jobs(jobs)), "id_a", "id_b")
     field, rarity = F.col("field"), F.col("rarity")
     name_scores = (F.coalesce(name, F.lit(math.log(rate))) for name, rate in _CHANGE_RATES.items())
-    return (
+    pairs = materialize(
         lookup(agreements, rarities, "trait")
         .withColumn("rarity", F.log(n_rows / F.col("count")))
         .groupBy("id_a", "id_b")
@@ -135,3 +161,4 @@ def likely_same_person(jobs: DataFrame, min_probability: float = 0.5) -> DataFra
         .withColumn("probability", 1 / (1 + F.exp(-F.col("score"))))
         .where(F.col("probability") >= min_probability)
     )
+    return _with_group_ids(pairs)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from worktrail.functions.columns import known, quotient
 from worktrail.functions.text import compatibility_form, tidy
-from worktrail.operators.skew import across_cores, with_group_totals
+from worktrail.operators.skew import across_cores, lookup, with_group_totals
 from worktrail.sources.scratch import materialize
 
 
@@ -68,9 +68,7 @@ def match_titles_to_labels(jobs: DataFrame, labels: DataFrame, max_edits: int =
     )
     pieces = F.array_distinct(_pieces_of_near_labels(F.col("text"), max_edits))
     nearest = (
-        across_cores(titles)
-        .withColumn("piece", F.explode(pieces))
-        .join(candidates, "piece")
+        lookup(across_cores(titles).withColumn("piece", F.explode(pieces)), candidates, "piece")
         .withColumn("distance", F.levenshtein("text", "label", max_edits))
         .where(F.col("distance") >= 0)
         .groupBy("title")
