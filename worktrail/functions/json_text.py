@@ -1,18 +1,21 @@
 """Strict JSON parsing, and a way to see the JSON type of a value."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
 
 DATE_FORMAT = "yyyy-MM-dd"
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "dateFormat": DATE_FORMAT,
-    "enableDateTimeParsingFallback": "false",
-}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _TAG = " "
+# A key that no line can know.
+_SEAL = "seal" + secrets.token_hex(8)
+
+# The numbers that Spark would spell differently, and everything up to the next such value.
+_RESPELLED = r"(?:-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?|-0)(?=\s*+[,}])"
+_UP_TO_RESPELLED = rf'\G(?:"(?:[^"\\]++|\\(?s:.))*+"|[^":]++|:(?!\s*+{_RESPELLED}))*+:\s*+'
 
 
 def is_blank(text: Column) -> Column:
@@ -26,18 +29,39 @@ def with_parsed(
 
     Fields of the wrong type become null, or fail the job in the ``FAILFAST`` mode.
 
-    On its own, Spark ignores whatever follows the first value, so the text is wrapped in an object
-    whose last field is reached only after it. Spark can also take a syntax error for a mistyped
-    field and read on, so a text with any error is checked once more, for its syntax alone.
+    On its own, Spark ignores whatever follows the first value. So the text is put into a list, in
+    which a sealed element must come out as the second. Spark can also take a syntax error for a
+    mistyped field and read on, so a text with any error is checked once more, for its syntax alone.
     """
-    wrapped = F.concat(F.lit('{"content":['), text, F.lit('],"complete":true}'))
+    opening, closing = f'{{"{_SEAL}":[', f',{{"{_SEAL}":"1"}}],"complete":true}}'
+    is_struct = isinstance(schema, StructType)
+    element = StructType([*schema]).add(_SEAL, StringType()) if is_struct else schema
     ending = StructType().add("complete", BooleanType())
-    wrapper = StructType([*ending]).add("content", ArrayType(schema)).add("faulty", StringType())
+    wrapper = StructType([*ending]).add(_SEAL, ArrayType(element)).add("faulty", StringType())
     options = {**_STRICT, "mode": mode, "columnNameOfCorruptRecord": "faulty"}
     complete, content, faulty = (F.col(name)[field] for field in wrapper.names)
     well_formed = complete & (faulty.isNull() | F.from_json(faulty, ending, _STRICT).complete)
+    is_sealed = F.get(content, 1)[_SEAL].isNotNull()
+    value = F.get(content, 0).dropFields(_SEAL) if is_struct else F.get(content, 0)
+    wrapped = F.concat(F.lit(opening), text, F.lit(closing))
     parsed = rows.withColumn(name, F.from_json(wrapped, wrapper, options))
-    return parsed.withColumn(name, F.when(well_formed & (F.size(content) == 1), F.get(content, 0)))
+    return parsed.withColumn(name, F.when(well_formed & is_sealed, value))
+
+
+def quote_respelled_numbers(text: Column, integer_key: str) -> Column:
+    """The JSON ``text`` with values such as ``1.50``, ``1e3`` and ``-0`` in quotes.
+
+    A text field then keeps them as they were written. Only ``-0`` could also be read as an integer,
+    so under ``integer_key`` it becomes ``0``.
+    """
+    unsigned = F.regexp_replace(text, rf'("{integer_key}"\s*+:\s*+)-(?=0\s*+[,}}])', "$1")
+    quoted = F.regexp_replace(unsigned, f"({_UP_TO_RESPELLED})({_RESPELLED})", '$1"$2"')
+    return F.when(text.rlike(rf":\s*+{_RESPELLED}"), quoted).otherwise(text)
+
+
+def strict_date(text: Column) -> Column:
+    """The day that ``text`` names in ``DATE_FORMAT``, in the years 1 to 9999; otherwise null."""
+    return F.when(text.rlike(r"\A(?!0000)\d{4}-\d\d-\d\d\z"), text.try_cast("date"))
 
 
 def tag_strings(text: Column) -> Column:
@@ -99,5 +123,5 @@ def is_integer(tagged: Column) -> Column:
 
 def is_date(tagged: Column) -> Column:
     """Whether a tagged value is a string with a real date in ``DATE_FORMAT``; null for null."""
-    shaped = tagged.rlike(rf"\A{_TAG}\d{{4}}-\d\d-\d\d\z")
-    return F.when(tagged.isNotNull(), shaped & without_tag(tagged).try_cast("date").isNotNull())
+    valid = is_string(tagged) & strict_date(without_tag(tagged)).isNotNull()
+    return F.when(tagged.isNotNull(), valid)

@@ -2,13 +2,20 @@
 
 Each line that is not blank is one record. A line that is not one complete JSON object is a
 record with null fields. Unknown keys are ignored, and a salary or date of the wrong form is null
-while the rest of its record survives.
+while the rest of its record survives. A number in a text field keeps its spelling.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from worktrail.functions.json_text import DATE_FORMAT, is_blank, with_parsed
+from pyspark.sql.types import ArrayType, DataType, DateType, StringType, StructField, StructType
+
+from worktrail.functions.json_text import (
+    DATE_FORMAT,
+    is_blank,
+    quote_respelled_numbers,
+    strict_date,
+    with_parsed,
+)
 from worktrail.schemas import RECORD
 from worktrail.sources.arrivals import watch
 from worktrail.sources.files import StoragePath
@@ -16,10 +23,31 @@ from worktrail.sources.files import StoragePath
 _SCHEME_AND_HOST = "^[^/]*(//[^/]*)?/"
 
 
+def _dates_as_text(shape: DataType) -> DataType:
+    if isinstance(shape, ArrayType):
+        return ArrayType(_dates_as_text(shape.elementType))
+    if isinstance(shape, StructType):
+        return StructType([StructField(f.name, _dates_as_text(f.dataType)) for f in shape])
+    return StringType() if isinstance(shape, DateType) else shape
+
+
 def parse_lines(lines: DataFrame, mode: str = "PERMISSIVE") -> DataFrame:
     """Add the ``id`` and ``profile`` that the column ``line`` holds; both null if it is blank."""
-    parsed = with_parsed(lines, "_record", F.col("line"), RECORD, mode)
-    return parsed.select(*lines.columns, "_record.*")
+
+    def day(text: Column) -> Column:
+        if mode != "FAILFAST":
+            return strict_date(text)
+        refusal = F.raise_error(F.concat(F.lit("MALFORMED_RECORD: this is no date: "), text))
+        return F.when(text.isNotNull(), F.coalesce(strict_date(text), refusal))
+
+    def dated(job: Column) -> Column:
+        return job.withField("fromDate", day(job.fromDate)).withField("toDate", day(job.toDate))
+
+    text = quote_respelled_numbers(F.col("line"), "salary")
+    parsed = with_parsed(lines, "_record", text, _dates_as_text(RECORD), mode)
+    history = F.transform("_record.profile.jobHistory", dated)
+    profile = F.col("_record.profile").withField("jobHistory", history)
+    return parsed.select(*lines.columns, "_record.id", profile.alias("profile"))
 
 
 def _records(lines: DataFrame, mode: str = "PERMISSIVE") -> DataFrame:
@@ -27,10 +55,11 @@ def _records(lines: DataFrame, mode: str = "PERMISSIVE") -> DataFrame:
 
 
 def _with_file_name(text: DataFrame, root: str) -> DataFrame:
-    """Name each line's delivery: the file or folder of parts that lies directly in ``root``."""
+    """Name each line's file by its path below ``root``, or by its name if it is ``root``."""
     names = F.split(F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, ""), "/")
     depth = StoragePath(text.sparkSession, root).depth()
-    entry = F.coalesce(F.get(names, depth), F.element_at(names, -1))
+    first = F.least(F.lit(depth + 1), F.size(names))
+    entry = F.array_join(F.slice(names, first, F.size(names)), "/")
     # The path is a URI, in which a plus sign stands for itself.
     file_name = F.url_decode(F.replace(entry, F.lit("+"), F.lit("%2B")))
     return text.select(file_name.alias("file_name"), F.col("value").alias("line"))
