@@ -16,11 +16,13 @@ from worktrail.profiles.records import flatten_jobs, numbered_jobs, record_count
 from worktrail.sources.by_year import read_by_year, write_by_year
 from worktrail.sources.files import require_unused
 from worktrail.sources.json_lines import read_profiles
-from worktrail.sources.scratch import materialize
+from worktrail.sources.scratch import materialize, scratch_scope
 from worktrail.titles.popularity import popular_titles
 
 _LISTED_PEOPLE = 10
 _RANKED_TITLES = 5
+# All other answers are whole numbers.
+_MEANS = ("mean_salary", "top_title", "bottom_title")
 
 
 @dataclass(frozen=True)
@@ -43,8 +45,12 @@ class ProfileReport:
         """Print the report."""
         print("Schema of the records", self.nested_schema.treeString(), sep="\n")
         print("Schema of the jobs", self.flat_schema.treeString(), sep="\n")
+        is_mean = F.col("answer").isin(*_MEANS)
+        value = F.format_string("%.2f", "value")
+        printed = F.when(is_mean, value).otherwise(F.substring_index(value, ".", 1))
+        figures = self.answers.withColumn("value", F.when(known("value"), printed))
         sections = {
-            "Headline figures": self.answers.orderBy("answer", "rank"),
+            "Headline figures": figures.orderBy("answer", "rank"),
             "Best-paid working person": self.top_earner,
             "Mean salary per person, by last name descending": self.mean_salary_by_person,
             "Latest job per person, by last name descending": self.latest_jobs,
@@ -89,11 +95,18 @@ def _answer(name: str, rows: DataFrame, value: str, label: str | None = None) ->
     )
 
 
+def _settled(few_rows: DataFrame) -> DataFrame:
+    """A short result, computed now so that it outlives the tables it came from."""
+    return few_rows.sparkSession.createDataFrame(few_rows.toArrow(), few_rows.schema)
+
+
+@scratch_scope()
 def report_on(records: DataFrame, output_path: str, popular_year: int = 2019) -> ProfileReport:
     """Answer all questions about nested ``records`` and store the best-paid jobs.
 
     The records are read once, into a columnar scratch table from which each question takes only
-    its own columns. If ``output_path`` exists, the job fails before it reads anything.
+    its own columns. That table is removed when the job ends, well or badly. If ``output_path``
+    exists, the job fails before it reads anything.
     """
     require_unused(records.sparkSession, output_path)
     listing = materialize(numbered_jobs(records))
@@ -102,7 +115,7 @@ def report_on(records: DataFrame, output_path: str, popular_year: int = 2019) ->
     best_paid = store_best_paid(jobs, output_path)
     latest = materialize(latest_jobs(jobs))
     working = still_open(latest)
-    top_earner = top_earners(working)
+    top_earner = _settled(top_earners(working))
 
     def titles(best_first: bool) -> DataFrame:
         means = averages.mean_salary_by_title(jobs)
@@ -120,13 +133,14 @@ def report_on(records: DataFrame, output_path: str, popular_year: int = 2019) ->
             f"popular_{popular_year}", popular_titles(jobs, popular_year), "popularity", "title"
         ),
     ]
+    person_means = averages.mean_salary_by_person(jobs)
     return ProfileReport(
         nested_schema=records.schema,
         flat_schema=jobs.schema,
-        answers=materialize(reduce(DataFrame.union, answers)),
+        answers=_settled(reduce(DataFrame.union, answers)),
         top_earner=top_earner,
-        mean_salary_by_person=first_by_name(averages.mean_salary_by_person(jobs), _LISTED_PEOPLE),
-        latest_jobs=first_by_name(latest, _LISTED_PEOPLE),
+        mean_salary_by_person=_settled(first_by_name(person_means, _LISTED_PEOPLE)),
+        latest_jobs=_settled(first_by_name(latest, _LISTED_PEOPLE)),
         best_paid=best_paid,
     )
 
