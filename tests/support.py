@@ -4,8 +4,8 @@ import io
 import json
 import math
 import os
-from collections import defaultdict
-from collections.abc import Iterable
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime, timedelta
 from itertools import count
@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -27,6 +28,8 @@ FEED_START = datetime(2024, 1, 1, tzinfo=UTC)
 
 
 def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 to sf0.1", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 
@@ -86,6 +89,13 @@ def updates_frame(spark: SparkSession, *rows: dict) -> DataFrame:
     return frame(spark, rows, UPDATE)
 
 
+def many_records(spark: SparkSession, n_people: int, *history) -> DataFrame:
+    """The ids "0", "1", ... with one history, in the columns of both a record and an update."""
+    template = updates_frame(spark, update(0, None, 0, profile(*history)))
+    numbered = template.withColumn("update_id", F.expr(f"explode(sequence(0L, {n_people - 1}))"))
+    return numbered.withColumn("id", F.col("update_id").cast("string"))
+
+
 def json_line(content: dict) -> str:
     return json.dumps(content, default=date.isoformat)
 
@@ -109,6 +119,19 @@ def files_below(folder: Path | str, pattern: str = "*") -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob(pattern) if path.is_file()}
 
 
+@contextmanager
+def counting_rows(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, the counter has the rows that it ``read`` from and has ``written`` to files."""
+    context, counts = spark.sparkContext, Counter()
+    engine = context._jsc.sc()
+    first_stage = engine.dagScheduler().nextStageId()
+    yield counts
+    engine.listenerBus().waitUntilEmpty()
+    for number in range(first_stage, engine.dagScheduler().nextStageId()):
+        stage = engine.statusStore().lastStageAttempt(number)
+        counts.update(read=stage.inputRecords(), written=stage.outputRecords())
+
+
 def plan_of(result: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         result.explain("formatted")

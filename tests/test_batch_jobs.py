@@ -1,17 +1,20 @@
 """The batch jobs store what they should, and can be stopped and run again."""
 
 import json
+from dataclasses import replace
 from datetime import date
 
 import pytest
 
 from tests.support import (
     assert_rows,
+    counting_rows,
     files_below,
     frame,
     job,
     jobs_frame,
     json_line,
+    many_records,
     profile,
     record,
     records_frame,
@@ -28,6 +31,7 @@ from worktrail.plans.validation import validate_lines
 from worktrail.profiles.records import flatten_jobs
 from worktrail.schemas import DELIVERED_LINE, PROFILE
 from worktrail.sources.json_lines import read_profiles
+from worktrail.sources.scratch import shared_folder
 from worktrail.sources.tables import job_entries
 
 COOK = job("cook", 300, "2015-01-01", "2018-12-31")
@@ -39,7 +43,9 @@ def test_report_answers_every_question_and_stores_everyone(spark, tmp_path, caps
     people = [record("a", COOK, CHEF, last="Berg"), record("b", PILOT, last="Wu"), record("c")]
     # The last line is deliberately corrupted, made up for the test.
     path = write_lines(tmp_path / "in.json", *people, "", '{"id": "d", "prof')
+    scratch = files_below(shared_folder(spark))
     result = report.run_report(spark, path, str(tmp_path / "out"))
+    assert files_below(shared_folder(spark)) == scratch
     means = [("pilot", 1000.0), ("chef", 500.0), ("cook", 300.0)]
     assert_rows(
         result.answers,
@@ -61,6 +67,20 @@ def test_report_answers_every_question_and_stores_everyone(spark, tmp_path, caps
     result.show()
     printed = capsys.readouterr().out
     assert "jobHistory: array" in printed and "\n |-- salary: long" in printed
+    assert "|records|1|NULL|4|" in printed.replace(" ", "")
+
+    large = result.answers.withColumn("value", result.answers.value * 6_250_000)
+    replace(result, answers=large).show()
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|records|1|NULL|25000000|" in printed and "|3750000000.00|" in printed
+
+
+def test_failed_report_leaves_no_scratch_tables(spark, tmp_path):
+    (tmp_path / "file").touch()
+    scratch = files_below(shared_folder(spark))
+    with pytest.raises(Exception, match="Mkdirs failed|not a directory"):
+        report.report_on(records_frame(spark, record("a", CHEF)), str(tmp_path / "file" / "out"))
+    assert files_below(shared_folder(spark)) == scratch
 
 
 def test_report_fails_before_any_work_if_its_output_exists(spark, tmp_path):
@@ -93,13 +113,24 @@ def test_export_writes_one_line_per_person_with_the_newest_job_first(spark, tmp_
     assert json.loads(text) == {"id": "a", "profile": {"jobHistory": history}}
 
 
-def test_overlong_histories_continue_without_losing_a_job(
+def test_longest_history_is_still_one_record_in_the_fixed_schema(spark, tmp_path):
+    history = spark.range(100_001).selectExpr(
+        "'a' AS id", "id AS salary", "date_from_unix_date(int(id * 7919 % 9000)) AS fromDate"
+    )
+    export.export_profiles(jobs_frame(spark).unionByName(history, True), str(tmp_path / "out"))
+    exported = json.loads("".join(file.read_text() for file in files_below(tmp_path, "*.json")))
+    assert list(exported) == ["id", "profile"]
+    jobs = exported["profile"]["jobHistory"]
+    assert sorted(held["salary"] for held in jobs) == list(range(100_001))
+    assert jobs == sorted(jobs, key=lambda held: held["fromDate"], reverse=True)
+
+
+def test_heavy_histories_are_exported_without_losing_a_job(
     spark, tmp_path, awkward_folder, heavy_groups
 ):
     jobs, path = job_entries(spark, awkward_folder), str(tmp_path / "out")
-    export.export_profiles(jobs, path, max_jobs=7)
+    export.export_profiles(jobs, path)
     records = read_profiles(spark, path)
-    assert records.where("size(profile.jobHistory) > 7").isEmpty()
     assert_rows(flatten_jobs(records), rows_of(jobs))
     person = ("id", "firstName", "lastName")
     sizes = rows_of(jobs.groupBy(*person).count())
@@ -168,4 +199,18 @@ def test_refresh_rewrites_only_the_years_that_change(spark, tmp_path, publicatio
     store.refresh(updates_frame(spark, update(4, "c", 10, profile(CHEF), delay=900)))
     assert_rows(store.read(), [("a", 300, 2015), ("b", 1000, 2012)], "id", "salary", "year")
     files = set(store.read().inputFiles())
-    assert len(files) == 2 and len(untouched & files) == 1
+    assert len(untouched) == 1 and {file for file in files if "year=2012" in file} == untouched
+    assert store.read().where("year = 2019").isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("kind", "apply"), [(ProfileStore, ProfileStore.merge), (BestPaidStore, BestPaidStore.refresh)]
+)
+def test_batch_of_one_id_neither_scans_nor_rewrites_a_large_table(spark, tmp_path, kind, apply):
+    store, people = kind(spark, str(tmp_path)), many_records(spark, 200_000, COOK)
+    store.create(people)
+    apply(store, people)
+    with counting_rows(spark) as rows:
+        apply(store, updates_frame(spark, update(-1, "77777", 50, profile(CHEF))))
+    assert 0 < rows["read"] < 20_000 and 0 < rows["written"] <= 4
+    assert store.read().where("to_json(struct(*)) LIKE '%chef%'").count() == 1

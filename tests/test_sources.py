@@ -19,10 +19,17 @@ from tests.support import (
     write_lines,
 )
 from worktrail.profiles.records import flatten_jobs
+from worktrail.quality.lines import schema_drift, with_status
 from worktrail.schemas import RECORD
 from worktrail.sources import json_lines, scratch
 from worktrail.sources.by_year import read_by_year, write_by_year
-from worktrail.sources.stored import AppendTable, KeyedTable, TotalsTable, YearTable, read_table
+from worktrail.sources.stored import (
+    AppendTable,
+    KeyedTable,
+    SortedTable,
+    TotalsTable,
+    read_table,
+)
 
 ENTRY = "key string, amount long"
 DATED = "key string, year int"
@@ -37,11 +44,11 @@ def test_profiles_are_read_from_a_file_or_a_folder(spark, tmp_path):
     assert_rows(records, [("Vale",), ("Vale",), ('Zoë "\U00020bb7"\n',)], "profile.lastName")
 
 
-def test_lines_know_the_delivery_they_came_in(spark, tmp_path):
-    write_lines(tmp_path / "a b+%41.json", "x")
-    write_lines(tmp_path / "large" / "part-1", "y")
-    lines = json_lines.read_lines(spark, str(tmp_path))
-    assert_rows(lines, [("a b+%41.json", "x"), ("large", "y")], "file_name", "line")
+def test_lines_know_the_file_they_came_in(spark, tmp_path):
+    names = ["a b+%41.json", "day1/a.json", "day1/b.json"]
+    paths = [write_lines(tmp_path / name, name) for name in names]
+    assert_rows(json_lines.read_lines(spark, str(tmp_path)), zip(names, names), "file_name", "line")
+    assert_rows(json_lines.read_lines(spark, paths[1]), [("a.json",)], "file_name")
 
 
 def test_broken_lines_are_records_with_null_fields(spark, tmp_path):
@@ -49,9 +56,35 @@ def test_broken_lines_are_records_with_null_fields(spark, tmp_path):
     whole = json_line(record("1", job("cook")))
     broken = [whole + whole, f"[{whole}]", whole.replace('"', "'"), "null"]
     broken += [whole + ', "id": "2"', whole.replace("}]", "}:]"), whole.replace("[", "[}")]
+    tails = ['],"x":[1', '],"complete":true} junk', f'],"content":[{whole}', f",{whole}", ","]
+    broken += [whole + tail for tail in tails] + ['{"id": 01.5}', '{"id": 1.}', '{"id": 1.5e}']
     broken += [whole[:length] for length in range(1, len(whole))]
-    records = json_lines.read_profiles(spark, write_lines(tmp_path / "a.json", *broken))
-    assert_rows(records, [(None, None)] * len(broken))
+    path = write_lines(tmp_path / "a.json", *broken)
+    assert_rows(json_lines.read_profiles(spark, path), [(None, None)] * len(broken))
+    lines = json_lines.read_lines(spark, path)
+    assert_rows(with_status(lines), [("malformed",)] * len(broken), "status")
+    assert schema_drift(lines).isEmpty()
+
+
+def test_numbers_in_text_fields_keep_their_spelling(spark, tmp_path):
+    salaries = {"1.50": None, "1e3": None, "12345678.5": None, "-2.0E-3": None, "-0": 0, "7": 7}
+    decoy = '": 1.50, \\'
+    line = json_line(record("1", job("#", "#", location=decoy), last=decoy * 20_000))
+    path = write_lines(tmp_path / "a.json", *(line.replace('"#"', number) for number in salaries))
+    jobs = flatten_jobs(json_lines.read_profiles(spark, path))
+    assert_rows(jobs, [(*read, decoy) for read in salaries.items()], "title", "salary", "location")
+
+
+def test_years_must_have_exactly_four_digits(spark, tmp_path):
+    # Deliberately corrupted dates, made up for the test.
+    dates = ["+12019-01-01", "-2019-01-01", "+02019-01-01", "0000-01-01", "2019-01-01 "]
+    path = write_lines(tmp_path / "a.json", *(record("1", {"fromDate": text}) for text in dates))
+    jobs = flatten_jobs(json_lines.read_profiles(spark, path))
+    assert_rows(jobs, [("1", None)] * len(dates), "id", "fromDate")
+    statuses = with_status(json_lines.read_lines(spark, path))
+    assert_rows(statuses, [("bad_date",)] * len(dates), "status")
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        json_lines.read_profiles(spark, path, mode="FAILFAST").collect()
 
 
 def test_mistyped_values_are_null_and_the_rest_survives(spark, tmp_path):
@@ -134,15 +167,41 @@ def test_growing_table_keeps_all_rows_in_a_bounded_number_of_folders(spark, tmp_
     assert_rows(log.read(), zip(range(7)), "amount")
 
 
-def test_replacing_years_keeps_the_files_of_the_others(spark, tmp_path):
-    table = YearTable(spark, str(tmp_path))
-    table.replace_years(frame(spark, [("a", 2018), ("b", 2019), ("c", None)], DATED), [])
+def test_changing_some_years_keeps_the_files_of_the_others(spark, tmp_path):
+    table = SortedTable(spark, str(tmp_path), "key", partition="year")
+    table.upsert(frame(spark, [("a", 2018), ("b", 2019), ("c", None)], DATED))
     kept = {file for file in table.read().inputFiles() if "year=2018" in file}
-    table.replace_years(frame(spark, [("d", 2019)], DATED), [2019, None])
-    assert_rows(table.read(), [("a", 2018), ("d", 2019)])
+    table.upsert(frame(spark, [("b", 2020), ("c", None)], DATED), remove=F.col("key") == "c")
+    assert_rows(read_table(spark, str(tmp_path)), [("a", 2018), ("b", 2020)])
     assert kept and kept < set(table.read().inputFiles())
 
 
+def test_any_number_of_keys_can_be_looked_up(spark, tmp_path):
+    table = SortedTable(spark, str(tmp_path), "key")
+    amounts = {f"{letter}{n}": n for letter in "aZé\uffee\U00020bb7" for n in range(400)}
+    table.upsert(frame(spark, dict.fromkeys(amounts, -1).items(), ENTRY))
+    table.upsert(frame(spark, amounts.items(), ENTRY))
+    for wanted in ([], list(amounts)[::7], list(amounts)[::2][:999], list(amounts)[1:]):
+        keys = frame(spark, [(key,) for key in [*wanted, None, "unknown"]], "key string")
+        assert_rows(table.rows_for(keys), [(key, amounts[key]) for key in wanted])
+
+
+def test_writer_removes_only_its_own_long_superseded_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("worktrail.sources.stored.RETAINED_VERSIONS", 1)
+    one = frame(spark, [("a", 1)], ENTRY)
+    TotalsTable(spark, str(tmp_path)).add(one, "key")
+    table = TotalsTable(spark, str(tmp_path))
+    of_earlier_run = table.read()
+    for _ in range(4):
+        previous = table.read()
+        table.add(one, "key")
+    assert len(table.unused_folders()) == 2
+    assert_rows(previous, [("a", 4)])
+    table.remove_superseded(retained_versions=0)
+    assert len(table.unused_folders()) == 1
+    assert_rows(of_earlier_run.union(table.read()), [("a", 1), ("a", 5)])
+
+
 def test_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_table(spark, str(tmp_path))

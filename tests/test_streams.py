@@ -7,8 +7,10 @@ import pytest
 
 from tests.support import (
     assert_rows,
+    counting_rows,
     job,
     jobs_frame,
+    many_records,
     minute,
     profile,
     record,
@@ -152,6 +154,17 @@ def test_late_edit_joins_two_sessions(spark, tmp_path, stop):
     )
 
 
+@pytest.mark.parametrize("streaming_job", [monitoring.edit_sessions, working.working_by_location])
+def test_batch_of_one_id_does_not_scan_a_large_table(spark, tmp_path, streaming_job):
+    tables = [records_frame(spark)] if streaming_job is working.working_by_location else []
+    feed = Feed(spark, tmp_path, UPDATE, streaming_job, *tables)
+    many_records(spark, 100_000, job("cook")).write.parquet(str(tmp_path / "inbox"))
+    feed.deliver()
+    with counting_rows(spark) as rows:
+        feed.deliver(update(-1, "77777", 5, open_job("chef")))
+    assert 0 < rows["read"] < 10_000 and 0 < rows["written"] <= 5
+
+
 def test_each_implausible_salary_is_reported_once(spark, tmp_path):
     jobs = jobs_frame(spark, *[job("cook", 300)] * 10, *[job("pilot", 300)] * 9)
     feed = Feed(spark, tmp_path, UPDATE, monitoring.salary_alerts, jobs)

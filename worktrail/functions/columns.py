@@ -7,6 +7,8 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SHORT_LIST = 10
+
 
 def named(name: str) -> Column:
     """The top-level column of exactly this name, even if it contains dots."""
@@ -36,6 +38,19 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))
 
 
+def one_of(name: str, values: Iterable) -> Column:
+    """Like ``isin``, but as a binary search down to short lists.
+
+    Parquet prunes by each value of a short list, but only by the extremes of a long one.
+    """
+    values = sorted(values)
+    if len(values) <= _SHORT_LIST:
+        return F.col(name).isin(values)
+    lower, upper = values[: len(values) // 2], values[len(values) // 2 :]
+    in_lower = (F.col(name) < upper[0]) & one_of(name, lower)
+    return in_lower | ((F.col(name) >= upper[0]) & one_of(name, upper))
+
+
 def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Integer division towards zero, without a detour through floating point."""
     return F.call_function("div", dividend, F.lit(divisor))

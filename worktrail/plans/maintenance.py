@@ -2,18 +2,22 @@
 
 Both remember the last edit applied to each id, deletes included. So a replayed batch changes
 nothing, a late update never undoes a newer one, and the split into batches does not matter.
+A batch looks up its own ids and writes only the rows that it changes.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worktrail.functions.columns import known
 from worktrail.operators.ranking import first_per_group
 from worktrail.pay.earners import best_paid_jobs
-from worktrail.profiles.feed import EDIT_ORDER, effective_updates, winning_updates
+from worktrail.profiles.feed import EDIT_ORDER, later_edits, winning_updates
 from worktrail.profiles.records import flatten_jobs
-from worktrail.sources.scratch import materialize
-from worktrail.sources.stored import KeyedTable, StoredTable, YearTable
+from worktrail.sources.scratch import materialize, scratch_scope
+from worktrail.sources.stored import REMOVED, KeyedTable, SortedTable, StoredTable
 
 
 def _require_new(table: StoredTable) -> None:
@@ -21,80 +25,74 @@ def _require_new(table: StoredTable) -> None:
         raise FileExistsError("the table has already been created")
 
 
+@contextmanager
+def _applying(updates: DataFrame, applied: SortedTable) -> Iterator[DataFrame]:
+    """The edits that are later than those ``applied``, to which they are added after the block.
+
+    If the job stops before that, the next run applies the same edits again, which does no harm.
+    """
+    with scratch_scope():
+        edits = materialize(winning_updates(updates))
+        if applied.exists():
+            edits = materialize(later_edits(edits, applied.rows_for(edits)))
+        yield edits
+        applied.upsert(edits.select("id", *EDIT_ORDER))
+
+
 class ProfileStore:
     """The nested profile table, and a quarantine for the updates that name no id."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = KeyedTable(spark, f"{path}/profiles", "id", skewed=True)
-        self.quarantine = KeyedTable(spark, f"{path}/quarantine", "update_id")
+        self.quarantine = SortedTable(spark, f"{path}/quarantine", "update_id")
+        self.applied = SortedTable(spark, f"{path}/applied_edits", "id")
 
     def create(self, records: DataFrame) -> None:
         """Store the first records, repeats and null ids included. Any update is newer."""
         _require_new(self.table)
-        self.table.upsert(
-            records.select(
-                "id",
-                "profile",
-                F.lit(None).cast("timestamp").alias("updated_at"),
-                F.lit(None).cast("bigint").alias("update_id"),
-                F.lit(False).alias("deleted"),
-            )
-        )
+        self.table.upsert(records.select("id", "profile"))
 
     def merge(self, updates: DataFrame) -> None:
         """Replace all records of each updated id by its new profile, or delete them."""
         rejected = first_per_group(updates.where(~known("id")), ["update_id"], ["received_at"])
         if self.quarantine.exists():
-            rejected = rejected.join(self.quarantine.read(), "update_id", "left_anti")
+            rejected = rejected.join(self.quarantine.rows_for(rejected), "update_id", "left_anti")
         self.quarantine.upsert(rejected)
-        stored = self.table.read()
-        self.table.upsert(effective_updates(updates, stored).select(*stored.columns))
+        with _applying(updates, self.applied) as edits:
+            changes = edits.select("id", "profile", F.col("deleted").alias(REMOVED))
+            self.table.upsert(changes, remove=F.col(REMOVED))
 
     def read(self) -> DataFrame:
         """The records in force."""
-        return self.table.read().where(~F.col("deleted")).select("id", "profile")
+        return self.table.read()
 
 
 class BestPaidStore:
     """Each person's best-paid job, partitioned by the year in which it began."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = YearTable(spark, f"{path}/best_paid")
-        self.applied = KeyedTable(spark, f"{path}/applied_edits", "id")
+        self.table = SortedTable(spark, f"{path}/best_paid", "id", partition="year")
+        self.applied = SortedTable(spark, f"{path}/applied_edits", "id")
 
     def create(self, records: DataFrame) -> None:
         """Build the table from nested records. Any update is newer than they are."""
         _require_new(self.table)
-        self.table.replace_years(best_paid_jobs(flatten_jobs(records.select("id", "profile"))), [])
+        self.table.upsert(best_paid_jobs(flatten_jobs(records.select("id", "profile"))))
 
     def refresh(self, updates: DataFrame) -> None:
-        """Rewrite the years in which the updates add, change or remove a row.
-
-        The edits are recorded last. If the job stops before that, the next run finds the rows
-        already in place and only records them.
-        """
-        if self.applied.exists():
-            edits = materialize(effective_updates(updates, self.applied.read()))
-        else:
-            edits = materialize(winning_updates(updates))
-        profiles = edits.where(~F.col("deleted")).select("id", "profile")
-        new_rows = best_paid_jobs(flatten_jobs(profiles))
-        stored, edited_ids = self.table.read(), edits.select("id")
-
-        years = _years_that_differ(stored.join(edited_ids, "id", "left_semi"), new_rows)
-        if years:
-            year = F.col("year")
-            affected = year.isin(years) | (year.isNull() & F.lit(None in years))
-            kept = stored.where(affected).join(edited_ids, "id", "left_anti")
-            self.table.replace_years(kept.unionByName(new_rows.where(affected)), years)
-        self.applied.upsert(edits.select("id", *EDIT_ORDER))
+        """Write the rows that the updates add, change or remove, each under its year."""
+        with _applying(updates, self.applied) as edits:
+            profiles = edits.where(~F.col("deleted")).select("id", "profile")
+            new_rows, old_rows = best_paid_jobs(flatten_jobs(profiles)), self.table.rows_for(edits)
+            row = F.struct(*new_rows.columns)
+            changes = (
+                new_rows.select("id", row.alias("new"))
+                .join(old_rows.select("id", row.alias("old")), "id", "full")
+                .where(~F.col("new").eqNullSafe(F.col("old")))
+                .select(F.inline(F.array(F.coalesce("new", "old"))), F.isnull("new").alias(REMOVED))
+            )
+            self.table.upsert(changes, remove=F.col(REMOVED))
 
     def read(self) -> DataFrame:
-        """One row per person with jobs; a filter on ``year`` opens only the matching folders."""
+        """One row per person with jobs; a filter on ``year`` skips the bulk of the other years."""
         return self.table.read()
-
-
-def _years_that_differ(old_rows: DataFrame, new_rows: DataFrame) -> list[int | None]:
-    both = old_rows.unionByName(new_rows)
-    unmatched = both.groupBy(*both.columns).count().where(F.col("count") == 1)
-    return [row.year for row in unmatched.select("year").distinct().collect()]

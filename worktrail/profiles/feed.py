@@ -31,14 +31,10 @@ def supersedes(stored: str) -> Column:
     return F.struct(*EDIT_ORDER) > stored_edit
 
 
-def effective_updates(updates: DataFrame, applied: DataFrame) -> DataFrame:
-    """The winning updates that are later than what was already applied to their ids.
-
-    ``applied`` has ``id`` and the ``EDIT_ORDER`` columns, which are filled at most once per id.
-    """
-    edits = applied.where(known("update_id")).select("id", F.struct(*EDIT_ORDER).alias("stored"))
-    compared = winning_updates(updates).join(edits, "id", "left")
-    return compared.where(supersedes("stored")).drop("stored")
+def later_edits(edits: DataFrame, applied: DataFrame) -> DataFrame:
+    """The ``edits`` that are later than those ``applied``. Both have at most one row per id."""
+    stored = applied.select("id", F.struct(*EDIT_ORDER).alias("stored"))
+    return edits.join(stored, "id", "left").where(supersedes("stored")).drop("stored")
 
 
 def arrival_batches(updates: DataFrame, n_batches: int) -> list[DataFrame]:

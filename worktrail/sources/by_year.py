@@ -1,22 +1,20 @@
 """Snappy Parquet tables with one ``year=YYYY`` folder per year, and one for unknown years."""
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from worktrail.schemas import BEST_PAID_JOB
 from worktrail.sources.files import require_unused
 
 
-def year_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that gives a small year one file and divides a large year among several tasks."""
-    balanced = rows.hint("rebalance", "year")
-    return balanced.write.partitionBy("year").option("compression", "snappy")
-
-
 def write_by_year(rows: DataFrame, path: str) -> None:
-    """Store ``rows`` at ``path``. Fails and changes nothing if the path exists, even empty."""
+    """Store ``rows`` at ``path``. Fails and changes nothing if the path exists, even empty.
+
+    A small year gets one file, and a large year is divided among several tasks.
+    """
     require_unused(rows.sparkSession, path)
-    year_writer(rows).parquet(path, mode="errorifexists")
+    balanced = rows.hint("rebalance", "year")
+    balanced.write.parquet(path, mode="errorifexists", partitionBy="year", compression="snappy")
 
 
 def read_by_year(spark: SparkSession, path: str, schema: StructType = BEST_PAID_JOB) -> DataFrame:

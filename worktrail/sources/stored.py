@@ -3,31 +3,38 @@
 Plain Parquet cannot replace rows, and a job that stops while it overwrites a folder loses data.
 So a change is written to a new folder, and then a small numbered manifest is published that
 lists the folders now in force. Readers see the old table or the new one, and a stopped job can
-simply run again. Nothing once published is overwritten or removed. A table has one writer at a
-time.
+simply run again. Nothing once published is overwritten. A table has one writer at a time, and a
+writer removes the folders that it wrote itself once they have long been out of force.
 """
 
 from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from worktrail.functions.columns import one_of
 from worktrail.operators.skew import Groups
-from worktrail.sources.by_year import year_writer
 from worktrail.sources.files import NewFolder, StoragePath
 
+# A reader may still be busy with any of so many versions before the one in force.
+RETAINED_VERSIONS = 100
+# The column that marks a stored row as the removal of its key.
+REMOVED = "_removed"
+
 _FOLDER_PREFIX = "write=w"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # A folder is left out of a merge if it is this many times as large as all newer ones together.
 _SIZE_RATIO = 4
+# Up to so many keys are handed to the Parquet reader, which skips the pages that have none of them.
+_MAX_PUSHED_KEYS = 1_000
+_ROWS_PER_PAGE = 2_000
 
 
 @dataclass(frozen=True)
@@ -52,6 +59,8 @@ class StoredTable:
         self._spark = spark
         self._data = StoragePath(spark, f"{path}/data")
         self._manifests = StoragePath(spark, f"{path}/_manifests")
+        # The folders that this object has written, each with the last version that needs it.
+        self._needed_until: dict[NewFolder, int] = {}
 
     def manifest(self) -> Manifest | None:
         """The version in force; None if the table has never been written."""
@@ -70,20 +79,28 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows in force now; later changes do not show in the returned DataFrame."""
-        current = self.manifest()
-        if current is None:
-            raise FileNotFoundError(f"no manifest in {self._manifests}")
-        return self._rows(current.folders, StructType.fromJson(current.schema))
+        return self._scan(*self._in_force())
 
     def unused_folders(self) -> list[str]:
-        """The folders that the table no longer needs, for a retention job to delete.
+        """The folders that the table no longer needs, including those that earlier runs left.
 
         Ask only while no writer runs, since a folder that it is about to publish would be listed.
         """
         current = self.manifest()
-        used = {folder.split("/")[0] for folder in current.folders} if current else set()
+        used = current.folders if current else ()
         return [str(self._data / name) for name in self._data.names() if name not in used]
 
+    def remove_superseded(self, retained_versions: int = RETAINED_VERSIONS) -> None:
+        """Remove this writer's own folders that no version as recent as those retained needs."""
+        if current := self.manifest():
+            self._remove_older(current, retained_versions)
+
+    def _remove_older(self, current: Manifest, retained_versions: int) -> None:
+        for folder, version in list(self._needed_until.items()):
+            if folder.name not in current.folders and version < current.version - retained_versions:
+                folder.remove()
+                del self._needed_until[folder]
+
     def _manifest_file(self, version: int) -> StoragePath:
         return self._manifests / f"{version:012d}.json"
 
@@ -96,8 +113,11 @@ class StoredTable:
         limit = next(filter(is_missing, (2**power for power in count())))
         return bisect_left(range(1, limit), True, lo=limit // 2, key=is_missing)
 
-    def _rows(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        return self._scan(folders, schema)
+    def _in_force(self) -> tuple[list[str], StructType]:
+        current = self.manifest()
+        if current is None:
+            raise FileNotFoundError(f"no manifest in {self._manifests}")
+        return current.folders, StructType.fromJson(current.schema)
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
@@ -105,16 +125,17 @@ class StoredTable:
         reader = self._spark.read.schema(schema).option("basePath", str(self._data))
         return reader.parquet(*(f"{self._data}/{name}" for name in folders)).select(*schema.names)
 
-    def _new_folder(self) -> NewFolder:
-        return NewFolder(self._spark, str(self._data), _FOLDER_PREFIX)
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
 
     def _write(self, rows: DataFrame) -> list[str]:
         """Write ``rows`` and return the name of their folder, or nothing if there are none."""
-        folder = self._new_folder()
-        rows.write.parquet(str(folder), mode="append")
+        folder = NewFolder(self._spark, str(self._data), _FOLDER_PREFIX)
+        self._writer(rows).parquet(str(folder), mode="append", compression="snappy")
         if self._scan([folder.name], rows.schema).isEmpty():
             folder.remove()
             return []
+        self._needed_until[folder] = 0
         return [folder.name]
 
     def _publish(
@@ -126,7 +147,9 @@ class StoredTable:
         version = base.version + 1 if base else 1
         columns = schema.jsonValue()
         manifest = Manifest(version, folders, columns, batch_id, self._key, self._skewed)
+        self._needed_until |= {own: version for own in self._needed_until if own.name in folders}
         self._manifest_file(version).publish_text(json.dumps(asdict(manifest)))
+        self._remove_older(manifest, RETAINED_VERSIONS)
 
 
 class TotalsTable(StoredTable):
@@ -167,20 +190,6 @@ class AppendTable(StoredTable):
         self._publish(base, folders, rows.schema, batch_id)
 
 
-class YearTable(StoredTable):
-    """A table partitioned by ``year``, of which single years can be replaced."""
-
-    def replace_years(self, rows: DataFrame, years: Collection[int | None]) -> None:
-        """Drop ``years`` and add ``rows``. The files of other years stay as they are."""
-        base = self.manifest()
-        dropped = tuple(f"/year={_NULL_PARTITION if year is None else year}" for year in years)
-        kept = [name for name in (base.folders if base else []) if not name.endswith(dropped)]
-        folder = self._new_folder()
-        year_writer(rows).parquet(str(folder), mode="append")
-        added = [f"{folder.name}/{name}" for name in folder.names() if name.startswith("year=")]
-        self._publish(base, kept + added, rows.schema, None)
-
-
 class KeyedTable(StoredTable):
     """A table in which new rows replace all earlier rows with the same key, null being a key.
 
@@ -210,21 +219,27 @@ class KeyedTable(StoredTable):
     ) -> None:
         """Store ``rows``; those for which ``remove`` holds delete their key instead."""
         base = self.manifest()
-        marked = rows.withColumn("_removed", F.lit(False) if remove is None else remove)
+        marked = rows.withColumn(REMOVED, F.lit(False) if remove is None else remove)
         folders = (base.folders if base else []) + self._write(marked)
         if len(folders) > 1 + self._max_changes:
             folders = self._compact(folders, marked.schema)
         self._publish(base, folders, marked.schema, batch_id)
 
-    def _rows(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        return self._newest(folders, schema).where(~F.col("_removed")).drop("_removed")
+    def read(self, keys: Column | str = "true") -> DataFrame:
+        """The rows in force now. ``keys``, a condition on the key, is applied to every folder."""
+        return self._newest(*self._in_force(), keys).where(~F.col(REMOVED)).drop(REMOVED)
+
+    def _newest(
+        self, folders: Sequence[str], schema: StructType, keys: Column | str = "true"
+    ) -> DataFrame:
+        def scan(some: Sequence[str]) -> DataFrame:
+            return self._scan(some, schema).where(keys)
 
-    def _newest(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        oldest = self._scan(folders[:1], schema)
+        oldest = scan(folders[:1])
         if len(folders) < 2:
             return oldest
         layers = (
-            self._scan([folder], schema).withColumn("_layer", F.lit(number))
+            scan([folder]).withColumn("_layer", F.lit(number))
             for number, folder in enumerate(folders[1:])
         )
         newest_first = Window.partitionBy(self._key).orderBy(F.desc("_layer"))
@@ -238,7 +253,7 @@ class KeyedTable(StoredTable):
         key = F.struct(self._key).alias("_key")
         oldest = oldest.select("*", key)
         by_key = Groups.probe(oldest, "_key") if self._skewed else Groups(("_key",))
-        unchanged = by_key.lookup(oldest, self._scan(folders[1:], schema).select(key), "left_anti")
+        unchanged = by_key.lookup(oldest, scan(folders[1:]).select(key), "left_anti")
         return unchanged.select(*schema.names).union(changed)
 
     def _compact(self, folders: list[str], schema: StructType) -> list[str]:
@@ -247,7 +262,36 @@ class KeyedTable(StoredTable):
         in_reach = (i for i, size in enumerate(sizes) if size <= _SIZE_RATIO * sum(sizes[i + 1 :]))
         n_kept = next(in_reach, len(folders) - 2)
         merged = self._newest(folders[n_kept:], schema)
-        return folders[:n_kept] + self._write(merged if n_kept else merged.where("NOT _removed"))
+        return folders[:n_kept] + self._write(merged if n_kept else merged.where(~F.col(REMOVED)))
+
+
+class SortedTable(KeyedTable):
+    """A ``KeyedTable`` with few rows per key, stored in key order so that keys can be looked up.
+
+    With ``partition``, each value of that column has a folder of its own.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, partition: str | None = None):
+        super().__init__(spark, path, key)
+        self._partitions = [partition] if partition else []
+
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """The rows in force of the non-null keys that ``keys`` has.
+
+        Up to a thousand keys cost about a page each in every folder. More keys scan the table.
+        """
+        wanted = keys.select(self._key).dropna().distinct()
+        listed = [key for (key,) in wanted.take(_MAX_PUSHED_KEYS + 1)]
+        if len(listed) > _MAX_PUSHED_KEYS:
+            stored = self.read()
+            return stored.join(wanted, self._key, "left_semi").select(*stored.columns)
+        return self.read(one_of(self._key, listed))
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        order = [*self._partitions, self._key]
+        writer = rows.repartitionByRange(*order).sortWithinPartitions(*order).write
+        paged = writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
+        return paged.partitionBy(*self._partitions)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

@@ -6,27 +6,26 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from worktrail.functions.columns import known
 from worktrail.operators.distributions import distribution, medians
-from worktrail.operators.skew import Groups
+from worktrail.operators.skew import lookup
 from worktrail.pay.spread import paid_jobs
 from worktrail.sources.scratch import Relay, materialize
-from worktrail.sources.stored import AppendTable, KeyedTable, TotalsTable
+from worktrail.sources.stored import AppendTable, SortedTable, TotalsTable
 from worktrail.streaming.sinks import incrementing
 
 _MICROS_PER_MINUTE = 60_000_000
 
 
-def without_replays(stream: DataFrame, *ignored: str) -> DataFrame:
+def without_replays(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch that first brings it, however late its copies come.
 
-    Copies may differ in the ``ignored`` columns. ``dropDuplicates`` would send every copy of a row
-    to one task, whereas an aggregation combines them before the shuffle. A batch has one timestamp,
-    which it keeps when it is repeated.
+    ``dropDuplicates`` would send every copy of a row to one task, whereas an aggregation combines
+    them before the shuffle. A batch has one timestamp, which it keeps when it is repeated.
     """
     is_new = F.min("_batch_time") == F.max("_batch_time")
     return (
         stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.drop(*ignored).columns)
-        .agg(is_new.alias("_is_new"), *(F.min(name).alias(name) for name in ignored))
+        .groupBy(*stream.columns)
+        .agg(is_new.alias("_is_new"))
         .where("_is_new")
         .select(*stream.columns)
     )
@@ -87,7 +86,7 @@ def edit_sessions(updates: DataFrame, path: str, max_pause_minutes: int = 30) ->
     A batch rebuilds the sessions of the people in it from their stored sessions and their new
     edits, so a late update can extend a session or join two.
     """
-    table = KeyedTable(updates.sparkSession, path, "id")
+    table = SortedTable(updates.sparkSession, path, "id")
     new_edits = Relay()
 
     def extend(batch: DataFrame, batch_id: int) -> None:
@@ -99,8 +98,7 @@ def edit_sessions(updates: DataFrame, path: str, max_pause_minutes: int = 30) ->
             F.col("update_id").alias("last_update_id"),
         )
         if table.exists():
-            editors = pieces.select("id").distinct()
-            pieces = table.read().join(editors, "id", "left_semi").unionByName(pieces)
+            pieces = table.rows_for(pieces).unionByName(pieces)
         sessions = _join_sessions(pieces, max_pause_minutes * _MICROS_PER_MINUTE)
         table.upsert(sessions, batch_id=batch_id)
 
@@ -125,16 +123,18 @@ def salary_alerts(
     open_jobs = (
         updates.where(~F.col("deleted"))
         .select("update_id", "id", F.posexplode("profile.jobHistory").alias("index", "job"))
-        .where(F.col("job.toDate").isNull())
+        .where(F.col("job.toDate").isNull() & known("job.title", "job.salary"))
         .select("update_id", (F.col("index") + 1).alias("job_no"), "id", "job.title", "job.salary")
     )
     salary, median = F.col("salary").cast("double"), F.col("median_salary")
-    # A stream cannot be probed, but the titles that are common in it are those of the stored jobs.
-    alerts = (
-        Groups.probe(jobs, "title")
-        .lookup(open_jobs, benchmarks)
-        .where((salary > factor * median) | (factor * salary < median))
-        .select(*open_jobs.columns, median)
-    )
-    # A restart can bring new medians, which must not make an old alert look new.
-    return incrementing(without_replays(alerts, "median_salary"), path, table.append)
+    new_claims = Relay()
+
+    def check(batch: DataFrame, batch_id: int) -> None:
+        alerts = (
+            lookup(new_claims.advance(batch), benchmarks, "title")
+            .where((salary > factor * median) | (factor * salary < median))
+            .select(*open_jobs.columns, median)
+        )
+        table.append(alerts, batch_id)
+
+    return incrementing(without_replays(open_jobs), path, check)

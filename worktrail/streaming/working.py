@@ -14,7 +14,7 @@ from worktrail.functions.preferences import latest_element
 from worktrail.profiles.feed import EDIT_ORDER, supersedes, winning_updates
 from worktrail.profiles.records import flatten_jobs, history_length
 from worktrail.sources.scratch import Relay
-from worktrail.sources.stored import KeyedTable, TotalsTable
+from worktrail.sources.stored import KeyedTable, SortedTable, TotalsTable
 from worktrail.streaming.sinks import per_batch, upserting
 
 
@@ -68,7 +68,7 @@ def working_by_location(updates: DataFrame, records: DataFrame, path: str) -> Da
     before the people, so a batch that stops in between still finds what it has to withdraw.
     """
     spark = updates.sparkSession
-    people = KeyedTable(spark, f"{path}/people", "id")
+    people = SortedTable(spark, f"{path}/people", "id")
     totals = TotalsTable(spark, f"{path}/totals")
     state = [*EDIT_ORDER, "working", "location", "salary"]
     person = F.struct(*state)
@@ -88,7 +88,7 @@ def working_by_location(updates: DataFrame, records: DataFrame, path: str) -> Da
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         edits = latest_edits.advance(winning_updates(batch))
-        stored = people.read().join(edits, "id", "left_semi").select("id", person.alias("stored"))
+        stored = people.rows_for(edits).select("id", person.alias("stored"))
         compared = edits.join(stored, "id", "left")
         edits = effective_edits.advance(compared.where(supersedes("stored")))
         changes = increments(edits, _contribution(person, 1), _contribution(F.col("stored"), -1))
