@@ -35,7 +35,7 @@ def archive_files(spark: SparkSession, folder: str, extension: str) -> DataFrame
     """The URI of each ``file`` of the folder that has this extension, with or without ``.gz``."""
     names = f"*.{{{extension},{extension}.gz}}"
     listing = spark.read.format("binaryFile").option("pathGlobFilter", names).load(folder)
-    return listing.select(F.col("path").alias("file"))
+    return listing.select(F.col("_metadata.file_path").alias("file"))
 
 
 @contextmanager

@@ -56,7 +56,7 @@ proprietary         licenseref          licenseref (?:\w+ )?(?:proprietary|comme
 _WORDINGS = r"""
 mit                 hereby+obtaining    permission is hereby granted free of charge to any person obtaining a copy
 mit                 substantial         this permission notice shall be included in all copies or substantial portions
-bsl-1.0             hereby+organization free of charge to any person or organization obtaining a copy of the software
+bsl-1.0             charge+organization free of charge to any person or organization obtaining a copy of the software
 ofl-1.1             hereby+font         permission is hereby granted free of charge to any person obtaining a copy of the font software
 unicode             hereby+unicode      permission is hereby granted free of charge to any person obtaining a copy of the unicode data files
 ncsa                deal+restriction    to deal with the software without restriction

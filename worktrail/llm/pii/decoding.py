@@ -9,7 +9,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from worktrail.llm.arrays import offsets_of, run_in_lanes, run_offsets
-from worktrail.llm.pii.network import PADDING, Network, symbols_of
+from worktrail.llm.pii.network import N_SYMBOLS, PADDING, Network, symbols_of
 from worktrail.llm.pii.patterns import KINDS, Span
 
 STRIDE = 384
@@ -20,6 +20,7 @@ _WINDOWS_AT_ONCE = 384
 # Path scores are 16-bit integers, whose sums are exact: this many units to the nat, and a floor.
 _UNITS = 64
 _FLOOR = -8_000
+_IS_ALPHANUMERIC = np.array([bytes([symbol]).isalnum() for symbol in range(N_SYMBOLS)])
 
 
 def _fixed_point(scores: np.ndarray, axis: int | None) -> np.ndarray:
@@ -44,7 +45,7 @@ def best_path(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
 
 
 def tag_spans(network: Network, texts: list[str]) -> list[list[Span]]:
-    """The runs of equally tagged characters of each text.
+    """The runs of equally tagged characters of each text, widened so that none cuts a word.
 
     Every text starts a window and is followed by padding, so no text affects another.
     """
@@ -60,9 +61,15 @@ def tag_spans(network: Network, texts: list[str]) -> list[list[Span]]:
     outside = np.where(np.arange(scores.shape[1]) == 0, 0, 2 * _FLOOR).astype(np.int16)
     np.copyto(scores, outside[:, None], where=windows[MARGIN:-MARGIN, None] == PADDING)
     tags = best_path(scores, _fixed_point(network.transitions, axis=None))
-    runs, spans = run_offsets(tags), [[] for _ in texts]
-    for run in np.flatnonzero(tags[runs[:-1]]):
-        row = np.searchsorted(starts, runs[run], side="right") - 1
-        start, end = (runs[run : run + 2] - starts[row]).tolist()
-        spans[row].append(Span(KINDS[tags[runs[run]] - 1], start, end, learned=True))
+    in_word = _IS_ALPHANUMERIC.take(symbols[MARGIN - 1 : 1 - MARGIN])
+    borders = np.flatnonzero(~(in_word[:-1] & in_word[1:]))
+    runs = run_offsets(tags)
+    marked = np.flatnonzero(tags[runs[:-1]])
+    firsts = borders[np.searchsorted(borders, runs[marked], side="right") - 1]
+    ends = borders[np.searchsorted(borders, runs[marked + 1])]
+    rows = np.searchsorted(starts, firsts, side="right") - 1
+    found = np.column_stack([rows, firsts - starts[rows], ends - starts[rows], tags[runs[marked]]])
+    spans = [[] for _ in texts]
+    for row, start, end, tag in np.unique(found, axis=0).tolist():
+        spans[row].append(Span(KINDS[tag - 1], start, end, learned=True))
     return spans
