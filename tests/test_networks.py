@@ -7,10 +7,10 @@ from random import Random
 import numpy as np
 import pytest
 
-from tests.support import careers, complete_jobs, frame, rows_of
+from tests.support import careers, complete_jobs, data_folder, frame, rows_of
 from worktrail.careers import queries
 from worktrail.operators.communities import communities
-from worktrail.operators.set_similarity import MAX_SMALL_SIZE, nearest_sets
+from worktrail.operators.set_similarity import nearest_sets
 from worktrail.operators.walks import page_rank
 
 EDGE = "source long, target long, weight long"
@@ -111,6 +111,13 @@ def test_communities_are_found_where_none_stand_out(spark, graph):
     assert modularity(weights, group) >= greedy_modularity(weights) - 0.03
 
 
+def test_long_chain_of_rising_weights_is_merged_to_the_end(spark):
+    weights = Counter({(node, node + 1): node + 1 for node in range(2_999)})
+    group = dict(rows_of(communities(edge_frame(spark, weights)), "node", "community"))
+    blocks = {node: node // 50 for node in group}
+    assert modularity(weights, group) >= modularity(weights, blocks) - 0.01
+
+
 def jaccard(one: set, other: set) -> float:
     return len(one & other) / len(one | other)
 
@@ -139,6 +146,26 @@ def test_similar_careers_are_nearly_always_the_best_ones(spark, any_folder):
     assert sum(gap <= 0.1 for gap in missed) >= 0.9 * len(missed)
 
 
+def test_short_and_long_careers_alike_get_their_best_partner(spark):
+    folder, titles = data_folder("sf0.1"), defaultdict(set)
+    for person, title in complete_jobs(folder, "id", "title"):
+        titles[person].add(title)
+    rows, holders = sorted(rows_of(queries.similar_careers(spark, folder))), defaultdict(list)
+    for number, (person, *_) in enumerate(rows):
+        for title in titles[person]:
+            holders[title].append(number)
+    sizes = np.array([row[1] for row in rows])
+    for shortest, longest in [(3, 4), (5, 10), (11, sizes.max())]:
+        gaps = []
+        for number in np.flatnonzero((sizes >= shortest) & (sizes <= longest))[:1_000]:
+            person, size, _, similarity = rows[number]
+            sharers = np.concatenate([holders[title] for title in titles[person]])
+            shared = np.bincount(sharers[sharers != number], minlength=len(rows))
+            if (best := (shared / (sizes + size - shared)).max()) >= 0.5:
+                gaps.append(best - (similarity or 0))
+        assert sum(gap <= 0.1 for gap in gaps) >= 0.9 * len(gaps) > 0
+
+
 def nearest(spark, sets: dict) -> list[tuple]:
     members = [(owner, item) for owner, items in sets.items() for item in items]
     return rows_of(nearest_sets(frame(spark, members, "owner long, item long")))
@@ -146,7 +173,7 @@ def nearest(spark, sets: dict) -> list[tuple]:
 
 def test_small_sets_get_exactly_their_best_partner(spark, either_route):
     chance = Random(1)
-    sizes = [chance.randint(1, MAX_SMALL_SIZE) for _ in range(150)]
+    sizes = [chance.randint(1, 10) for _ in range(150)]
     sets = {owner: set(chance.sample(range(18), size)) for owner, size in enumerate(sizes)}
     sets |= {owner: {1, 2, 3} for owner in range(200, 300)}
     assert set(shortfalls(nearest(spark, sets), sets)) == {0}

@@ -2,21 +2,20 @@
 
 Two kinds of step take turns, each applied to the whole graph at once: groups merge into the
 neighbouring group that raises modularity most, and single nodes move to a group that suits them
-better, which undoes early mistakes. The direction of the edges plays no role.
+better, which undoes early mistakes. The search ends when no merge of two groups would raise
+modularity. The direction of the edges plays no role.
 """
 
 from dataclasses import dataclass, replace
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worktrail.operators.ranking import first_per_group
 from worktrail.operators.skew import Groups
 from worktrail.sources.scratch import Relay, materialize, scratch_scope
 
-# A step that raises modularity by less is not worth another of its kind.
-_MIN_PROGRESS = 1e-3
-
 
 @dataclass(frozen=True)
 class _Grouping:
@@ -73,8 +72,11 @@ class _Search:
         degrees = self.edges.groupBy("node").agg(F.sum("weight").alias("degree"))
         return self.evaluate(degrees.withColumn("group", F.col("node")))
 
-    def merge_groups(self, current: _Grouping) -> _Grouping | None:
-        """Merge each group into its best partner, if that is larger and stays where it is."""
+    def wishes(self, current: _Grouping) -> DataFrame:
+        """Each ``group`` whose best partner, ``other``, is larger, with the ``gain`` of a merge.
+
+        There is a wish as long as any merge has a positive gain.
+        """
         gain = F.col("weight") - F.col("volume") * F.col("other_volume") / self.volume
         options = (
             current.ties.where(F.col("other") != F.col("group"))
@@ -83,20 +85,45 @@ class _Search:
             .where(gain > 0)
         )
 
-        def size(volume: str, group: str):
+        def size(volume: str, group: str) -> Column:
             return F.struct(F.col(volume).alias("volume"), F.xxhash64(group).alias("lot"))
 
-        wishes = materialize(
+        return materialize(
             first_per_group(options, ["group"], [gain.desc(), size("other_volume", "other").desc()])
             .where(size("other_volume", "other") > size("volume", "group"))
-            .select("group", "other")
+            .select("group", "other", gain.alias("gain"))
         )
-        if wishes.isEmpty():
-            return None
-        leaving = wishes.select(F.col("group").alias("other"))
-        merges = self.groups(wishes, "other").lookup(wishes, leaving, "left_anti")
-        merged = self.groups(current.members, "group").lookup(current.members, merges, "left")
-        return self.evaluate(merged.withColumn("group", F.coalesce("other", "group")))
+
+    def grant(self, wishes: DataFrame, seed: int) -> DataFrame:
+        """Wishes that can be met together, because no group both leaves and receives.
+
+        The wish for a partner that has none itself is always met. Along chains of wishes, a coin
+        says who stays and who moves, so a fixed share of a chain merges however long it is.
+        """
+        by_partner = self.groups(wishes, "other")
+
+        def moves(group: str) -> Column:
+            return F.xxhash64(F.lit(seed), group) < 0
+
+        def unless_partner_in(some: DataFrame, leaving: DataFrame) -> DataFrame:
+            return by_partner.lookup(some, leaving.select("group").toDF("other"), "left_anti")
+
+        certain = unless_partner_in(wishes, wishes)
+        by_lot = unless_partner_in(wishes.where(moves("group") & ~moves("other")), certain)
+        return certain.unionByName(by_lot).distinct()
+
+    def merge_groups(self, current: _Grouping, merges: DataFrame) -> _Grouping:
+        """Carry out the merges, or one per partner if together they would do harm."""
+        by_group = self.groups(current.members, "group")
+
+        def after(some: DataFrame) -> _Grouping:
+            merged = by_group.lookup(current.members, some, "left")
+            return self.evaluate(merged.withColumn("group", F.coalesce("other", "group")))
+
+        proposal = after(merges)
+        if proposal.modularity > current.modularity:
+            return proposal
+        return after(first_per_group(merges, ["other"], [F.desc("gain"), "group"]))
 
     def move_nodes(self, current: _Grouping) -> _Grouping | None:
         """Move each node to the group that it is most strongly tied to, beyond chance."""
@@ -111,14 +138,13 @@ class _Search:
     def climb(self) -> _Grouping:
         """Start from single nodes and keep every step that raises modularity."""
         best = self.singletons()
-        while True:
-            reached = best.modularity
-            for step in (self.merge_groups, self.move_nodes):
-                proposal = step(best)
-                if proposal is not None and proposal.modularity > best.modularity:
-                    best = proposal
-            if best.modularity - reached < _MIN_PROGRESS:
-                return best
+        seeds = count()
+        while not (wishes := self.wishes(best)).isEmpty():
+            best = self.merge_groups(best, self.grant(wishes, next(seeds)))
+            proposal = self.move_nodes(best)
+            if proposal is not None and proposal.modularity > best.modularity:
+                best = proposal
+        return best
 
 
 def communities(edges: DataFrame) -> DataFrame:

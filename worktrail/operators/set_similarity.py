@@ -1,105 +1,81 @@
 """The nearest neighbour of each set, among those with a Jaccard similarity of at least 1/2.
 
-The input has one row per ``owner`` and ``item``. The owners of an item are never compared with
-each other, so the work grows in step with the input however alike the sets are.
-
-* Among small sets the search is exact. Each lists its subsets of at least half its size. Of the
-  sets that contain a subset, the smallest is the best partner that this subset can give, so one
-  aggregate per subset finds all neighbours.
-* A large set has too many subsets. The sets are sorted by many different MinHash signatures,
-  which tends to put similar ones side by side, and those neighbours are compared item by item
-  (Bawa, Condie and Ganesan, "LSH Forest", 2005). This can miss a partner, but every similarity
-  that it reports is exact.
+The input has one row per ``owner`` and ``item``. Identical sets are each other's partners, and only
+one of them takes part in the search. Its items are ordered rarest first. Two similar sets have
+their first two common items in about the first half of both, so each set is listed under pairs of
+nearby items from there. Under each pair, the sets are sorted by the items that follow it, and each
+is compared with its nearest neighbours in that order and with the smallest set.
+
+So the work grows in step with the input, however alike the sets are. The search can miss a set's
+best partner, but every similarity that it reports is exact.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from worktrail.functions.columns import quotient
 from worktrail.operators.ranking import first_per_group
-from worktrail.operators.sequences import Sequences, previous
-from worktrail.operators.skew import Groups, with_group_totals
+from worktrail.operators.sequences import Sequences, group_min, rows_before
+from worktrail.operators.skew import Groups, lookup, with_group_totals
 from worktrail.sources.scratch import materialize
 
-MAX_SMALL_SIZE = 10
+# The two items of a pair are at most so many places apart.
+_MAX_GAP = 4
+_SORTED_BY_ITEMS = 3
+_NEIGHBOURS = 8
+# Neighbours are taken within stretches of so many sets, which any task can handle.
+_STRETCH = 10_000
 
-_N_SIGNATURES = 32
-# Signature i consists of these MinHashes, counted from the i-th. No two of the offsets are the
-# same distance apart, so two signatures share at most one MinHash.
-_SIGNATURE_OFFSETS = (0, 1, 4, 9, 11)
 
+def _ordered_sets(members: DataFrame, sizes: DataFrame, by_owner: Groups) -> DataFrame:
+    """Each ``owner`` with its ``items``, rarest first.
 
-def _jaccard(overlap: Column, size: Column, other_size: Column) -> Column:
-    return (overlap / (size + other_size - overlap)).alias("similarity")
-
-
-def _describe(members: DataFrame) -> DataFrame:
-    """One row per set: its ``size``, its ``minhashes``, and its ``items`` if it is small."""
-    small_item = F.when(F.col("size") <= MAX_SMALL_SIZE, F.col("item"))
-    minhashes = (F.min(F.hash(F.lit(seed), "item")) for seed in range(_N_SIGNATURES))
-    return members.groupBy("owner", "size").agg(
-        F.sort_array(F.collect_list(small_item)).alias("items"),
-        F.array(*minhashes).alias("minhashes"),
-    )
-
-
-def _small_pairs(sets: DataFrame, min_size: int) -> DataFrame:
-    """Pairs of small sets, among them every small set's best one."""
-    mask, size, overlap = F.col("mask"), F.col("size"), F.col("overlap")
-    chosen = [
-        F.when(F.bit_get(mask, F.lit(i)) == 1, F.get("items", i)) for i in range(MAX_SMALL_SIZE)
-    ]
-    digests = {f"digest_{seed}": F.xxhash64(F.lit(seed), *chosen) for seed in (1, 2)}
-    subsets = (
-        sets.where(size <= MAX_SMALL_SIZE)
-        .withColumn("mask", F.explode(F.sequence(F.lit(1), F.pow(2, size).cast("int") - 1)))
-        .withColumn("overlap", F.bit_count(mask))
-        .where(_jaccard(overlap, size, F.greatest(overlap, F.lit(min_size))) >= 0.5)
-        .withColumns(digests)
-        .select("owner", "size", "overlap", *digests)
-    )
-    return with_group_totals(subsets, *digests, smallest=F.min(F.struct("size", "owner"))).select(
-        "owner",
-        F.col("smallest.owner").alias("partner"),
-        _jaccard(overlap, size, F.col("smallest.size")),
-    )
+    The largest set is left out if no other has half its size. It can have no partner then, and it
+    may be that of a placeholder owner, too large for one row.
+    """
+    runner_up = sizes.orderBy(F.desc("size")).limit(2).select(F.min("size")).scalar()
+    eligible = sizes.where(F.col("size") <= 2 * runner_up).select("owner")
+    rarities = members.groupBy("item").count()
+    ranked = by_owner.lookup(lookup(members, rarities, "item"), eligible)
+    return Sequences.of(ranked, by_owner, ["count", "item"]).gather("item").toDF("owner", "items")
 
 
-def _signature_neighbours(sets: DataFrame) -> DataFrame:
-    """Sets of comparable size, at least one of them large, that some signature sorts together."""
-    number, size, partner_size = F.col("number"), F.col("size"), F.col("before.size")
-    signature = {
-        f"hash_{offset}": F.get("minhashes", (number + offset) % _N_SIGNATURES)
-        for offset in _SIGNATURE_OFFSETS
-    }
-    first, second, *rest = signature
+def _candidates(sets: DataFrame) -> DataFrame:
+    """Distinct pairs (``owner``, ``partner``) of sets of comparable size that are worth comparing."""
+    first, second, size = F.col("first"), F.col("second"), F.col("size")
+    half = quotient(size, 2).cast("int")
     listings = (
-        sets.where(2 * size > MAX_SMALL_SIZE)
-        .withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(_N_SIGNATURES - 1))))
-        .withColumns(signature)
-        .select("owner", "size", F.xxhash64(number, first, second).alias("bucket"), *rest)
+        sets.withColumn("size", F.size("items"))
+        .withColumn("first", F.explode(F.sequence(F.lit(0), half)))
+        .withColumn("second", F.explode(F.sequence(first + 1, F.least(first + _MAX_GAP, half + 1))))
+        .select(
+            F.xxhash64(F.get("items", first), F.get("items", second)).alias("pair"),
+            F.slice("items", second + 2, _SORTED_BY_ITEMS).alias("further"),
+            F.struct(size, "owner").alias("set"),
+        )
     )
-    larger = F.greatest(size, partner_size)
+    stretch = Window.partitionBy("pair", quotient(F.col("place"), _STRETCH)).orderBy("place")
+    before = F.collect_list("set").over(stretch.rowsBetween(-_NEIGHBOURS, -1))
+    one, other = F.col("set"), F.col("other")
     return (
-        Sequences.of(listings, Groups.probe(listings, "bucket"), [*rest, "size", "owner"])
-        .annotate(before=previous("owner", "size"))
+        Sequences.of(listings, Groups.probe(listings, "pair"), ["further", "set"])
+        .annotate(place=rows_before(), smallest=group_min(one))
         .rows()
-        .where((larger > MAX_SMALL_SIZE) & partner_size.between(size / 2, 2 * size))
-        .select("owner", size, "before.owner", partner_size)
-        .toDF("owner", "size", "partner", "partner_size")
+        .withColumn("near", F.array_append(before, F.col("smallest")))
+        .select(one, F.explode("near").alias("other"))
+        .where((one != other) & other["size"].between(one["size"] / 2, 2 * one["size"]))
+        .select(F.least(one.owner, other.owner), F.greatest(one.owner, other.owner))
+        .toDF("owner", "partner")
         .distinct()
     )
 
 
-def _compare(candidates: DataFrame, members: DataFrame, by_owner: Groups) -> DataFrame:
-    """The similarity of each candidate pair, counted by a join so that no set is gathered."""
-    items = members.where(2 * F.col("size") > MAX_SMALL_SIZE).select("owner", "item")
-    return (
-        by_owner.lookup(items, candidates)
-        .join(items.withColumnRenamed("owner", "partner"), ["partner", "item"])
-        .groupBy("owner", "partner", "size", "partner_size")
-        .agg(_jaccard(F.count("*"), F.col("size"), F.col("partner_size")))
-        .select("owner", "partner", "similarity")
-    )
+def _compare(candidates: DataFrame, sets: DataFrame) -> DataFrame:
+    overlap = F.size(F.array_intersect("items", "others"))
+    halves = lookup(candidates, sets, "owner")
+    compared = Groups.probe(candidates, "partner").lookup(halves, sets.toDF("partner", "others"))
+    similarity = overlap / (F.size("items") + F.size("others") - overlap)
+    return compared.select("owner", "partner", similarity.alias("similarity"))
 
 
 def nearest_sets(members: DataFrame, min_size: int = 1) -> DataFrame:
@@ -108,17 +84,20 @@ def nearest_sets(members: DataFrame, min_size: int = 1) -> DataFrame:
     The last two are null if no other such set was found to be similar enough.
     """
     by_owner = Groups.probe(members, "owner")
-    members = by_owner.condense(members.select("owner", "item"), lambda rows: rows.distinct())
-    sized = by_owner.with_totals(members, size=F.count("*"))
-    members = materialize(sized.where(F.col("size") >= min_size))
-    sets = materialize(_describe(members))
-
+    members = materialize(members.select("owner", F.xxhash64("item").alias("item")).distinct())
+    sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
+    sizes = materialize(sizes.where(F.col("size") >= min_size))
+    sets = materialize(_ordered_sets(members, sizes, by_owner))
+    sets = materialize(with_group_totals(sets, "items", partner=F.min("owner")))
+
+    is_first = F.col("owner") == F.col("partner")
+    different = sets.where(is_first).select("owner", "items")
     both_ways = F.stack(F.lit(2), "owner", "partner", "partner", "owner")
     pairs = (
-        _small_pairs(sets, min_size)
-        .union(_compare(_signature_neighbours(sets), members, by_owner))
-        .where((F.col("similarity") >= 0.5) & (F.col("owner") != F.col("partner")))
+        _compare(materialize(_candidates(different)), different)
+        .where(F.col("similarity") >= 0.5)
+        .union(sets.where(~is_first).select("owner", "partner", F.lit(1.0)))
         .select(both_ways.alias("owner", "partner"), "similarity")
     )
     best = first_per_group(pairs, ["owner"], [F.desc("similarity"), "partner"])
-    return sets.select("owner", "size").join(best, "owner", "left")
+    return sizes.join(best, "owner", "left")
