@@ -1,19 +1,16 @@
 """Putting every text's shingles into one global order, rarest first, and cutting it into fragments.
 
 A shingle's place in the order is its *rank*: its frequency class, the logarithm of the number of
-texts that have it, followed by 57 bits of its hash. Each frequency class is one *fragment*.
+texts that have it, followed by a serial number. Each frequency class is one *fragment*.
 
 Ranking takes two shuffles. The first brings together the texts of each shingle, and drops the
 shingles of a single text, which is most of them. The second brings each text's remaining ranks
-together again. Both move *parcels* of many shingles, since a row for each would be several times
-the size of the corpus.
+together again. Both move *parcels* of many postings at eight bytes each, since a row for each
+would be several times the size of the corpus.
 """
 
-from __future__ import annotations
-
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
@@ -24,87 +21,75 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worktrail.llm.arrays import Ragged, offsets_of, run_offsets, run_starts
+from worktrail.llm.arrays import Ragged, mix, offsets_of, run_offsets
 from worktrail.llm.batches import ship_library, sizes_of, slices
 from worktrail.llm.shingles import shingle_hashes
 from worktrail.operators.skew import shuffle_partitions
 
-_HASH_BITS = 57
-_MOST_COMMON = 63
-# Every text sends this extra, last rank, so that it is heard of even if it shares nothing.
-_ROLL_CALL = np.iinfo(np.int64).max
+# The text behind one reducing task. That task needs about ten times as much memory.
+BUCKET_BYTES_SETTING = "spark.worktrail.shingleBucketBytes"
+DEFAULT_BUCKET_BYTES = 8 << 20
 
-_TEXT_BYTES_PER_BUCKET = 8 << 20
-_TEXT_BYTES_PER_SLICE = 6 << 20
+_SERIAL_BITS = 57
+_TEXT_BYTES_PER_SLICE = 4 << 20
 _COMMON_FROM_TEXTS = 4_000
 _COMMON_IN_SAMPLE = 16
 _MAX_COMMON = 1_000_000
 
-_OWNER = np.dtype([("key", "<u8", 2), ("size", "<i4")])
-_PARCELS = "bucket int, owners binary, counts binary, shingles binary"
-_SEGMENTS = "array<struct<fragment int, ranks array<long>>>"
+# What each text reports about itself, so that it is heard of even if it shares nothing.
+_ENTRY = np.dtype([("node", "<i8"), ("key", "V16"), ("size", "<i8")])
+_CONTENTS = ("low", "high", "entries")
+_PARCELS = "bucket int, is_home boolean, low binary, high binary, entries binary"
+_RANKED = """
+    node long, key binary, size long, n_unique long,
+    segments array<struct<fragment int, ranks array<long>>>
+"""
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def _each_as_binary(records: np.ndarray) -> pa.Array:
-    width = math.prod(records.shape[1:])
-    return Ragged(records.ravel(), np.arange(len(records) + 1) * width).to_binary()
-
-
-@dataclass(frozen=True)
-class _Postings:
-    """Shingles, each with the number of its text in ``owners``."""
-
-    owners: np.ndarray
-    texts: np.ndarray
-    shingles: np.ndarray
-
-    @classmethod
-    def unpack(cls, parcels: pa.Table) -> _Postings:
-        """The postings of some parcels. Copies of a text become one owner."""
-        listed, counts, shingles = (
-            Ragged.of_bytes(parcels[name].combine_chunks(), kind).values
-            for name, kind in (("owners", _OWNER), ("counts", np.int32), ("shingles", np.int64))
-        )
-        distinct = _each_as_binary(listed).dictionary_encode()
-        owners = Ragged.of_bytes(distinct.dictionary, _OWNER).values
-        return cls(owners, np.repeat(distinct.indices.to_numpy(), counts), shingles)
-
-    def home_buckets(self, n_buckets: int) -> np.ndarray:
-        """A bucket for each posting that depends only on its text."""
-        return (self.owners["key"][:, 0] % n_buckets).astype(np.int64)[self.texts]
-
-    def pack(self, buckets: np.ndarray) -> pa.Table:
-        """One parcel for each bucket, in which a text's shingles share a single mention of it."""
-        buckets = buckets.astype(np.min_scalar_type(buckets.max(initial=0)))
-        order = np.argsort(buckets, kind="stable")
-        buckets, texts = buckets[order], self.texts[order]
-        parcels, mentions = run_offsets(buckets), run_offsets(buckets, texts)
-        per_parcel = np.searchsorted(mentions, parcels)
-        columns = {
-            "owners": Ragged(self.owners[texts[mentions[:-1]]], per_parcel),
-            "counts": Ragged(np.diff(mentions).astype(np.int32), per_parcel),
-            "shingles": Ragged(self.shingles[order], parcels),
-        }
-        packed = {name: rows.to_binary().cast(pa.binary()) for name, rows in columns.items()}
-        return pa.table({"bucket": buckets[parcels[:-1]].astype(np.int32), **packed})
+def _parcels(buckets: np.ndarray, is_home: bool, **contents: np.ndarray) -> pa.Table:
+    """One row per bucket, with the raw bytes of its share of ``contents``."""
+    buckets = buckets.astype(np.min_scalar_type(buckets.max(initial=0)))
+    order = np.argsort(buckets, kind="stable")
+    bounds = run_offsets(buckets[order])
+    addresses = buckets[order[bounds[:-1]]].astype(np.int32)
+    columns = dict.fromkeys(_CONTENTS, pa.nulls(len(addresses), pa.binary())) | {
+        name: Ragged(values[order], bounds).to_binary().cast(pa.binary())
+        for name, values in contents.items()
+    }
+    return pa.table({"bucket": addresses, "is_home": np.full(len(addresses), is_home), **columns})
 
 
-def _shingle_sets(batches: Batches, width: int) -> Iterator[tuple[pa.Array, Ragged]]:
-    """The key and the set of shingles of each distinct text of a slice of the rows."""
-    for batch in batches:
-        for part in slices(sizes_of(batch["text"]), _TEXT_BYTES_PER_SLICE):
-            keys = batch["key"][part].unique()
-            texts = batch["text"][part].take(pc.index_in(keys, value_set=batch["key"][part]))
-            hashes = shingle_hashes(texts, width)
-            short = Ragged((hashes.values >> (64 - _HASH_BITS)).view(np.int64), hashes.offsets)
-            yield keys, short.tally()[0]
+def _sent_home(nodes: np.ndarray, n_buckets: int, **contents: np.ndarray) -> pa.Table:
+    return _parcels(mix(nodes.astype(np.uint64)) % n_buckets, True, **contents)
+
+
+def _content(parcels: pa.Table, name: str, kind: np.dtype = np.dtype(np.int64)) -> np.ndarray:
+    return Ragged.of_bytes(parcels[name].combine_chunks(), kind).values
+
+
+def _pack(values: np.ndarray, nodes: np.ndarray) -> dict[str, np.ndarray]:
+    """Part the bits that vary within a parcel from those that the shuffle will compress away."""
+    return {"low": values << 16 | nodes & 0xFFFF, "high": nodes & ~0xFFFF | values >> 48}
+
+
+def _unpack(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    low, high = _content(parcels, "low"), _content(parcels, "high")
+    return high << 48 | low >> 16 & 2**48 - 1, high & ~0xFFFF | low & 0xFFFF
+
+
+def _ranks(n_texts: np.ndarray, bucket: int, n_buckets: int) -> np.ndarray:
+    """The ranks of a bucket's shingles. The common shingles count as one more bucket."""
+    serials = np.arange(len(n_texts)) * (n_buckets + 1) + bucket
+    return np.log2(n_texts).astype(np.int64) << _SERIAL_BITS | serials
 
 
 def _list_shingles(width: int, batches: Batches) -> Batches:
-    for keys, sets in _shingle_sets(batches, width):
-        yield pa.record_batch({"key": keys, "shingles": sets.to_lists()})
+    for batch in batches:
+        for part in slices(sizes_of(batch["text"])):
+            sets, _ = shingle_hashes(batch["text"][part], width).tally()
+            yield pa.record_batch({"shingle": sets.values.view(np.int64)})
 
 
 def _common_shingles(texts: DataFrame, width: int) -> pa.Table:
@@ -116,10 +101,9 @@ def _common_shingles(texts: DataFrame, width: int) -> pa.Table:
     """
     fraction = _COMMON_IN_SAMPLE / _COMMON_FROM_TEXTS
     return (
-        texts.sample(fraction, seed=0)
-        .withColumn("key", F.monotonically_increasing_id())
-        .mapInArrow(partial(_list_shingles, width), "key long, shingles array<long>")
-        .select(F.explode("shingles").alias("shingle"))
+        texts.select("text")
+        .sample(fraction, seed=0)
+        .mapInArrow(partial(_list_shingles, width), "shingle long")
         .groupBy("shingle")
         .agg((F.count("*") / fraction).alias("n_texts"))
         .where(F.col("n_texts") >= _COMMON_FROM_TEXTS)
@@ -129,84 +113,80 @@ def _common_shingles(texts: DataFrame, width: int) -> pa.Table:
     )
 
 
-def _ranks(shingles: np.ndarray, n_texts: np.ndarray) -> np.ndarray:
-    """Put the frequency class, which is at least 1, in front of each hash."""
-    return np.clip(np.log2(n_texts), 1, _MOST_COMMON - 1).astype(np.int64) << _HASH_BITS | shingles
+def _send_shingles(width: int, n_buckets: int, common: Broadcast, batches: Batches) -> Batches:
+    """Address each shingle by its hash, but rank a common one here and send it to its text."""
+    listed = common.value["shingle"].combine_chunks().view(pa.uint64())
+    listed_ranks = _ranks(common.value["n_texts"].to_numpy(), n_buckets, n_buckets)
+    for batch in batches:
+        batch = batch.take(pc.index_in(batch["key"].unique(), value_set=batch["key"]))
+        for part in slices(sizes_of(batch["text"]), _TEXT_BYTES_PER_SLICE):
+            sets, _ = shingle_hashes(batch["text"][part], width).tally()
+            keys = Ragged.of_bytes(batch["key"][part], _ENTRY["key"]).values
+            entries = np.rec.fromarrays([batch["node"][part], keys, sets.lengths], _ENTRY)
+            yield from _sent_home(entries["node"], n_buckets, entries=entries).to_batches()
 
+            nodes = np.repeat(entries["node"], sets.lengths)
+            places = pc.index_in(sets.values, value_set=listed).fill_null(-1).to_numpy()
+            ranked = _pack(listed_ranks[places[places >= 0]], nodes[places >= 0])
+            yield from _sent_home(nodes[places >= 0], n_buckets, **ranked).to_batches()
 
-def _send_shingles(width: int, n_buckets: int, common: Broadcast, batches: Batches) -> Batches:
-    """Address each shingle to its hash's bucket; rank a common one here and spread it by text."""
-    listed = common.value["shingle"].combine_chunks()
-    listed_ranks = _ranks(listed.to_numpy(), common.value["n_texts"].to_numpy())
-    for keys, sets in _shingle_sets(batches, width):
-        owners = np.zeros(len(sets), _OWNER)
-        owners["key"] = Ragged.of_bytes(keys, "<u8").values.reshape(-1, 2)
-        owners["size"] = sets.lengths
-        shingles = np.insert(sets.values, sets.offsets[1:], _ROLL_CALL)
-        places = pc.index_in(shingles, value_set=listed).fill_null(-1).to_numpy()
-        shingles[places >= 0] = listed_ranks[places[places >= 0]]
-        texts = np.repeat(np.arange(len(sets), dtype=np.int32), sets.lengths + 1)
-        postings = _Postings(owners, texts, shingles)
-        is_ranked = shingles >> _HASH_BITS > 0
-        buckets = np.where(is_ranked, postings.home_buckets(n_buckets), shingles % n_buckets)
-        yield from postings.pack(buckets).to_batches()
+            # Within its bucket, 48 bits of a hash are enough to tell a shingle from the others.
+            hashes = sets.values[places < 0]
+            unranked = _pack((hashes >> 16).view(np.int64), nodes[places < 0])
+            yield from _parcels(hashes % n_buckets, False, **unranked).to_batches()
 
 
 def _rank_shared(parcels: pa.Table, n_buckets: int) -> pa.Table:
-    """Count each shingle's distinct texts, and send the ranks of the shared ones to those texts."""
-    postings = _Postings.unpack(parcels)
-    order = np.argsort(postings.shingles)
-    shingles = postings.shingles[order]
-    is_first = np.append(run_starts(shingles), True)
-    kept = ~(is_first[:-1] & is_first[1:]) | (shingles >> _HASH_BITS > 0)
-    distinct = shingles[kept & is_first[:-1]]
-    pairs = np.sort((np.cumsum(is_first[:-1][kept]) - 1) << 32 | postings.texts[order[kept]])
-    pairs = pairs[run_starts(pairs)]
-    numbers, texts = pairs >> 32, pairs.astype(np.int32)
-    n_texts, is_ranked = np.bincount(numbers), distinct >> _HASH_BITS > 0
-    ranks = np.where(is_ranked, distinct, _ranks(distinct, n_texts))
-    sent = np.flatnonzero((is_ranked | (n_texts > 1))[numbers])
-    sent = sent[np.argsort(texts[sent])]
-    shared = _Postings(postings.owners, texts[sent], ranks[numbers[sent]])
-    return shared.pack(shared.home_buckets(n_buckets))
+    """Count the texts of each shingle, and send the ranks of the shared ones to those texts."""
+    shingles, nodes = _unpack(parcels.filter(pc.invert(parcels["is_home"])))
+    order = np.argsort(shingles)
+    n_texts = np.diff(run_offsets(shingles[order]))
+    nodes, n_texts = nodes[order[np.repeat(n_texts > 1, n_texts)]], n_texts[n_texts > 1]
+    ranks = np.repeat(_ranks(n_texts, parcels["bucket"][0].as_py(), n_buckets), n_texts)
+    by_text = np.argsort(nodes)
+    shared = _sent_home(nodes[by_text], n_buckets, **_pack(ranks[by_text], nodes[by_text]))
+    return pa.concat_tables([shared, parcels.filter(parcels["is_home"]).cast(shared.schema)])
 
 
 def _cut_into_segments(parcels: pa.Table, threshold: Fraction) -> pa.Table:
-    postings = _Postings.unpack(parcels)
-    sizes = postings.owners["size"].astype(np.int64)
-    n_shared = np.bincount(postings.texts) - 1
-    can_link = n_shared * threshold.denominator >= sizes * threshold.numerator
-    kept = np.flatnonzero(can_link[postings.texts] & (postings.shingles != _ROLL_CALL))
-    kept = kept[np.argsort(postings.texts[kept])]
-    ranks, _ = Ragged(postings.shingles[kept], offsets_of(n_shared * can_link)).tally()
-    fragments = (ranks.values >> _HASH_BITS).astype(np.int32)
-    cuts = run_offsets(ranks.owners(), fragments)
+    entries = np.sort(_content(parcels, "entries", _ENTRY), order="node")
+    ranks, nodes = _unpack(parcels)
+    texts = np.searchsorted(entries["node"], nodes)
+    n_shared = np.bincount(texts, minlength=len(entries))
+    can_link = n_shared * threshold.denominator >= entries["size"] * threshold.numerator
+    kept = np.flatnonzero(can_link[texts])
+    sets, _ = Ragged(ranks[kept[np.argsort(texts[kept])]], offsets_of(n_shared * can_link)).tally()
+    fragments = (sets.values >> _SERIAL_BITS).astype(np.int32)
+    cuts = run_offsets(sets.owners(), fragments)
     segments = pa.StructArray.from_arrays(
-        [fragments[cuts[:-1]], Ragged(ranks.values, cuts).to_lists()], ["fragment", "ranks"]
+        [fragments[cuts[:-1]], Ragged(sets.values, cuts).to_lists()], ["fragment", "ranks"]
     )
-    per_text = pa.array(np.searchsorted(cuts, ranks.offsets), pa.int32())
+    per_text = pa.array(np.searchsorted(cuts, sets.offsets), pa.int32())
     return pa.table(
         {
-            "key": _each_as_binary(postings.owners["key"]).cast(pa.binary()),
-            "size": sizes,
-            "n_unique": sizes - n_shared,
+            "node": entries["node"].copy(),
+            "key": pa.array(entries["key"].tolist(), pa.binary()),
+            "size": entries["size"].copy(),
+            "n_unique": entries["size"] - n_shared,
             "segments": pa.ListArray.from_arrays(per_text, segments),
         }
     )
 
 
 def ranked_texts(texts: DataFrame, n_bytes: int, width: int, threshold: Fraction) -> DataFrame:
-    """One row for each distinct 16-byte ``key`` of ``texts``, which hold ``n_bytes`` of ``text``.
+    """Rank ``texts``, which hold ``n_bytes`` of ``text`` and a 16-byte ``key`` for each.
 
-    ``size`` counts the text's distinct shingles, and ``n_unique`` those that no other text has;
-    they lead the order. ``segments`` has the sorted ranks of the rest, by ``fragment``. It is empty
-    if so many shingles are unique that no similarity can reach ``threshold``.
+    Every key gets a row with a unique ``node``; copies in different batches get one each. ``size``
+    counts the text's distinct shingles, and ``n_unique`` those that no other node has, which lead
+    the order. ``segments`` has the sorted ranks of the rest, by ``fragment``. It is empty if so many
+    shingles are unique that no similarity can reach ``threshold``.
 
     The number of buckets follows ``n_bytes``, so a task's share does not grow with the corpus.
     """
     spark = texts.sparkSession
     ship_library(spark)
-    n_buckets = max(math.ceil(n_bytes / _TEXT_BYTES_PER_BUCKET), shuffle_partitions(spark))
+    bucket_bytes = int(spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
+    n_buckets = max(math.ceil(n_bytes / bucket_bytes), shuffle_partitions(spark))
     common = spark.sparkContext.broadcast(_common_shingles(texts, width))
 
     def rank_shared(parcels: pa.Table) -> pa.Table:
@@ -216,11 +196,14 @@ def ranked_texts(texts: DataFrame, n_bytes: int, width: int, threshold: Fraction
         return _cut_into_segments(parcels, threshold)
 
     return (
-        texts.mapInArrow(partial(_send_shingles, width, n_buckets, common), _PARCELS)
+        # Sorted, a task's copies are neighbours, and a repeated task numbers its rows alike.
+        texts.sortWithinPartitions("key")
+        .withColumn("node", F.monotonically_increasing_id())
+        .mapInArrow(partial(_send_shingles, width, n_buckets, common), _PARCELS)
         .repartitionById(n_buckets, "bucket")
         .groupBy("bucket")
         .applyInArrow(rank_shared, _PARCELS)
         .repartitionById(n_buckets, "bucket")
         .groupBy("bucket")
-        .applyInArrow(cut_into_segments, f"key binary, size long, n_unique long, segments {_SEGMENTS}")
+        .applyInArrow(cut_into_segments, _RANKED)
     )

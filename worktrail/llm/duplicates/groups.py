@@ -36,6 +36,15 @@ def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def _text_classes(ranked: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ``size`` and ``component`` of each ``key``. Only one node of each takes part in the join."""
+    nodes = materialize(ranked.groupBy("key", "size").agg(F.min("node").alias("node")))
+    linkable = materialize(ranked.where(F.size("segments") > 0).join(nodes, "node", "semi"))
+    return nodes.join(VerticalJoin(linkable, threshold).components(), "node", "left").select(
+        "key", "size", F.coalesce("component", "node").alias("component")
+    )
+
+
 def _classify(docs: DataFrame, doc_id: str, text: str, width: int, threshold: float) -> DataFrame:
     """A stored row for each document: ``doc`` (its id and text key), ``size`` and its group's."""
     if width < 1 or not 0 < threshold <= 1:
@@ -48,19 +57,17 @@ def _classify(docs: DataFrame, doc_id: str, text: str, width: int, threshold: fl
         members = materialize(texts.select("id", "key", F.octet_length("text").alias("n_bytes")))
         n_docs, n_bytes = members.agg(F.count("*"), F.sum("n_bytes")).first()
         ranked = ranked_texts(texts.select("key", "text"), n_bytes or 0, width, ratio)
-        nodes = materialize(ranked.withColumn("node", F.monotonically_increasing_id()))
-        classes = nodes.join(VerticalJoin(nodes, ratio).components(), "node", "left").select(
-            "key", "size", F.coalesce("component", "node").alias("component")
-        )
+        classes = _text_classes(materialize(ranked), ratio)
         placed = materialize(
             Groups.probe(members, "key", n_rows=n_docs)
             .lookup(members, classes)
             .select(F.struct("id", "key").alias("doc"), "size", "component")
         )
         ids_first = F.struct(F.col("doc.id").isNull().alias("lacks_id"), "doc")
-        grouped = Groups.probe(placed, "component", n_rows=n_docs).with_totals(
-            placed, first=F.min(ids_first), n_members=F.count("*")
+        totals = placed.groupBy("component").agg(
+            F.min(ids_first).alias("first"), F.count("*").alias("n_members")
         )
+        grouped = Groups.probe(placed, "component", n_rows=n_docs).lookup(placed, totals)
         has_words = F.col("size") > 0
         return result.advance(
             grouped.select(

@@ -94,7 +94,7 @@ class VerticalJoin:
             side, f"{side}_size", "fragment", f"{side}_ranks"
         )
 
-    def _links_among(self, pairs: DataFrame) -> DataFrame:
+    def links_among(self, pairs: DataFrame) -> DataFrame:
         """Count the pairs' overlaps fragment by fragment, and keep those whose sum suffices."""
         pairs = materialize(pairs)
         n_pairs = pairs.count()
@@ -113,8 +113,8 @@ class VerticalJoin:
     def components(self) -> DataFrame:
         """Each linked ``node`` with the least node of its ``component``; that one may lack a row."""
         by_rank = Groups.probe(self._postings(self._prefixes()), "rank")
-        groups = connected_components(self._links_among(self._anchor_pairs(by_rank)))
-        bridges = self._links_among(self._pairs_across(groups, by_rank))
+        groups = connected_components(self.links_among(self._anchor_pairs(by_rank)))
+        bridges = self.links_among(self._pairs_across(groups, by_rank))
         if bridges.isEmpty():
             return groups
         for end in ("source", "target"):
