@@ -58,11 +58,14 @@ class StoragePath:
             stream.close()
 
     def publish_text(self, text: str) -> None:
+        self.publish_bytes(text.encode("utf-8"))
+
+    def publish_bytes(self, content: bytes) -> None:
         """Create this file so that readers see all of it or nothing; fail if it exists."""
         draft = StoragePath(self._spark, f"{self}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft._path, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
