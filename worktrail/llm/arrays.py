@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 from numpy.typing import ArrayLike, DTypeLike
 
+_JOINT_MENDINGS = 3
+
+Step = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 def offsets_of(lengths: ArrayLike) -> np.ndarray:
     """Where each of consecutive rows begins, followed by where the last one ends."""
@@ -125,9 +129,42 @@ class Ragged:
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
 
 
-def run_in_lanes(
-    step: Callable[[np.ndarray, np.ndarray], np.ndarray], inputs: np.ndarray, start: np.ndarray
+def _mend_together(
+    step: Step, inputs: np.ndarray, states: np.ndarray, lanes: np.ndarray
 ) -> np.ndarray:
+    """Continue ``lanes`` until each meets its earlier states. Returns the lanes that never do."""
+    state = states[-1][..., lanes - 1]
+    for given, known in zip(inputs, states):
+        if not len(lanes):
+            break
+        state = step(state, given[..., lanes])
+        differs = (state != known[..., lanes]).reshape(-1, len(lanes)).any(axis=0)
+        lanes, state = lanes[differs], state[..., differs]
+        known[..., lanes] = state
+    return lanes
+
+
+def _mend_in_order(step: Step, inputs: np.ndarray, states: np.ndarray, lanes: np.ndarray) -> None:
+    """Redo ``lanes`` and all that they change, once each.
+
+    It is periodic input that never forgets a wrong start, so most of these lanes repeat another.
+    """
+    doubtful, alike = set(lanes.tolist()), {}
+    for lane in range(min(doubtful, default=states.shape[-1]), states.shape[-1]):
+        if lane not in doubtful:
+            continue
+        state, given = states[-1][..., [lane - 1]], inputs[..., [lane]]
+        twin = alike.setdefault((state.tobytes(), given.tobytes()), lane)
+        if twin == lane:
+            run = np.array(list(accumulate(given, step, initial=state))[1:])[..., 0]
+        else:
+            run = states[..., twin]
+        if (run[-1] != states[-1][..., lane]).any():
+            doubtful.add(lane + 1)
+        states[..., lane] = run
+
+
+def run_in_lanes(step: Step, inputs: np.ndarray, start: np.ndarray) -> np.ndarray:
     """All states of ``state = step(state, input)`` over one long sequence that is cut into lanes.
 
     The first axis of ``inputs`` is the position in a lane and the last one is the lane. All lanes
@@ -141,14 +178,8 @@ def run_in_lanes(
         states[position] = state = step(state, given)
     n_lanes = start.shape[-1]
     lanes = np.arange(1, n_lanes)
-    while len(lanes):
-        state = states[-1][..., lanes - 1]
-        for given, known in zip(inputs, states):
-            state = step(state, given[..., lanes])
-            differs = (state != known[..., lanes]).reshape(-1, len(lanes)).any(axis=0)
-            lanes, state = lanes[differs], state[..., differs]
-            if not len(lanes):
-                break
-            known[..., lanes] = state
-        lanes = lanes[lanes < n_lanes - 1] + 1
+    for _ in range(_JOINT_MENDINGS):
+        changed = _mend_together(step, inputs, states, lanes)
+        lanes = changed[changed < n_lanes - 1] + 1
+    _mend_in_order(step, inputs, states, lanes)
     return states

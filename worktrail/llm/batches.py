@@ -19,7 +19,6 @@ from pyspark.sql.types import StructType
 import worktrail
 from worktrail.functions.columns import named, unused_name
 from worktrail.llm.arrays import offsets_of, run_offsets
-from worktrail.llm.storage import created
 from worktrail.sources.files import NewFolder
 from worktrail.sources.scratch import shared_folder
 
@@ -44,10 +43,9 @@ def _ship_once(context: SparkContext) -> None:
     spark = SparkSession.active()
     folder = NewFolder(spark, shared_folder(spark), "library-")
     folder.remove_at_exit()
-    uri = (folder / f"{folder.name}.zip").uri()
-    with created(uri) as file:
-        file.write(content.getvalue())
-    context.addPyFile(uri)
+    file = folder / f"{folder.name}.zip"
+    file.publish_bytes(content.getvalue())
+    context.addPyFile(file.uri())
 
 
 def slices(sizes: np.ndarray, limit: int = SLICE_SIZE) -> Iterator[slice]:
