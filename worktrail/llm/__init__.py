@@ -2,5 +2,6 @@
 
 Unless it says otherwise, an operator returns the rows it was given, repeats included, with its
 results as further columns. A result replaces a column of the same name; all other columns pass
-through. A null text counts as an empty one, and an empty table gives an empty result.
+through. A null text counts as an empty one, bytes that are not UTF-8 read as U+FFFD, and an empty
+table gives an empty result.
 """

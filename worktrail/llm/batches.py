@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -60,17 +60,23 @@ def sizes_of(column: pa.Array) -> np.ndarray:
     return measure(column).fill_null(0).to_numpy().astype(np.int64)
 
 
+def valid_text(name: str) -> Column:
+    """The column as text, with U+FFFD for any bytes that are not UTF-8."""
+    return F.make_valid_utf8(named(name).cast("string"))
+
+
 def annotate(
     rows: DataFrame,
-    inputs: Sequence[str],
+    inputs: Sequence[str | Column],
     schema: str,
     worker: Callable[..., Sequence],
     slice_size: int = SLICE_SIZE,
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``worker`` computes from Arrow arrays of ``inputs``.
 
-    Nothing is shuffled, and only ``inputs`` travel to Python. The worker is broadcast, so its size
-    must be bounded. A Python process unpacks it once and uses it for all its tasks of the job.
+    A name among ``inputs`` stands for its ``valid_text``. Nothing is shuffled, and only ``inputs``
+    travel to Python. The worker is broadcast, so its size must be bounded. A Python process unpacks
+    it once and uses it for all its tasks of the job.
     """
     ship_library(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(worker)
@@ -87,9 +93,10 @@ def annotate(
 
     # Otherwise a filter on a result would be given its own copy of the function.
     function = F.arrow_udf(annotations, results).asNondeterministic()
+    arguments = (valid_text(given) if isinstance(given, str) else given for given in inputs)
     found = unused_name(rows, "_found")
     return (
-        rows.withColumn(found, function(*map(named, inputs)))
+        rows.withColumn(found, function(*arguments))
         .withColumns({name: F.col(found)[name] for name in results.names})
         .drop(found)
     )

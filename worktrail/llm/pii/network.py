@@ -42,7 +42,7 @@ class _Step(NamedTuple):
 def crf_gradients(
     scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray
 ) -> tuple[float, np.ndarray, np.ndarray]:
-    """Minus the log-likelihood of ``tags``, and its gradients, by the forward-backward algorithm."""
+    """Minus the log-likelihood of ``tags`` and its gradients, by the forward-backward method."""
     peaks = scores.max(axis=1, keepdims=True)
     weights, moves = np.exp(scores - peaks), np.exp(transitions)
     forward, backward, totals = weights.copy(), np.ones_like(weights), np.empty_like(peaks)

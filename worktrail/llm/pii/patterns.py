@@ -50,7 +50,8 @@ def _is_ip(text: str) -> bool:
             return not ipaddress.IPv6Address(text).is_unspecified
         except ValueError:
             return False
-    parts = [re.fullmatch("0*([0-9]{1,3})", part) for part in _SPELLED_DOT.sub(".", text).split(".")]
+    numbers = _SPELLED_DOT.sub(".", text).split(".")
+    parts = [re.fullmatch("0*([0-9]{1,3})", number) for number in numbers]
     return len(parts) == 4 and all(part and int(part[1]) <= 255 for part in parts)
 
 
@@ -73,7 +74,7 @@ _CHECKS = {
 
 
 def is_valid(kind: str, text: str) -> bool:
-    """Whether ``text`` can be of this kind in any notation: its ranges, lengths and check digits."""
+    """Whether ``text``, in any notation, has the ranges, length and check digit of its kind."""
     return bool(_CHECKS[kind](text))
 
 

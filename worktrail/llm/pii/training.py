@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from worktrail.llm.batches import valid_text
 from worktrail.llm.pii.examples import invent
 from worktrail.llm.pii.network import PADDING, Network, symbols_of
 from worktrail.llm.pii.patterns import KINDS
@@ -56,7 +57,8 @@ def _excerpts(sample: DataFrame) -> list[np.ndarray]:
         F.slice(F.coalesce("spans", F.array()), 1, _EXCERPTS_PER_TEXT),
         lambda span: F.greatest(span["start"] - _EXCERPT_CHARS // 3, F.lit(0)).cast("int"),
     )
-    spread = [(F.length("text") / _EXCERPTS_PER_TEXT * n).cast("int") for n in range(_EXCERPTS_PER_TEXT)]
+    distance = F.length("text") / _EXCERPTS_PER_TEXT
+    spread = [(distance * number).cast("int") for number in range(_EXCERPTS_PER_TEXT)]
     at = F.col("at")
     rows = sample.withColumn("at", F.explode(F.array_union(around_spans, F.array(*spread)))).select(
         F.substring("text", at + 1, F.lit(_EXCERPT_CHARS)),
@@ -130,4 +132,5 @@ def train_tagger(labelled: DataFrame, settings: TrainingSettings = TrainingSetti
     Without any rows, the tagger learns from the invented examples alone.
     """
     sample = sample_texts(labelled.select("text", "spans"), settings.sample_texts)
-    return _optimise(_Windows(_excerpts(sample), settings), settings)
+    excerpts = _excerpts(sample.withColumn("text", valid_text("text")))
+    return _optimise(_Windows(excerpts, settings), settings)

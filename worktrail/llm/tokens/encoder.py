@@ -36,10 +36,11 @@ def _steps(stage: dict | None, members: str) -> list[dict]:
 def _encodes_word_by_word(settings: dict) -> bool:
     """Whether white space is dropped and the ids of a word never depend on its neighbours."""
     splits = _steps(settings["pre_tokenizer"], "pretokenizers")
+    normalizers = _steps(settings["normalizer"], "normalizers")
     return (
         splits[:1] == [_WORD_SPLIT]
         and all(step["type"] == "ByteLevel" for step in splits[1:])
-        and all(step in _LOCAL_NORMALIZERS for step in _steps(settings["normalizer"], "normalizers"))
+        and all(step in _LOCAL_NORMALIZERS for step in normalizers)
         and not settings["model"].get("dropout")
         and not any(
             token["single_word"] or token["normalized"] or any(map(str.isspace, token["content"]))

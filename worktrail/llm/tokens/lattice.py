@@ -102,7 +102,8 @@ class MergeOrder:
         """Play both pieces' merges in order of rank: true if none across the border comes first."""
         left, right = np.divmod(pairs, self._size)
         apart = self._reachable[right]
-        left, right, running = self._first_step[left], self._first_step[right], np.arange(len(pairs))
+        left, right = self._first_step[left], self._first_step[right]
+        running = np.arange(len(pairs))
         while len(running):
             border = self._tail[left].astype(np.int64) * self._size + self._head[right]
             found = np.searchsorted(self._joined, border)

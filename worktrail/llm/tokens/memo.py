@@ -36,7 +36,8 @@ class ChunkMemo:
         for part in slices(np.fromiter(map(len, unseen), np.int64), _BYTES_AT_ONCE):
             if len(self._known) > self._capacity:
                 self._known = dict(islice(self._known.items(), self._capacity // 2))
-            for place, chunk, result in zip(places[part], unseen[part], self._compute(unseen[part])):
+            computed = self._compute(unseen[part])
+            for place, chunk, result in zip(places[part], unseen[part], computed, strict=True):
                 results[place] = result
                 if len(chunk) <= _LONGEST_KEPT_CHUNK:
                     self._known[chunk] = result

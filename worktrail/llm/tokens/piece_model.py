@@ -74,7 +74,8 @@ class PieceModel:
         if self._normalizer is not None:
             texts = pa.array(map(self._normalizer.normalize, texts.to_pylist()), texts.type)
         elif self.adds_space:
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+            prefixed = pc.binary_replace_slice(texts, 0, 0, " ")
+            texts = pc.if_else(pc.equal(texts, ""), texts, prefixed)
         return pc.replace_substring_regex(texts, SPACE_MARK, " ")
 
     def chunks(self, texts: pa.Array) -> Words:

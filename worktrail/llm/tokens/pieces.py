@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from worktrail.functions.columns import named
 from worktrail.llm.arrays import Ragged, offsets_of
 from worktrail.llm.batches import SLICE_SIZE, annotate, sizes_of
 from worktrail.llm.tokens.lattice import Segmenter
@@ -76,7 +77,7 @@ def decode_pieces(rows: DataFrame, model_path: str, ids: str = "ids") -> DataFra
     UTF-8 as U+FFFD. A null list gives an empty text.
     """
     decoder = PieceDecoder(PieceModel(model_path))
-    return annotate(rows, [ids], "decoded string", decoder, SLICE_SIZE // 4)
+    return annotate(rows, [named(ids)], "decoded string", decoder, SLICE_SIZE // 4)
 
 
 def _there_and_back(encoder: PieceEncoder, decoder: PieceDecoder, texts: pa.Array) -> tuple:

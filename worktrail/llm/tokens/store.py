@@ -22,12 +22,12 @@ from itertools import accumulate, chain
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worktrail.functions.columns import named
 from worktrail.llm.arrays import Ragged, offsets_of
-from worktrail.llm.batches import ship_library, sizes_of, slices
+from worktrail.llm.batches import ship_library, sizes_of, slices, valid_text
 from worktrail.llm.storage import created, new_folder, opened
 from worktrail.llm.tokens.encoder import IdEncoder
 from worktrail.llm.tokens.key_index import RUN, digest_halves, find_runs, read_records, write_index
@@ -95,7 +95,7 @@ class TokenStore:
             ]
 
     def get(self, key: int | str | None) -> list[np.ndarray]:
-        """The ids of each document under ``key``, by a few small reads whatever the store's size."""
+        """The ids of each document under ``key``, by a few small reads in a store of any size."""
         digest = hashlib.md5(b"\xff" if key is None else str(key).encode()).digest()
         part = zlib.crc32(digest) % len(self.keys_per_part)
         if not self.keys_per_part[part]:
@@ -252,7 +252,7 @@ def write_token_store(
     ship_library(spark)
     write = partial(_write_shard, folder, spark.sparkContext.broadcast(encoder), end_id)
     ordered = (
-        docs.select(named(key).alias("key"), named(text).alias("text"))
+        docs.select(named(key).alias("key"), valid_text(text).alias("text"))
         .withColumns({"tie": F.xxhash64("text"), "salt": F.spark_partition_id()})
         .repartitionByRange("key", "tie", "salt")
         .sortWithinPartitions("key", "tie")
