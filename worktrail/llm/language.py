@@ -1,7 +1,7 @@
 """Language identification by cross-parsing (Ziv and Merhav, 1993).
 
-Each language is represented by a reference text. A document is cut greedily into the longest
-phrases that occur in a reference. With c phrases against a reference of m bytes, c log m estimates
+Each language is represented by a sample text. A document is cut greedily into the longest
+phrases that occur in a sample. With c phrases against a sample of m bytes, c log m estimates
 the bits needed to describe the document in that language, and the cheapest language wins.
 """
 
@@ -10,9 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from worktrail.functions.columns import named
 from worktrail.llm.arrays import Ragged
-from worktrail.llm.batches import annotate
+from worktrail.llm.batches import annotate, valid_text
 from worktrail.llm.suffix_automaton import BORDER, SuffixAutomaton
 from worktrail.llm.words import SPACE, fold_characters
 
@@ -22,7 +21,7 @@ _LANE_BYTES = 256
 
 
 def letters_only(texts: list[str]) -> bytes:
-    """The texts' lower-cased words in UTF-8, with a space after a word and a border after a text."""
+    """The lower-cased words in UTF-8, with a space after each word and a border after each text."""
     ends = np.cumsum([len(text) + 2 for text in texts]) - 1
     characters = fold_characters("  ".join(texts) + "  ", str.isalpha)
     is_letter = characters != SPACE
@@ -54,7 +53,7 @@ class LanguageModel:
         phrases = self.count_phrases(texts.fill_null("").to_pylist())
         labels, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if (known := phrases.any(axis=1)).any():
-            bits = phrases[known] * np.log2([a.reference_length + 1 for a in self._automata])
+            bits = phrases[known] * np.log2([a.sample_length + 1 for a in self._automata])
             ranked = np.pad(np.sort(bits, axis=1), ((0, 0), (0, 1)), constant_values=np.inf)
             labels[known] = np.array(self.languages, object)[bits.argmin(axis=1)]
             scores[known] = 1 - ranked[:, 0] / ranked[:, 1]
@@ -71,19 +70,18 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn each language from a bounded sample of its rows.
 
-    The sample is the ``sample_texts`` distinct texts with the least hashes, as far as they fit into
-    ``sample_chars`` characters. So it depends neither on the order of the rows nor on copies. Rows
-    without a label or a letter teach nothing. More than ``max_languages`` labels are an error.
+    A hash deals a language's texts into ``sample_texts`` lots and draws one from each, as far as
+    they fit into ``sample_chars`` characters. So the sample depends neither on the order of the
+    rows nor on copies. Rows without a label or a letter teach nothing. More than ``max_languages``
+    labels are an error.
     """
-    rows = labelled.select(named(label).cast("string").alias("label"), named(text).alias("text"))
+    rows = labelled.select(valid_text(label).alias("label"), valid_text(text).alias("text"))
     rows = rows.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
     rows = rows.withColumn("draw", F.xxhash64("text"))
     in_turn = Window.partitionBy("label").orderBy("draw")
     drawn = (
-        rows.select("label", "draw", F.length("text").alias("size"))
-        .withColumn("turn", F.dense_rank().over(in_turn))
-        .where(F.col("turn") <= sample_texts)
-        .distinct()
+        rows.groupBy("label", F.pmod("draw", sample_texts))
+        .agg(F.min("draw").alias("draw"), F.min_by(F.length("text"), "draw").alias("size"))
         .withColumn("room", sample_chars + F.col("size") - F.sum("size").over(in_turn))
         .where(F.col("room") > 0)
         .select("label", "draw", F.col("room").cast("int"))

@@ -1,4 +1,4 @@
-"""The suffix automaton of a reference text, and the greedy parsing of other texts against it."""
+"""The suffix automaton of a sample text, and the greedy parsing of other texts against it."""
 
 import numpy as np
 
@@ -36,16 +36,16 @@ def _transitions(text: bytes) -> list[dict[int, int]]:
 
 
 class SuffixAutomaton:
-    """Accepts the substrings of ``reference``, with at most two states and three edges per byte."""
+    """Accepts the substrings of ``sample``, with at most two states and three edges per byte."""
 
-    def __init__(self, reference: bytes):
-        self.reference_length = len(reference)
-        alphabet = sorted(set(reference) - {BORDER})
-        # Symbol 0 stands for all bytes that the reference lacks.
+    def __init__(self, sample: bytes):
+        self.sample_length = len(sample)
+        alphabet = sorted(set(sample) - {BORDER})
+        # Symbol 0 stands for all bytes that the sample lacks.
         self._symbols = np.zeros(256, np.uint8)
         self._symbols[alphabet] = np.arange(1, len(alphabet) + 1)
         self._width = len(alphabet) + 1
-        moves = _transitions(reference.translate(self._symbols.tobytes()))
+        moves = _transitions(sample.translate(self._symbols.tobytes()))
         self._n_states = len(moves)
         edges = [
             (state, symbol, target)
@@ -60,7 +60,7 @@ class SuffixAutomaton:
 
         States are named by where their row begins. The first rows are added states, one for each
         symbol, that mean "a phrase has just begun with this symbol". The table is made when needed,
-        so a task holds only one at a time, however many references there are.
+        so a task holds only one at a time, however many samples there are.
         """
         width = self._width
         states, symbols, targets = self._edges.T
@@ -72,7 +72,7 @@ class SuffixAutomaton:
     def phrase_starts(self, lanes: np.ndarray) -> np.ndarray:
         """Where phrases begin if a text is cut, from the left, into longest matches.
 
-        The text's bytes run down the columns of ``lanes``. A byte that the reference lacks is a
+        The text's bytes run down the columns of ``lanes``. A byte that the sample lacks is a
         phrase of its own.
         """
         table = self._parser()
