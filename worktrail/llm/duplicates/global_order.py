@@ -30,6 +30,8 @@ from worktrail.operators.skew import shuffle_partitions
 BUCKET_BYTES_SETTING = "spark.worktrail.shingleBucketBytes"
 DEFAULT_BUCKET_BYTES = 8 << 20
 
+PARITY_WORDS = 4
+
 _SERIAL_BITS = 57
 _TEXT_BYTES_PER_SLICE = 4 << 20
 _COMMON_FROM_TEXTS = 4_000
@@ -41,7 +43,7 @@ _ENTRY = np.dtype([("node", "<i8"), ("key", "V16"), ("size", "<i8")])
 _CONTENTS = ("low", "high", "entries")
 _PARCELS = "bucket int, is_home boolean, low binary, high binary, entries binary"
 _RANKED = """
-    node long, key binary, size long, n_unique long,
+    node long, key binary, size long, n_unique long, parities array<long>,
     segments array<struct<fragment int, ranks array<long>>>
 """
 
@@ -148,6 +150,14 @@ def _rank_shared(parcels: pa.Table, n_buckets: int) -> pa.Table:
     return pa.concat_tables([shared, parcels.filter(parcels["is_home"]).cast(shared.schema)])
 
 
+def _parities(sets: Ragged) -> pa.Array:
+    """For each set, a string of bits in which each of its ranks has flipped one."""
+    words, bits = np.zeros(len(sets) * PARITY_WORDS, np.uint64), mix(sets.values.view(np.uint64))
+    places = sets.owners() * PARITY_WORDS + (bits % PARITY_WORDS).astype(np.int64)
+    np.bitwise_xor.at(words, places, 1 << (bits >> 58))
+    return Ragged(words.view(np.int64), np.arange(len(sets) + 1) * PARITY_WORDS).to_lists()
+
+
 def _cut_into_segments(parcels: pa.Table, threshold: Fraction) -> pa.Table:
     entries = np.sort(_content(parcels, "entries", _ENTRY), order="node")
     ranks, nodes = _unpack(parcels)
@@ -168,6 +178,7 @@ def _cut_into_segments(parcels: pa.Table, threshold: Fraction) -> pa.Table:
             "key": pa.array(entries["key"].tolist(), pa.binary()),
             "size": entries["size"].copy(),
             "n_unique": entries["size"] - n_shared,
+            "parities": _parities(sets),
             "segments": pa.ListArray.from_arrays(per_text, segments),
         }
     )
@@ -178,8 +189,9 @@ def ranked_texts(texts: DataFrame, n_bytes: int, width: int, threshold: Fraction
 
     Every key gets a row with a unique ``node``; copies in different batches get one each. ``size``
     counts the text's distinct shingles, and ``n_unique`` those that no other node has, which lead
-    the order. ``segments`` has the sorted ranks of the rest, by ``fragment``. It is empty if so many
-    shingles are unique that no similarity can reach ``threshold``.
+    the order. ``segments`` has the sorted ranks of the rest, by ``fragment``. It is empty if so
+    many shingles are unique that no similarity can reach ``threshold``. Two texts'
+    ``parities`` differ in no more bits than their segments differ in ranks.
 
     The number of buckets follows ``n_bytes``, so a task's share does not grow with the corpus.
     """

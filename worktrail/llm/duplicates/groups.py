@@ -1,8 +1,9 @@
-"""Groups of near-duplicate documents, and a corpus with one document of each."""
+"""Groups and pairs of near-duplicate documents, and a corpus with one document of each group."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from worktrail.functions.columns import named, unused_name
 from worktrail.llm.duplicates.global_order import ranked_texts
 from worktrail.llm.duplicates.join import VerticalJoin
 from worktrail.operators.ranking import first_per_group
-from worktrail.operators.skew import Groups
+from worktrail.operators.skew import Groups, lookup
 from worktrail.sources.scratch import Relay, materialize, scratch_scope
 
 SHINGLE_WORDS = 5
@@ -27,7 +28,7 @@ def _text_key(text: Column) -> Column:
 
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop each step's shuffle files once its table is written, not at some later time."""
+    """Have Spark drop each step's shuffle files as soon as its table is written."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
@@ -36,28 +37,41 @@ def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def _text_classes(ranked: DataFrame, threshold: Fraction) -> DataFrame:
-    """The ``size`` and ``component`` of each ``key``. Only one node of each takes part in the join."""
-    nodes = materialize(ranked.groupBy("key", "size").agg(F.min("node").alias("node")))
-    linkable = materialize(ranked.where(F.size("segments") > 0).join(nodes, "node", "semi"))
-    return nodes.join(VerticalJoin(linkable, threshold).components(), "node", "left").select(
-        "key", "size", F.coalesce("component", "node").alias("component")
-    )
+class _Corpus(NamedTuple):
+    """``members`` has each row's ``id`` and text ``key``; ``nodes`` each key's node and size."""
 
+    n_docs: int
+    members: DataFrame
+    nodes: DataFrame
+    join: VerticalJoin
 
-def _classify(docs: DataFrame, doc_id: str, text: str, width: int, threshold: float) -> DataFrame:
-    """A stored row for each document: ``doc`` (its id and text key), ``size`` and its group's."""
+
+@contextmanager
+def _prepared(
+    docs: DataFrame, doc_id: str, text: str, width: int, threshold: float
+) -> Iterator[_Corpus]:
+    """The distinct texts, ready to be joined, in scratch tables that last as long as the block."""
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(10_000)
     texts = docs.select(named(doc_id).alias("id"), named(text).alias("text"))
     texts = texts.withColumn("key", _text_key(F.col("text")))
-    result = Relay()
     with scratch_scope(), _freeing_shuffles(docs.sparkSession):
         members = materialize(texts.select("id", "key", F.octet_length("text").alias("n_bytes")))
         n_docs, n_bytes = members.agg(F.count("*"), F.sum("n_bytes")).first()
-        ranked = ranked_texts(texts.select("key", "text"), n_bytes or 0, width, ratio)
-        classes = _text_classes(materialize(ranked), ratio)
+        ranked = materialize(ranked_texts(texts.select("key", "text"), n_bytes or 0, width, ratio))
+        nodes = materialize(ranked.groupBy("key", "size").agg(F.min("node").alias("node")))
+        linkable = materialize(ranked.where(F.size("segments") > 0).join(nodes, "node", "semi"))
+        yield _Corpus(n_docs, members, nodes, VerticalJoin(linkable, ratio))
+
+
+def _classify(docs: DataFrame, doc_id: str, text: str, width: int, threshold: float) -> DataFrame:
+    """A stored row for each ``doc`` (id and key), with its group's ``first`` and ``n_members``."""
+    result = Relay()
+    with _prepared(docs, doc_id, text, width, threshold) as (n_docs, members, nodes, join):
+        classes = nodes.join(join.components(), "node", "left").select(
+            "key", "size", F.coalesce("component", "node").alias("component")
+        )
         placed = materialize(
             Groups.probe(members, "key", n_rows=n_docs)
             .lookup(members, classes)
@@ -104,6 +118,33 @@ def near_duplicate_groups(
     )
 
 
+def similar_pairs(
+    docs: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    width: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between different texts, and which text each document has.
+
+    A text is known by the least id among its copies. The first result has ``left_id``, ``right_id``
+    and ``similarity``, the second each row's id with its ``text_id``. A group of n near copies has
+    about n * n / 2 links; ``near_duplicate_groups`` finds the groups without listing them.
+    """
+    pairs, membership = Relay(), Relay()
+    with _prepared(docs, doc_id, text, width, threshold) as (_, members, nodes, join):
+        least_ids = members.groupBy("key").agg(F.min("id").alias("text_id"))
+        names = materialize(least_ids.join(nodes, "key"))
+        named_links = links = join.links()
+        for end in ("source", "target"):
+            name = names.select(F.col("node").alias(end), F.col("text_id").alias(f"{end}_id"))
+            named_links = Groups.probe(links, end).lookup(named_links, name)
+        ids = F.sort_array(F.array("source_id", "target_id"))
+        listed = named_links.select(ids[0].alias("left_id"), ids[1].alias("right_id"), "similarity")
+        copies = lookup(members, names, "key").select(F.col("id").alias(doc_id), "text_id")
+        return pairs.advance(listed), membership.advance(copies)
+
+
 def drop_near_duplicates(
     docs: DataFrame,
     doc_id: str = "doc_id",

@@ -4,10 +4,11 @@ The global order of shingles is cut into fragments, and with it each text into s
 of two texts is counted in each fragment on its own, and the partial counts are summed per pair.
 
 Only texts whose prefixes share a shingle can be similar enough, but thousands of near copies all do
-so, and their pairs must never be listed. So pairs are tried in two rounds. First, each text is
-tried against one *anchor* per prefix shingle, which takes linear work and connects most groups.
-Then all remaining pairs are tried that would join two different groups. Every link is thus either
-found or lies inside a group already, and the groups are exactly those of the full join.
+so. To find groups without listing their pairs, each text is first tried against one *anchor* per
+prefix shingle, which takes linear work and connects most groups. After that, only pairs are tried
+that would join two different groups. If those are very many, a share of them goes first, and the
+groups that it merges spare most of the rest. In the end, every link has either been found or lies
+inside a group already, so the groups are exactly those of the full join.
 """
 
 from dataclasses import dataclass
@@ -17,10 +18,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worktrail.functions.columns import quotient
+from worktrail.llm.duplicates.global_order import PARITY_WORDS
 from worktrail.operators.components import connected_components
 from worktrail.operators.skew import Groups, lookup
 from worktrail.sources.scratch import materialize
 
+# How many meetings per posting the first pass between groups may cost. Each pass may cost more.
+_MEETINGS_PER_POSTING = 64
+_GROWTH_PER_PASS = 4
+
+
+def _merged(groups: DataFrame, bridges: DataFrame) -> DataFrame:
+    """The components that ``groups`` (``node``, ``component``) become through further links."""
+    if bridges.isEmpty():
+        return groups
+    for end in ("source", "target"):
+        bridges = lookup(bridges, groups.withColumnRenamed("node", end), end, how="left")
+        bridges = bridges.withColumn(end, F.coalesce("component", end)).drop("component")
+    merges = connected_components(bridges)
+    renamed = lookup(groups, merges.toDF("component", "merged"), "component", how="left")
+    return materialize(merges.union(renamed.select("node", F.coalesce("merged", "component"))))
+
 
 @dataclass(frozen=True)
 class VerticalJoin:
@@ -40,9 +58,10 @@ class VerticalJoin:
     def _prefixes(self) -> DataFrame:
         """Each ``node`` with ``size``, ``n_unique`` and the shared ranks of its ``prefix``."""
         slack = 1 - self.threshold
-        length = quotient(F.col("size") * slack.numerator, slack.denominator) + 1 - F.col("n_unique")
+        may_differ = quotient(F.col("size") * slack.numerator, slack.denominator)
+        length = may_differ + 1 - F.col("n_unique")
         prefix = F.slice(F.flatten("segments.ranks"), 1, length.cast("int"))
-        return self.texts.where(length > 0).select("node", "size", "n_unique", prefix.alias("prefix"))
+        return self.texts.where(length > 0).withColumn("prefix", prefix).drop("segments")
 
     @staticmethod
     def _postings(prefixes: DataFrame, *carried: str) -> DataFrame:
@@ -67,27 +86,46 @@ class VerticalJoin:
         matches = by_rank.with_totals(self._postings(self._prefixes()), anchor=F.min(earliest))
         return self._pairs(matches, "anchor.text")
 
-    def _pairs_across(self, groups: DataFrame, by_rank: Groups) -> DataFrame:
-        """All pairs of texts from different ``groups`` that share a prefix shingle.
+    def _rivals(self, groups: DataFrame, by_rank: Groups) -> DataFrame:
+        """The postings of the shingles that several ``groups`` have in their prefixes.
 
-        Such a pair has a text outside the shingle's largest group, so only those texts probe.
+        Each has the shingle's ``largest`` group, and ``n_outside``, its texts in the others.
         """
         grouped = self._prefixes().join(groups, "node", "left")
         grouped = grouped.withColumn("component", F.coalesce("component", "node"))
-        postings = self._postings(grouped, "component")
+        postings = self._postings(grouped, "component", "n_unique", "parities")
         contested = (
             postings.groupBy("rank", "text.component")
             .count()
             .groupBy("rank")
-            .agg(F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("n"))
-            .where(F.col("n") > 1)
-            .select("rank", F.col("largest.component").alias("largest"))
+            .agg(
+                F.max(F.struct("count", "component")).component.alias("largest"),
+                (F.sum("count") - F.max("count")).alias("n_outside"),
+            )
+            .where(F.col("n_outside") > 0)
+        )
+        return materialize(by_rank.lookup(postings, contested))
+
+    def _pairs_across(self, rivals: DataFrame, by_rank: Groups, share: float = 1) -> DataFrame:
+        """The pairs of ``rivals`` from different groups that their parities do not rule out.
+
+        Such a pair has a text outside the shingle's largest group, so only those texts probe, or a
+        ``share`` of them.
+        """
+        text, probe, largest = F.col("text"), F.col("probe"), F.col("largest")
+        has_turn = F.pmod(F.xxhash64(text["node"]), 2**53) < share * 2**53
+        probes = rivals.where((text["component"] != largest) & has_turn)
+        n_differing = sum(
+            F.bit_count(text["parities"][word].bitwiseXOR(probe["parities"][word]))
+            for word in range(PARITY_WORDS)
+        )
+        at_most = (sum(one["size"] - one["n_unique"] for one in (text, probe)) - n_differing) / 2
+        matches = (
+            by_rank.lookup(rivals, probes.select("rank", text.alias("probe")))
+            .where((text["component"] == largest) | (text["component"] < probe["component"]))
+            .where(self._reaches(at_most, text["size"], probe["size"]))
         )
-        rivals = materialize(by_rank.lookup(postings, contested))
-        probes = rivals.where(F.col("text.component") != F.col("largest"))
-        matches = by_rank.lookup(rivals, probes.select("rank", F.col("text").alias("probe")))
-        own, largest = F.col("text.component"), F.col("largest")
-        return self._pairs(matches.where((own == largest) | (own < F.col("probe.component"))), "probe")
+        return self._pairs(matches, "probe")
 
     def _segments(self, side: str) -> DataFrame:
         return self.texts.select("node", "size", F.inline("segments")).toDF(
@@ -99,27 +137,37 @@ class VerticalJoin:
         pairs = materialize(pairs)
         n_pairs = pairs.count()
         if not n_pairs:
-            return pairs
+            return pairs.withColumn("similarity", F.lit(0.0))
         by_source, by_target = (Groups.probe(pairs, side, n_rows=n_pairs) for side in pairs.columns)
         halves = by_source.lookup(pairs, self._segments("source"))
         partial_overlaps = by_target.lookup(halves, self._segments("target"), also=["fragment"])
+        overlap, sizes = F.col("overlap"), (F.col("source_size"), F.col("target_size"))
         return materialize(
             partial_overlaps.groupBy("source", "target", "source_size", "target_size")
             .agg(F.sum(F.size(F.array_intersect("source_ranks", "target_ranks"))).alias("overlap"))
-            .where(self._reaches(F.col("overlap"), F.col("source_size"), F.col("target_size")))
-            .select("source", "target")
+            .where(self._reaches(overlap, *sizes))
+            .select("source", "target", (overlap / (sum(sizes) - overlap)).alias("similarity"))
         )
 
+    def _by_rank(self) -> Groups:
+        return Groups.probe(self._postings(self._prefixes()), "rank")
+
+    def links(self) -> DataFrame:
+        """Every link, as ``source``, ``target`` and ``similarity``."""
+        singletons = self.texts.select("node", F.col("node").alias("component"))
+        by_rank = self._by_rank()
+        return self.links_among(self._pairs_across(self._rivals(singletons, by_rank), by_rank))
+
     def components(self) -> DataFrame:
-        """Each linked ``node`` with the least node of its ``component``; that one may lack a row."""
-        by_rank = Groups.probe(self._postings(self._prefixes()), "rank")
+        """Each linked ``node`` with the least node of its ``component``, which has no row."""
+        by_rank = self._by_rank()
         groups = connected_components(self.links_among(self._anchor_pairs(by_rank)))
-        bridges = self.links_among(self._pairs_across(groups, by_rank))
-        if bridges.isEmpty():
-            return groups
-        for end in ("source", "target"):
-            bridges = lookup(bridges, groups.withColumnRenamed("node", end), end, how="left")
-            bridges = bridges.withColumn(end, F.coalesce("component", end)).drop("component")
-        merges = connected_components(bridges)
-        renamed = lookup(groups, merges.toDF("component", "merged"), "component", how="left")
-        return merges.union(renamed.select("node", F.coalesce("merged", "component")))
+        allowance, share = _MEETINGS_PER_POSTING, 0.0
+        while share < 1:
+            rivals = self._rivals(groups, by_rank)
+            (n_meetings,) = rivals.agg(F.avg("n_outside")).first()
+            if n_meetings is None:
+                break
+            share, allowance = min(1, allowance / n_meetings), allowance * _GROWTH_PER_PASS
+            groups = _merged(groups, self.links_among(self._pairs_across(rivals, by_rank, share)))
+        return groups
