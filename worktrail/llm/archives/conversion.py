@@ -160,10 +160,11 @@ def convert_to_warc(
 ) -> DataFrame:
     """Write a ``.warc.gz`` file for each ``.arc`` or ``.arc.gz`` file, into a new folder.
 
-    File descriptions become ``warcinfo`` records, HTTP and DNS answers ``response`` records, and all
-    else ``resource`` records. Of HTTP answers with equal payloads of at least ``min_revisit_bytes``,
-    empty ones included, all but the first become a ``revisit`` of it. ``precedence``, an expression
-    of ``url`` and ``date``, says which is first; nulls come last, and ties go by file and position.
+    File descriptions become ``warcinfo`` records, HTTP and DNS answers ``response`` records, and
+    all else ``resource`` records. Of HTTP answers with equal payloads of at least
+    ``min_revisit_bytes``, empty ones included, all but the first become a ``revisit`` of it.
+    ``precedence``, an expression of ``url`` and ``date``, says which is first; nulls come last, and
+    ties go by file and position.
 
     Returns a row per ``file``, with ``warc_file``, ``n_records``, ``n_revisits`` and ``damage``. A
     damaged file is converted up to the fault, which ``damage`` describes.

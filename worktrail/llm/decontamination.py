@@ -128,8 +128,8 @@ def find_contamination(
     * ``contaminated``: there is a hit, and at least ``percent`` of the words are hit.
 
     A null text has no words, in a document or an item. An item without an id still hits words, but
-    is not listed. The benchmark is broadcast in blocks of about ``block_bytes``, each costing a pass
-    over the documents; with a single block, no document is shuffled.
+    is not listed. The benchmark is broadcast in blocks of about ``block_bytes``, each costing a
+    pass over the documents; with a single block, no document is shuffled.
     """
     items = benchmark.select("item_id", "text").where(F.col("text").isNotNull()).distinct()
     n_blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)

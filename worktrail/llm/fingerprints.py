@@ -116,4 +116,5 @@ def likeness(left: Column | str, right: Column | str) -> Column:
     sample = F.lit(f".{{{DIGITS_PER_SAMPLE}}}")
     samples = (F.regexp_extract_all(fingerprint, sample, 0) for fingerprint in (left, right))
     equal = F.zip_with(*samples, lambda one, other: one.eqNullSafe(other))
-    return F.try_divide(F.array_size(F.array_remove(equal, False)) * DIGITS_PER_SAMPLE, F.length(left))
+    n_equal = F.array_size(F.array_remove(equal, False))
+    return F.try_divide(n_equal * DIGITS_PER_SAMPLE, F.length(left))

@@ -67,7 +67,8 @@ class LicenseScanner:
         for number, rule in enumerate(rules):
             self._gated_by[max(sorted(rule.keywords), key=len)].append(number)
         self._automaton = ahocorasick.Automaton()
-        for keywords in [rule.keywords for rule in rules] + [words for _, words, _ in self._phrases]:
+        gates = [rule.keywords for rule in rules] + [words for _, words, _ in self._phrases]
+        for keywords in gates:
             for keyword in keywords:
                 self._automaton.add_word(f" {keyword}", keyword)
         self._automaton.make_automaton()

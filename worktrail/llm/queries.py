@@ -1,4 +1,4 @@
-"""The corpus operators applied to the tables of a data folder, with compact results per document."""
+"""The corpus operators applied to the tables of a data folder, with one row per document."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

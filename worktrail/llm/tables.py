@@ -1,4 +1,4 @@
-"""The corpus tables of a data folder, each stored as ``<name>.parquet``, and the tokenizer files."""
+"""The corpus tables of a data folder, stored as ``<name>.parquet``, and the tokenizer files."""
 
 import os
 
