@@ -4,12 +4,12 @@ Each stage takes a session, the documents that the stage before it kept, and the
 but the last return the columns that they were given, whatever those are called.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worktrail.functions.columns import named
 from worktrail.llm import tables
 from worktrail.llm.decontamination import find_contamination
 from worktrail.llm.duplicates.groups import drop_near_duplicates
@@ -17,6 +17,8 @@ from worktrail.llm.language import UNDETERMINED, fit_languages, identify_languag
 from worktrail.llm.pii.detection import fit_tagger, redact_personal_data
 from worktrail.llm.tokens.pieces import encode_and_verify
 from worktrail.operators.skew import across_cores
+from worktrail.session import start_session
+from worktrail.sources.files import require_unused
 from worktrail.sources.scratch import Relay, scratch_scope
 
 # The best language must describe a text in this much fewer bits than the next.
@@ -25,8 +27,9 @@ MIN_LANGUAGE_SCORE = 0.01
 
 def _keep(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], stays: Column) -> DataFrame:
     """Filter on the columns that ``judge`` adds, without letting them replace any of ``docs``."""
-    packed = across_cores(docs).select("text", F.struct(*map(named, docs.columns)).alias("row"))
-    return judge(packed).where(stays).select("row.*")
+    aliases = [name if name == "text" else f"_{place}" for place, name in enumerate(docs.columns)]
+    judged = judge(across_cores(docs).toDF(*aliases))
+    return judged.where(stays).select(*aliases).toDF(*docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -82,3 +85,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_scope():
             docs = relay.advance(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input-path", required=True, help="holds the documents and the benchmark")
+    parser.add_argument("--output-path", required=True, help="a new folder for the token ids")
+    args, spark = parser.parse_args(), start_session()
+    require_unused(spark, args.output_path)
+    run(spark, args.input_path).write.parquet(args.output_path)
+
+
+if __name__ == "__main__":
+    main()
