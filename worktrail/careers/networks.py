@@ -55,11 +55,11 @@ def title_mix_projection(jobs: DataFrame, n_steps: int = 5) -> DataFrame:
         F.col("source").alias("node"), F.col("weight").cast("double").alias("amount")
     )
     walk = Walk(onward, dead_end_share=1.0)
-    mixes = [people]
+    mixes = [walk.numbered(people)]
     for _ in range(n_steps):
         mixes.append(walk.step(mixes[-1]).where(F.col("amount") > 0))
-    steps = (mix.select(F.lit(step), "node", "amount") for step, mix in enumerate(mixes))
-    return reduce(DataFrame.union, steps).toDF("step", "title", "expected_people")
+    steps = (mix.select(F.lit(n).alias("step"), "node", "amount") for n, mix in enumerate(mixes))
+    return walk.named(reduce(DataFrame.union, steps)).toDF("step", "title", "expected_people")
 
 
 def labour_market_areas(jobs: DataFrame) -> DataFrame:

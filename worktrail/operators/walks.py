@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from worktrail.operators.skew import Groups
+from worktrail.operators.skew import Groups, lookup
 from worktrail.sources.scratch import Relay, materialize, scratch_scope
 
 _STEPS_PER_WRITE = 10
@@ -19,27 +19,42 @@ class Walk:
     Every node also gets an edge to itself, so that no step loses sight of it. That edge carries
     nothing, except that it holds ``dead_end_share`` of the amount at a node with no way out.
     A row with a null target only declares its source as a node.
+
+    Names can be long, so the steps know the nodes by number; see ``numbered`` and ``named``.
     """
 
     def __init__(self, edges: DataFrame, dead_end_share: float):
-        self._by_source = Groups.probe(edges, "source")
         leads_on = F.col("target").isNotNull()
         ends = F.stack(F.lit(2), "source", leads_on, "target", F.lit(False))
-        loops = (
-            edges.select(ends.alias("node", "leads_on"))
+        loops = materialize(
+            edges.select(ends.alias("name", "leads_on"))
             .dropna()
-            .groupBy("node")
+            .groupBy("name")
             .agg(F.when(F.bool_or("leads_on"), 0.0).otherwise(dead_end_share).alias("share"))
+            .withColumn("node", F.monotonically_increasing_id())
         )
-        shares = self._by_source.with_totals(edges.where(leads_on), total=F.sum("weight")).select(
-            "source", "target", F.col("weight") / F.col("total"), F.lit(False)
+        self._names = loops.select("name", "node")
+        self.nodes = loops.select("node")
+        by_name = Groups.probe(edges, "source")
+        arrivals = lookup(edges.where(leads_on), self._names.toDF("target", "to"), "target")
+        totals = by_name.with_totals(arrivals, total=F.sum("weight"))
+        shares = by_name.lookup(totals, self._names.toDF("source", "from")).select(
+            "from", "to", F.col("weight") / F.col("total"), F.lit(False)
         )
         self._edges = materialize(
             shares.union(loops.select("node", "node", "share", F.lit(True))).toDF(
                 "source", "target", "share", "is_loop"
             )
         )
-        self.nodes = self._edges.where("is_loop").select(F.col("source").alias("node"))
+        self._by_source = Groups.probe(self._edges, "source") if by_name.heavy else by_name
+
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the number of each ``node`` in place of its name."""
+        return rows.withColumnRenamed("node", "name").join(self._names, "name").select(rows.columns)
+
+    def named(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the name of each ``node`` in place of its number."""
+        return rows.join(self._names, "node").withColumn("node", F.col("name")).select(rows.columns)
 
     def step(self, amounts: DataFrame) -> DataFrame:
         """The ``amount`` at each ``node`` after one step. Other columns stay with their node.
@@ -48,7 +63,7 @@ class Walk:
         the edges once and the amounts once per step.
         """
         carried = amounts.drop("node", "amount").columns
-        at_source = amounts.withColumnRenamed("node", "source").hint("shuffle_hash")
+        at_source = amounts.withColumnRenamed("node", "source")
         return (
             self._by_source.lookup(self._edges, at_source)
             .groupBy(F.col("target").alias("node"))
@@ -93,9 +108,9 @@ def _extrapolate(table: DataFrame, iterates: list[Column]) -> tuple[Column, floa
     return (blended, blended_worst) if blended_sum < last_sum else (iterates[-1], last_worst)
 
 
-def _visits(walk: Walk, damping: float, tolerance: float, relay: Relay) -> DataFrame:
+def _visits(walk: Walk, damping: float, tolerance: float) -> DataFrame:
     """The ``amount`` of visits to each ``node`` by walkers who start once from every node."""
-    amount = F.col("amount")
+    amount, relay = F.col("amount"), Relay()
     visits = relay.advance(walk.nodes.withColumn("amount", F.lit(1.0)))
     n_nodes = visits.count()
 
@@ -121,10 +136,10 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     therefore proportional to the visits of walkers who start once from every node and stop at dead
     ends, and iterating on the visits needs no global sum in each step.
     """
-    relay = Relay()
+    result = Relay()
     with scratch_scope():
         walk = Walk(materialize(edges), dead_end_share=0.0)
         # Dividing by the total can double the error.
-        visits = _visits(walk, damping, tolerance / 2, relay)
-    score = F.col("amount") / visits.select(F.sum("amount")).scalar()
-    return visits.select("node", score.alias("score"))
+        visits = _visits(walk, damping, tolerance / 2)
+        score = F.col("amount") / visits.select(F.sum("amount")).scalar()
+        return result.advance(walk.named(visits.select("node", score.alias("score"))))

@@ -4,6 +4,7 @@ Centred log pay is fitted by the sum of a person's effect and a title's effect,
 penalty of 1 on both. Given the title effects, the person effects have a closed form. Eliminating
 them leaves a linear system with one unknown per title, which is solved by conjugate gradients.
 Its matrix is never formed: applying it means passing values from titles to people and back.
+Someone with a single title only adds to that title's diagonal, and is left out of those passes.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -21,50 +22,61 @@ def _holdings(paid: DataFrame) -> DataFrame:
 
 
 class _TitleSystem:
-    """The linear system whose solution is the effects of the titles."""
+    """The linear system that the effects of the titles solve. It knows titles by ``number``."""
 
     def __init__(self, jobs: DataFrame):
-        paid = paid_jobs(jobs, "id", "title")
+        paid = paid_jobs(jobs, "id", "title").withColumn("id", F.xxhash64("id"))
         self._by_person = Groups.probe(paid, "id")
         holdings = self._by_person.condense(paid, _holdings)
-        self._holdings = materialize(
+        holdings = materialize(
             self._by_person.with_totals(holdings, person_n=F.sum("n"), person_pay=F.sum("pay"))
         )
-        self._by_title = Groups.probe(self._holdings, "title")
-        self._mean_pay = self._holdings.select(F.sum("pay") / F.sum("n")).scalar()
+        self.titles = materialize(self._titles(holdings))
+        movers = holdings.where(F.col("n") < F.col("person_n"))
+        by_title = Groups.from_counts(self.titles, "title", size="n_jobs")
+        numbered = by_title.lookup(movers, self.titles.select("title", "number"))
+        self._holdings = materialize(numbered.select("id", "number", "n", "person_n"))
+        self._by_title = Groups.from_counts(self.titles, "number", size="n_jobs")
 
     @staticmethod
     def _net_of_person(own: Column, persons: Column) -> Column:
         """Sum over a title's holdings what the person's fitted effect leaves of ``own``."""
         return F.sum(own - F.col("n") / (F.col("person_n") + 1) * persons)
 
-    def titles(self) -> DataFrame:
-        """Per title: ``n_jobs``, the matrix's ``diagonal`` and ``row_sum``, and the ``target``."""
+    def _titles(self, holdings: DataFrame) -> DataFrame:
+        """Per title: ``n_jobs``, the matrix's ``diagonal`` and ``row_sum``, and the ``target``.
+
+        ``settled`` is the part of the diagonal that the penalty and one-title people make.
+        """
         n = F.col("n")
+        mean_pay = holdings.select(F.sum("pay") / F.sum(n)).scalar()
+        only_n = F.when(n == F.col("person_n"), n).otherwise(0)
         net_count = self._net_of_person(n, F.col("person_n"))
         net_pay = self._net_of_person(F.col("pay"), F.col("person_pay"))
-        return self._holdings.groupBy("title").agg(
+        titles = holdings.groupBy("title").agg(
             F.sum(n).alias("n_jobs"),
             (1 + self._net_of_person(n, n)).alias("diagonal"),
+            (1 + self._net_of_person(only_n, only_n)).alias("settled"),
             (1 + net_count).alias("row_sum"),
-            (net_pay - self._mean_pay * net_count).alias("target"),
+            (net_pay - mean_pay * net_count).alias("target"),
         )
+        return titles.withColumn("number", F.monotonically_increasing_id())
 
     def with_product(self, titles: DataFrame) -> DataFrame:
         """Add ``product``: the matrix times the column ``direction``."""
         value = F.col("n") * F.col("direction")
-        spread = self._by_title.lookup(self._holdings, titles.select("title", "direction"))
+        spread = self._by_title.lookup(self._holdings, titles.select("number", "direction"))
         returned = (
             self._by_person.with_totals(spread, person_value=F.sum(value))
-            .groupBy("title")
+            .groupBy("number")
             .agg(self._net_of_person(value, F.col("person_value")).alias("product"))
         )
-        return titles.join(returned, "title").withColumn(
-            "product", F.col("product") + F.col("direction")
+        return titles.join(returned, "number", "left").withColumn(
+            "product", F.zeroifnull("product") + F.col("settled") * F.col("direction")
         )
 
 
-def _solve(system: _TitleSystem, tolerance: float, relay: Relay) -> DataFrame:
+def _solve(system: _TitleSystem, tolerance: float) -> DataFrame:
     """The titles with their ``effect``.
 
     The matrix is diagonally dominant, so the largest residual relative to its row's sum bounds
@@ -72,8 +84,9 @@ def _solve(system: _TitleSystem, tolerance: float, relay: Relay) -> DataFrame:
     """
     residual, direction = F.col("residual"), F.col("direction")
     product, diagonal = F.col("product"), F.col("diagonal")
+    relay = Relay()
     state = (
-        relay.advance(system.titles())
+        system.titles.drop("title", "n_jobs")
         .withColumnRenamed("target", "residual")
         .withColumns({"effect": F.lit(0.0), "direction": residual / diagonal})
     )
@@ -101,7 +114,9 @@ def title_pay_effects(jobs: DataFrame, tolerance: float = 0.009) -> DataFrame:
 
     The factor's logarithm is within ``tolerance`` of the optimum.
     """
-    relay = Relay()
+    result = Relay()
     with scratch_scope():
-        titles = _solve(_TitleSystem(jobs), tolerance, relay)
-    return titles.select("title", "n_jobs", F.exp("effect").alias("pay_factor"))
+        system = _TitleSystem(jobs)
+        factors = _solve(system, tolerance).select("number", F.exp("effect").alias("pay_factor"))
+        named = system.titles.join(factors, "number")
+        return result.advance(named.select("title", "n_jobs", "pay_factor"))
