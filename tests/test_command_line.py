@@ -83,6 +83,16 @@ def test_model_stored_by_one_command_is_used_by_another(spark, paths, training,
     assert spark.read.parquet(paths["out"]).first()[column] > 0
 
 
+@pytest.mark.parametrize(
+    ("storing", "searching", "n_found"),
+    [("title_embeddings", "related-titles --title cook", 0), ("search_profiles", "search cook", 1)],
+)
+def test_what_one_command_stores_is_searched_by_another(spark, paths, storing, searching, n_found):
+    call(f"query {storing} --input-path {{folder}} --store-path {{folder}}/store", paths)
+    call(searching + " --input-path {folder}/store --output-path {out}", paths)
+    assert spark.read.parquet(paths["out"]).count() == n_found
+
+
 def test_query_stores_its_result(spark, paths):
     call("query mean_salary --input-path {folder} --output-path {out}", paths)
     assert_rows(spark.read.parquet(paths["out"]), [(300.0,)])

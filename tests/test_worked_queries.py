@@ -381,7 +381,9 @@ def test_rollup_counts_a_job_once_per_occupation_whatever_the_routes(check):
         5  loop   1  1  -
         6  idle   0  0  -
     """
-    check("occupation_pay_rollup", jobs=jobs, occupations=tree, title_labels=labels, expected=expected)
+    check(
+        "occupation_pay_rollup", jobs=jobs, occupations=tree, title_labels=labels, expected=expected
+    )
 
 
 def test_moves_follow_start_then_end_and_skip_repeats(check):
@@ -464,7 +466,8 @@ def test_steps_start_at_the_least_of_the_most_common_titles_and_follow_direction
         3x c   rival   -
         4x c   -       -
     """
-    check("career_steps_from_title", jobs=jobs, expected="origin 0 - \n next 1 origin \n far 2 next")
+    expected = "origin 0 - \n next 1 origin \n far 2 next"
+    check("career_steps_from_title", jobs=jobs, expected=expected)
 
 
 def test_audit_counts_each_rule_on_its_own(check):
@@ -507,3 +510,22 @@ def test_outliers_lie_strictly_beyond_five_deviations_in_titles_of_ten(check):
             j   few    999
     """
     check("salary_outliers", jobs=jobs, expected="2x a cook -1 - 100.0 2.0")
+
+
+def test_panel_counts_overlapping_days_once_and_keeps_idle_years(check):
+    jobs = """
+           id  title  location  salary  fromDate    toDate
+        2x a   cook   Oslo      3660    2020-12-22  2020-12-31
+           a   chef   -         366     2020-12-27  2021-01-02
+           a   -      Graz      0       2021-01-02  2021-01-03
+           a   pilot  Lima      -       2023-12-31  2030-01-01
+           a   none   Lima      5       2019-02-01  2019-01-01
+           -   cook   Oslo      5       2020-01-01  -
+    """
+    expected = """
+        a  2020  2  10  0   105.0    cook   Oslo
+        a  2021  2  3   10  732/365  -      Graz
+        a  2022  0  0   13  0.0      -      -
+        a  2023  1  1   13  -        pilot  Lima
+    """
+    check("person_year_panel", jobs=jobs, expected=expected)

@@ -1,10 +1,15 @@
 """Ready-made queries about changes of job, over the tables of a data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from worktrail.careers import moves, networks, similarity
+from worktrail.careers import moves, networks, search, similarity
+from worktrail.sources.scratch import fresh_path
 from worktrail.sources.tables import job_entries
 
+SEARCHES = ("senior payroll clerk", "Café supervisor", "wind farm inspector", "store attendant")
+
 
 def job_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every step from one job to the next, with the change in pay and the time in between."""
@@ -54,3 +59,16 @@ def labour_market_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_careers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each person, the one whose career has most nearly the same titles."""
     return similarity.similar_careers(job_entries(spark, data_dir))
+
+
+def search_profiles(
+    spark: SparkSession,
+    data_dir: str,
+    output_path: str | None = None,
+    searches: Sequence[str] = SEARCHES,
+    k: int = 20,
+) -> DataFrame:
+    """Index everyone's job titles, and find the twenty best matches for each of four searches."""
+    index = search.CareerIndex(spark, output_path or fresh_path(spark, "career-index"))
+    index.create(job_entries(spark, data_dir))
+    return index.search(searches, k)

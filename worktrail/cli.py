@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from worktrail import catalog
+from worktrail.careers.search import CareerIndex
 from worktrail.models import early_exit, embeddings, salary
 from worktrail.plans import export, loading, maintenance, report, validation
 from worktrail.schemas import FLAT_JOB, RECORD, UPDATE
@@ -80,6 +81,12 @@ def _related_titles(spark: SparkSession, args: argparse.Namespace) -> None:
     embeddings.related_titles(vectors, args.title).write.parquet(args.output_path)
 
 
+def _search(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Find the people who best match free-text searches in a stored index of careers."""
+    matches = CareerIndex(spark, args.input_path).search(args.searches, args.results)
+    matches.write.parquet(args.output_path)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a data folder; print its first rows or store them all."""
     stored_at = [args.store_path] if "store_path" in args else []
@@ -136,6 +143,9 @@ def _parser() -> argparse.ArgumentParser:
     _add_path(command("score-salaries", _score_salaries), "model")
     _add_path(command("score-exits", _score_exits), "model")
     command("related-titles", _related_titles).add_argument("--title", required=True)
+    search = command("search", _search)
+    search.add_argument("searches", nargs="+")
+    search.add_argument("--results", type=int, default=20)
 
     stream("flat-jobs", arrivals.flat_jobs, schema=None)
     stream("title-stats", arrivals.title_stats, RECORD)

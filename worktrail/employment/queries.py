@@ -4,7 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from worktrail.employment import status, timelines, workforce
+from worktrail.employment import panel, status, timelines, workforce
+from worktrail.sources.scratch import fresh_path
 from worktrail.sources.tables import SNAPSHOT_DATE, job_entries
 
 
@@ -61,3 +62,13 @@ def tenure_survival(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_employment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each year's newcomers that was at work in every later year."""
     return workforce.cohort_employment(job_entries(spark, data_dir), SNAPSHOT_DATE)
+
+
+def person_year_panel(
+    spark: SparkSession, data_dir: str, output_path: str | None = None
+) -> DataFrame:
+    """Store each person's days worked, experience, earnings and main job for every year."""
+    output_path = output_path or fresh_path(spark, "person-years")
+    years = panel.person_year_panel(job_entries(spark, data_dir), SNAPSHOT_DATE)
+    years.write.parquet(output_path)
+    return spark.read.schema(years.schema).parquet(output_path)
