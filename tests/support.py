@@ -121,7 +121,7 @@ def files_below(folder: Path | str, pattern: str = "*") -> dict[Path, int]:
 
 @contextmanager
 def counting_rows(spark: SparkSession) -> Iterator[Counter]:
-    """After the block, the counter has the rows that it ``read`` from and has ``written`` to files."""
+    """After the block, the counter has the rows ``read`` from and ``written`` to files in it."""
     context, counts = spark.sparkContext, Counter()
     engine = context._jsc.sc()
     first_stage = engine.dagScheduler().nextStageId()
@@ -138,6 +138,11 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
+def another_run():
+    """In this block, tables act as in a new process, which has written none of their folders."""
+    return patch("worktrail.sources.stored._own_folders", defaultdict(dict))
+
+
 @contextmanager
 def stopped_at_publication(number: int, *, after: bool = False):
     """Expect a job to die just before, or just after, it publishes its ``number``-th change."""

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import (
+    another_run,
     assert_rows,
     day,
     files_below,
@@ -189,7 +190,8 @@ def test_any_number_of_keys_can_be_looked_up(spark, tmp_path):
 def test_writer_removes_only_its_own_long_superseded_folders(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("worktrail.sources.stored.RETAINED_VERSIONS", 1)
     one = frame(spark, [("a", 1)], ENTRY)
-    TotalsTable(spark, str(tmp_path)).add(one, "key")
+    with another_run():
+        TotalsTable(spark, str(tmp_path)).add(one, "key")
     table = TotalsTable(spark, str(tmp_path))
     of_earlier_run = table.read()
     for _ in range(4):

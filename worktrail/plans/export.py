@@ -3,27 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worktrail.functions.json_text import DATE_FORMAT
 from worktrail.operators.sequences import Sequences
 from worktrail.operators.skew import Groups
-from worktrail.schemas import JOB_FIELDS, PERSON_FIELDS, RECORD
-from worktrail.sources.json_lines import write_profiles
+from worktrail.schemas import JOB_FIELDS, PERSON_FIELDS
+from worktrail.sources.json_lines import read_written_profiles, write_profiles
 
 
-def nest_jobs(jobs: DataFrame) -> DataFrame:
-    """One record per id and names, with all their rows as its history: newest first, undated last."""
+def job_histories(jobs: DataFrame, *keys: str) -> DataFrame:
+    """Each group's rows as its ``jobHistory``: newest first, undated last."""
     recency = -F.unix_date("fromDate").cast("bigint")
     entries = jobs.select(
-        *PERSON_FIELDS,
-        F.struct(*JOB_FIELDS).alias("job"),
-        F.coalesce(recency, F.lit(2**40)).alias("age"),
+        *keys, F.struct(*JOB_FIELDS).alias("job"), F.coalesce(recency, F.lit(2**40)).alias("age")
     )
-    people = Groups.probe(entries, *PERSON_FIELDS)
+    groups = Groups.probe(entries, *keys)
     # The input partition tells copies of a row apart, so that a slice can end among them.
     entries = entries.withColumn("origin", F.spark_partition_id())
-    histories = Sequences.of(entries, people, ["age", "job", "origin"]).gather("job")
-    profile = F.struct("firstName", "lastName", F.col("job").alias("jobHistory"))
-    return histories.select("id", profile.alias("profile"))
+    histories = Sequences.of(entries, groups, ["age", "job", "origin"]).gather("job")
+    return histories.withColumnRenamed("job", "jobHistory")
+
+
+def nest_jobs(jobs: DataFrame) -> DataFrame:
+    """One record per id and names, with all their rows as its history."""
+    profile = F.struct("firstName", "lastName", "jobHistory")
+    return job_histories(jobs, *PERSON_FIELDS).select("id", profile.alias("profile"))
 
 
 def export_profiles(jobs: DataFrame, path: str) -> None:
@@ -35,7 +37,7 @@ def read_exported_jobs(spark: SparkSession, path: str) -> DataFrame:
     """The jobs of an export, each with its position ``job_no`` in the person's history."""
     job_no = (F.col("index") + 1).alias("job_no")
     return (
-        spark.read.json(path, schema=RECORD, dateFormat=DATE_FORMAT, mode="FAILFAST")
+        read_written_profiles(spark, path)
         .select("id", "profile.*")
         .select(*PERSON_FIELDS, F.posexplode("jobHistory").alias("index", "job"))
         .select(*PERSON_FIELDS, job_no, "job.*")

@@ -3,10 +3,21 @@
 Output goes to ``output_path``, or else to a new path in the shared folder.
 """
 
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from worktrail.operators.skew import across_cores
-from worktrail.plans import export, maintenance, report, validation
+from worktrail.plans import (
+    consolidation,
+    erasure,
+    export,
+    maintenance,
+    masking,
+    report,
+    validation,
+)
 from worktrail.profiles.feed import arrival_batches
 from worktrail.profiles.records import flatten_jobs, numbered_jobs
 from worktrail.sources.scratch import fresh_path
@@ -74,3 +85,36 @@ def refresh_best_paid(
     for batch in arrival_batches(profile_updates(spark, data_dir), _FEED_BATCHES):
         store.refresh(batch)
     return store.read()
+
+
+def consolidate_profiles(
+    spark: SparkSession, data_dir: str, output_path: str | None = None
+) -> DataFrame:
+    """Store one master profile per person, merged from all their ids, and list its jobs."""
+    masters = consolidation.MasterProfiles(spark, output_path or fresh_path(spark, "masters"))
+    masters.create(person_profiles(spark, data_dir))
+    return masters.listing()
+
+
+def mask_profiles(
+    spark: SparkSession, data_dir: str, output_path: str | None = None, key: str | None = None
+) -> DataFrame:
+    """Write a copy of the profiles with pseudonyms and without rare titles, and list its jobs.
+
+    The key is ``key``, or WORKTRAIL_MASK_KEY, or else one that is drawn for this run and forgotten.
+    """
+    output_path = output_path or fresh_path(spark, "masked-profiles")
+    paths = f"{output_path}/masked", f"{output_path}/id_mapping"
+    key = key or os.environ.get(masking.KEY_VARIABLE) or secrets.token_hex()
+    masking.mask_profiles(person_profiles(spark, data_dir), key, *paths)
+    return masking.read_masked_jobs(spark, *paths)
+
+
+def erase_deleted_people(
+    spark: SparkSession, data_dir: str, output_path: str | None = None
+) -> DataFrame:
+    """Store four tables, erase those who deleted their profile, and count what each id has left."""
+    tables = erasure.PeopleTables(spark, output_path or fresh_path(spark, "people-tables"))
+    tables.create(person_profiles(spark, data_dir), profile_updates(spark, data_dir))
+    tables.erase_deleted()
+    return tables.rows_per_id()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from copy import copy
 
 from pyspark.sql import SparkSession
 
@@ -79,6 +80,15 @@ class NewFolder(StoragePath):
         super().__init__(spark, f"{parent}/{self.name}")
         self.make_folder()
 
+    def subfolders(self, prefix: str) -> list[NewFolder]:
+        """The folders that a write has made in this one, each named by its path from the parent."""
+        parts = []
+        for name in self.names():
+            if name.startswith(prefix):
+                parts.append(part := copy(self))
+                part.name, part._path = f"{self.name}/{name}", (self / name)._path
+        return parts
+
     def remove_at_exit(self) -> None:
         self._files.deleteOnExit(self._path)
 

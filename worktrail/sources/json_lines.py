@@ -94,3 +94,8 @@ def stream_profiles(
 def write_profiles(records: DataFrame, path: str) -> None:
     """Write records to a new folder. Null fields, such as an open job's end, get no key."""
     records.write.json(path, dateFormat=DATE_FORMAT, ignoreNullFields=True, encoding="UTF-8")
+
+
+def read_written_profiles(spark: SparkSession, path: str) -> DataFrame:
+    """What ``write_profiles`` wrote. It needs none of the care that deliveries do."""
+    return spark.read.json(path, schema=RECORD, dateFormat=DATE_FORMAT, mode="FAILFAST")

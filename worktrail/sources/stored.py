@@ -4,14 +4,16 @@ Plain Parquet cannot replace rows, and a job that stops while it overwrites a fo
 So a change is written to a new folder, and then a small numbered manifest is published that
 lists the folders now in force. Readers see the old table or the new one, and a stopped job can
 simply run again. Nothing once published is overwritten. A table has one writer at a time, and a
-writer removes the folders that it wrote itself once they have long been out of force.
+run removes the folders that it wrote itself once they have long been out of force.
 """
 
 from __future__ import annotations
 
 import json
+import sys
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 from itertools import count
@@ -30,12 +32,26 @@ RETAINED_VERSIONS = 100
 REMOVED = "_removed"
 
 _FOLDER_PREFIX = "write=w"
+_YEAR_PREFIX = "year="
 # A folder is left out of a merge if it is this many times as large as all newer ones together.
 _SIZE_RATIO = 4
 # Up to so many keys are handed to the Parquet reader, which skips the pages that have none of them.
 _MAX_PUSHED_KEYS = 1_000
 _ROWS_PER_PAGE = 2_000
 
+# Per table, the folders that this run has written, each with the last past version that had it.
+_own_folders: dict[str, dict[NewFolder, int]] = defaultdict(dict)
+
+
+def folder_of_row() -> Column:
+    """The ``folder`` of the manifest in which a row of an ``AppendTable`` lies."""
+    pattern = f"({_FOLDER_PREFIX}[^/]*(/{_YEAR_PREFIX}[^/]*)?)/[^/]*$"
+    return F.regexp_extract(F.input_file_name(), pattern, 1).alias("folder")
+
+
+def _with_parents(folders: Sequence[str]) -> set[str]:
+    return {*folders, *(folder.partition("/")[0] for folder in folders)}
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -59,8 +75,7 @@ class StoredTable:
         self._spark = spark
         self._data = StoragePath(spark, f"{path}/data")
         self._manifests = StoragePath(spark, f"{path}/_manifests")
-        # The folders that this object has written, each with the last version that needs it.
-        self._needed_until: dict[NewFolder, int] = {}
+        self._needed_until = _own_folders[self._data.uri()]
 
     def manifest(self) -> Manifest | None:
         """The version in force; None if the table has never been written."""
@@ -87,19 +102,30 @@ class StoredTable:
         Ask only while no writer runs, since a folder that it is about to publish would be listed.
         """
         current = self.manifest()
-        used = current.folders if current else ()
-        return [str(self._data / name) for name in self._data.names() if name not in used]
+        folders = current.folders if current else []
+        used = _with_parents(folders)
+        names = self._data.names() + [
+            f"{parent}/{name}"
+            for parent in sorted(used.difference(folders))
+            for name in (self._data / parent).names()
+            if name.startswith(_YEAR_PREFIX)
+        ]
+        return [str(self._data / name) for name in names if name not in used]
 
     def remove_superseded(self, retained_versions: int = RETAINED_VERSIONS) -> None:
-        """Remove this writer's own folders that no version as recent as those retained needs."""
+        """Remove this run's own folders that no version as recent as those retained needs."""
         if current := self.manifest():
             self._remove_older(current, retained_versions)
 
     def _remove_older(self, current: Manifest, retained_versions: int) -> None:
+        used = _with_parents(current.folders)
         for folder, version in list(self._needed_until.items()):
-            if folder.name not in current.folders and version < current.version - retained_versions:
-                folder.remove()
-                del self._needed_until[folder]
+            if folder.name not in used and version < current.version - retained_versions:
+                self._remove(folder)
+
+    def _remove(self, folder: NewFolder) -> None:
+        folder.remove()
+        del self._needed_until[folder]
 
     def _manifest_file(self, version: int) -> StoragePath:
         return self._manifests / f"{version:012d}.json"
@@ -128,14 +154,18 @@ class StoredTable:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write
 
+    def _written(self, writer: DataFrameWriter) -> NewFolder:
+        folder = NewFolder(self._spark, str(self._data), _FOLDER_PREFIX)
+        self._needed_until[folder] = 0
+        writer.parquet(str(folder), mode="append", compression="snappy")
+        return folder
+
     def _write(self, rows: DataFrame) -> list[str]:
         """Write ``rows`` and return the name of their folder, or nothing if there are none."""
-        folder = NewFolder(self._spark, str(self._data), _FOLDER_PREFIX)
-        self._writer(rows).parquet(str(folder), mode="append", compression="snappy")
+        folder = self._written(self._writer(rows))
         if self._scan([folder.name], rows.schema).isEmpty():
-            folder.remove()
+            self._remove(folder)
             return []
-        self._needed_until[folder] = 0
         return [folder.name]
 
     def _publish(
@@ -147,7 +177,8 @@ class StoredTable:
         version = base.version + 1 if base else 1
         columns = schema.jsonValue()
         manifest = Manifest(version, folders, columns, batch_id, self._key, self._skewed)
-        self._needed_until |= {own: version for own in self._needed_until if own.name in folders}
+        used = _with_parents(base.folders if base else [])
+        self._needed_until |= {own: version - 1 for own in self._needed_until if own.name in used}
         self._manifest_file(version).publish_text(json.dumps(asdict(manifest)))
         self._remove_older(manifest, RETAINED_VERSIONS)
 
@@ -189,6 +220,39 @@ class AppendTable(StoredTable):
             folders[n_kept:] = self._write(self._scan(folders[n_kept:], rows.schema))
         self._publish(base, folders, rows.schema, batch_id)
 
+    def read(self, folders: Sequence[str] | None = None) -> DataFrame:
+        """The rows in force now, or those of some ``folders``; see ``folder_of_row``."""
+        in_force, schema = self._in_force()
+        return self._scan(in_force if folders is None else folders, schema)
+
+    def replace(self, folders: Collection[str], rows: DataFrame, **layout) -> None:
+        """Put ``rows`` in the place of some folders. The files of all others stay as they are."""
+        base = self.manifest()
+        kept = [folder for folder in base.folders if folder not in folders]
+        self._publish(base, kept + self._write(rows, **layout), rows.schema, base.batch_id)
+
+
+class YearTable(AppendTable):
+    """An ``AppendTable`` partitioned by ``year``. Its folders are merged only on request."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, max_folders=sys.maxsize)
+
+    def stored_files(self) -> DataFrame:
+        """The ``path`` and ``year`` of every data file on disk, whether in force or not."""
+        reader = self._spark.read.format("binaryFile")
+        files = reader.load(str(self._data), recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        year = F.regexp_extract("path", f"/{_YEAR_PREFIX}([^/]*)/[^/]*$", 1).try_cast("int")
+        return files.select("path", year.alias("year"))
+
+    def _write(self, rows: DataFrame, rows_per_file: int = 0) -> list[str]:
+        """With ``rows_per_file``, the caller has already dealt the rows out to tasks."""
+        dealt = rows if rows_per_file else rows.hint("rebalance", "year")
+        writer = dealt.write.partitionBy("year").option("maxRecordsPerFile", rows_per_file)
+        years = self._written(writer).subfolders(_YEAR_PREFIX)
+        self._needed_until |= dict.fromkeys(years, 0)
+        return [year.name for year in years]
+
 
 class KeyedTable(StoredTable):
     """A table in which new rows replace all earlier rows with the same key, null being a key.
