@@ -117,7 +117,9 @@ def test_exit_model_ranks_and_is_calibrated_and_can_be_loaded_again(spark, folde
 
 def test_exit_model_counts_repeated_rows_as_often_as_they_occur(spark, tmp_path):
     short, long = (job("cook", 100, "2010-01-01", end) for end in ("2010-06-01", "2015-01-01"))
-    histories = {f"{n}{last}": [short] * 10 if n % 3 else [long] for n in range(300) for last in "09"}
+    histories = {
+        f"{n}{last}": [short] * 10 if n % 3 else [long] for n in range(300) for last in "09"
+    }
     rows = [{**held, "id": person} for person, history in histories.items() for held in history]
     early_exit.score_early_exits(jobs_frame(spark, *rows), date(2020, 1, 1), str(tmp_path))
     quality = read_quality(spark, str(tmp_path))

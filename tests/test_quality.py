@@ -168,7 +168,7 @@ def test_pair_is_scored_on_all_its_jobs_and_a_person_gets_one_group(spark, eithe
     ]
     assert_rows(
         identity.likely_same_person(jobs_frame(spark, *entries)),
-        [(a, b, len({*held[a]} & {*held[b]}), least) for a, b, least in "aba aca bca ded dfd".split()],
+        [(a, b, 2 if a + b == "bc" else 1, least) for a, b, least in "aba aca bca ded dfd".split()],
         *("id_a", "id_b", "n_shared_jobs", "group_id"),
     )
 

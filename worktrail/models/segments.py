@@ -39,7 +39,12 @@ def _best_fit(points: DataFrame, n_people: int, k: int, seed: int) -> KMeansMode
     """The best of up to ``_MAX_STARTS`` runs of k-means||, each to convergence."""
     weighted = points.select(array_to_vector(F.col("point")).alias("features"), "count")
     clustering = KMeans(
-        k=k, initSteps=3, maxIter=MAX_ITERATIONS, tol=1e-2, weightCol="count", predictionCol="segment"
+        k=k,
+        initSteps=3,
+        maxIter=MAX_ITERATIONS,
+        tol=1e-2,
+        weightCol="count",
+        predictionCol="segment",
     )
     fits = {}
     for start in range(_MAX_STARTS):

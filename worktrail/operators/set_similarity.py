@@ -41,7 +41,7 @@ def _ordered_sets(members: DataFrame, sizes: DataFrame, by_owner: Groups) -> Dat
 
 
 def _candidates(sets: DataFrame) -> DataFrame:
-    """Distinct pairs (``owner``, ``partner``) of sets of comparable size that are worth comparing."""
+    """The distinct pairs of sets, by ``number`` and ``other_number``, that are worth comparing."""
     first, second, size = F.col("first"), F.col("second"), F.col("size")
     half = quotient(size, 2).cast("int")
     listings = (
@@ -51,7 +51,7 @@ def _candidates(sets: DataFrame) -> DataFrame:
         .select(
             F.xxhash64(F.get("items", first), F.get("items", second)).alias("pair"),
             F.slice("items", second + 2, _SORTED_BY_ITEMS).alias("further"),
-            F.struct(size, "owner").alias("set"),
+            F.struct(size, "number").alias("set"),
         )
     )
     stretch = Window.partitionBy("pair", quotient(F.col("place"), _STRETCH)).orderBy("place")
@@ -64,16 +64,17 @@ def _candidates(sets: DataFrame) -> DataFrame:
         .withColumn("near", F.array_append(before, F.col("smallest")))
         .select(one, F.explode("near").alias("other"))
         .where((one != other) & other["size"].between(one["size"] / 2, 2 * one["size"]))
-        .select(F.least(one.owner, other.owner), F.greatest(one.owner, other.owner))
-        .toDF("owner", "partner")
+        .select(F.least(one.number, other.number), F.greatest(one.number, other.number))
+        .toDF("number", "other_number")
         .distinct()
     )
 
 
 def _compare(candidates: DataFrame, sets: DataFrame) -> DataFrame:
     overlap = F.size(F.array_intersect("items", "others"))
-    halves = lookup(candidates, sets, "owner")
-    compared = Groups.probe(candidates, "partner").lookup(halves, sets.toDF("partner", "others"))
+    halves = lookup(candidates, sets, "number")
+    others = sets.toDF("other_number", "partner", "others")
+    compared = Groups.probe(candidates, "other_number").lookup(halves, others)
     similarity = overlap / (F.size("items") + F.size("others") - overlap)
     return compared.select("owner", "partner", similarity.alias("similarity"))
 
@@ -91,11 +92,11 @@ def nearest_sets(members: DataFrame, min_size: int = 1) -> DataFrame:
     sets = materialize(with_group_totals(sets, "items", partner=F.min("owner")))
 
     is_first = F.col("owner") == F.col("partner")
-    different = sets.where(is_first).select("owner", "items")
+    different = sets.where(is_first).select(F.xxhash64("items").alias("number"), "owner", "items")
     both_ways = F.stack(F.lit(2), "owner", "partner", "partner", "owner")
     pairs = (
         _compare(materialize(_candidates(different)), different)
-        .where(F.col("similarity") >= 0.5)
+        .where((F.col("similarity") >= 0.5) & ~is_first)
         .union(sets.where(~is_first).select("owner", "partner", F.lit(1.0)))
         .select(both_ways.alias("owner", "partner"), "similarity")
     )

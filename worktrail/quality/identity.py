@@ -131,9 +131,9 @@ def likely_same_person(jobs: DataFrame, min_probability: float = 0.5) -> DataFra
     all ids. Each value on which the two agree adds the log of its rarity, and each name on which
     they do not agree costs the log of how seldom that name changes.
 
-    A pair is scored on all the titled, dated jobs that it shares. The pairs span the ids of a person
-    without listing every two of them: ids belong together if they have the same ``group_id``, the
-    least id that listed pairs lead to.
+    A pair is scored on all the titled, dated jobs that it shares. The pairs span the ids of a
+    person without listing every two of them: ids belong together if they have the same
+    ``group_id``, the least id that listed pairs lead to.
     """
     jobs = _identified(jobs)
     n_rows, n_ids = jobs.select(F.count("*"), F.approx_count_distinct("id")).first()
