@@ -81,7 +81,9 @@ def _classify(docs: DataFrame, doc_id: str, text: str, width: int, threshold: fl
         totals = placed.groupBy("component").agg(
             F.min(ids_first).alias("first"), F.count("*").alias("n_members")
         )
-        grouped = Groups.probe(placed, "component", n_rows=n_docs).lookup(placed, totals)
+        grouped = Groups.probe(placed, "component", n_rows=n_docs).lookup(
+            placed, materialize(totals)
+        )
         has_words = F.col("size") > 0
         return result.advance(
             grouped.select(
