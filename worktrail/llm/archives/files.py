@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from worktrail.llm.batches import SLICE_SIZE, ship_library
+from worktrail.llm.batches import SLICE_SIZE, prepare_workers
 from worktrail.llm.storage import opened
 
 _GZIP_MAGIC = b"\x1f\x8b"
@@ -76,7 +76,7 @@ def stream_rows(
     rows: DataFrame, function: Callable[[Iterator[dict]], Iterable[dict]], schema: str
 ) -> DataFrame:
     """Apply a generator to each partition's rows, holding only a few megabytes of its results."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

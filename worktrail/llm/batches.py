@@ -25,14 +25,23 @@ from worktrail.sources.scratch import shared_folder
 # Working arrays take some tens of bytes for each byte of text.
 SLICE_SIZE = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Just below a power of two, since the JVM doubles its buffers until a batch fits.
+_BATCH_BYTES = "1800k"
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this package importable in the session's Python workers."""
-    _ship_once(spark.sparkContext)
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers, and keep their batches small.
+
+    Spark's own limit suits narrow rows. It is lowered only if the session has not chosen one.
+    """
+    _ship_library(spark.sparkContext)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
 
 @cache
-def _ship_once(context: SparkContext) -> None:
+def _ship_library(context: SparkContext) -> None:
     package = Path(worktrail.__file__).parent
     if not package.is_dir():
         return  # It was loaded from an archive, which spark-submit has shipped.
@@ -48,6 +57,12 @@ def _ship_once(context: SparkContext) -> None:
     context.addPyFile(file.uri())
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. A worker process outlives its tasks."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def slices(sizes: np.ndarray, limit: int = SLICE_SIZE) -> Iterator[slice]:
     """Consecutive runs of rows, each no larger than ``limit`` apart from its last row."""
     bounds = run_offsets(offsets_of(sizes)[:-1] // limit)
@@ -78,18 +93,20 @@ def annotate(
     travel to Python. The worker is broadcast, so its size must be bounded. A Python process unpacks
     it once and uses it for all its tasks of the job.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(worker)
     results = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(results))
 
     def annotations(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        release_memory()
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
             for part in slices(sum(map(sizes_of, columns)), slice_size):
                 found = shared.value(*(column[part] for column in columns))
                 arrays = [pa.array(values, field.type) for values, field in zip(found, fields)]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+        release_memory()
 
     # Otherwise a filter on a result would be given its own copy of the function.
     function = F.arrow_udf(annotations, results).asNondeterministic()

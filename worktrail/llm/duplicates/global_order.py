@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worktrail.llm.arrays import Ragged, mix, offsets_of, run_offsets
-from worktrail.llm.batches import ship_library, sizes_of, slices
+from worktrail.llm.batches import prepare_workers, release_memory, sizes_of, slices
 from worktrail.llm.shingles import shingle_hashes
 from worktrail.operators.skew import shuffle_partitions
 
@@ -33,7 +33,6 @@ DEFAULT_BUCKET_BYTES = 8 << 20
 PARITY_WORDS = 4
 
 _SERIAL_BITS = 57
-_TEXT_BYTES_PER_SLICE = 4 << 20
 _COMMON_FROM_TEXTS = 4_000
 _COMMON_IN_SAMPLE = 16
 _MAX_COMMON = 1_000_000
@@ -121,7 +120,7 @@ def _send_shingles(width: int, n_buckets: int, common: Broadcast, batches: Batch
     listed_ranks = _ranks(common.value["n_texts"].to_numpy(), n_buckets, n_buckets)
     for batch in batches:
         batch = batch.take(pc.index_in(batch["key"].unique(), value_set=batch["key"]))
-        for part in slices(sizes_of(batch["text"]), _TEXT_BYTES_PER_SLICE):
+        for part in slices(sizes_of(batch["text"])):
             sets, _ = shingle_hashes(batch["text"][part], width).tally()
             keys = Ragged.of_bytes(batch["key"][part], _ENTRY["key"]).values
             entries = np.rec.fromarrays([batch["node"][part], keys, sets.lengths], _ENTRY)
@@ -196,16 +195,20 @@ def ranked_texts(texts: DataFrame, n_bytes: int, width: int, threshold: Fraction
     The number of buckets follows ``n_bytes``, so a task's share does not grow with the corpus.
     """
     spark = texts.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     bucket_bytes = int(spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
     n_buckets = max(math.ceil(n_bytes / bucket_bytes), shuffle_partitions(spark))
     common = spark.sparkContext.broadcast(_common_shingles(texts, width))
 
     def rank_shared(parcels: pa.Table) -> pa.Table:
-        return _rank_shared(parcels, n_buckets)
+        shared = _rank_shared(parcels, n_buckets)
+        release_memory()
+        return shared
 
     def cut_into_segments(parcels: pa.Table) -> pa.Table:
-        return _cut_into_segments(parcels, threshold)
+        ranked = _cut_into_segments(parcels, threshold)
+        release_memory()
+        return ranked
 
     return (
         # Sorted, a task's copies are neighbours, and a repeated task numbers its rows alike.

@@ -72,7 +72,7 @@ class IdEncoder:
         largest_id = max(Tokenizer.from_str(self._definition).get_vocab().values())
         self.id_type = np.dtype("<u2" if largest_id < 1 << 16 else "<u4")
         self._word_ends = _word_ends(settings) if _encodes_word_by_word(settings) else None
-        self._word_ids = ChunkMemo(self._encode, pa.large_binary())
+        self._word_ids = ChunkMemo(self._encode, pa.large_binary(), capacity=650_000)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:

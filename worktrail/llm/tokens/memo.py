@@ -9,7 +9,7 @@ import pyarrow as pa
 from worktrail.llm.batches import slices
 
 _LONGEST_KEPT_CHUNK = 48
-_BYTES_AT_ONCE = 1 << 18
+_BYTES_AT_ONCE = 1 << 17
 
 
 class ChunkMemo:
@@ -19,7 +19,7 @@ class ChunkMemo:
     """
 
     def __init__(
-        self, compute: Callable[[list[bytes]], Iterable], kind: pa.DataType, capacity: int = 650_000
+        self, compute: Callable[[list[bytes]], Iterable], kind: pa.DataType, capacity: int = 300_000
     ):
         self._compute = compute
         self._kind = kind

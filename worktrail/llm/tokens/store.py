@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from worktrail.functions.columns import named
 from worktrail.llm.arrays import Ragged, offsets_of
-from worktrail.llm.batches import ship_library, sizes_of, slices, valid_text
+from worktrail.llm.batches import prepare_workers, sizes_of, slices, valid_text
 from worktrail.llm.storage import created, new_folder, opened
 from worktrail.llm.tokens.encoder import IdEncoder
 from worktrail.llm.tokens.key_index import RUN, digest_halves, find_runs, read_records, write_index
@@ -145,7 +145,7 @@ class TokenStore:
         binary string of little-endian 32-bit integers. Unknown keys give no row, and a key that is
         asked for twice is answered once. Only keys and offsets are shuffled.
         """
-        ship_library(keys.sparkSession)
+        prepare_workers(keys.sparkSession)
         wanted = keys.select(named(key).alias("key")).distinct()
         key_field = f"key {wanted.dtypes[0][1]}"
         ids_type = "binary" if packed else "array<int>"
@@ -249,7 +249,7 @@ def write_token_store(
     if not 0 <= end_id <= np.iinfo(encoder.id_type).max:
         raise ValueError(f"the end id {end_id} does not fit the tokenizer's ids")
     folder = new_folder(spark, path)
-    ship_library(spark)
+    prepare_workers(spark)
     write = partial(_write_shard, folder, spark.sparkContext.broadcast(encoder), end_id)
     ordered = (
         docs.select(named(key).alias("key"), valid_text(text).alias("text"))
