@@ -3,13 +3,14 @@
 from collections import Counter, defaultdict
 from itertools import pairwise
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from tests.support import careers, complete_jobs, data_folder, frame, rows_of
 from worktrail.careers import queries
-from worktrail.operators.communities import communities
+from worktrail.operators.communities import _Search, communities
 from worktrail.operators.set_similarity import nearest_sets
 from worktrail.operators.walks import page_rank
 
@@ -113,7 +114,9 @@ def test_communities_are_found_where_none_stand_out(spark, graph):
 
 def test_long_chain_of_rising_weights_is_merged_to_the_end(spark):
     weights = Counter({(node, node + 1): node + 1 for node in range(2_999)})
-    group = dict(rows_of(communities(edge_frame(spark, weights)), "node", "community"))
+    with patch.object(_Search, "grant", autospec=True, side_effect=_Search.grant) as merge_step:
+        group = dict(rows_of(communities(edge_frame(spark, weights)), "node", "community"))
+    assert merge_step.call_count <= 36
     blocks = {node: node // 50 for node in group}
     assert modularity(weights, group) >= modularity(weights, blocks) - 0.01
 
