@@ -6,7 +6,7 @@ import math
 import os
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager, redirect_stdout, suppress
 from datetime import UTC, date, datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -16,6 +16,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -128,8 +129,10 @@ def counting_rows(spark: SparkSession) -> Iterator[Counter]:
     yield counts
     engine.listenerBus().waitUntilEmpty()
     for number in range(first_stage, engine.dagScheduler().nextStageId()):
-        stage = engine.statusStore().lastStageAttempt(number)
-        counts.update(read=stage.inputRecords(), written=stage.outputRecords())
+        # Spark soon forgets the stages that it skipped.
+        with suppress(Py4JJavaError):
+            stage = engine.statusStore().lastStageAttempt(number)
+            counts.update(read=stage.inputRecords(), written=stage.outputRecords())
 
 
 def plan_of(result: DataFrame) -> str:

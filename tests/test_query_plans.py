@@ -69,7 +69,7 @@ def test_good_lines_are_parsed_once(spark, tmp_path):
     records = read_profiles(spark, write_lines(tmp_path / "a.json", record("a", job("cook"))))
     text = plan_of(best_paid_jobs(flatten_jobs(records)))
     # The second call only checks the syntax of lines in which the first one found a fault.
-    assert text.count('concat({"content"') == 1 and text.count("from_json") == 2
+    assert text.count('concat({"seal') == 1 and text.count("from_json") == 2
 
 
 @pytest.fixture
