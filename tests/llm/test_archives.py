@@ -35,6 +35,7 @@ def convert(spark, tmp_path):
     def run(files: dict[str, bytes], name: str = "warc", **options):
         (tmp_path / "old crawls").mkdir(exist_ok=True)
         for file, content in files.items():
+            (tmp_path / "old crawls" / file).parent.mkdir(parents=True, exist_ok=True)
             (tmp_path / "old crawls" / file).write_bytes(content)
         report = convert_to_warc(
             spark, str(tmp_path / "old crawls"), str(tmp_path / name), **options
@@ -116,6 +117,17 @@ def test_equal_payloads_revisit_their_earliest_capture(convert, either_route):
     assert_rows(report, [(30,), (0,)], "n_revisits")
 
 
+@pytest.mark.parametrize("folders", [("year=2001", "year=2002"), (".", "2001/first half", "50%")])
+def test_equally_named_files_of_subfolders_are_all_converted(convert, tmp_path, folders):
+    content = description(1) + page("a", 2001, b"same")
+    report, converted = convert({f"{folder}/0.arc": content for folder in folders})
+    assert_rows(report, [(2, 0)] + [(2, 1)] * (len(folders) - 1), "n_records", "n_revisits")
+    assert len(set(rows_of(converted, "record_id"))) == 2 * len(folders)
+    originals = set(rows_of(converted.where("record_type = 'revisit'"), "refers_to_id"))
+    assert_rows(converted.where("record_type = 'response'"), list(originals), "record_id")
+    assert all(any((tmp_path / "warc" / folder).glob("0-*.warc.gz")) for folder in folders)
+
+
 def test_damaged_files_are_converted_up_to_the_fault(convert):
     good = description(1) + page("a", 2001, b"kept")
     cut = gzip.compress(good) + gzip.compress(page("b", 2001, b"lost" * 99))[:30]

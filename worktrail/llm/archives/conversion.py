@@ -3,6 +3,9 @@
 A first pass lists the digest of every HTTP payload. Spark groups that list to choose each payload's
 original. A second pass rewrites each file, merging in the list of its revisits. Payloads thus go
 from file to file within one task, and are never shuffled.
+
+A file is known by its path below the *root*, the deepest folder that holds all the files. Crawls
+reuse names from one subfolder to the next, and identifiers must not depend on where a crawl lies.
 """
 
 import re
@@ -14,6 +17,7 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
+from posixpath import basename, commonprefix
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,10 +49,6 @@ class _ArcFile:
                 self.damage = str(fault)
 
 
-def _name(file: str) -> str:
-    return file.rpartition("/")[2]
-
-
 def _printable(text: str | None, also: str = "") -> str | None:
     return text and quote(text, string.punctuation + also, errors="surrogateescape")
 
@@ -61,13 +61,13 @@ def _capture(file: str, number: int, record: ArcRecord) -> dict:
 
 def _record_id(capture: dict) -> str:
     """An identifier that every run, and every record that refers to it, derives alike."""
-    name = f"{_name(capture['file'])} {capture['number']} {capture['date']} {capture['url']}"
+    name = f"{capture['file']} {capture['number']} {capture['date']} {capture['url']}"
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
 
 
-def _list_captures(min_bytes: int, files: Iterator[dict]) -> Iterator[dict]:
+def _list_captures(root: str, min_bytes: int, files: Iterator[dict]) -> Iterator[dict]:
     for file in map(itemgetter("file"), files):
-        for number, record in _ArcFile(file):
+        for number, record in _ArcFile(f"{root}/{file}"):
             head, payload = split_http(record.block)
             if head and len(payload) >= min_bytes:
                 yield _capture(file, number, record) | {"digest": sha1_label(payload)}
@@ -117,11 +117,11 @@ def _content(record: ArcRecord, original: dict | None) -> tuple[dict, bytes]:
     return fields | revisit, head
 
 
-def _convert_file(file: str, revisits: Iterator[dict], folder: str, level: int) -> dict:
+def _convert_file(root: str, file: str, revisits: Iterator[dict], folder: str, level: int) -> dict:
     """Rewrite one file. ``revisits`` come in order of number, and end with a row without one."""
-    stem = re.sub(r"\.arc(\.gz)?$", "", _name(file))
-    warc_name = f"{stem}-{zlib.crc32(_name(file).encode()):08x}.warc.gz"
-    records, revisit, info_id, kinds = _ArcFile(file), next(revisits), None, Counter()
+    stem = re.sub(r"\.arc(\.gz)?$", "", file)
+    warc_name = f"{stem}-{zlib.crc32(file.encode()):08x}.warc.gz"
+    records, revisit, info_id, kinds = _ArcFile(f"{root}/{file}"), next(revisits), None, Counter()
     with created(f"{folder}/{warc_name}") as warc:
         for number, record in records:
             capture, original = _capture(file, number, record), None
@@ -129,7 +129,7 @@ def _convert_file(file: str, revisits: Iterator[dict], folder: str, level: int)
                 original, revisit = revisit["original"], next(revisits)
             identity = {"WARC-Record-ID": _record_id(capture), "WARC-Date": capture["date"]}
             if record.describes_file:
-                fields, block = _file_info(record, warc_name)
+                fields, block = _file_info(record, basename(warc_name))
                 info_id = identity["WARC-Record-ID"]
             else:
                 fields, block = _content(record, original)
@@ -137,7 +137,7 @@ def _convert_file(file: str, revisits: Iterator[dict], folder: str, level: int)
             warc.write(record_bytes(fields | identity, block, level))
             kinds[fields["WARC-Type"]] += 1
     return {
-        "file": file,
+        "file": f"{root}/{file}",
         "warc_file": f"{folder}/{warc_name}",
         "n_records": kinds.total(),
         "n_revisits": kinds["revisit"],
@@ -145,9 +145,9 @@ def _convert_file(file: str, revisits: Iterator[dict], folder: str, level: int)
     }
 
 
-def _convert_files(folder: str, level: int, plan: Iterator[dict]) -> Iterator[dict]:
+def _convert_files(root: str, folder: str, level: int, plan: Iterator[dict]) -> Iterator[dict]:
     for file, revisits in groupby(plan, itemgetter("file")):
-        yield _convert_file(file, revisits, folder, level)
+        yield _convert_file(root, file, revisits, folder, level)
 
 
 def convert_to_warc(
@@ -166,15 +166,20 @@ def convert_to_warc(
     ``precedence``, an expression of ``url`` and ``date``, says which is first; nulls come last, and
     ties go by file and position.
 
+    Subfolders are converted too, and the new folder repeats their layout.
+
     Returns a row per ``file``, with ``warc_file``, ``n_records``, ``n_revisits`` and ``damage``. A
     damaged file is converted up to the fault, which ``damage`` describes.
     """
-    files = archive_files(spark, arc_folder, "arc")
-    convert = partial(_convert_files, new_folder(spark, warc_folder), compression_level)
+    uris = archive_files(spark, arc_folder, "arc")
+    n_files, *extremes = uris.agg(F.count("*"), F.min("file"), F.max("file")).first()
+    root = commonprefix(extremes).rpartition("/")[0] if n_files else ""
+    files = uris.select(F.substr("file", F.lit(len(root) + 2)).alias("file"))
+    convert = partial(_convert_files, root, new_folder(spark, warc_folder), compression_level)
     identity = F.struct("file", "number", "url", "date")
     report = Relay()
     with scratch_scope():
-        listed = stream_rows(files, partial(_list_captures, min_revisit_bytes), _CAPTURES)
+        listed = stream_rows(files, partial(_list_captures, root, min_revisit_bytes), _CAPTURES)
         in_order = F.struct(F.isnull(precedence), precedence, identity.alias("original"))
         revisits = (
             with_group_totals(materialize(listed), "digest", first=F.min(in_order))
@@ -183,7 +188,7 @@ def convert_to_warc(
         )
         plan = (
             revisits.unionByName(files, allowMissingColumns=True)
-            .repartition(max(1, len(files.inputFiles())), "file")
+            .repartition(max(1, n_files), "file")
             .sortWithinPartitions("file", F.asc_nulls_last("number"))
         )
         return report.advance(stream_rows(plan, convert, _REPORT))

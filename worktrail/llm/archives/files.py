@@ -32,9 +32,9 @@ DAMAGE = (DamagedArchive, gzip.BadGzipFile, zlib.error, EOFError)
 
 
 def archive_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
-    """The URI of each ``file`` of the folder that has this extension, with or without ``.gz``."""
+    """The URI of each ``file`` at any depth that has this extension, with or without ``.gz``."""
     names = f"*.{{{extension},{extension}.gz}}"
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", names).load(folder)
+    listing = spark.read.load(folder, "binaryFile", pathGlobFilter=names, recursiveFileLookup=True)
     return listing.select(F.col("_metadata.file_path").alias("file"))
 
 

@@ -44,7 +44,8 @@ def created(uri: str) -> Iterator[pa.NativeFile]:
     A task that dies leaves at most a hidden draft, which no reader lists.
     """
     files, path = _resolve(uri)
-    draft = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.draft")
+    files.create_dir(parent := posixpath.dirname(path))
+    draft = posixpath.join(parent, f".{uuid.uuid4().hex}.draft")
     with files.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as file:
         yield file
     files.move(draft, path)
