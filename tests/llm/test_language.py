@@ -1,5 +1,6 @@
 """Cross-parsing equals greedy longest matching, and tells held-out documents' languages."""
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -75,3 +76,14 @@ def test_sample_is_bounded_and_may_be_empty(spark):
         corpus(spark, ["text"]), fit_languages(frame(spark, [], LABELLED))
     )
     assert_rows(predicted, [("und", 0.0)], "lang_pred", "score")
+
+
+def test_a_few_very_long_texts_do_not_crowd_the_others_out_of_the_sample(spark):
+    short = [("en", "the quick brown fox"), ("de", "der schnelle braune fuchs")]
+    examples = [(label, f"{text} {number}") for label, text in short for number in range(10)]
+    # Made-up junk, each piece of which is longer than the whole sample.
+    examples += [("en", f"{number} " + "z" * 3_000) for number in range(10)]
+    for seed in range(5):
+        labelled = frame(spark, [(label, f"{text} {seed}") for label, text in examples], LABELLED)
+        model = fit_languages(labelled, sample_chars=2_000)
+        assert model(pa.array([text for _, text in short]))[0].tolist() == ["en", "de"]

@@ -67,22 +67,28 @@ def fit_languages(
     sample_texts: int = 500,
     sample_chars: int = 100_000,
     max_languages: int = 200,
+    min_sample_texts: int = 20,
 ) -> LanguageModel:
     """Learn each language from a bounded sample of its rows.
 
     A hash deals a language's texts into ``sample_texts`` lots and draws one from each, as far as
     they fit into ``sample_chars`` characters. So the sample depends neither on the order of the
-    rows nor on copies. Rows without a label or a letter teach nothing. More than ``max_languages``
-    labels are an error.
+    rows nor on copies. A text fills only so much of it that ``min_sample_texts`` find room, or all
+    that there are; otherwise one long piece of junk could stand for a whole language.
+
+    Rows without a label or a letter teach nothing. More than ``max_languages`` labels are an error.
     """
     rows = labelled.select(valid_text(label).alias("label"), valid_text(text).alias("text"))
     rows = rows.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
     rows = rows.withColumn("draw", F.xxhash64("text"))
-    in_turn = Window.partitionBy("label").orderBy("draw")
+    language = Window.partitionBy("label")
+    n_sharing = F.least(F.count("*").over(language), F.lit(min_sample_texts))
+    n_before = F.sum("size").over(language.orderBy("draw")) - F.col("size")
     drawn = (
         rows.groupBy("label", F.pmod("draw", sample_texts))
         .agg(F.min("draw").alias("draw"), F.min_by(F.length("text"), "draw").alias("size"))
-        .withColumn("room", sample_chars + F.col("size") - F.sum("size").over(in_turn))
+        .withColumn("size", F.least("size", F.ceil(sample_chars / n_sharing)))
+        .withColumn("room", F.least("size", sample_chars - n_before))
         .where(F.col("room") > 0)
         .select("label", "draw", F.col("room").cast("int"))
     )
@@ -97,8 +103,8 @@ def fit_languages(
         .distinct()
     )
     examples: dict[str, list[str]] = {}
-    for language, _, example in sorted(sample.collect()):
-        examples.setdefault(language, []).append(example)
+    for name, _, example in sorted(sample.collect()):
+        examples.setdefault(name, []).append(example)
     return LanguageModel(examples)
 
 
