@@ -62,3 +62,10 @@ def test_one_word_in_twenty_contaminates_and_passages_do_not_span_documents(spar
     expected = [(0, 2, True), (1, 2, False), (2, 0, False), (3, 0, False), (4, 0, False)]
     assert_rows(found, expected, "doc_id", "n_hit", "contaminated")
     assert find_contamination(docs, frame(spark, [], ITEM)).where("n_hit = 0").count() == 5
+
+
+def test_bytes_that_are_not_utf8_read_alike_in_items_and_documents(spark):
+    # Deliberately corrupted: Latin-1 in a column of text.
+    rows = frame(spark, [(1, b"caf\xe9 au lait")], "item_id long, text binary")
+    rows = rows.selectExpr("item_id", "CAST(text AS string) AS text")
+    assert_rows(find_contamination(rows, rows), [(3, [1])], "n_hit", "item_ids")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from worktrail.functions.columns import named, unused_name
 from worktrail.llm.arrays import Ragged, ranges
-from worktrail.llm.batches import annotate
+from worktrail.llm.batches import annotate, valid_text
 from worktrail.llm.words import AT_PUNCTUATION, split_words
 from worktrail.llm.wu_manber import WuManber
 from worktrail.operators.skew import Groups
@@ -131,7 +131,8 @@ def find_contamination(
     is not listed. The benchmark is broadcast in blocks of about ``block_bytes``, each costing a
     pass over the documents; with a single block, no document is shuffled.
     """
-    items = benchmark.select("item_id", "text").where(F.col("text").isNotNull()).distinct()
+    items = benchmark.select("item_id", valid_text("text").alias("text"))
+    items = items.where(F.col("text").isNotNull()).distinct()
     n_blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
     block = F.pmod(F.xxhash64("item_id", "text"), n_blocks)
     blocks = [items.where(block == number) for number in range(n_blocks)]
