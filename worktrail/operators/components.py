@@ -3,6 +3,9 @@
 The method alternates the large-star and small-star steps of Kiveris, Lattanzi, Mirrokni, Rastogi
 and Vassilvitskii, "Connected Components in MapReduce and Beyond" (2014). Neither step adds
 edges, and long chains shrink by a factor each time rather than by one link.
+
+An edge leads from a ``node`` to a lesser ``parent``. Each step aggregates the least neighbours and
+joins them back, so the edges of a large star never have to meet in one task.
 """
 
 from pyspark.sql import DataFrame
@@ -12,32 +15,28 @@ from worktrail.operators.skew import Groups
 from worktrail.sources.scratch import Relay
 
 
+def _with_least(edges: DataFrame, end: str, n_edges: int) -> DataFrame:
+    """Add the ``least`` of the lesser neighbours of each edge's ``end``; null if it has none."""
+    least = edges.groupBy("node").agg(F.min("parent")).toDF(end, "least")
+    return Groups.probe(edges, end, n_rows=n_edges).lookup(edges, least, "left")
+
+
 def _large_star(edges: DataFrame, n_edges: int) -> DataFrame:
     """Attach each node's greater neighbours to the least node of its neighbourhood."""
-    both_ways = edges.select("node", "parent").union(edges.select("parent", "node"))
-    return (
-        Groups.probe(both_ways, "node", n_rows=n_edges)
-        .with_totals(both_ways, least=F.min("parent"))
-        .where(F.col("parent") > F.col("node"))
-        .select(
-            F.col("parent").alias("node"),
-            F.least("least", "node").alias("parent"),
-            (F.col("least") < F.col("node")).alias("moved"),
-        )
+    return _with_least(edges, "parent", n_edges).select(
+        "node",
+        F.coalesce("least", "parent").alias("parent"),
+        F.col("least").isNotNull().alias("moved"),
     )
 
 
 def _small_star(edges: DataFrame, n_edges: int) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of them."""
     moves = F.col("parent") != F.col("least")
-    return (
-        Groups.probe(edges, "node", n_rows=n_edges)
-        .with_totals(edges, least=F.min("parent"))
-        .select(
-            F.when(moves, F.col("parent")).otherwise(F.col("node")).alias("node"),
-            F.col("least").alias("parent"),
-            moves.alias("moved"),
-        )
+    return _with_least(edges, "node", n_edges).select(
+        F.when(moves, F.col("parent")).otherwise(F.col("node")).alias("node"),
+        F.col("least").alias("parent"),
+        moves.alias("moved"),
     )
 
 
