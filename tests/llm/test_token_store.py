@@ -71,6 +71,15 @@ def test_shards_hold_raw_ids_in_key_order(spark, tmp_path, word_tokenizer, many_
         write_token_store(corpus(spark, texts), str(path), word_tokenizer, 1)
 
 
+def test_shards_multiply_with_the_corpus_and_any_subset_is_fetched(spark, tmp_path, word_tokenizer):
+    texts = [f"text {number} " * (number % 7) for number in range(600)]
+    docs, library = corpus(spark, texts), Tokenizer.from_file(word_tokenizer)
+    store = write_token_store(docs, str(tmp_path / "store"), word_tokenizer, 1, docs_per_shard=50)
+    assert len(store.shard_starts) == 12
+    expected = [(n, [*ids_of(library, text), 1]) for n, text in enumerate(texts) if n * n % 11 < 5]
+    assert_rows(store.fetch(docs.where("doc_id * doc_id % 11 < 5")), expected, "doc_id", "ids")
+
+
 def test_heavy_key_is_spread_over_shards_and_fetched_whole(
     spark, tmp_path, word_tokenizer, many_shards
 ):

@@ -17,7 +17,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
-from itertools import accumulate, chain
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +26,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worktrail.functions.columns import named
-from worktrail.llm.arrays import Ragged, offsets_of
+from worktrail.llm.arrays import Ragged, offsets_of, run_offsets
 from worktrail.llm.batches import prepare_workers, sizes_of, slices, valid_text
 from worktrail.llm.storage import created, new_folder, opened
 from worktrail.llm.tokens.encoder import IdEncoder
 from worktrail.llm.tokens.key_index import RUN, digest_halves, find_runs, read_records, write_index
+from worktrail.operators.skew import shuffle_partitions
 from worktrail.sources.files import StoragePath
 from worktrail.sources.scratch import materialize, scratch_scope
 
@@ -86,13 +87,16 @@ class TokenStore:
             offsets[rows] += offsets_of(lengths[rows])[:-1]
         return offsets, lengths
 
-    def _read(self, shard: int, offsets: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
-        kind = np.dtype(self.id_type)
+    def _read(self, shard: int, offsets: np.ndarray, lengths: np.ndarray) -> Ragged:
+        """The ids of some documents. Neighbours share one read, since each may be a request."""
+        kind, bounds = np.dtype(self.id_type), offsets_of(lengths)
+        positions, totals = (offsets * kind.itemsize).tolist(), bounds.tolist()
         with opened(_shard_file(self.folder, shard, "ids")) as file:
-            return [
-                read_records(file, offset * kind.itemsize, kind, length)
-                for offset, length in zip(offsets.tolist(), lengths.tolist())
+            stretches = [
+                read_records(file, positions[first], kind, totals[end] - totals[first])
+                for first, end in pairwise(run_offsets(offsets - bounds[:-1]).tolist())
             ]
+        return Ragged(np.concatenate(stretches), bounds)
 
     def get(self, key: int | str | None) -> list[np.ndarray]:
         """The ids of each document under ``key``, by a few small reads in a store of any size."""
@@ -119,51 +123,51 @@ class TokenStore:
             fields = {name: np.ascontiguousarray(runs[name]) for name in RUN.names}
             yield pa.record_batch({"key": batch["key"].take(askers), **fields})
 
-    def _load(self, group: tuple, batches: Batches, packed: bool) -> Batches:
-        shard = group[0].as_py()
+    def _load_from_shard(self, located: pa.RecordBatch, packed: bool) -> Batches:
+        shard, runs = located["shard"][0].as_py(), _runs_of(located)
+        askers = np.repeat(np.arange(len(runs)), runs["n_rows"])
+        offsets, lengths = self._documents(shard, runs)
+        for part in slices(lengths):
+            stored = self._read(shard, offsets[part], lengths[part])
+            ids = Ragged(stored.values.astype("<i4"), stored.offsets)
+            yield pa.record_batch(
+                {
+                    "key": located["key"].take(askers[part]),
+                    "start": offsets[part] + self.shard_starts[shard],
+                    "n_tokens": lengths[part],
+                    "ids": ids.to_binary().cast(pa.binary()) if packed else ids.to_lists(),
+                }
+            )
+
+    def _load(self, packed: bool, batches: Batches) -> Batches:
         for batch in batches:
-            batch = batch.sort_by("offset")
-            runs = _runs_of(batch)
-            askers = np.repeat(np.arange(len(runs)), runs["n_rows"])
-            offsets, lengths = self._documents(shard, runs)
-            for part in slices(lengths):
-                payloads = self._read(shard, offsets[part], lengths[part])
-                ids = Ragged(np.concatenate(payloads).astype("<i4"), offsets_of(lengths[part]))
-                yield pa.record_batch(
-                    {
-                        "key": batch["key"].take(askers[part]),
-                        "start": offsets[part] + self.shard_starts[shard],
-                        "n_tokens": lengths[part],
-                        "ids": ids.to_binary().cast(pa.binary()) if packed else ids.to_lists(),
-                    }
-                )
+            for first, end in pairwise(run_offsets(batch["shard"].to_numpy()).tolist()):
+                yield from self._load_from_shard(batch[first:end], packed)
 
     def fetch(self, keys: DataFrame, key: str = "doc_id", packed: bool = False) -> DataFrame:
         """The stored documents whose keys are in ``keys``: key, ``start``, ``n_tokens``, ``ids``.
 
         ``start`` counts the ids of all documents before it. ``ids`` is a list, or if ``packed`` a
         binary string of little-endian 32-bit integers. Unknown keys give no row, and a key that is
-        asked for twice is answered once. Only keys and offsets are shuffled.
+        asked for twice is answered once. Only keys and offsets are shuffled, and each shard is
+        read by one task, from front to back.
         """
         prepare_workers(keys.sparkSession)
         wanted = keys.select(named(key).alias("key")).distinct()
         key_field = f"key {wanted.dtypes[0][1]}"
-        ids_type = "binary" if packed else "array<int>"
+        loaded = f"start long, n_tokens long, ids {'binary' if packed else 'array<int>'}"
 
         def locate(group: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
             return self._locate(group, batches)
 
-        def load(group: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
-            return self._load(group, batches, packed)
-
         return (
             wanted.withColumn("digest", _digest(F.col("key")))
             .withColumn("part", F.crc32("digest") % len(self.keys_per_part))
             .groupBy("part")
             .applyInArrow(locate, f"{key_field}, {_RUNS}")
-            .repartition(len(self.shard_starts), "shard")
-            .groupBy("shard")
-            .applyInArrow(load, f"{key_field}, start long, n_tokens long, ids {ids_type}")
+            .repartitionById(len(self.shard_starts), "shard")
+            .sortWithinPartitions("shard", "offset")
+            .mapInArrow(partial(self._load, packed), f"{key_field}, {loaded}")
             .withColumnRenamed("key", key)
         )
 
@@ -236,12 +240,15 @@ def write_token_store(
     key: str = "doc_id",
     text: str = "text",
     keys_per_index_file: int = 100_000,
+    docs_per_shard: int = 250_000,
 ) -> TokenStore:
     """Encode each whole text, append ``end_id``, and store the ids in ascending order of ``key``.
 
-    ``path`` must not exist. There is one shard per shuffle partition that receives rows. A null or
-    empty text is stored as the end id alone. Null is a key like any other and comes first.
-    Documents that share a key are all stored, ordered by a hash of their texts, and may span
+    ``path`` must not exist. There is one shard per shuffle partition that receives rows, or more if
+    a shard would otherwise hold over ``docs_per_shard`` on average.
+
+    A null or empty text is stored as the end id alone. Null is a key like any other and comes
+    first. Documents that share a key are all stored, ordered by a hash of their texts, and may span
     shards. A repeated task writes the same bytes again, and an empty table gives an empty store.
     """
     spark = docs.sparkSession
@@ -251,10 +258,13 @@ def write_token_store(
     folder = new_folder(spark, path)
     prepare_workers(spark)
     write = partial(_write_shard, folder, spark.sparkContext.broadcast(encoder), end_id)
+    n_shards = math.ceil(docs.count() / docs_per_shard)
+    # Without a number of ranges, Spark merges those that turn out small.
+    n_ranges = [n_shards] if n_shards > shuffle_partitions(spark) else []
     ordered = (
         docs.select(named(key).alias("key"), valid_text(text).alias("text"))
         .withColumns({"tie": F.xxhash64("text"), "salt": F.spark_partition_id()})
-        .repartitionByRange("key", "tie", "salt")
+        .repartitionByRange(*n_ranges, "key", "tie", "salt")
         .sortWithinPartitions("key", "tie")
         .select(_digest(F.col("key")).alias("digest"), "text")
     )
