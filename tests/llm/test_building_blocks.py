@@ -48,6 +48,19 @@ def test_memo_stays_right_when_it_forgets():
         assert memo(pa.array([b"%d" % number for number in numbers])).to_pylist() == numbers
 
 
+def test_memo_computes_a_short_chunk_once_and_keeps_no_long_one():
+    asked, long = [], b"x" * 200_000
+
+    def measure(chunks: list[bytes]) -> list[int]:
+        asked.extend(chunks)
+        return list(map(len, chunks))
+
+    memo = ChunkMemo(measure, pa.int64())
+    for batch in ([], [b"ab", long, b"", b"ab"], [b""], [long, b"c", b"ab"]):
+        assert memo(pa.array(batch, pa.binary())).to_pylist() == list(map(len, batch))
+    assert asked == [b"ab", long, b"", long, b"c"]
+
+
 def test_results_replace_namesakes_and_are_computed_once_without_a_shuffle(spark, piece_model):
     schema = "`my.text` string, n_tokens string, _found string"
     counted = count_tokens(frame(spark, [("a b", "old", "kept")], schema), piece_model, "my.text")

@@ -1,12 +1,12 @@
 """Tokenising each distinct chunk of text once rather than at each of its occurrences."""
 
 from collections.abc import Callable, Iterable
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from worktrail.llm.batches import slices
+from worktrail.llm.batches import sizes_of, slices
 
 _LONGEST_KEPT_CHUNK = 48
 _BYTES_AT_ONCE = 1 << 17
@@ -15,30 +15,43 @@ _BYTES_AT_ONCE = 1 << 17
 class ChunkMemo:
     """The results of ``compute`` for up to ``capacity`` short chunks.
 
-    When it is full, the newer half is forgotten: frequent chunks tend to be among the first seen.
+    They are held in two arrays, which take a fraction of a dictionary's memory. When those are
+    full, the newer half is forgotten: frequent chunks tend to be among the first seen.
     """
 
     def __init__(
         self, compute: Callable[[list[bytes]], Iterable], kind: pa.DataType, capacity: int = 300_000
     ):
         self._compute = compute
-        self._kind = kind
         self._capacity = capacity
-        self._known: dict[bytes, object] = {}
+        self._chunks, self._results = pa.array([], pa.large_binary()), pa.array([], kind)
+
+    def _places(self, distinct: pa.Array) -> np.ndarray:
+        """Where each chunk is held, or -1. The batch is the smaller side, so it is hashed."""
+        askers = pc.index_in(self._chunks, value_set=distinct)
+        places = np.full(len(distinct), -1)
+        places[askers.drop_null().to_numpy()] = pc.indices_nonzero(askers.is_valid()).to_numpy()
+        return places
+
+    def _learn(self, unseen: pa.Array) -> pa.Array:
+        """Compute the results of these chunks, and remember those of the short ones."""
+        sizes, kind = sizes_of(unseen), self._results.type
+        listed = unseen.to_numpy(zero_copy_only=False).tolist()
+        parts = (self._compute(listed[part]) for part in slices(sizes, _BYTES_AT_ONCE))
+        results = pa.chunked_array([pa.array(part, kind) for part in parts], kind).combine_chunks()
+        is_short = pa.array(sizes <= _LONGEST_KEPT_CHUNK)
+        self._chunks = pa.concat_arrays([self._chunks, unseen.filter(is_short)])
+        self._results = pa.concat_arrays([self._results, results.filter(is_short)])
+        if len(self._chunks) > self._capacity:
+            older = slice(self._capacity // 2)
+            self._chunks, self._results = self._chunks[older], self._results[older]
+        return results
 
     def __call__(self, chunks: pa.Array) -> pa.Array:
         """The result for each element of a binary array."""
-        encoded = chunks.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        results = list(map(self._known.get, distinct))
-        places = [place for place, result in enumerate(results) if result is None]
-        unseen = [distinct[place] for place in places]
-        for part in slices(np.fromiter(map(len, unseen), np.int64), _BYTES_AT_ONCE):
-            if len(self._known) > self._capacity:
-                self._known = dict(islice(self._known.items(), self._capacity // 2))
-            computed = self._compute(unseen[part])
-            for place, chunk, result in zip(places[part], unseen[part], computed, strict=True):
-                results[place] = result
-                if len(chunk) <= _LONGEST_KEPT_CHUNK:
-                    self._known[chunk] = result
-        return pa.array(results, self._kind).take(encoded.indices)
+        encoded = chunks.cast(pa.large_binary()).dictionary_encode()
+        known, places = self._results, self._places(encoded.dictionary)
+        unseen = np.flatnonzero(places < 0)
+        places[unseen] = len(known) + np.arange(len(unseen))
+        results = pa.concat_arrays([known, self._learn(encoded.dictionary.take(unseen))])
+        return results.take(places).take(encoded.indices)
