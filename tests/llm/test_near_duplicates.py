@@ -1,21 +1,25 @@
 """The groups of the Jaccard join, against comparing every two documents."""
 
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 from random import Random
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import corpus, random_words, spaced_words
 from tests.support import assert_rows, frame, table_rows
 from worktrail.llm import queries
+from worktrail.llm.duplicates import global_order
 from worktrail.llm.duplicates.groups import (
     drop_near_duplicates,
     near_duplicate_groups,
     similar_pairs,
 )
 from worktrail.llm.duplicates.join import VerticalJoin
+from worktrail.operators.skew import shuffle_partitions
 
 
 def shingles(text: str | None, width: int) -> set[tuple]:
@@ -64,6 +68,15 @@ def n_compared():
         yield counts
 
 
+@pytest.fixture
+def tiny_buckets(spark):
+    """Hundreds of buckets even for a small corpus, and one task per core."""
+    spark.conf.set(global_order.BUCKET_BYTES_SETTING, "200")
+    with patch.object(global_order, "_TASKS_PER_CORE", 1):
+        yield
+    spark.conf.unset(global_order.BUCKET_BYTES_SETTING)
+
+
 def test_query_finds_exactly_the_groups_of_brute_force(spark, any_corpus):
     docs = table_rows(any_corpus, "documents", "doc_id", "text")
     assert_rows(queries.near_duplicates(spark, any_corpus), exact_groups(docs))
@@ -74,6 +87,16 @@ def test_chains_near_the_threshold_are_followed(spark, either_route):
     assert_rows(near_duplicate_groups(corpus(spark, texts)), exact_groups(list(enumerate(texts))))
 
 
+def test_buckets_that_outnumber_the_tasks_share_them(spark, tiny_buckets):
+    texts = drifting_copies(Random(11))
+    docs, n_bytes = corpus(spark, texts), sum(map(len, texts))
+    keyed = docs.select(F.unhex(F.md5("text")).alias("key"), "text")
+    ranked = global_order.ranked_texts(keyed, n_bytes, 5, Fraction(4, 5))
+    n_cores = spark.sparkContext.defaultParallelism
+    assert ranked.rdd.getNumPartitions() == max(n_cores, shuffle_partitions(spark))
+    assert_rows(near_duplicate_groups(docs), exact_groups(list(enumerate(texts))))
+
+
 def test_pairs_are_all_links_between_different_texts(spark, either_route):
     texts = [*drifting_copies(Random(9)), "", ""]
     sets = {texts.index(text): shingles(text, 5) for text in texts if text}

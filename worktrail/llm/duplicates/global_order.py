@@ -26,12 +26,13 @@ from worktrail.llm.batches import prepare_workers, release_memory, sizes_of, sli
 from worktrail.llm.shingles import shingle_hashes
 from worktrail.operators.skew import shuffle_partitions
 
-# The text behind one reducing task. That task needs about ten times as much memory.
+# The text behind one bucket. A task holds one bucket at a time, in about ten times as much memory.
 BUCKET_BYTES_SETTING = "spark.worktrail.shingleBucketBytes"
 DEFAULT_BUCKET_BYTES = 8 << 20
 
 PARITY_WORDS = 4
 
+_TASKS_PER_CORE = 16
 _SERIAL_BITS = 57
 _COMMON_FROM_TEXTS = 4_000
 _COMMON_IN_SAMPLE = 16
@@ -192,12 +193,15 @@ def ranked_texts(texts: DataFrame, n_bytes: int, width: int, threshold: Fraction
     many shingles are unique that no similarity can reach ``threshold``. Two texts'
     ``parities`` differ in no more bits than their segments differ in ranks.
 
-    The number of buckets follows ``n_bytes``, so a task's share does not grow with the corpus.
+    The number of buckets follows ``n_bytes``, so a task's memory does not grow with the corpus. The
+    number of tasks follows the cluster, since a shuffle's blocks grow with its square.
     """
     spark = texts.sparkSession
     prepare_workers(spark)
     bucket_bytes = int(spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
     n_buckets = max(math.ceil(n_bytes / bucket_bytes), shuffle_partitions(spark))
+    enough_tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    n_tasks = min(n_buckets, max(enough_tasks, shuffle_partitions(spark)))
     common = spark.sparkContext.broadcast(_common_shingles(texts, width))
 
     def rank_shared(parcels: pa.Table) -> pa.Table:
@@ -215,10 +219,10 @@ def ranked_texts(texts: DataFrame, n_bytes: int, width: int, threshold: Fraction
         texts.sortWithinPartitions("key")
         .withColumn("node", F.monotonically_increasing_id())
         .mapInArrow(partial(_send_shingles, width, n_buckets, common), _PARCELS)
-        .repartitionById(n_buckets, "bucket")
+        .repartitionById(n_tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(rank_shared, _PARCELS)
-        .repartitionById(n_buckets, "bucket")
+        .repartitionById(n_tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(cut_into_segments, _RANKED)
     )
