@@ -141,6 +141,13 @@ class _Maker(Random):
             ]
         )
 
+    def id_reviews(self) -> list[tuple]:
+        ids = [*IDS[:30], PLACEHOLDER_ID, "stranger"]
+        return [
+            (number, self.hot("p1", ids), self.choice(ids), self.choice([None, True, False, False]))
+            for number in range(200)
+        ]
+
 
 def tables() -> dict[str, list]:
     """The rows of each table; the same on every call."""
@@ -158,6 +165,7 @@ def tables() -> dict[str, list]:
         "occupations": [(own, parent, f"work {own % 4}") for own, parent in parents.items()],
         "title_labels": labels,
         "price_index": [(date(2011 + n, 1 + 3 * (n % 4), 1), v) for n, v in enumerate(levels)],
+        "id_reviews": maker.id_reviews(),
     }
 
 

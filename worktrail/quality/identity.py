@@ -16,6 +16,8 @@ from worktrail.operators.skew import Groups, lookup, with_group_totals
 from worktrail.schemas import JOB_FIELDS, PLACEHOLDER_ID
 from worktrail.sources.scratch import materialize
 
+MIN_PROBABILITY = 0.5
+
 _NAMES = ("firstName", "lastName")
 
 # Assumed shares of the people with two ids whose name differs between them.
@@ -35,35 +37,47 @@ def _with_holders(entries: DataFrame, fields: Sequence[str], **aggregates: Colum
     return with_group_totals(keyed, "digest", *fields, **aggregates)
 
 
-def same_person_clusters(jobs: DataFrame) -> DataFrame:
-    """Each real id with the least id (``person_id``) and size (``n_ids``) of its cluster.
+def real_ids(jobs: DataFrame) -> DataFrame:
+    """The distinct ids, apart from null and the placeholder."""
+    return _identified(jobs).select("id").distinct()
 
-    Two ids are linked if they have a job with the same names, title, location and start. A cluster
-    is everything that chains of links connect.
-    """
+
+def entry_links(jobs: DataFrame) -> DataFrame:
+    """Each ``id_b`` with the least other ``id_a`` that has the same names, job and start."""
     signature = [*_NAMES, "title", "location", "fromDate"]
     entries = _identified(jobs).where(known(*signature)).select("id", *signature)
-    links = _with_holders(entries, signature, target=F.min("id"))
-    followers = connected_components(links.select(F.col("id").alias("source"), "target"))
+    return (
+        _with_holders(entries, signature, id_a=F.min("id"))
+        .where(F.col("id") != F.col("id_a"))
+        .select("id_a", F.col("id").alias("id_b"))
+    )
+
+
+def cluster_ids(ids: DataFrame, links: DataFrame) -> DataFrame:
+    """Each ``id`` with the least id (``person_id``) that ``links`` lead to, and their number."""
+    followers = connected_components(links.toDF("source", "target"))
     leaders = followers.select("component").distinct().withColumn("node", F.col("component"))
     clustered = (
         Groups.probe(followers, "component")
         .with_totals(followers.unionByName(leaders), n_ids=F.count("*"))
         .withColumnRenamed("node", "id")
     )
-    return (
-        _identified(jobs)
-        .select("id")
-        .distinct()
-        .join(clustered, "id", "left")
-        .select(
-            "id",
-            F.coalesce("component", "id").alias("person_id"),
-            F.coalesce("n_ids", F.lit(1)).alias("n_ids"),
-        )
+    return ids.join(clustered, "id", "left").select(
+        "id",
+        F.coalesce("component", "id").alias("person_id"),
+        F.coalesce("n_ids", F.lit(1)).alias("n_ids"),
     )
 
 
+def same_person_clusters(jobs: DataFrame) -> DataFrame:
+    """Each real id with the least id (``person_id``) and size (``n_ids``) of its cluster.
+
+    Two ids are linked if they have a job with the same names, title, location and start. A cluster
+    is everything that chains of links connect.
+    """
+    return cluster_ids(real_ids(jobs), entry_links(jobs))
+
+
 def _trait(field: str) -> Column:
     """A digest of a field's name and value; null if the value is."""
     return F.when(known(field), F.xxhash64(F.lit(field), field)).alias(field)
@@ -117,14 +131,7 @@ def _shared_jobs(jobs: DataFrame) -> DataFrame:
     )
 
 
-def _with_group_ids(pairs: DataFrame) -> DataFrame:
-    groups = connected_components(pairs.select("id_a", "id_b").toDF("source", "target"))
-    # The greater id of a pair is never the least of its group, so it has a row.
-    grouped = lookup(pairs, groups.toDF("id_b", "group_id"), "id_b")
-    return grouped.select(*pairs.columns, "group_id")
-
-
-def likely_same_person(jobs: DataFrame, min_probability: float = 0.5) -> DataFrame:
+def likely_pairs(jobs: DataFrame, min_probability: float = MIN_PROBABILITY) -> DataFrame:
     """Pairs of ids that share a whole job entry and probably are one person, even if renamed.
 
     ``score`` is a log of odds in the manner of Fellegi and Sunter. It starts from one chance among
@@ -132,8 +139,7 @@ def likely_same_person(jobs: DataFrame, min_probability: float = 0.5) -> DataFra
     they do not agree costs the log of how seldom that name changes.
 
     A pair is scored on all the titled, dated jobs that it shares. The pairs span the ids of a
-    person without listing every two of them: ids belong together if they have the same
-    ``group_id``, the least id that listed pairs lead to.
+    person without listing every two of them.
     """
     jobs = _identified(jobs)
     n_rows, n_ids = jobs.select(F.count("*"), F.approx_count_distinct("id")).first()
@@ -141,7 +147,7 @@ def likely_same_person(jobs: DataFrame, min_probability: float = 0.5) -> DataFra
     agreements = _traits(materialize(_shared_jobs(jobs)), "id_a", "id_b")
     field, rarity = F.col("field"), F.col("rarity")
     name_scores = (F.coalesce(name, F.lit(math.log(rate))) for name, rate in _CHANGE_RATES.items())
-    pairs = materialize(
+    return materialize(
         lookup(agreements, rarities, "trait")
         .withColumn("rarity", F.log(n_rows / F.col("count")))
         .groupBy("id_a", "id_b")
@@ -161,4 +167,12 @@ def likely_same_person(jobs: DataFrame, min_probability: float = 0.5) -> DataFra
         .withColumn("probability", 1 / (1 + F.exp(-F.col("score"))))
         .where(F.col("probability") >= min_probability)
     )
-    return _with_group_ids(pairs)
+
+
+def likely_same_person(jobs: DataFrame, min_probability: float = MIN_PROBABILITY) -> DataFrame:
+    """The ``likely_pairs``, each with its ``group_id``: the least id that such pairs lead to."""
+    pairs = likely_pairs(jobs, min_probability)
+    groups = connected_components(pairs.select("id_a", "id_b").toDF("source", "target"))
+    # The greater id of a pair is never the least of its group, so it has a row.
+    grouped = lookup(pairs, groups.toDF("id_b", "group_id"), "id_b")
+    return grouped.select(*pairs.columns, "group_id")

@@ -3,8 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from worktrail.operators.skew import across_cores
-from worktrail.quality import audit, cleaning, identity, lines
-from worktrail.sources.tables import SNAPSHOT_DATE, job_entries, person_profiles, profile_lines
+from worktrail.quality import audit, cleaning, identity, lines, reviews
+from worktrail.sources.tables import (
+    SNAPSHOT_DATE,
+    id_reviews,
+    job_entries,
+    person_profiles,
+    profile_lines,
+)
 
 
 def job_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +51,18 @@ def same_person_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def likely_same_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored pairs of ids that are probably one person, even under different names."""
     return identity.likely_same_person(job_entries(spark, data_dir))
+
+
+def disputed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of ids that clerks left open, judged both ways, or judged against other verdicts."""
+    return reviews.disputed_pairs(id_reviews(spark, data_dir))
+
+
+def id_matching_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The precision and recall of both ways of matching ids, against the clerks' verdicts."""
+    return reviews.matching_quality(job_entries(spark, data_dir), id_reviews(spark, data_dir))
+
+
+def resolved_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The person behind each id, by automatic matching as corrected by the clerks' verdicts."""
+    return reviews.resolve_people(job_entries(spark, data_dir), id_reviews(spark, data_dir))

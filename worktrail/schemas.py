@@ -57,6 +57,14 @@ TITLE_LABEL = StructType([JOB["title"], OCCUPATION["occupation_id"]])
 PRICE_LEVEL = StructType(
     [StructField("period_start", DateType()), StructField("index_value", DoubleType())]
 )
+ID_REVIEW = StructType(
+    [
+        StructField("review_id", LongType()),
+        StructField("left_id", StringType()),
+        StructField("right_id", StringType()),
+        StructField("same_person", BooleanType()),
+    ]
+)
 
 PERSON_FIELDS = ("id", "firstName", "lastName")
 JOB_FIELDS = tuple(JOB.names)

@@ -21,6 +21,7 @@ SCHEMAS = {
     "occupations": schemas.OCCUPATION,
     "title_labels": schemas.TITLE_LABEL,
     "price_index": schemas.PRICE_LEVEL,
+    "id_reviews": schemas.ID_REVIEW,
 }
 
 
@@ -61,3 +62,8 @@ def title_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price level (``index_value``) from each ``period_start`` on."""
     return _read(spark, data_dir, "price_index")
+
+
+def id_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look-alike ids of ``job_entries``, and whether a clerk found them the ``same_person``."""
+    return _read(spark, data_dir, "id_reviews")
