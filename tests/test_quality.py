@@ -156,7 +156,7 @@ def test_rare_shared_job_outweighs_a_new_name_and_a_common_one_does_not(spark, e
     renamed = [{**rare, "id": who, "firstName": "Ida", "lastName": who} for who in ("Berg", "Wu")]
     pairs = identity.likely_same_person(jobs_frame(spark, *crowd, *renamed))
     ((*pair, _, probability),) = rows_of(pairs.drop("group_id"))
-    assert pair == ["Berg", "Wu", 1, True, False] and probability > 0.99
+    assert pair == ["Berg", "Wu", 1, 0, True, False] and probability > 0.99
 
 
 def test_pair_is_scored_on_all_its_jobs_and_a_person_gets_one_group(spark, either_route):
@@ -173,13 +173,35 @@ def test_pair_is_scored_on_all_its_jobs_and_a_person_gets_one_group(spark, eithe
     )
 
 
+def test_entry_without_title_or_start_links_ids_if_it_has_three_other_fields(spark):
+    shared = {
+        "ab": job(None, 731, "2011-04-17", location="Graz"),
+        "cd": job("cook", 515, None, "2009-03-02"),
+        "ef": job("clerk", location="Oslo"),
+    }
+    entries = [
+        {**entry, "id": who, "firstName": pair, "lastName": pair}
+        for pair, entry in shared.items()
+        for who in pair
+    ]
+    assert_rows(
+        identity.likely_pairs(jobs_frame(spark, *entries)),
+        [("a", "b", 0, 1), ("c", "d", 0, 1)],
+        *("id_a", "id_b", "n_shared_jobs", "n_partial_jobs"),
+    )
+
+
 def test_likely_pairs_really_share_their_jobs(spark, any_folder):
-    held = defaultdict(set)
+    held, partial = defaultdict(set), defaultdict(set)
     for person, *entry in table_rows(any_folder, "job_entries", "id", *JOB_FIELDS):
         if None not in (entry[JOB_FIELDS.index("title")], entry[JOB_FIELDS.index("fromDate")]):
             held[person].add(tuple(entry))
+        elif len(entry) - entry.count(None) >= 3:
+            partial[person].add(tuple(entry))
     pairs = rows_of(queries.likely_same_person(spark, any_folder))
     assert len({pair[:2] for pair in pairs}) == len(pairs) and bool(pairs) == bool(held)
-    for first, second, n_shared_jobs, *_, probability, group in pairs:
+    for first, second, n_shared_jobs, n_partial_jobs, *_, probability, group in pairs:
         assert group <= first < second and PLACEHOLDER_ID not in (first, second)
-        assert 1 <= n_shared_jobs == len(held[first] & held[second]) and 0.5 <= probability <= 1
+        assert n_shared_jobs == len(held[first] & held[second])
+        assert n_partial_jobs == len(partial[first] & partial[second])
+        assert n_shared_jobs + n_partial_jobs >= 1 and 0.5 <= probability <= 1

@@ -22,6 +22,8 @@ _NAMES = ("firstName", "lastName")
 
 # Assumed shares of the people with two ids whose name differs between them.
 _CHANGE_RATES = {"firstName": 0.02, "lastName": 0.1}
+# An entry without a title or a start still says something if it has so many job fields.
+_MIN_PARTIAL_FIELDS = 3
 
 
 def _identified(jobs: DataFrame) -> DataFrame:
@@ -91,7 +93,9 @@ def _traits(rows: DataFrame, *kept: str) -> DataFrame:
 
 def _entries_of_several_ids(jobs: DataFrame) -> DataFrame:
     """The few entries whose job, in all its fields, is also listed under another id."""
-    entries = jobs.where(known("title", "fromDate")).select("id", *_NAMES, *JOB_FIELDS)
+    n_known = sum(known(field).cast("int") for field in JOB_FIELDS)
+    is_telling = known("title", "fromDate") | (n_known >= _MIN_PARTIAL_FIELDS)
+    entries = jobs.where(is_telling).select("id", *_NAMES, *JOB_FIELDS)
     return (
         _with_holders(entries, JOB_FIELDS, least=F.min("id"), greatest=F.max("id"))
         .where(F.col("least") != F.col("greatest"))
@@ -132,27 +136,34 @@ def _shared_jobs(jobs: DataFrame) -> DataFrame:
 
 
 def likely_pairs(jobs: DataFrame, min_probability: float = MIN_PROBABILITY) -> DataFrame:
-    """Pairs of ids that share a whole job entry and probably are one person, even if renamed.
+    """Pairs of ids that have an identical job entry and probably are one person, even renamed.
 
     ``score`` is a log of odds in the manner of Fellegi and Sunter. It starts from one chance among
     all ids. Each value on which the two agree adds the log of its rarity, and each name on which
     they do not agree costs the log of how seldom that name changes.
 
-    A pair is scored on all the titled, dated jobs that it shares. The pairs span the ids of a
-    person without listing every two of them.
+    A pair is scored on all that it shares: ``n_shared_jobs`` with a title and a start, and
+    ``n_partial_jobs`` that lack one of those but have three other fields. The pairs span the ids of
+    a person without listing every two of them.
     """
     jobs = _identified(jobs)
     n_rows, n_ids = jobs.select(F.count("*"), F.approx_count_distinct("id")).first()
     rarities = _traits(jobs).groupBy("trait").count()
-    agreements = _traits(materialize(_shared_jobs(jobs)), "id_a", "id_b")
-    field, rarity = F.col("field"), F.col("rarity")
+    marks = {
+        "is_partial": ~known("title", "fromDate"),
+        "first_field": F.coalesce(*(F.when(known(name), name) for name in JOB_FIELDS)),
+    }
+    agreements = _traits(materialize(_shared_jobs(jobs)).withColumns(marks), "id_a", "id_b", *marks)
+    field, rarity, is_partial = F.col("field"), F.col("rarity"), F.col("is_partial")
+    once_per_job = field == F.col("first_field")
     name_scores = (F.coalesce(name, F.lit(math.log(rate))) for name, rate in _CHANGE_RATES.items())
     return materialize(
         lookup(agreements, rarities, "trait")
         .withColumn("rarity", F.log(n_rows / F.col("count")))
         .groupBy("id_a", "id_b")
         .agg(
-            F.count_if(field == "title").alias("n_shared_jobs"),
+            F.count_if(once_per_job & ~is_partial).alias("n_shared_jobs"),
+            F.count_if(once_per_job & is_partial).alias("n_partial_jobs"),
             F.sum(F.when(field.isin(*JOB_FIELDS), rarity)).alias("job_score"),
             *(F.max(F.when(field == name, rarity)).alias(name) for name in _NAMES),
         )
@@ -160,6 +171,7 @@ def likely_pairs(jobs: DataFrame, min_probability: float = MIN_PROBABILITY) -> D
             "id_a",
             "id_b",
             "n_shared_jobs",
+            "n_partial_jobs",
             known("firstName").alias("same_first_name"),
             known("lastName").alias("same_last_name"),
             (sum(name_scores, F.col("job_score")) - math.log(n_ids or 1)).alias("score"),

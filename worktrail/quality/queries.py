@@ -54,7 +54,7 @@ def likely_same_person(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def disputed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of ids that clerks left open, judged both ways, or judged against other verdicts."""
+    """The pairs of ids that clerks left open, judged both ways, or judged inconsistently."""
     return reviews.disputed_pairs(id_reviews(spark, data_dir))
 
 

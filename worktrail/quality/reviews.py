@@ -19,8 +19,8 @@ _PAIR = ["id_a", "id_b"]
 def verdicts(reviews: DataFrame) -> DataFrame:
     """One row per reviewed pair, the lesser id first, with its votes and their ``same_person``.
 
-    The majority decides, and a tie is null. Reviews of a null or placeholder id, or of an id against
-    itself, are left out.
+    The majority decides, and a tie is null. Reviews of a null or placeholder id, or of an id
+    against itself, are left out.
     """
     left, right, vote = F.col("left_id"), F.col("right_id"), F.col("same_person")
     n_same, n_different = F.count_if(vote), F.count_if(~vote)
@@ -49,7 +49,10 @@ def _chains(links: DataFrame) -> DataFrame:
 
 
 def _with_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Add ``together``: whether ``groups`` (id, group) unites a pair. Other ids name their own."""
+    """Add ``group_a``, the first id's group, and whether the second is ``together`` with it.
+
+    ``groups`` has an id and its group. An id without a row gives its group its own name.
+    """
     placed = pairs
     for end in _PAIR:
         placed = Groups.probe(pairs, end).lookup(placed, groups.toDF(end, f"{end}_group"), "left")
