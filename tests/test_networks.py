@@ -189,3 +189,28 @@ def test_large_sets_mostly_get_their_best_partner(spark):
         sets[owner], sets[owner + 1] = set(items), {-owner, *items[len(items) // 3 :]}
     missed = shortfalls(nearest(spark, sets), sets)
     assert len(missed) == len(sets) and missed.count(0) >= 0.9 * len(sets)
+
+
+def test_partner_is_found_however_far_apart_the_common_items_lie(spark):
+    sets = {0: {0, 5, 6, 7}, 1: set(range(8))}
+    # These resemble nobody, and make items 1 to 4 commoner than 0 but rarer than 5 to 7.
+    sets |= {owner: {*range(1, 8), *range(100 * owner, 100 * owner + 20)} for owner in (2, 3)}
+    assert shortfalls(nearest(spark, sets), sets) == [0, 0]
+
+
+def test_crowd_around_hot_items_gets_exactly_its_best_partners(spark, either_route):
+    chance = Random(3)
+    sizes = [chance.randint(3, 9) for _ in range(1_500)]
+    sets = {owner: {0, *chance.sample(range(1, 25), size)} for owner, size in enumerate(sizes)}
+    assert set(shortfalls(nearest(spark, sets), sets)) == {0}
+
+
+def test_sets_of_any_size_find_a_partner_of_half_or_twice_their_size(spark):
+    sets = {}
+    for size in (1, 2, 3, 16, 17, 32, 33, 64, 65, 2_000):
+        items = range(10_000 * size, 10_002 * size)
+        sets |= {size: {items[0], *items[size + 1 :]}, -size: set(items)}
+    # Two large sets leave the first common item the rarest, and the others the commonest.
+    others = {item for items in sets.values() for item in items if item % 10_000}
+    sets |= {owner: {*others, *range(-5_000, 0)} for owner in (10_000, 10_001)}
+    assert shortfalls(nearest(spark, sets), sets) == [0] * len(sets)

@@ -10,8 +10,8 @@ def similar_careers(jobs: DataFrame, min_titles: int = 3) -> DataFrame:
     """For each person with ``min_titles`` distinct titles, the person with the most similar ones.
 
     ``similarity`` is the number of shared titles over the number in either career. It and
-    ``similar_id`` are null if nobody was found who reaches one half. Partners are sought through
-    the rarest titles, which finds the best one for about nineteen careers in twenty.
+    ``similar_id`` are null if nobody reaches one half. The search is exact; of several equally
+    similar people it names one.
     """
     titles_held = jobs.where(known("id", "title")).select("id", "title").toDF("owner", "item")
     return nearest_sets(titles_held, min_titles).withColumnsRenamed(

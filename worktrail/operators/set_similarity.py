@@ -2,15 +2,20 @@
 
 The input has one row per ``owner`` and ``item``. Identical sets are each other's partners, and only
 one of them takes part in the search. Its items are ordered rarest first. Two similar sets have
-their first two common items in about the first half of both, so each set is listed under pairs of
-nearby items from there. Under each pair, the sets are sorted by the items that follow it, and each
-is compared with its nearest neighbours in that order and with the smallest set.
+their first two common items in about the first half of both, and two passes make use of that.
 
-So the work grows in step with the input, however alike the sets are. The search can miss a set's
-best partner, but every similarity that it reports is exact.
+The first pass finds most sets a good partner cheaply. Each set is listed under pairs of nearby
+items. Under each pair, the sets are sorted by the items that follow it, and each is compared with
+its nearest neighbours in that order and with the smallest set.
+
+The second pass makes the result exact. Each set is listed under everything that its common items
+with another could begin with, and meets all sets there that could beat the partner it has. Only
+upper bounds on the similarity rule a set out, so the first pass decides the cost and never the
+similarity reported. Many sets that share their rarest items without being alike cost the square
+of their number, spread over all tasks.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from worktrail.functions.columns import quotient
@@ -19,12 +24,17 @@ from worktrail.operators.sequences import Sequences, group_min, rows_before
 from worktrail.operators.skew import Groups, lookup, with_group_totals
 from worktrail.sources.scratch import materialize
 
-# The two items of a pair are at most so many places apart.
+_MIN_SIMILARITY = 0.5
+# In the first pass, the two items of a pair are at most so many places apart.
 _MAX_GAP = 4
 _SORTED_BY_ITEMS = 3
 _NEIGHBOURS = 8
 # Neighbours are taken within stretches of so many sets, which any task can handle.
 _STRETCH = 10_000
+# In the second pass, larger sets search by single items, since they have too many pairs.
+_MAX_PAIRED_SIZE = 32
+# Sets that are listed together are dealt out to tasks in blocks of about so many.
+_BLOCK = 32
 
 
 def _ordered_sets(members: DataFrame, sizes: DataFrame, by_owner: Groups) -> DataFrame:
@@ -40,8 +50,8 @@ def _ordered_sets(members: DataFrame, sizes: DataFrame, by_owner: Groups) -> Dat
     return Sequences.of(ranked, by_owner, ["count", "item"]).gather("item").toDF("owner", "items")
 
 
-def _candidates(sets: DataFrame) -> DataFrame:
-    """The distinct pairs of sets, by ``number`` and ``other_number``, that are worth comparing."""
+def _neighbours(sets: DataFrame) -> DataFrame:
+    """The distinct pairs of sets, by ``number`` and ``other_number``, to be compared first."""
     first, second, size = F.col("first"), F.col("second"), F.col("size")
     half = quotient(size, 2).cast("int")
     listings = (
@@ -70,19 +80,107 @@ def _candidates(sets: DataFrame) -> DataFrame:
     )
 
 
+def _mask(items: str) -> Column:
+    """64 bits, of which each of the hashed ``items`` sets one."""
+
+    def with_bit(mask: Column, item: Column) -> Column:
+        place = item.bitwiseAND(63).cast("int")
+        return mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+
+    return F.aggregate(items, F.lit(0).cast("long"), with_bit)
+
+
+def _listings(sets: DataFrame) -> DataFrame:
+    """Each set under every ``opening``: the first one or two items it may share with a similar set.
+
+    ``reach`` is the most items that it can then share. A set ``searches`` either by pairs or by
+    single items, and is listed in each way in which a set of half to twice its size searches.
+    Sets of one or two items may share only one, which is paired with the null beyond their end.
+    """
+    first, second, size = F.col("first"), F.col("second"), F.col("size")
+    half = quotient(size, 2).cast("int")
+    starts = sets.withColumns({"size": F.size("items"), "mask": _mask("items")}).select(
+        "*", F.posexplode(F.slice("items", 1, half + 1)).alias("first", "item")
+    )
+    kept = ["number", "size", "mask", "found"]
+    by_item = starts.where(2 * size > _MAX_PAIRED_SIZE).select(
+        *kept,
+        F.xxhash64("item").alias("opening"),
+        (size - first).alias("reach"),
+        (size > _MAX_PAIRED_SIZE).alias("searches"),
+    )
+    by_pair = (
+        starts.where(size <= 2 * _MAX_PAIRED_SIZE)
+        .withColumn("second", F.explode(F.sequence(first + 1, half + 1)))
+        .select(
+            *kept,
+            F.xxhash64("item", F.get("items", second)).alias("opening"),
+            (size - second + 1).alias("reach"),
+            (size <= _MAX_PAIRED_SIZE).alias("searches"),
+        )
+    )
+    return by_item.union(by_pair)
+
+
+def _could_improve(overlap: Column, other_size: Column) -> Column:
+    """Whether sharing ``overlap`` items with another set would beat the similarity ``found``."""
+    similarity = overlap / (F.col("size") + other_size - overlap)
+    return (similarity >= _MIN_SIMILARITY) & (similarity > F.col("found"))
+
+
+def _challengers(sets: DataFrame) -> DataFrame:
+    """Each set's ``number`` with every ``other_number`` that could beat its similarity ``found``.
+
+    The sets of one opening, size and reach form a shelf, which is ruled out as a whole or else
+    joined block by block. So a crowded opening is spread out, and is cheap where it cannot help.
+    """
+    size, other_size, reach = F.col("size"), F.col("other_size"), F.col("reach")
+    listings = materialize(_listings(sets))
+    shelf = ["opening", "other_size", "other_reach"]
+    others = listings.select(
+        "opening", *(F.col(c).alias(f"other_{c}") for c in ("size", "reach", "number", "mask"))
+    )
+    n_blocks = F.ceil(F.count("*") / _BLOCK).alias("n_blocks")
+    shelves = materialize(others.groupBy(*shelf).agg(n_blocks))
+    blocks = lookup(others, shelves, *shelf).withColumn("block", F.pmod("other_number", "n_blocks"))
+
+    searching = listings.where(F.col("searches") & _could_improve(reach, reach))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block")
+    visits = materialize(
+        lookup(searching, shelves, "opening")
+        .where(_could_improve(F.least(reach, "other_reach"), other_size))
+        .select("number", "size", "mask", "found", *shelf, "n_blocks")
+    )
+    # Each bit in which two masks differ stands for another item that only one of the sets has.
+    unshared = F.bit_count(F.col("mask").bitwiseXOR(F.col("other_mask")))
+    return (
+        Groups.probe(visits, *shelf)
+        .lookup(visits.select("*", every_block), blocks.drop("n_blocks"), also=["block"])
+        .where(F.col("number") != F.col("other_number"))
+        .where(_could_improve(quotient(size + other_size - unshared, 2), other_size))
+        .select("number", "other_number")
+        .distinct()
+    )
+
+
 def _compare(candidates: DataFrame, sets: DataFrame) -> DataFrame:
     overlap = F.size(F.array_intersect("items", "others"))
     halves = lookup(candidates, sets, "number")
     others = sets.toDF("other_number", "partner", "others")
     compared = Groups.probe(candidates, "other_number").lookup(halves, others)
     similarity = overlap / (F.size("items") + F.size("others") - overlap)
-    return compared.select("owner", "partner", similarity.alias("similarity"))
+    pairs = compared.select("owner", "partner", similarity.alias("similarity"))
+    return pairs.where(F.col("similarity") >= _MIN_SIMILARITY)
+
+
+def _best(pairs: DataFrame) -> DataFrame:
+    return first_per_group(pairs, ["owner"], [F.desc("similarity"), "partner"])
 
 
 def nearest_sets(members: DataFrame, min_size: int = 1) -> DataFrame:
     """Each ``owner`` of ``min_size`` items or more, with ``size``, ``partner`` and ``similarity``.
 
-    The last two are null if no other such set was found to be similar enough.
+    The last two are null if no other such set is similar enough.
     """
     by_owner = Groups.probe(members, "owner")
     members = materialize(members.select("owner", F.xxhash64("item").alias("item")).distinct())
@@ -95,10 +193,13 @@ def nearest_sets(members: DataFrame, min_size: int = 1) -> DataFrame:
     different = sets.where(is_first).select(F.xxhash64("items").alias("number"), "owner", "items")
     both_ways = F.stack(F.lit(2), "owner", "partner", "partner", "owner")
     pairs = (
-        _compare(materialize(_candidates(different)), different)
-        .where((F.col("similarity") >= 0.5) & ~is_first)
+        _compare(materialize(_neighbours(different)), different)
+        .where(~is_first)
         .union(sets.where(~is_first).select("owner", "partner", F.lit(1.0)))
         .select(both_ways.alias("owner", "partner"), "similarity")
     )
-    best = first_per_group(pairs, ["owner"], [F.desc("similarity"), "partner"])
-    return sizes.join(best, "owner", "left")
+    so_far = materialize(_best(pairs))
+    found = F.coalesce("similarity", F.lit(0.0)).alias("found")
+    bounded = different.join(so_far, "owner", "left").select("number", "items", found)
+    better = _compare(materialize(_challengers(bounded)), different)
+    return sizes.join(_best(so_far.union(better)), "owner", "left")
