@@ -121,18 +121,26 @@ def files_below(folder: Path | str, pattern: str = "*") -> dict[Path, int]:
 
 
 @contextmanager
-def counting_rows(spark: SparkSession) -> Iterator[Counter]:
-    """After the block, the counter has the rows ``read`` from and ``written`` to files in it."""
-    context, counts = spark.sparkContext, Counter()
-    engine = context._jsc.sc()
+def recording_stages(spark: SparkSession) -> Iterator[list]:
+    """After the block, the list has Spark's figures for each stage that ran in it."""
+    engine, stages = spark.sparkContext._jsc.sc(), []
     first_stage = engine.dagScheduler().nextStageId()
-    yield counts
+    yield stages
     engine.listenerBus().waitUntilEmpty()
     for number in range(first_stage, engine.dagScheduler().nextStageId()):
         # Spark soon forgets the stages that it skipped.
         with suppress(Py4JJavaError):
-            stage = engine.statusStore().lastStageAttempt(number)
-            counts.update(read=stage.inputRecords(), written=stage.outputRecords())
+            stages.append(engine.statusStore().lastStageAttempt(number))
+
+
+@contextmanager
+def counting_rows(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, the counter has the rows ``read`` from and ``written`` to files in it."""
+    counts = Counter()
+    with recording_stages(spark) as stages:
+        yield counts
+    for stage in stages:
+        counts.update(read=stage.inputRecords(), written=stage.outputRecords())
 
 
 def plan_of(result: DataFrame) -> str:

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from worktrail.functions.columns import known
 from worktrail.functions.periods import covers_a_day, last_covered_day
-from worktrail.operators.intervals import merge_intervals
 from worktrail.operators.skew import condense
 from worktrail.schemas import JOB_FIELDS
 
+# A job becomes a row for each of its years, so a task takes fewer jobs than usual.
+_JOB_WEIGHT = 2
+
 
 def _year_of(day_number: Column | str) -> Column:
     return F.year(F.date_from_unix_date(day_number))
@@ -20,36 +22,68 @@ def _new_year(years_later: int) -> Column:
     return F.unix_date(F.make_date(F.col("year") + years_later, F.lit(1), F.lit(1)))
 
 
-def _by_year(periods: DataFrame, last_year: Column) -> DataFrame:
-    """Each ``year`` from a period's first to ``last_year``, with the ``days`` that it covers."""
-    days = F.least(F.col("last") + 1, _new_year(1)) - F.greatest("first", _new_year(0))
-    years = periods.withColumn("year", F.explode(F.sequence(_year_of("first"), last_year)))
-    return years.withColumn("days", F.greatest(days, F.lit(0)))
+def _job_years(periods: DataFrame) -> DataFrame:
+    """The part of each job in each ``year``: its ``start``, ``end`` and number of ``days``."""
+    return (
+        periods.withColumn("year", F.explode(F.sequence(_year_of("first"), _year_of("last"))))
+        .withColumn("start", F.greatest("first", _new_year(0)))
+        .withColumn("end", F.least("last", _new_year(1) - 1))
+        .withColumn("days", F.col("end") - F.col("start") + 1)
+    )
 
 
-def _job_years(periods: DataFrame) -> DataFrame:
+def _working_years(periods: DataFrame) -> DataFrame:
+    """The years in which each id had a job.
+
+    Jobs are added up by their start first, so the window sees at most one row per day. All steps
+    use the same order, and share one sort.
+    """
     share = F.col("days") / (_new_year(1) - _new_year(0))
+    in_time = Window.partitionBy("id", "year").orderBy("start")
+    reached = F.max("end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    new_days = F.col("end") - F.greatest(F.col("start") - 1, reached)
     return (
-        _by_year(periods.distinct(), _year_of("last"))
-        .groupBy("id", "year")
+        _job_years(periods.distinct())
+        .groupBy("id", "year", "start")
         .agg(
+            F.max("end").alias("end"),
             F.count("*").alias("n_jobs"),
             F.sum(F.when(F.col("salary") > 0, F.col("salary") * share)).alias("earnings"),
             F.min(F.struct(-F.col("days"), -F.col("first"), "title", "location")).alias("main"),
         )
+        .withColumn("new_days", F.greatest(new_days, F.lit(0)))
+        .groupBy("id", "year")
+        .agg(
+            F.sum("n_jobs").alias("n_jobs"),
+            F.sum("new_days").cast("int").alias("days_worked"),
+            F.sum("earnings").alias("earnings"),
+            F.min("main").alias("main"),
+        )
     )
 
 
-def _working_years(periods: DataFrame, final_year: int) -> DataFrame:
-    """Every year of each career. A spell of work also brings the idle years up to the next one."""
-    next_start = F.lead("first").over(Window.partitionBy("id").orderBy("first"))
-    spells = merge_intervals(periods, ["id"]).withColumn("until", _year_of(next_start))
-    so_far = F.sum("days_worked").over(Window.partitionBy("id").orderBy("year"))
+def _with_idle_years(working_years: DataFrame, final_year: int) -> DataFrame:
+    """Every year of each career. A working year also brings the idle years up to the next one."""
+    in_time = Window.partitionBy("id").orderBy("year")
+    until = F.coalesce(F.lead("year").over(in_time) - 1, F.lit(final_year))
+    so_far = F.sum("days_worked").over(in_time)
+
+    def unless_idle(name: str, idle: float | None = None) -> Column:
+        return F.when(F.col("each_year") == F.col("year"), F.col(name)).otherwise(idle)
+
     return (
-        _by_year(spells, F.coalesce("until", F.lit(final_year)))
-        .groupBy("id", "year")
-        .agg(F.sum("days").cast("int").alias("days_worked"))
-        .withColumn("experience_days", (so_far - F.col("days_worked")).cast("int"))
+        working_years.withColumns({"until": until, "so_far": so_far})
+        .withColumn("each_year", F.explode(F.sequence("year", "until")))
+        .select(
+            "id",
+            F.col("each_year").alias("year"),
+            unless_idle("n_jobs", 0).alias("n_jobs"),
+            unless_idle("days_worked", 0).alias("days_worked"),
+            (F.col("so_far") - unless_idle("days_worked", 0)).cast("int").alias("experience_days"),
+            unless_idle("earnings", 0.0).alias("earnings"),
+            unless_idle("main.title").alias("main_title"),
+            unless_idle("main.location").alias("main_location"),
+        )
     )
 
 
@@ -63,7 +97,7 @@ def person_year_panel(jobs: DataFrame, as_of: date) -> DataFrame:
     """
 
     def panel(periods: DataFrame) -> DataFrame:
-        return _working_years(periods, as_of.year).join(_job_years(periods), ["id", "year"], "left")
+        return _with_idle_years(_working_years(periods), as_of.year)
 
     periods = jobs.where(known("id") & covers_a_day(as_of)).select(
         "id",
@@ -71,13 +105,4 @@ def person_year_panel(jobs: DataFrame, as_of: date) -> DataFrame:
         F.unix_date("fromDate").alias("first"),
         F.unix_date(last_covered_day(as_of)).alias("last"),
     )
-    return condense(periods, "id", panel).select(
-        "id",
-        "year",
-        F.zeroifnull("n_jobs").alias("n_jobs"),
-        "days_worked",
-        "experience_days",
-        F.when(known("n_jobs"), F.col("earnings")).otherwise(0.0).alias("earnings"),
-        F.col("main.title").alias("main_title"),
-        F.col("main.location").alias("main_location"),
-    )
+    return condense(periods, "id", panel, weight=_JOB_WEIGHT)

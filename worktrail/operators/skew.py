@@ -5,6 +5,9 @@ combines rows before it shuffles them, but a window or a join sends all rows of
 task. ``Groups.probe`` finds such keys in a small sample, and the operators then split them. The
 sample only chooses the route: both routes are exact, and without heavy keys the plan is the
 plain one.
+
+The sample also tells the size of the table. Spark never makes more tasks than the session has
+shuffle partitions, so work within groups asks for as many as keep each task's rows bounded.
 """
 
 from __future__ import annotations
@@ -18,6 +21,8 @@ from pyspark.sql import functions as F
 
 MIN_HEAVY_ROWS_SETTING = "spark.worktrail.minHeavyKeyRows"
 DEFAULT_MIN_HEAVY_ROWS = 50_000
+TASK_ROWS_SETTING = "spark.worktrail.rowsPerTask"
+DEFAULT_TASK_ROWS = 250_000
 
 # The pieces of a heavy key are hashed to tasks, and several per task even out the load.
 PIECES_PER_TASK = 4
@@ -34,6 +39,20 @@ def _min_heavy_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_HEAVY_ROWS_SETTING, str(DEFAULT_MIN_HEAVY_ROWS)))
 
 
+def tasks_for(spark: SparkSession, n_rows: float) -> int | None:
+    """How many tasks ``n_rows`` need, in whole waves; None if Spark's own choice is enough."""
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    wave = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    n_waves = math.ceil(n_rows / (task_rows * wave))
+    return n_waves * wave if n_waves > 1 else None
+
+
+def partitioned(rows: DataFrame, *keys: str, n_rows: float) -> DataFrame:
+    """Bring the rows of each key together, in enough tasks for work on ``n_rows``."""
+    n_tasks = tasks_for(rows.sparkSession, n_rows)
+    return rows.repartition(n_tasks, *keys) if n_tasks else rows.repartition(*keys)
+
+
 def across_cores(scan: DataFrame) -> DataFrame:
     """Deal out a ``scan`` that would leave most cores idle, ahead of costly work on each row.
 
@@ -47,13 +66,15 @@ def across_cores(scan: DataFrame) -> DataFrame:
 class Groups:
     """Key columns, the hashes of their heavy values, and how many ways to split those.
 
-    A key is heavy if it has more rows than an average task receives, and more than
+    A key is heavy if it has more rows than an average shuffle partition, and more than
     ``MIN_HEAVY_ROWS_SETTING``. So there are fewer heavy keys than shuffle partitions.
+    ``n_rows`` estimates the rows of all keys, and is 0 for a table below that setting.
     """
 
     keys: tuple[str, ...]
     heavy: tuple[int, ...] = ()
     ways: int = 1
+    n_rows: float = 0
 
     @classmethod
     def probe(cls, rows: DataFrame, *keys: str, n_rows: int | None = None) -> Groups:
@@ -79,18 +100,27 @@ class Groups:
             .orderBy(F.desc("size"))
             .take(n_tasks + 1)
         )
-        rows_per_task = sizes.pop(None, 0) / n_tasks
+        n_rows = sizes.pop(None, 0)
+        rows_per_task = n_rows / n_tasks
         heavy = {key: size for key, size in sizes.items() if size > rows_per_task}
         if not heavy:
-            return cls(keys)
+            return cls(keys, n_rows=n_rows)
         ways = math.ceil(PIECES_PER_TASK * max(heavy.values()) / rows_per_task)
-        return cls(keys, tuple(heavy), ways)
+        return cls(keys, tuple(heavy), ways, n_rows)
 
     @property
     def is_heavy(self) -> Column:
         """True for the rows of the heavy keys."""
         return F.xxhash64(*self.keys).isin(*self.heavy)
 
+    def light(self, rows: DataFrame, weight: int = 1) -> DataFrame:
+        """The rows of the light groups, brought together in tasks that do not grow with the table.
+
+        A row counts as ``weight`` rows, for work that multiplies them before the next shuffle.
+        """
+        light = rows.where(~self.is_heavy) if self.heavy else rows
+        return partitioned(light, *self.keys, n_rows=weight * self.n_rows)
+
     def lookup(
         self, rows: DataFrame, table: DataFrame, how: str = "inner", also: Sequence[str] = ()
     ) -> DataFrame:
@@ -142,16 +172,16 @@ class Groups:
             .unionByName(lookup(heavy, days.select("_moment", *columns), "_moment").drop("_moment"))
         )
 
-    def condense(self, rows: DataFrame, steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def condense(
+        self, rows: DataFrame, steps: Callable[[DataFrame], DataFrame], weight: int = 1
+    ) -> DataFrame:
         """Apply ``steps`` that aggregate each group in stages, with one shuffle for light groups.
 
         Light groups are brought together first, and every stage reuses that partitioning. Heavy
         groups take the same steps without it, so their rows are combined before each shuffle.
         """
-        if not self.heavy:
-            return steps(rows.repartition(*self.keys))
-        light = rows.where(~self.is_heavy).repartition(*self.keys)
-        return steps(light).unionByName(steps(rows.where(self.is_heavy)))
+        light = steps(self.light(rows, weight))
+        return light.unionByName(steps(rows.where(self.is_heavy))) if self.heavy else light
 
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
@@ -164,6 +194,8 @@ def with_group_totals(rows: DataFrame, *keys: str, **aggregates: Column) -> Data
     return Groups.probe(rows, *keys).with_totals(rows, **aggregates)
 
 
-def condense(rows: DataFrame, key: str, steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def condense(
+    rows: DataFrame, key: str, steps: Callable[[DataFrame], DataFrame], weight: int = 1
+) -> DataFrame:
     """Probe ``rows`` and aggregate their groups in ``steps``; see ``Groups.condense``."""
-    return Groups.probe(rows, key).condense(rows, steps)
+    return Groups.probe(rows, key).condense(rows, steps, weight)
