@@ -1,6 +1,7 @@
 """Work on each person's jobs takes more tasks as the table grows, rather than larger ones."""
 
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
@@ -61,3 +62,13 @@ def loads(stages: list, n_rows: int = N_JOBS) -> list[float]:
 def test_panel_shuffles_the_jobs_once_into_small_tasks_and_never_the_years(stages_of):
     found = loads(stages_of("person_year_panel"))
     assert len(found) == 1 and found[0] <= TASK_ROWS
+
+
+def test_similar_careers_are_compared_without_storing_their_pairs(stages_of):
+    assert max(stage.outputRecords() for stage in stages_of("similar_careers")) <= N_JOBS
+
+
+def test_similar_careers_are_the_same_when_crowds_are_searched_in_parts(spark, folder):
+    whole = sorted(rows_of(QUERIES["similar_careers"](spark, folder)))
+    with patch.multiple("worktrail.operators.set_similarity", _CROWD=3, _CROWD_SAMPLE=1.0):
+        assert sorted(rows_of(QUERIES["similar_careers"](spark, folder))) == whole

@@ -12,16 +12,27 @@ The second pass makes the result exact. Each set is listed under everything that
 with another could begin with, and meets all sets there that could beat the partner it has. Only
 upper bounds on the similarity rule a set out, so the first pass decides the cost and never the
 similarity reported. Many sets that share their rarest items without being alike cost the square
-of their number, spread over all tasks.
+of their number in time, spread over all tasks.
+
+Both passes shuffle listings, whose number follows that of the items, and form pairs only within a
+task. Owners travel as numbers in their own order, and get their names back at the end.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from worktrail.functions.columns import quotient
 from worktrail.operators.ranking import first_per_group
 from worktrail.operators.sequences import Sequences, group_min, rows_before
-from worktrail.operators.skew import Groups, lookup, with_group_totals
+from worktrail.operators.skew import (
+    Groups,
+    lookup,
+    partitioned,
+    shuffle_partitions,
+    with_group_totals,
+)
 from worktrail.sources.scratch import materialize
 
 _MIN_SIMILARITY = 0.5
@@ -29,55 +40,34 @@ _MIN_SIMILARITY = 0.5
 _MAX_GAP = 4
 _SORTED_BY_ITEMS = 3
 _NEIGHBOURS = 8
+# Sets up to these sizes take their items along, and are compared on the spot. The second pass
+# lists a set more often, so its items cost more there.
+_FIRST_CARRIED_SIZE = 32
+_SECOND_CARRIED_SIZE = 9
+# With its items and its pairs, a listed set fills a task as several ordinary rows do.
+_LISTING_WEIGHT = 4
 # Neighbours are taken within stretches of so many sets, which any task can handle.
 _STRETCH = 10_000
 # In the second pass, larger sets search by single items, since they have too many pairs.
 _MAX_PAIRED_SIZE = 32
-# Sets that are listed together are dealt out to tasks in blocks of about so many.
-_BLOCK = 32
+# An opening with more sets than this is a crowd, which is stored in blocks and searched in parts.
+_CROWD = 2_000
+_CROWD_SAMPLE = 0.01
 
 
 def _ordered_sets(members: DataFrame, sizes: DataFrame, by_owner: Groups) -> DataFrame:
-    """Each ``owner`` with its ``items``, rarest first.
+    """Each ``owner``, by its number, with its ``items``, rarest first.
 
     The largest set is left out if no other has half its size. It can have no partner then, and it
     may be that of a placeholder owner, too large for one row.
     """
     runner_up = sizes.orderBy(F.desc("size")).limit(2).select(F.min("size")).scalar()
-    eligible = sizes.where(F.col("size") <= 2 * runner_up).select("owner")
-    rarities = members.groupBy("item").count()
-    ranked = by_owner.lookup(lookup(members, rarities, "item"), eligible)
-    return Sequences.of(ranked, by_owner, ["count", "item"]).gather("item").toDF("owner", "items")
-
-
-def _neighbours(sets: DataFrame) -> DataFrame:
-    """The distinct pairs of sets, by ``number`` and ``other_number``, to be compared first."""
-    first, second, size = F.col("first"), F.col("second"), F.col("size")
-    half = quotient(size, 2).cast("int")
-    listings = (
-        sets.withColumn("size", F.size("items"))
-        .withColumn("first", F.explode(F.sequence(F.lit(0), half)))
-        .withColumn("second", F.explode(F.sequence(first + 1, F.least(first + _MAX_GAP, half + 1))))
-        .select(
-            F.xxhash64(F.get("items", first), F.get("items", second)).alias("pair"),
-            F.slice("items", second + 2, _SORTED_BY_ITEMS).alias("further"),
-            F.struct(size, "number").alias("set"),
-        )
-    )
-    stretch = Window.partitionBy("pair", quotient(F.col("place"), _STRETCH)).orderBy("place")
-    before = F.collect_list("set").over(stretch.rowsBetween(-_NEIGHBOURS, -1))
-    one, other = F.col("set"), F.col("other")
-    return (
-        Sequences.of(listings, Groups.probe(listings, "pair"), ["further", "set"])
-        .annotate(place=rows_before(), smallest=group_min(one))
-        .rows()
-        .withColumn("near", F.array_append(before, F.col("smallest")))
-        .select(one, F.explode("near").alias("other"))
-        .where((one != other) & other["size"].between(one["size"] / 2, 2 * one["size"]))
-        .select(F.least(one.number, other.number), F.greatest(one.number, other.number))
-        .toDF("number", "other_number")
-        .distinct()
-    )
+    eligible = sizes.where(F.col("size") <= 2 * runner_up).select("owner", "number")
+    rarities = materialize(members.groupBy("item").count())
+    by_item = Groups.from_counts(rarities, "item", size="count")
+    ranked = by_owner.lookup(by_item.lookup(members, rarities), eligible)
+    in_order = replace(Sequences.of(ranked, by_owner, ["count", "item"]), keys=["owner", "number"])
+    return in_order.gather("item").drop("owner").toDF("owner", "items")
 
 
 def _mask(items: str) -> Column:
@@ -90,6 +80,106 @@ def _mask(items: str) -> Column:
     return F.aggregate(items, F.lit(0).cast("long"), with_bit)
 
 
+def _most_shared(both_sizes: Column, mask: Column, other_mask: Column) -> Column:
+    """Each bit in which two masks differ stands for another item that only one of the sets has."""
+    return quotient(both_sizes - F.bit_count(mask.bitwiseXOR(other_mask)), 2)
+
+
+def _carried(max_size: int) -> Column:
+    return F.when(F.size("items") <= max_size, F.col("items")).alias("items")
+
+
+def _similarity(overlap: Column, both_sizes: Column) -> Column:
+    return overlap / (both_sizes - overlap)
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    ends = F.stack(F.lit(2), "owner", "partner", "partner", "owner")
+    return pairs.select(ends.alias("owner", "partner"), "similarity")
+
+
+def _best(pairs: DataFrame, *also_by: str) -> DataFrame:
+    return first_per_group(pairs, ["owner", *also_by], [F.desc("similarity"), "partner"])
+
+
+def _best_or_open(pairs: DataFrame) -> DataFrame:
+    """Each owner's best similar pair, and all of its pairs whose ``similarity`` is still null."""
+    kept = pairs.where(F.coalesce(F.col("similarity") >= _MIN_SIMILARITY, F.lit(True)))
+    open_partner = F.when(F.col("similarity").isNull(), F.col("partner"))
+    return _best(kept.withColumn("open_partner", open_partner), "open_partner").drop("open_partner")
+
+
+def _under_pairs(starts: DataFrame) -> DataFrame:
+    """Each ``set`` under its ``item`` and a ``second`` one, with the ``further`` ones after it."""
+    gap = F.col("gap")
+    return starts.withColumn("gap", F.explode(F.sequence(F.lit(1), "n_pairs"))).select(
+        "item",
+        F.get("ahead", gap - 1).alias("second"),
+        F.slice("ahead", gap + 1, _SORTED_BY_ITEMS).alias("further"),
+        "set",
+    )
+
+
+def _lined_up(sets: DataFrame) -> Sequences:
+    """The sets under each pair of nearby items, in the order of the items that follow the pair.
+
+    A set is shuffled once for all pairs that begin with the same item, unless an item is heavy.
+    """
+    first, size = F.col("first"), F.size("items")
+    n_starts = quotient(size, 2).cast("int") + 1
+    described = F.struct(
+        size.alias("size"),
+        F.xxhash64("items").alias("digest"),
+        "owner",
+        _mask("items").alias("mask"),
+        _carried(_FIRST_CARRIED_SIZE),
+    )
+    starts = (
+        sets.withColumn("set", described)
+        .select("*", F.posexplode(F.slice("items", 1, n_starts)).alias("first", "item"))
+        .select(
+            "item",
+            "set",
+            F.slice("items", first + 2, _MAX_GAP + _SORTED_BY_ITEMS).alias("ahead"),
+            F.least(n_starts - first, F.lit(_MAX_GAP)).alias("n_pairs"),
+        )
+    )
+    pair, order = ("item", "second"), ("further", "set")
+    by_item = Groups.probe(starts, "item")
+    if not by_item.heavy:
+        return Sequences(pair, order, _under_pairs(by_item.light(starts, _LISTING_WEIGHT)))
+    listings = _under_pairs(starts)
+    by_pair = Groups.probe(listings, *pair)
+    light = by_pair.light(listings, _LISTING_WEIGHT)
+    return replace(Sequences.of(listings, by_pair, order), light=light)
+
+
+def _neighbours(sets: DataFrame) -> DataFrame:
+    """Each ``owner`` with its best ``partner`` among the neighbours compared on the spot.
+
+    Neighbours that are too large for that but could be similar come with a null ``similarity``.
+    """
+    in_order = _lined_up(sets)
+    stretch_no = quotient(F.col("place"), _STRETCH)
+    stretch = Window.partitionBy(*in_order.keys, stretch_no).orderBy("place")
+    before = (F.lag("set", n + 1).over(stretch) for n in range(_NEIGHBOURS))
+    one, other = F.col("set"), F.col("other")
+    both_sizes = one["size"] + other["size"]
+    at_most = _similarity(_most_shared(both_sizes, one["mask"], other["mask"]), both_sizes)
+    overlap = F.array_size(F.array_intersect(one["items"], other["items"]))
+    pairs = (
+        in_order.annotate(place=rows_before(), smallest=group_min(one))
+        .rows()
+        .withColumn("near", F.array(*before, "smallest"))
+        .select(one, F.explode_outer("near").alias("other"))
+        .where((one.owner != other.owner) & other["size"].between(one["size"] / 2, 2 * one["size"]))
+        .where(at_most >= _MIN_SIMILARITY)
+        .select(one.owner, other.owner, _similarity(overlap, both_sizes))
+        .toDF("owner", "partner", "similarity")
+    )
+    return _best_or_open(_both_ways(pairs))
+
+
 def _listings(sets: DataFrame) -> DataFrame:
     """Each set under every ``opening``: the first one or two items it may share with a similar set.
 
@@ -102,7 +192,7 @@ def _listings(sets: DataFrame) -> DataFrame:
     starts = sets.withColumns({"size": F.size("items"), "mask": _mask("items")}).select(
         "*", F.posexplode(F.slice("items", 1, half + 1)).alias("first", "item")
     )
-    kept = ["number", "size", "mask", "found"]
+    kept = ["owner", "size", "mask", "found", _carried(_SECOND_CARRIED_SIZE)]
     by_item = starts.where(2 * size > _MAX_PAIRED_SIZE).select(
         *kept,
         F.xxhash64("item").alias("opening"),
@@ -124,57 +214,73 @@ def _listings(sets: DataFrame) -> DataFrame:
 
 def _could_improve(overlap: Column, other_size: Column) -> Column:
     """Whether sharing ``overlap`` items with another set would beat the similarity ``found``."""
-    similarity = overlap / (F.col("size") + other_size - overlap)
+    similarity = _similarity(overlap, F.col("size") + other_size)
     return (similarity >= _MIN_SIMILARITY) & (similarity > F.col("found"))
 
 
+def _with_blocks(listings: DataFrame) -> tuple[DataFrame, float]:
+    """The listings with the ``n_blocks`` that their opening needs, and about how many they are."""
+    sample = materialize(listings.select("opening").sample(_CROWD_SAMPLE, seed=0))
+    n_blocks = F.ceil(F.count("*") / (_CROWD_SAMPLE * _CROWD)).alias("n_blocks")
+    crowds = materialize(sample.groupBy("opening").agg(n_blocks).where(F.col("n_blocks") > 1))
+    n_listings = sample.count() / _CROWD_SAMPLE
+    return listings.join(crowds, "opening", "left").fillna(1, "n_blocks"), n_listings
+
+
 def _challengers(sets: DataFrame) -> DataFrame:
-    """Each set's ``number`` with every ``other_number`` that could beat its similarity ``found``.
+    """Like ``_neighbours``, but among all sets that could beat an owner's similarity ``found``.
 
     The sets of one opening, size and reach form a shelf, which is ruled out as a whole or else
-    joined block by block. So a crowded opening is spread out, and is cheap where it cannot help.
+    gone through. A crowd's searchers are divided into parts, at most one per shuffle partition,
+    and each part gets a copy of its shelves. So a crowd is spread out at a bounded cost in copies.
     """
     size, other_size, reach = F.col("size"), F.col("other_size"), F.col("reach")
-    listings = materialize(_listings(sets))
-    shelf = ["opening", "other_size", "other_reach"]
-    others = listings.select(
-        "opening", *(F.col(c).alias(f"other_{c}") for c in ("size", "reach", "number", "mask"))
+    listings, n_listings = _with_blocks(_listings(sets))
+    n_parts = F.least("n_blocks", F.lit(shuffle_partitions(sets.sparkSession)))
+    lot = F.xxhash64("owner")
+
+    def at_venues(rows: DataFrame, part: Column) -> DataFrame:
+        placed = rows.withColumn("part", part).withColumn("venue", F.xxhash64("opening", "part"))
+        return partitioned(placed, "venue", n_rows=n_listings)
+
+    shelves = (
+        at_venues(listings, F.explode(F.sequence(F.lit(0), n_parts - 1)))
+        .withColumnsRenamed({"size": "other_size", "reach": "other_reach"})
+        .groupBy("venue", "other_size", "other_reach", F.pmod(lot, "n_blocks"))
+        .agg(F.collect_list(F.struct("owner", "mask", "items")).alias("others"))
     )
-    n_blocks = F.ceil(F.count("*") / _BLOCK).alias("n_blocks")
-    shelves = materialize(others.groupBy(*shelf).agg(n_blocks))
-    blocks = lookup(others, shelves, *shelf).withColumn("block", F.pmod("other_number", "n_blocks"))
-
     searching = listings.where(F.col("searches") & _could_improve(reach, reach))
-    every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block")
-    visits = materialize(
-        lookup(searching, shelves, "opening")
+    most_shared = _most_shared(size + other_size, F.col("mask"), F.col("other.mask"))
+    overlap = F.array_size(F.array_intersect("items", "other.items"))
+    return _best_or_open(
+        at_venues(searching, F.pmod(lot, n_parts))
+        # Spark takes the listings to be as small as the sets, and must not broadcast them.
+        .join(shelves.hint("merge"), "venue")
         .where(_could_improve(F.least(reach, "other_reach"), other_size))
-        .select("number", "size", "mask", "found", *shelf, "n_blocks")
-    )
-    # Each bit in which two masks differ stands for another item that only one of the sets has.
-    unshared = F.bit_count(F.col("mask").bitwiseXOR(F.col("other_mask")))
-    return (
-        Groups.probe(visits, *shelf)
-        .lookup(visits.select("*", every_block), blocks.drop("n_blocks"), also=["block"])
-        .where(F.col("number") != F.col("other_number"))
-        .where(_could_improve(quotient(size + other_size - unshared, 2), other_size))
-        .select("number", "other_number")
-        .distinct()
+        .withColumn("other", F.explode("others"))
+        .where(_could_improve(most_shared, other_size) & (F.col("owner") != F.col("other.owner")))
+        .select("owner", "other.owner", _similarity(overlap, size + other_size))
+        .toDF("owner", "partner", "similarity")
     )
 
 
-def _compare(candidates: DataFrame, sets: DataFrame) -> DataFrame:
+def _settled(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The similar ones of ``pairs``. Where ``similarity`` is null, both sets are fetched for it."""
+    pairs, is_open = materialize(pairs), F.col("similarity").isNull()
+    candidates = materialize(pairs.where(is_open).drop("similarity"))
     overlap = F.size(F.array_intersect("items", "others"))
-    halves = lookup(candidates, sets, "number")
-    others = sets.toDF("other_number", "partner", "others")
-    compared = Groups.probe(candidates, "other_number").lookup(halves, others)
-    similarity = overlap / (F.size("items") + F.size("others") - overlap)
-    pairs = compared.select("owner", "partner", similarity.alias("similarity"))
-    return pairs.where(F.col("similarity") >= _MIN_SIMILARITY)
+    halves = lookup(candidates, sets, "owner")
+    both = Groups.probe(candidates, "partner").lookup(halves, sets.toDF("partner", "others"))
+    similarity = _similarity(overlap, F.size("items") + F.size("others"))
+    compared = both.select("owner", "partner", similarity.alias("similarity"))
+    return pairs.where(~is_open).union(compared.where(F.col("similarity") >= _MIN_SIMILARITY))
 
 
-def _best(pairs: DataFrame) -> DataFrame:
-    return first_per_group(pairs, ["owner"], [F.desc("similarity"), "partner"])
+def _named(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Every owner of ``sizes`` with its pair, if any, and names in place of numbers."""
+    names = sizes.select(F.col("number").alias("partner_number"), F.col("owner").alias("partner"))
+    partners = lookup(pairs.toDF("number", "partner_number", "similarity"), names, "partner_number")
+    return sizes.join(partners, "number", "left").select("owner", "size", "partner", "similarity")
 
 
 def nearest_sets(members: DataFrame, min_size: int = 1) -> DataFrame:
@@ -183,23 +289,19 @@ def nearest_sets(members: DataFrame, min_size: int = 1) -> DataFrame:
     The last two are null if no other such set is similar enough.
     """
     by_owner = Groups.probe(members, "owner")
-    members = materialize(members.select("owner", F.xxhash64("item").alias("item")).distinct())
+    hashed = members.select("owner", F.xxhash64("item").alias("item"))
+    members = materialize(by_owner.condense(hashed, lambda rows: rows.distinct()))
     sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
-    sizes = materialize(sizes.where(F.col("size") >= min_size))
+    sizes = sizes.where(F.col("size") >= min_size).orderBy("owner")
+    sizes = materialize(sizes.withColumn("number", F.monotonically_increasing_id()))
     sets = materialize(_ordered_sets(members, sizes, by_owner))
     sets = materialize(with_group_totals(sets, "items", partner=F.min("owner")))
 
     is_first = F.col("owner") == F.col("partner")
-    different = sets.where(is_first).select(F.xxhash64("items").alias("number"), "owner", "items")
-    both_ways = F.stack(F.lit(2), "owner", "partner", "partner", "owner")
-    pairs = (
-        _compare(materialize(_neighbours(different)), different)
-        .where(~is_first)
-        .union(sets.where(~is_first).select("owner", "partner", F.lit(1.0)))
-        .select(both_ways.alias("owner", "partner"), "similarity")
-    )
-    so_far = materialize(_best(pairs))
+    different = sets.where(is_first).select("owner", "items")
+    twins = _both_ways(sets.where(~is_first).withColumn("similarity", F.lit(1.0)))
+    so_far = materialize(_best(twins.union(_settled(_neighbours(different), different))))
     found = F.coalesce("similarity", F.lit(0.0)).alias("found")
-    bounded = different.join(so_far, "owner", "left").select("number", "items", found)
-    better = _compare(materialize(_challengers(bounded)), different)
-    return sizes.join(_best(so_far.union(better)), "owner", "left")
+    bounded = materialize(different.join(so_far, "owner", "left").select("owner", "items", found))
+    better = _settled(_challengers(bounded), different)
+    return _named(materialize(_best(so_far.union(better))), sizes)
