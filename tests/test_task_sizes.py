@@ -72,3 +72,7 @@ def test_similar_careers_are_the_same_when_crowds_are_searched_in_parts(spark, f
     whole = sorted(rows_of(QUERIES["similar_careers"](spark, folder)))
     with patch.multiple("worktrail.operators.set_similarity", _CROWD=3, _CROWD_SAMPLE=1.0):
         assert sorted(rows_of(QUERIES["similar_careers"](spark, folder))) == whole
+
+
+def test_cube_leaves_room_in_a_task_for_the_cells_of_its_jobs(stages_of):
+    assert loads(stages_of("salary_cube"))[0] <= TASK_ROWS / 4

@@ -10,6 +10,8 @@ from worktrail.operators.skew import condense
 from worktrail.schemas import PERSON_FIELDS
 
 _CUBE_BITS = {"title": 4, "location": 2, "year": 1}
+# A job becomes up to eight cells, and a task must hold them all to add them up without spilling.
+_CUBE_WEIGHT = 4
 
 
 def avg_salary() -> Column:
@@ -91,7 +93,7 @@ def salary_cube(jobs: DataFrame) -> DataFrame:
     """
     facts = jobs.select("id", "title", "location", start_year(), "salary")
     return (
-        condense(facts, "id", _cells_per_person)
+        condense(facts, "id", _cells_per_person, weight=_CUBE_WEIGHT)
         .groupBy("rolled_up", *_CUBE_BITS)
         .agg(
             F.sum("n_jobs").alias("n_jobs"),
