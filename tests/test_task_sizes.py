@@ -76,3 +76,13 @@ def test_similar_careers_are_the_same_when_crowds_are_searched_in_parts(spark, f
 
 def test_cube_leaves_room_in_a_task_for_the_cells_of_its_jobs(stages_of):
     assert loads(stages_of("salary_cube"))[0] <= TASK_ROWS / 4
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "title_transitions",
+    ],
+)
+def test_jobs_meet_by_person_in_tasks_of_bounded_size(stages_of, name):
+    assert loads(stages_of(name))[0] <= TASK_ROWS

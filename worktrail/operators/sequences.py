@@ -95,7 +95,7 @@ class Sequences:
         keys = groups.keys
         light = rows.where(~groups.is_heavy) if groups.heavy else rows
         if distinct:
-            light = light.repartition(*keys).distinct()
+            light = groups.light(rows).distinct()
         if not groups.heavy:
             return cls(keys, order, light)
         heavy = rows.where(groups.is_heavy)
