@@ -85,6 +85,7 @@ def test_cube_leaves_room_in_a_task_for_the_cells_of_its_jobs(stages_of):
         "employment_spells",
         "common_career_paths",
         "reemployment_chances",
+        "monthly_headcount",
     ],
 )
 def test_jobs_meet_by_person_in_tasks_of_bounded_size(stages_of, name):
