@@ -86,6 +86,7 @@ def test_cube_leaves_room_in_a_task_for_the_cells_of_its_jobs(stages_of):
         "common_career_paths",
         "reemployment_chances",
         "monthly_headcount",
+        "concurrent_jobs",
     ],
 )
 def test_jobs_meet_by_person_in_tasks_of_bounded_size(stages_of, name):
