@@ -87,7 +87,14 @@ def test_cube_leaves_room_in_a_task_for_the_cells_of_its_jobs(stages_of):
         "reemployment_chances",
         "monthly_headcount",
         "concurrent_jobs",
+        "next_title_recommender",
     ],
 )
 def test_jobs_meet_by_person_in_tasks_of_bounded_size(stages_of, name):
     assert loads(stages_of(name))[0] <= TASK_ROWS
+
+
+def test_recommendations_are_scored_in_more_tasks_than_there_are_shuffle_partitions(stages_of):
+    stages = stages_of("next_title_recommender")
+    scoring = max(stages, key=lambda stage: stage.shuffleReadRecords())
+    assert scoring.shuffleReadRecords() <= TASK_ROWS * scoring.numTasks()

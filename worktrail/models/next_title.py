@@ -15,7 +15,7 @@ from worktrail.functions.text import words
 from worktrail.models.evaluation import report_quality
 from worktrail.operators.ranking import top_per_group
 from worktrail.operators.sequences import following, previous
-from worktrail.operators.skew import lookup
+from worktrail.operators.skew import lookup, partitioned
 from worktrail.sources.scratch import Relay, materialize, scratch_scope
 
 # A cue is trusted as if this many further moves had gone elsewhere, which mutes the rare ones.
@@ -74,8 +74,7 @@ def recommend(successors: DataFrame, people: DataFrame, k: int) -> DataFrame:
     context = F.xxhash64("recent").alias("context")
     cues = materialize(_with_cues(people.select("recent").distinct()).select(context, "cue"))
     scores = (
-        lookup(cues, successors, "cue")
-        .repartition("context")
+        partitioned(lookup(cues, successors, "cue"), "context", n_rows=k * cues.count())
         .groupBy("context", F.col("title").alias("recommended_title"))
         .agg(F.max("score").alias("score"))
     )
