@@ -94,6 +94,7 @@ def test_cube_leaves_room_in_a_task_for_the_cells_of_its_jobs(stages_of):
         "title_embeddings",
         "title_mix_projection",
         "labour_market_areas",
+        "location_flows",
     ],
 )
 def test_jobs_meet_by_person_in_tasks_of_bounded_size(stages_of, name):
