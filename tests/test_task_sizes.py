@@ -105,3 +105,8 @@ def test_recommendations_are_scored_in_more_tasks_than_there_are_shuffle_partiti
     stages = stages_of("next_title_recommender")
     scoring = max(stages, key=lambda stage: stage.shuffleReadRecords())
     assert scoring.shuffleReadRecords() <= TASK_ROWS * scoring.numTasks()
+
+
+def test_search_index_is_counted_and_sorted_in_tasks_of_bounded_size(stages_of):
+    found = loads(stages_of("search_profiles"))
+    assert len(found) >= 2 and max(found) <= TASK_ROWS

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from worktrail.functions.columns import known, one_of
 from worktrail.functions.text import compatibility_form
 from worktrail.operators.ranking import top_per_group
-from worktrail.operators.skew import Groups
+from worktrail.operators.skew import Groups, tasks_for
 from worktrail.sources.files import require_unused
 from worktrail.sources.scratch import materialize, scratch_scope
 from worktrail.titles.spelling import text_counts
@@ -29,6 +29,15 @@ def _words(text: str) -> Column:
     return F.regexp_extract_all(normal, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
+def _in_word_order(postings: DataFrame) -> DataFrame:
+    """Sort written ``postings``, in as many tasks as their number calls for."""
+    order = ("word", "id")
+    n_tasks = tasks_for(postings.sparkSession, postings.count())
+    if n_tasks is None:
+        return postings.repartitionByRange(*order).sortWithinPartitions(*order)
+    return postings.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
+
+
 class CareerIndex:
     """A stored inverted index. It is sorted by word, so a search reads only its own words' rows."""
 
@@ -54,8 +63,7 @@ class CareerIndex:
 
         counts = by_person.condense(by_title.lookup(starts, titles.drop("n_jobs")), count_words)
         postings = materialize(by_person.with_totals(counts, n_words=F.sum("n_occurrences")))
-        in_order = postings.repartitionByRange("word", "id").sortWithinPartitions("word", "id")
-        in_order.write.parquet(f"{self._path}/postings")
+        _in_word_order(postings).write.parquet(f"{self._path}/postings")
         n_people = F.count_distinct("id")
         totals = postings.select(n_people, F.try_divide(F.sum("n_occurrences"), n_people))
         totals.toDF("n_people", "mean_words").write.parquet(f"{self._path}/totals")
