@@ -5,8 +5,16 @@ from unittest.mock import patch
 
 import pytest
 
-from tests.support import assert_matches_sql, job, recording_stages, rows_of, write_parquet
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    job,
+    recording_stages,
+    rows_of,
+    write_parquet,
+)
 from worktrail import catalog
+from worktrail.careers.search import CareerIndex
 from worktrail.operators.skew import TASK_ROWS_SETTING
 from worktrail.schemas import FLAT_JOB
 
@@ -110,3 +118,18 @@ def test_recommendations_are_scored_in_more_tasks_than_there_are_shuffle_partiti
 def test_search_index_is_counted_and_sorted_in_tasks_of_bounded_size(stages_of):
     found = loads(stages_of("search_profiles"))
     assert len(found) >= 2 and max(found) <= TASK_ROWS
+
+
+@pytest.mark.usefixtures("stages_of")
+def test_search_scores_its_matches_in_tasks_of_bounded_size(spark, folder, tmp_path):
+    index = CareerIndex(spark, str(tmp_path / "index"))
+    index.create(spark.read.parquet(f"{folder}/job_entries.parquet"))
+    with recording_stages(spark) as stages:
+        assert len(rows_of(index.search([f"store clerk {n}" for n in range(8)], k=1))) == 8
+    assert max(loads(stages)) <= TASK_ROWS
+
+
+def test_search_is_the_same_with_too_many_titles_to_broadcast(spark, folder, either_route):
+    expected = rows_of(QUERIES["search_profiles"](spark, folder))
+    with patch("worktrail.careers.search._FEW_TITLES", 0):
+        assert assert_rows(QUERIES["search_profiles"](spark, folder), expected)

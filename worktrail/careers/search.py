@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from worktrail.functions.columns import known, one_of
 from worktrail.functions.text import compatibility_form
 from worktrail.operators.ranking import top_per_group
-from worktrail.operators.skew import Groups, tasks_for
+from worktrail.operators.skew import Groups, partitioned, tasks_for
 from worktrail.sources.files import require_unused
 from worktrail.sources.scratch import materialize, scratch_scope
 from worktrail.titles.spelling import text_counts
@@ -18,6 +18,8 @@ _SATURATION = 1.2
 _LENGTH_WEIGHT = 0.75
 # Scores that agree to so many decimals are ties, in whatever order their terms were added.
 _SCORE_DIGITS = 6
+# So many titles take a few MB with their words, which Spark broadcasts by default.
+_FEW_TITLES = 100_000
 
 _POSTINGS = "word string, id string, n_occurrences long, n_words long"
 _TOTALS = "n_people long, mean_words double"
@@ -29,6 +31,12 @@ def _words(text: str) -> Column:
     return F.regexp_extract_all(normal, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
+def _words_by_title(titles: DataFrame) -> DataFrame:
+    """Written ``titles`` for a join that hashes them, so that no task has to sort their jobs."""
+    words = titles.select("title", "words")
+    return words if titles.count() <= _FEW_TITLES else words.hint("shuffle_hash")
+
+
 def _in_word_order(postings: DataFrame) -> DataFrame:
     """Sort written ``postings``, in as many tasks as their number calls for."""
     order = ("word", "id")
@@ -61,7 +69,7 @@ class CareerIndex:
             words = rows.distinct().select("id", F.explode("words").alias("word"))
             return words.groupBy("id", "word").agg(F.count("*").alias("n_occurrences"))
 
-        counts = by_person.condense(by_title.lookup(starts, titles.drop("n_jobs")), count_words)
+        counts = by_person.condense(by_title.lookup(starts, _words_by_title(titles)), count_words)
         postings = materialize(by_person.with_totals(counts, n_words=F.sum("n_occurrences")))
         _in_word_order(postings).write.parquet(f"{self._path}/postings")
         n_people = F.count_distinct("id")
@@ -81,14 +89,19 @@ class CareerIndex:
         postings = self._postings().where(one_of("word", {term.word for term in terms.collect()}))
         n_holders, n_occurrences = F.count("*"), F.col("n_occurrences")
         rarity = F.log1p((n_people - n_holders + 0.5) / (n_holders + 0.5))
-        weights = postings.groupBy("word").agg(rarity.alias("rarity")).join(terms, "word")
+        words = postings.groupBy("word").agg(rarity.alias("rarity"), n_holders.alias("n_holders"))
+        weights = materialize(words.join(terms, "word"))
+        n_matches = weights.select(F.zeroifnull(F.sum("n_holders"))).first()[0]
         length = 1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * F.col("n_words") / mean_words
         presence = (_SATURATION + 1) * n_occurrences / (n_occurrences + _SATURATION * length)
+        # There are only as many weights as the searches have words.
+        matches = postings.join(F.broadcast(weights), "word").select(
+            "search", "id", (F.col("rarity") * presence).alias("score")
+        )
         scores = (
-            # There are only as many weights as the searches have words.
-            postings.join(F.broadcast(weights), "word")
+            partitioned(matches, "search", "id", n_rows=n_matches)
             .groupBy("search", "id")
-            .agg(F.sum(F.col("rarity") * presence).alias("score"))
+            .agg(F.sum("score").alias("score"))
         )
         best = top_per_group(scores, ["search"], [F.round("score", _SCORE_DIGITS).desc(), "id"], k)
         return best.select("search", "rank", "id", "score")
