@@ -3,6 +3,7 @@
 import hashlib
 import re
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -83,6 +84,24 @@ def test_gradients_agree_with_finite_differences():
         assert change == pytest.approx(2 * (gradient * nudge).sum(), rel=1e-4)
 
 
+@pytest.mark.filterwarnings("error")
+@pytest.mark.parametrize("margin", [0, 7])
+@pytest.mark.parametrize("bias", [0, 100, -100])
+def test_tagging_scores_agree_with_training_even_with_saturated_gates(margin, bias):
+    rng = np.random.default_rng(0)
+    network, symbols = Network.random(3, 4, 2, rng), rng.integers(130, size=(STRIDE, 5))
+    network.recurrent[:, ::2, -1] += bias
+    expected = network._read_out(network._steps(symbols), *symbols.shape)[margin : STRIDE - margin]
+    np.testing.assert_allclose(network.scores(symbols, margin), expected, rtol=0, atol=1e-4)
+
+
+def test_tagging_does_without_the_costly_functions(tagger):
+    text = 'the token = "3fdf5a35c7b8d733c0b5c7d364eda8ac88d929d1" is it'
+    with patch.multiple(np, tanh=None, exp=None):
+        found = tag_spans(tagger, [text])
+    assert found == [[Span("secret", 13, 53, True)]]
+
+
 @given(st.integers(0, 999), st.sampled_from([5, 300]))
 def test_reconciled_windows_give_the_best_path_of_the_whole(seed, stickiness):
     rng = np.random.default_rng(seed)

@@ -16,7 +16,7 @@ STRIDE = 384
 MARGIN = 32
 
 # So many windows' gates stay in the processor's cache.
-_WINDOWS_AT_ONCE = 384
+_WINDOWS_AT_ONCE = 768
 # Path scores are 16-bit integers, whose sums are exact: this many units to the nat, and a floor.
 _UNITS = 64
 _FLOOR = -8_000
@@ -57,7 +57,7 @@ def tag_spans(network: Network, texts: list[str]) -> list[list[Span]]:
     scores = np.empty((STRIDE, len(network.transitions), windows.shape[1]), np.int16)
     for first in range(0, windows.shape[1], _WINDOWS_AT_ONCE):
         some = slice(first, first + _WINDOWS_AT_ONCE)
-        scores[..., some] = _fixed_point(network.scores(windows[:, some])[MARGIN:-MARGIN], axis=1)
+        scores[..., some] = _fixed_point(network.scores(windows[:, some], MARGIN), axis=1)
     outside = np.where(np.arange(scores.shape[1]) == 0, 0, 2 * _FLOOR).astype(np.int16)
     np.copyto(scores, outside[:, None], where=windows[MARGIN:-MARGIN, None] == PADDING)
     tags = best_path(scores, _fixed_point(network.transitions, axis=None))

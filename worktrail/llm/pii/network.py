@@ -1,13 +1,14 @@
 """A character-level bidirectional LSTM with a linear-chain CRF on top, and its gradients.
 
 Arrays have the position in the window first and the window last, so that each step works on
-contiguous rows. The two directions run together, along an axis of length two.
+contiguous rows. In training, the two directions run together, along an axis of length two.
 """
 
 from __future__ import annotations
 
 import string
 from collections.abc import Iterable, Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -24,11 +25,28 @@ _FEATURES = np.hstack(
     [np.eye(N_SYMBOLS), [[chr(code) in group for group in _CLASSES] for code in range(N_SYMBOLS)]]
 ).astype(np.float32)
 
+# So many squarings in ``_one_plus_exp`` give sigmoids and tanh to within about 0.0001.
+_SQUARINGS = 6
+_ROOT_HALF = 0.5**0.5
+
 
 def symbols_of(text: str) -> np.ndarray:
     return np.minimum(code_points(text), NON_ASCII).astype(np.uint8)
 
 
+def _one_plus_exp(roots: np.ndarray, n_squarings: int) -> None:
+    """Turn each ``(1 + z / n) * _ROOT_HALF`` into ``1 + exp(z)``, with n = 2 ** n_squarings.
+
+    This is the series of ``exp(z / n)`` up to its square term, raised to the n-th power, and holds
+    for z >= -n. NumPy vectorises it on every processor, which is not so for its exp and tanh.
+    """
+    np.square(roots, out=roots)
+    roots += 0.5
+    for _ in range(n_squarings):
+        np.square(roots, out=roots)
+    roots += 1
+
+
 class _Step(NamedTuple):
     """One position: the embedding, last output and a one; the four gates; and what follows."""
 
@@ -104,9 +122,51 @@ class Network(NamedTuple):
             scores[-1 - place] += from_right
         return scores
 
-    def scores(self, symbols: np.ndarray) -> np.ndarray:
-        """The score of each position, tag and window."""
-        return self._read_out(self._steps(symbols), *symbols.shape)
+    def _outputs(self, direction: int, symbols: np.ndarray) -> Iterator[np.ndarray]:
+        """Run one direction without keeping its steps. Each output overwrites the one before."""
+        n_units, n_windows = self.readout.shape[2], symbols.shape[1]
+        table = np.ascontiguousarray((_FEATURES @ self.embedding).T, np.float32)
+        # A gate is 1 / (1 + exp(z)) and tanh is 2 / (1 + exp(z)) - 1, at z = -2 times their input.
+        exponents = -2 * self.recurrent[direction].astype(np.float32)
+        reach = abs(exponents[:, : len(table)] @ table).max(axis=1)
+        reach += abs(exponents[:, len(table) :]).sum(axis=1)
+        n_squarings = max(_SQUARINGS, int(reach.max()).bit_length())
+        scale = _ROOT_HALF / 2**n_squarings
+        weights = exponents * scale
+        weights[:, -1] += _ROOT_HALF
+
+        inputs = np.zeros((weights.shape[1], n_windows), np.float32)
+        inputs[-1] = 1
+        embedded, output = inputs[: len(table)], inputs[len(table) : -1]
+        divisors, cell = np.empty((len(weights), n_windows), np.float32), np.zeros_like(output)
+        admit, forget, emit, fresh = np.split(divisors, 4)
+        for here in symbols:
+            table.take(here, axis=1, out=embedded, mode="clip")
+            _one_plus_exp(np.matmul(weights, inputs, out=divisors), n_squarings)
+            cell /= forget
+            np.divide(2, fresh, out=fresh)
+            fresh -= 1
+            fresh /= admit
+            cell += fresh
+            np.multiply(cell, -2 * scale, out=output)
+            output += _ROOT_HALF
+            output.clip(0, 1, out=output)
+            _one_plus_exp(output, n_squarings)
+            np.divide(2, output, out=output)
+            output -= 1
+            output /= emit
+            yield output
+
+    @np.errstate(over="ignore")
+    def scores(self, symbols: np.ndarray, margin: int = 0) -> np.ndarray:
+        """The score of each position, tag and window. A ``margin`` at each end is only context."""
+        end = len(symbols) - margin
+        scores = np.zeros((end - margin, len(self.transitions), symbols.shape[1]), np.float32)
+        for direction, way in enumerate((1, -1)):
+            outputs = islice(self._outputs(direction, symbols[::way]), margin, end)
+            for score, output in zip(scores[::way], outputs):
+                score += self.readout[direction] @ output
+        return scores
 
     def gradients(self, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, Network]:
         """The loss of some tagged windows and its gradients, by backpropagation through time."""
