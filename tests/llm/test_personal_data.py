@@ -16,7 +16,7 @@ from worktrail.llm import queries, tables
 from worktrail.llm.pii.decoding import STRIDE, best_path, tag_spans
 from worktrail.llm.pii.detection import find_personal_data, fit_tagger, redact_personal_data
 from worktrail.llm.pii.examples import invent
-from worktrail.llm.pii.network import Network
+from worktrail.llm.pii.network import PADDING, Network
 from worktrail.llm.pii.patterns import Span, pattern_spans
 from worktrail.llm.pii.training import TrainingSettings, train_tagger
 
@@ -102,6 +102,31 @@ def test_tagging_does_without_the_costly_functions(tagger):
     assert found == [[Span("secret", 13, 53, True)]]
 
 
+@pytest.mark.parametrize("margin", [0, 7])
+@pytest.mark.parametrize("way", [1, -1])
+def test_windows_that_end_early_score_as_if_their_padding_were_read(margin, way):
+    rng = np.random.default_rng(0)
+    network, symbols = Network.random(3, 4, 2, rng), rng.integers(130, size=(60, 150))
+    symbols[np.arange(60)[:, None] >= np.sort(rng.integers(61, size=150))[::way]] = PADDING
+    scored = slice(margin, 60 - margin)
+    expected = network._read_out(network._steps(symbols), *symbols.shape)[scored]
+    is_text = symbols[scored, None] != PADDING
+    found = network.scores(symbols, margin)
+    np.testing.assert_allclose(found * is_text, expected * is_text, rtol=0, atol=1e-4)
+
+
+def test_short_texts_do_not_cost_whole_windows():
+    network = Network.random(2, 4, 2, np.random.default_rng(0))
+
+    def n_steps(texts: list[str]) -> int:
+        with patch.object(np, "matmul", wraps=np.matmul) as matmul:
+            tag_spans(network, texts)
+        return sum(call.args[1].shape[1] for call in matmul.call_args_list)
+
+    long, short = "a" * 350, "a" * 10
+    assert 2 * 200 * 360 <= n_steps([long, short] * 200) < 0.7 * n_steps([long, long] * 200)
+
+
 @given(st.integers(0, 999), st.sampled_from([5, 300]))
 def test_reconciled_windows_give_the_best_path_of_the_whole(seed, stickiness):
     rng = np.random.default_rng(seed)

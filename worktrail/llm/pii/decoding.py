@@ -16,7 +16,7 @@ STRIDE = 384
 MARGIN = 32
 
 # So many windows' gates stay in the processor's cache.
-_WINDOWS_AT_ONCE = 768
+_WINDOWS_AT_ONCE = 1_216
 # Path scores are 16-bit integers, whose sums are exact: this many units to the nat, and a floor.
 _UNITS = 64
 _FLOOR = -8_000
@@ -24,20 +24,45 @@ _IS_ALPHANUMERIC = np.array([bytes([symbol]).isalnum() for symbol in range(N_SYM
 
 
 def _fixed_point(scores: np.ndarray, axis: int | None) -> np.ndarray:
-    relative = (scores - scores.max(axis=axis, keepdims=True)) * _UNITS
-    return np.maximum(relative, _FLOOR).astype(np.int16)
+    """``scores`` as integers relative to the best along ``axis``. They are overwritten."""
+    scores -= scores.max(axis=axis, keepdims=True)
+    scores *= _UNITS
+    floor = np.full_like(scores[0], _FLOOR)
+    return np.maximum(scores, floor, out=scores).astype(np.int16)
+
+
+def _window_scores(network: Network, windows: np.ndarray) -> np.ndarray:
+    """The integer scores (position, tag, window) of ``windows``, which has one in each row."""
+    is_padding = windows == PADDING
+    fullest_first = np.argsort(is_padding[:, MARGIN:].sum(axis=1), kind="stable")
+    scores = np.empty((STRIDE, len(network.transitions), len(windows)), np.int16)
+    for first in range(0, len(windows), _WINDOWS_AT_ONCE):
+        some = slice(first, first + _WINDOWS_AT_ONCE)
+        symbols = windows[fullest_first[some]].T.copy()
+        # The margin after a text's last window holds the start of the next text.
+        symbols[-MARGIN:, symbols[-MARGIN - 1] == PADDING] = PADDING
+        scores[..., some] = _fixed_point(network.scores(symbols, MARGIN), axis=1)
+    places = np.argsort(fullest_first)
+    for here in scores:
+        here[:] = here.take(places, axis=1, mode="wrap")
+    outside = np.where(np.arange(scores.shape[1]) == 0, 0, 2 * _FLOOR).astype(np.int16)
+    np.copyto(scores, outside[:, None], where=is_padding.T[MARGIN:-MARGIN, None].copy())
+    return scores
 
 
 def best_path(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """The Viterbi path through integer ``scores`` (position, tag, window), as one flat sequence."""
     n_tags, n_windows = scores.shape[1:]
+    countdown = np.arange(n_tags, 0, -1, dtype=np.uint8)[:, None]
 
     def advance(paths: np.ndarray, here: np.ndarray) -> np.ndarray:
         paths = (paths[:, None] + transitions[:, :, None]).max(axis=0) + here
         return paths - paths.max(axis=0)
 
     def retreat(later: np.ndarray, paths: np.ndarray) -> np.ndarray:
-        return (paths + transitions.take(later, axis=1)).argmax(axis=0)
+        totals = paths + transitions.take(later, axis=1, mode="wrap")
+        # The first best tag. NumPy's argmax would visit the windows one by one.
+        return n_tags - ((totals == totals.max(axis=0)) * countdown).max(axis=0)
 
     paths = run_in_lanes(advance, scores, np.zeros((n_tags, n_windows), scores.dtype))
     tags = run_in_lanes(retreat, paths[::-1, :, ::-1], np.zeros(n_windows, np.uint8))
@@ -53,14 +78,8 @@ def tag_spans(network: Network, texts: list[str]) -> list[list[Span]]:
     symbols = np.full(starts[-1] + 2 * MARGIN, PADDING, np.uint8)
     for start, text in zip(starts + MARGIN, texts):
         symbols[start : start + len(text)] = symbols_of(text)
-    windows = sliding_window_view(symbols, STRIDE + 2 * MARGIN)[::STRIDE].T.copy()
-    scores = np.empty((STRIDE, len(network.transitions), windows.shape[1]), np.int16)
-    for first in range(0, windows.shape[1], _WINDOWS_AT_ONCE):
-        some = slice(first, first + _WINDOWS_AT_ONCE)
-        scores[..., some] = _fixed_point(network.scores(windows[:, some], MARGIN), axis=1)
-    outside = np.where(np.arange(scores.shape[1]) == 0, 0, 2 * _FLOOR).astype(np.int16)
-    np.copyto(scores, outside[:, None], where=windows[MARGIN:-MARGIN, None] == PADDING)
-    tags = best_path(scores, _fixed_point(network.transitions, axis=None))
+    scores = _window_scores(network, sliding_window_view(symbols, STRIDE + 2 * MARGIN)[::STRIDE])
+    tags = best_path(scores, _fixed_point(network.transitions.copy(), axis=None))
     in_word = _IS_ALPHANUMERIC.take(symbols[MARGIN - 1 : 1 - MARGIN])
     borders = np.flatnonzero(~(in_word[:-1] & in_word[1:]))
     runs = run_offsets(tags)

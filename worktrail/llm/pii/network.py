@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterable, Iterator
-from itertools import islice
+from itertools import groupby, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +27,11 @@ _FEATURES = np.hstack(
 
 # So many squarings in ``_one_plus_exp`` give sigmoids and tanh to within about 0.0001.
 _SQUARINGS = 6
-_ROOT_HALF = 0.5**0.5
+# NumPy would convert plain numbers anew in every call.
+_HALF, _ROOT_HALF, _ONE, _TWO = (np.array(x, np.float32) for x in (0.5, 0.5**0.5, 1, 2))
+_CACHE_LINE = 64
+# Windows that have ended are set aside so many at a time.
+_WINDOWS_PER_CUT = 32
 
 
 def symbols_of(text: str) -> np.ndarray:
@@ -41,10 +45,38 @@ def _one_plus_exp(roots: np.ndarray, n_squarings: int) -> None:
     for z >= -n. NumPy vectorises it on every processor, which is not so for its exp and tanh.
     """
     np.square(roots, out=roots)
-    roots += 0.5
+    roots += _HALF
     for _ in range(n_squarings):
         np.square(roots, out=roots)
-    roots += 1
+    roots += _ONE
+
+
+def _aligned(n_rows: int, width: int) -> np.ndarray:
+    """An empty array that begins at a cache line, so that no vector load straddles two."""
+    size = 4 * n_rows * width
+    memory = np.empty(size + _CACHE_LINE, np.uint8)
+    start = -memory.ctypes.data % _CACHE_LINE
+    return memory[start : start + size].view(np.float32).reshape(n_rows, width)
+
+
+def _resized(state: np.ndarray, width: int) -> np.ndarray:
+    """The first ``width`` windows of ``state``. Any that it lacks are copies of its last one."""
+    resized = _aligned(len(state), width)
+    resized[:, : state.shape[1]] = state[:, :width]
+    resized[:, state.shape[1] :] = state[:, -1:]
+    return resized
+
+
+def _without_ended_windows(symbols: np.ndarray) -> list[np.ndarray]:
+    """Each position's symbols, less the last windows if they hold only padding from there on.
+
+    Read backwards, all such windows are in the same state, so one is kept to stand for the rest.
+    """
+    numbers = np.arange(1, symbols.shape[1] + 1, dtype=np.int32)
+    last_with_text = ((symbols != PADDING) * numbers).max(axis=1, initial=0)
+    n_running = np.maximum.accumulate(last_with_text[::-1])[::-1]
+    widths = (n_running // _WINDOWS_PER_CUT + 1) * _WINDOWS_PER_CUT
+    return [row[:width] for row, width in zip(symbols, widths.tolist())]
 
 
 class _Step(NamedTuple):
@@ -122,50 +154,58 @@ class Network(NamedTuple):
             scores[-1 - place] += from_right
         return scores
 
-    def _outputs(self, direction: int, symbols: np.ndarray) -> Iterator[np.ndarray]:
+    def _outputs(self, direction: int, symbols: list[np.ndarray]) -> Iterator[np.ndarray]:
         """Run one direction without keeping its steps. Each output overwrites the one before."""
-        n_units, n_windows = self.readout.shape[2], symbols.shape[1]
         table = np.ascontiguousarray((_FEATURES @ self.embedding).T, np.float32)
         # A gate is 1 / (1 + exp(z)) and tanh is 2 / (1 + exp(z)) - 1, at z = -2 times their input.
         exponents = -2 * self.recurrent[direction].astype(np.float32)
         reach = abs(exponents[:, : len(table)] @ table).max(axis=1)
         reach += abs(exponents[:, len(table) :]).sum(axis=1)
         n_squarings = max(_SQUARINGS, int(reach.max()).bit_length())
-        scale = _ROOT_HALF / 2**n_squarings
-        weights = exponents * scale
+        weights = exponents * (_ROOT_HALF / 2**n_squarings)
         weights[:, -1] += _ROOT_HALF
+        # A product for each gate is small enough for BLAS to do it without repacking.
+        gates = weights.reshape(4, -1, weights.shape[1])
+        # The cell is kept in the unit that its own tanh needs.
+        unit, two_units = (np.array(x * _ROOT_HALF / 2**_SQUARINGS) for x in (-2, -4))
 
-        inputs = np.zeros((weights.shape[1], n_windows), np.float32)
+        inputs, cell = np.zeros((weights.shape[1], 1)), np.zeros((self.readout.shape[2], 1))
         inputs[-1] = 1
-        embedded, output = inputs[: len(table)], inputs[len(table) : -1]
-        divisors, cell = np.empty((len(weights), n_windows), np.float32), np.zeros_like(output)
-        admit, forget, emit, fresh = np.split(divisors, 4)
-        for here in symbols:
-            table.take(here, axis=1, out=embedded, mode="clip")
-            _one_plus_exp(np.matmul(weights, inputs, out=divisors), n_squarings)
-            cell /= forget
-            np.divide(2, fresh, out=fresh)
-            fresh -= 1
-            fresh /= admit
-            cell += fresh
-            np.multiply(cell, -2 * scale, out=output)
-            output += _ROOT_HALF
-            output.clip(0, 1, out=output)
-            _one_plus_exp(output, n_squarings)
-            np.divide(2, output, out=output)
-            output -= 1
-            output /= emit
-            yield output
+        for width, rows in groupby(symbols, len):
+            inputs, cell = _resized(inputs, width), _resized(cell, width)
+            embedded, output = inputs[: len(table)], inputs[len(table) : -1]
+            divisors = _aligned(len(weights), width).reshape(4, *cell.shape)
+            admit, forget, emit, fresh = divisors
+            zeros = np.zeros_like(cell)
+            for here in rows:
+                table.take(here, axis=1, out=embedded, mode="wrap")
+                _one_plus_exp(np.matmul(gates, inputs, out=divisors), n_squarings)
+                cell /= forget
+                np.divide(two_units, fresh, out=fresh)
+                fresh -= unit
+                fresh /= admit
+                cell += fresh
+                np.add(cell, _ROOT_HALF, out=output)
+                _one_plus_exp(np.maximum(output, zeros, out=output), _SQUARINGS)
+                np.divide(_TWO, output, out=output)
+                output -= _ONE
+                output /= emit
+                yield output
 
     @np.errstate(over="ignore")
     def scores(self, symbols: np.ndarray, margin: int = 0) -> np.ndarray:
-        """The score of each position, tag and window. A ``margin`` at each end is only context."""
-        end = len(symbols) - margin
+        """The score of each position, tag and window. A ``margin`` at each end is only context.
+
+        Padding that ends a window may be left unscored. That saves most if the fullest come first.
+        """
+        end, rows = len(symbols) - margin, _without_ended_windows(symbols)
         scores = np.zeros((end - margin, len(self.transitions), symbols.shape[1]), np.float32)
         for direction, way in enumerate((1, -1)):
-            outputs = islice(self._outputs(direction, symbols[::way]), margin, end)
+            outputs = islice(self._outputs(direction, rows[::way]), margin, end)
+            readout = self.readout[direction]
             for score, output in zip(scores[::way], outputs):
-                score += self.readout[direction] @ output
+                running = score[:, : output.shape[1]]
+                running += readout @ output
         return scores
 
     def gradients(self, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, Network]:
